@@ -16,6 +16,14 @@ def first_by(value: Column | str, *order: Column | str) -> Column:
     return F.min_by(value, F.struct(*order))
 
 
+def key_hash(key: list[str]) -> Column:
+    """A column to put first among long text keys that are grouped for ``first_by``.
+
+    That aggregate sorts by the keys, and names with a common start are slow to compare.
+    """
+    return F.xxhash64(*key).alias("key_hash")
+
+
 def nulls_last(value: Column) -> Column:
     """A sort key for ``first_by``: ascending, with nulls after every value."""
     return F.struct(value.isNull(), value)

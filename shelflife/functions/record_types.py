@@ -19,7 +19,8 @@ def field_paths(data_type: str = "data_type") -> Column:
             .when(token.startswith(","), F.array_append(closed, name))
             .otherwise(F.array_append(opened, name))
         )
-        paths = F.array_append(state["paths"], F.when(name.isNotNull(), F.array_join(now_open, ".")))
+        path = F.when(name.isNotNull(), F.array_join(now_open, "."))
+        paths = F.array_append(state["paths"], path)
         return F.struct(now_open.alias("opened"), paths.alias("paths"))
 
     tokens = F.regexp_extract_all(F.regexp_replace(data_type, r"\([^)]*\)", ""), F.lit(_TOKEN), 0)

@@ -13,8 +13,9 @@ RESULT = ""
 SUBQUERY = "__subquery_"
 
 _MARK = re.compile(
-    r"`[^`]*`|(?P<subquery>\((?=[ (]*(?:select|with)\b))|[()\[\],;]|(?<![\w.])(?P<clause>select|from"
-    r"|using|set|where|group|having|qualify|order|limit|union|intersect|except(?= distinct))\b",
+    r"`[^`]*`|(?P<subquery>\((?=[ (]*(?:select|with)\b))|[()\[\],;]"
+    r"|(?<![\w.])(?P<clause>select|from|using|set|where|group|having|qualify|order|limit"
+    r"|union|intersect|except(?= distinct))\b",
     re.IGNORECASE,
 )
 _NAMED_QUERY = re.compile(r"(?:\bwith|\brecursive|,) ?`?(\w+)`? as ?$", re.IGNORECASE)

@@ -30,7 +30,7 @@ def _values(code: Column, pattern: str, day: Column, day_format: str) -> Column:
 
 
 def filter_bounds(query: str, column: str, day: Column, day_format: str) -> Column:
-    """A struct of the widest bounds that comparisons put on ``column``; null if none can be trusted.
+    """The widest bounds that comparisons put on ``column``, as a struct; null if none is certain.
 
     ``low`` and ``high`` are inclusive, and ``lows`` and ``highs`` count the comparisons behind
     them. A value is a literal or a number of days before ``day``, the date of the query. A query

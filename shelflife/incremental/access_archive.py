@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.names import JOB_KEY, TABLE_KEY
-from shelflife.operators.accesses import accesses
 from shelflife.sources import files
 from shelflife.sources.schemas import empty_table
 
@@ -20,18 +19,17 @@ class AccessArchive:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def add(self, jobs: DataFrame) -> None:
-        """Append those accesses of ``jobs`` that the archive lacks.
+    def add(self, batch: DataFrame) -> None:
+        """Append those rows of an ``access_batch`` that the archive lacks.
 
         Only the months in which the batch's jobs started are compared. Nothing saved is rewritten,
         and adding a batch again, after a whole or a partial load, adds just what is still missing.
         """
-        month = F.trunc(F.col("start_time").cast("date"), "month").alias("access_month")
-        months = jobs.agg(F.collect_set(month)).first()[0]
+        filed = batch.withColumn("access_month", F.trunc("access_date", "month"))
+        months = filed.agg(F.collect_set("access_month")).first()[0]
         known = self._saved().where(F.col("access_month").isin(months))
-        new = accesses(jobs, "user_email", month).join(known, [*JOB_KEY, *TABLE_KEY], "anti")
-        by_month = new.hint("rebalance", "access_month")
-        by_month.write.partitionBy("access_month").mode("append").parquet(self.path)
+        new = filed.join(known, [*JOB_KEY, *TABLE_KEY], "anti").select(known.columns)
+        new.write.partitionBy("access_month").mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """Every archived access."""

@@ -1,19 +1,28 @@
-"""Cutting a job log into the batches in which it arrived."""
+"""The batches of accesses that the incremental tables take in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.dates import month_start
+from shelflife.operators.accesses import accesses
+from shelflife.sources.scratch import scratch_folder
+from shelflife.sources.tolerant_scan import list_sources
+
+
+def access_batch(jobs: DataFrame, *carry: Column) -> DataFrame:
+    """A piece of the log as a batch: each of its accesses once, with its start time and user."""
+    return accesses(jobs, "start_time", "user_email", *carry)
 
 
 def monthly_batches(jobs: DataFrame) -> dict[str, DataFrame]:
-    """The log by month of ``logged_at``, oldest first, under names such as ``2024-03``.
+    """A whole log as one batch per month of ``logged_at``, oldest first, named like ``2024-03``.
 
-    Copies of a job share their ``logged_at``, so no job is in two batches.
+    The log is scanned once and set down by month, so that no batch reads another's rows. Copies of
+    a job share their ``logged_at``, so no job is in two batches.
     """
-    logged_at = F.col("logged_at")
-    months = jobs.select(F.trunc(logged_at.cast("date"), "month")).distinct().collect()
-    return {
-        f"{month:%Y-%m}": jobs.where((logged_at >= month) & (logged_at < month_start(month, 1)))
-        for (month,) in sorted(months)
-    }
+    spark = jobs.sparkSession
+    folder = f"{scratch_folder(spark, 'batches')}/accesses"
+    batches = access_batch(jobs, F.col("logged_at").cast("string").substr(1, 7).alias("month"))
+    batches.write.partitionBy("month").parquet(folder)
+    reader = spark.read.schema(batches.drop("month").schema)
+    months = list_sources(spark, folder, ["month"])
+    return {month: reader.parquet(path) for (month,), path in months.items()}

@@ -24,7 +24,8 @@ class CatalogCopy:
         standing = self.read().where(F.col("change") != DROPPED)
         settled = standing.where(F.col("change") == UNCHANGED)
         changes = catalog_changes(standing, tables)
-        self.table.merge(changes.join(settled, [*TABLE_KEY, "change"], "anti").select(changes.columns))
+        different = changes.join(settled, [*TABLE_KEY, "change"], "anti")
+        self.table.merge(different.select(changes.columns))
 
     def read(self) -> DataFrame:
         """The copy as it stands."""

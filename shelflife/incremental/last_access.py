@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.aggregates import first_by, latest_first
+from shelflife.functions.aggregates import first_by, key_hash, latest_first
 from shelflife.functions.names import JOB_KEY, TABLE_KEY
-from shelflife.operators.accesses import accesses
 from shelflife.sources.saved_table import SavedTable
 from shelflife.sources.schemas import empty_table
 
@@ -17,14 +16,14 @@ LAST_ACCESS_SCHEMA = (
 
 def _touched_tables(summaries: DataFrame) -> DataFrame:
     """One summary for each table of which a new summary is among ``summaries``."""
-    combined = summaries.groupBy(TABLE_KEY).agg(
+    combined = summaries.groupBy(key_hash(TABLE_KEY), *TABLE_KEY).agg(
         F.min("first_access").alias("first_access"),
         F.max("last_access").alias("last_access"),
         F.sum("access_count").alias("access_count"),
         first_by("last_job", latest_first("last_access"), "last_job").alias("last_job"),
         F.bool_or("touched").alias("touched"),
     )
-    return combined.where("touched").drop("touched")
+    return combined.where("touched").drop("key_hash", "touched")
 
 
 class LastAccessTable:
@@ -33,15 +32,15 @@ class LastAccessTable:
     def __init__(self, spark: SparkSession, path: str):
         self.table = SavedTable(spark, path, TABLE_KEY)
 
-    def merge(self, batch: str, jobs: DataFrame) -> bool:
-        """Merge a batch unless one of that name is in already; returns whether it was merged.
+    def merge(self, name: str, batch: DataFrame) -> bool:
+        """Merge an ``access_batch`` unless one of that name is in; returns whether it was merged.
 
         Batches may come in any order, but the copies of one job must come in the same batch.
         """
         merged = self.table.merged_batches()
-        if batch in merged:
+        if name in merged:
             return False
-        summaries = accesses(jobs, "start_time", "user_email").select(
+        summaries = batch.select(
             *TABLE_KEY,
             F.col("start_time").alias("first_access"),
             F.col("start_time").alias("last_access"),
@@ -51,7 +50,7 @@ class LastAccessTable:
         )
         if merged:
             summaries = summaries.unionByName(self.table.read(), allowMissingColumns=True)
-        self.table.merge(_touched_tables(summaries), batch=batch)
+        self.table.merge(_touched_tables(summaries), batch=name)
         return True
 
     def read(self) -> DataFrame:

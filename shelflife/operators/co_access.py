@@ -5,39 +5,39 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.names import COLUMN_KEY, JOB_KEY, TABLE_KEY, full_name
 from shelflife.operators import graph
-from shelflife.operators.accesses import dated_queries, logged_accesses
+from shelflife.operators.accesses import dated_queries, start_date
 from shelflife.operators.layout import splittable, unnest
 from shelflife.operators.pairs import pairs_in_array
 from shelflife.operators.used_columns import job_mentions
 from shelflife.sources.scratch import checkpoint
 
 
-def _table_baskets(jobs: DataFrame) -> DataFrame:
-    """Each ``table`` of each distinct set that jobs read, with the number of those ``jobs``.
+def _baskets(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of each distinct set of tables that jobs read, and a summary of each ``table``.
 
-    The ``basket`` identifies the set, and sorts by its size.
+    A member has its set's number of ``jobs``, and a ``basket`` that names the set and sorts by its
+    size. A summary has the table's ``all_jobs``, its ``largest`` basket and its ``last_access``.
     """
-    names = F.transform("referenced_tables", lambda table: full_name(table))
+    names = F.transform("referenced_tables", full_name)
     tables = F.sort_array(F.array_distinct(F.array_compact(names))).alias("tables")
-    basket = F.struct(F.size("tables"), F.monotonically_increasing_id()).alias("basket")
-    sets = dated_queries(jobs).select(*JOB_KEY, tables).distinct().groupBy("tables").count()
-    numbered = sets.select(basket, "tables", F.col("count").alias("jobs"))
-    return checkpoint(unnest(numbered, "tables", "table").drop("tables"))
+    last_access = F.max("last_access").alias("last_access")
+    sets = (
+        dated_queries(jobs)
+        .select(*JOB_KEY, tables, start_date("last_access"))
+        .distinct()
+        .groupBy("tables")
+        .agg(F.count("*").alias("jobs"), last_access)
+        .withColumn("basket", F.struct(F.size("tables"), F.monotonically_increasing_id()))
+    )
+    members = checkpoint(unnest(sets, "tables", "table").drop("tables"))
+    summaries = members.groupBy("table").agg(
+        F.sum("jobs").alias("all_jobs"), F.max("basket").alias("largest"), last_access
+    )
+    return members.drop("last_access"), checkpoint(summaries)
 
 
-def co_accessed_tables(jobs: DataFrame) -> DataFrame:
-    """The pairs of tables that at least two jobs both accessed, with their Jaccard ``overlap``.
-
-    Jobs with the same tables are paired up once. Beyond that, a pair needs two jobs, so a table
-    need not be paired up in the largest job that reads it (prefix filtering): a one-off query over
-    thousands of tables forms no pairs at all. Pairs found elsewhere look that job up afterwards.
-    """
-    members = _table_baskets(jobs)
-    tables = checkpoint(
-        members.groupBy("table").agg(
-            F.sum("jobs").alias("all_jobs"), F.max("basket").alias("largest")
-        )
-    )
+def _table_pairs(members: DataFrame, summaries: DataFrame) -> DataFrame:
+    tables = summaries.select("table", "all_jobs", "largest")
     pairable = (
         members.join(tables, "table")
         .where("jobs > 1 OR basket != largest")
@@ -66,14 +66,21 @@ def co_accessed_tables(jobs: DataFrame) -> DataFrame:
     )
 
 
+def co_accessed_tables(jobs: DataFrame) -> DataFrame:
+    """The pairs of tables that at least two jobs both accessed, with their Jaccard ``overlap``.
+
+    Jobs with the same tables are paired up once. Beyond that, a pair needs two jobs, so a table
+    need not be paired up in the largest job that reads it (prefix filtering): a one-off query over
+    thousands of tables forms no pairs at all. Pairs found elsewhere look that job up afterwards.
+    """
+    return _table_pairs(*_baskets(jobs))
+
+
 def co_access_groups(jobs: DataFrame, min_overlap: float = 0.1) -> DataFrame:
     """Every accessed table with the group that it is tied to, over any number of close pairs."""
-    close = co_accessed_tables(jobs).where(F.col("overlap") >= min_overlap)
-    tables = (
-        logged_accesses(jobs)
-        .groupBy(full_name().alias("node"))
-        .agg(F.max("access_date").alias("last_access"))
-    )
+    in_baskets, summaries = _baskets(jobs)
+    close = _table_pairs(in_baskets, summaries).where(F.col("overlap") >= min_overlap)
+    tables = summaries.selectExpr("table AS node", "last_access")
     links = close.selectExpr("table_a AS src", "table_b AS dst")
     members = checkpoint(graph.connected_components(tables, links))
     groups = members.groupBy("label").agg(
@@ -86,6 +93,12 @@ def co_access_groups(jobs: DataFrame, min_overlap: float = 0.1) -> DataFrame:
     )
 
 
+def _listed(sets: DataFrame, *members: str) -> DataFrame:
+    names = F.concat_ws(",", *members).alias("column_names")
+    size = F.lit(len(members)).alias("set_size")
+    return sets.select(*TABLE_KEY, names, size, "access_count", "support")
+
+
 def frequent_column_sets(
     jobs: DataFrame, columns: DataFrame, min_accesses: int = 10, min_support: float = 0.2
 ) -> DataFrame:
@@ -130,11 +143,7 @@ def frequent_column_sets(
         .agg(F.sort_array(F.collect_list("second")).alias("names"))
         .transform(pairs_in_array, "names")
     )
-
-    def listed(sets: DataFrame, *members: str) -> DataFrame:
-        names = F.concat_ws(",", *members).alias("column_names")
-        size = F.lit(len(members)).alias("set_size")
-        return sets.select(*TABLE_KEY, names, size, "access_count", "support")
-
-    triple = ("lead", "first", "second")
-    return listed(frequent_pairs, "first", "second").union(listed(frequent(triples, *triple), *triple))
+    frequent_triples = frequent(triples, "lead", "first", "second")
+    return _listed(frequent_pairs, "first", "second").union(
+        _listed(frequent_triples, "lead", "first", "second")
+    )

@@ -6,21 +6,19 @@ from pyspark.sql import functions as F
 from shelflife.functions.aggregates import total
 from shelflife.functions.names import COLUMN_KEY, TABLE_KEY, ascii_lower, full_name, is_fully_named
 from shelflife.functions.record_types import field_paths
+from shelflife.functions.sql_names import STAR, inserted_columns
 from shelflife.operators import graph
 from shelflife.operators.column_resolution import (
-    STAR,
+    IN_RESULT,
+    IN_SUBQUERY,
     bind_to_catalog,
     job_statements,
-    listed_names,
     trace_names,
     view_statements,
 )
 from shelflife.operators.layout import union_all
 from shelflife.sources.scratch import checkpoint
 
-INSERT = r"(?i)^insert\b"
-INSERT_COLUMNS = r"(?i)^insert (?:into )?(?:`[^`]*`|[^\s(`])++ ?\((?! ?(?:select|with)\b)([^()]*)\)"
-
 
 def resolved_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
     """Each catalog column that queries read: how often and when last by name, and by a star."""
@@ -109,33 +107,35 @@ def _column_flows(jobs: DataFrame, columns: DataFrame, views: DataFrame) -> Data
     catalog has no such column.
     """
     statements = union_all([job_statements(jobs), view_statements(views)])
-    copied = F.col("output").isNotNull() & is_fully_named(F.col("destination_table"))
+    copied = (F.col("place") == IN_RESULT) & is_fully_named(F.col("destination_table"))
+    # A target column is addressed by its name, or by "#" and its position.
+    address = F.coalesce(
+        F.try_element_at("listed", "position"),
+        F.when(F.array_size("listed") == 0, F.concat(F.lit("#"), "position")),
+        "output",
+    )
     uses = (
-        trace_names(statements.withColumn("listed", listed_names("text", INSERT_COLUMNS)))
+        trace_names(statements.withColumn("listed", inserted_columns("text")))
+        .where(F.col("place") != IN_SUBQUERY)
         .select(
             *TABLE_KEY,
             "name",
             "excepted",
             F.when(copied, F.col("destination_table")).alias("destination"),
-            F.when(copied, F.coalesce(F.try_element_at("listed", "position"), "output")).alias("output"),
-            F.when(copied & F.col("text").rlike(INSERT) & (F.size("listed") == 0), F.col("position")).alias("position"),
+            F.when(copied, address).alias("address"),
         )
         .distinct()
     )
-    column = F.struct(*COLUMN_KEY)
-    output = F.when(F.col("output") == STAR, ascii_lower("column_name")).otherwise(F.col("output"))
-    # A target column is addressed by its name or by "#" and its position.
-    address = F.coalesce(F.concat(F.lit("#"), "position"), output)
-    addresses = F.array(F.concat(F.lit("#"), "ordinal_position"), ascii_lower("column_name"))
-    targets = columns.distinct().select(
+    column, own_name = F.struct(*COLUMN_KEY), ascii_lower("column_name")
+    targets = columns.select(
         F.struct(*TABLE_KEY).alias("destination"),
-        F.explode(addresses).alias("address"),
+        F.explode(F.array(own_name, F.concat(F.lit("#"), "ordinal_position"))).alias("address"),
         column.alias("target"),
     )
+    starless_address = F.when(F.col("address") == STAR, own_name).otherwise(F.col("address"))
     return (
         bind_to_catalog(uses, columns.select(COLUMN_KEY))
-        .select(column.alias("source"), "destination", address.alias("address"))
-        .distinct()
+        .select(column.alias("source"), "destination", starless_address.alias("address"))
         .join(targets, ["destination", "address"], "left")
         .selectExpr("source", "destination IS NOT NULL AS copied", "target")
         .distinct()
@@ -166,8 +166,9 @@ def column_lineage(jobs: DataFrame, columns: DataFrame, views: DataFrame) -> Dat
     """
     flows = checkpoint(_column_flows(jobs, columns, views))
     ends = flows.where("target IS NULL").groupBy(F.col("source").alias("node"))
+    is_read = ends.agg(F.bool_or(~F.col("copied")).alias("value"))
     to_sources = flows.where("target IS NOT NULL").selectExpr("target AS src", "source AS dst")
-    ends_in_read = graph.propagate(ends.agg(F.max(~F.col("copied")).alias("value")), to_sources, F.max)
+    ends_in_read = graph.propagate(is_read, to_sources, F.max)
     copied = (
         flows.groupBy(F.col("source").alias("node"))
         .agg(

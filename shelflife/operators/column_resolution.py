@@ -13,172 +13,141 @@ Column names ignore case. Text that is not understood yields fewer rows, never a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflife.functions import sql_names
 from shelflife.functions.names import DATASET_KEY, TABLE_KEY, ascii_lower, full_name
 from shelflife.functions.sql_blocks import RESULT, select_blocks
-from shelflife.functions.sql_text import COMMENT, KEYWORDS
+from shelflife.functions.sql_names import STAR
 from shelflife.operators.accesses import dated_queries, start_date
-from shelflife.operators.layout import union_all
+from shelflife.operators.layout import detach_content, union_all
 from shelflife.operators.wildcards import with_called_names
 from shelflife.sources.scratch import checkpoint
 
-STAR = "*"
+# Where a name stands: in the statement's select list, in a subquery's, or in a filter, join,
+# grouping or any other place where its value is consumed.
+IN_RESULT, IN_SUBQUERY, IN_CONDITION = "result", "subquery", "condition"
 
-_PART = r"(?:`[^`]+`|(?!\d)\w++)"
-_TABLE = r"(?:`[^`]+`|[\w*-]++)(?:\.(?:`[^`]+`|[\w*-]++))*+"
-_RESERVED = "|".join([*KEYWORDS, "using", "set", "qualify", "intersect", "except", "for"])
-_NOISE = (
-    rf"(`[^`]*`)|{COMMENT}|'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\""
-    r"|\d(?<![\w.-]\d)\d*+(?:\.\d*)?+(?![\w-])"
-)
-_SOURCE = (
-    rf"(?iU)\b(?:from|join|using|update(?! set)|merge(?: into)?) +({_TABLE})(?! ?\()"
-    rf"(?: +(?:as )?+(?!(?:{_RESERVED})\b)({_PART}))?"
-)
-_NOT_COLUMNS = rf"{_SOURCE}|\bas {_PART}|(?<=\)) (?!(?:{_RESERVED})\b){_PART}$|\bexcept ?\([^)]*\)"
-_NAME = (
-    rf"(?iU)^\*|(?<![\w.@])(?!(?:{_RESERVED})\b){_PART}(?:\.{_PART})*+(?:\.\*)?+(?! ?\()"
-)
-
-
-def _normalised(query: str) -> Column:
-    """A statement without comments, literals, layout, and the uses of FROM that name no source."""
-    bare = F.regexp_replace(F.regexp_replace(query, _NOISE, "$1 "), r"\s{2,}|[\t-\r]", " ")
-    not_a_source = r"(?i)(?=[ei])\b(?:(extract ?\() ?\w+ from|is (?:not )?distinct from)\b"
-    return F.replace(F.regexp_replace(bare, not_a_source, "$1"), F.lit("` ."), F.lit("`."))
+# What a name asks for, and of which source.
+_REQUEST = ["name", "fields", "excepted", "subquery", "table"]
 
 
 def job_statements(jobs: DataFrame) -> DataFrame:
     """The log's distinct statements, each with its number of ``jobs`` and its ``last_date``."""
-    statement = ["text", "job_project", "referenced_tables", "destination_table"]
-    runs = dated_queries(jobs).withColumn("text", F.trim(_normalised("query")))
-    return runs.groupBy(statement).agg(
-        F.count_distinct("job_id").alias("jobs"), F.max(start_date("day")).alias("last_date")
+    text = sql_names.bare_text("query").alias("text")
+    statement = F.struct(text, "job_project", "referenced_tables", "destination_table")
+    return (
+        detach_content(dated_queries(jobs), statement, F.struct("job_id", start_date("day")))
+        .groupBy("digest")
+        .agg(
+            F.any_value("content", True).alias("content"),
+            F.count("run").alias("jobs"),
+            F.max("run.day").alias("last_date"),
+        )
+        .select("content.*", "jobs", "last_date")
     )
 
 
 def view_statements(views: DataFrame) -> DataFrame:
     """Each view's definition as a statement that writes the view."""
     return views.where("view_definition IS NOT NULL").select(
-        F.trim(_normalised("view_definition")).alias("text"),
+        sql_names.bare_text("view_definition").alias("text"),
         F.col("project_id").alias("job_project"),
         F.struct(*TABLE_KEY).alias("destination_table"),
     )
 
 
-def _unquoted(name: Column) -> Column:
-    return F.replace(name, F.lit("`"))
-
-
-def _identifier(name: Column) -> Column:
-    return ascii_lower(_unquoted(name))
+def _blocks(statements: DataFrame) -> DataFrame:
+    """One row per SELECT block, with the names of all ``relations`` that its statement defines."""
+    blocks = select_blocks(sql_names.with_plain_sources("text")).alias("blocks")
+    return (
+        statements.select("statement", "job_project", "referenced_tables", blocks)
+        .withColumn("relations", F.array_distinct(F.array_compact("blocks.relation")))
+        .select("*", F.inline_outer("blocks"))
+        .drop("blocks")
+    )
 
 
-def listed_names(text: Column | str, pattern: str) -> Column:
-    """The identifiers in the comma-separated list that ``pattern`` captures."""
-    names = F.regexp_extract_all(F.regexp_extract(text, pattern, 1), F.lit(f"(?U){_PART}"), 0)
-    return F.transform(names, _identifier)
+def _table_called(name: Column) -> Column:
+    """A written name in full. What it omits is in the job's reference list, or is the job's own."""
+    ending = F.concat(F.lit("."), name)
+    logged = F.filter("referenced_tables", lambda table: full_name(table).endswith(ending))
+    parts = F.split(F.concat("job_project", ending), r"\.")
+    spelt = [F.try_element_at(parts, F.lit(n)).alias(key) for n, key in enumerate(TABLE_KEY, -3)]
+    return F.coalesce(F.get(logged, 0), F.struct(*spelt))
 
 
 def _sources(blocks: DataFrame) -> DataFrame:
-    """What each block (``scope``) reads: an ``alias``, and a table or else a ``subquery``."""
-    written = _unquoted(F.regexp_extract("source", _SOURCE, 1))
-    alias = F.nullif(F.regexp_extract("source", _SOURCE, 2), F.lit(""))
-    named = blocks.withColumn("source", F.explode(F.regexp_extract_all("clauses", F.lit(_SOURCE), 0)))
-    name = F.col("written")
-    # The job's reference list knows the project of a short name; otherwise it is the job's own.
-    logged = F.filter(
-        "referenced_tables",
-        lambda table: F.concat(F.lit("."), full_name(table)).endswith(F.concat(F.lit("."), name)),
-    )
-    parts = F.reverse(F.split(F.concat_ws(".", "job_project", name), r"\."))
-    spelt = F.struct(*(F.get(parts, 2 - index).alias(part) for index, part in enumerate(TABLE_KEY)))
-    is_subquery = F.array_contains("relations", ascii_lower(name))
-    return named.withColumn("written", written).select(
+    """What each block (``scope``) reads: an ``alias``, and a ``table`` or else a ``subquery``."""
+    is_subquery = F.array_contains("relations", ascii_lower("name"))
+    return blocks.select("*", F.inline(sql_names.sources("clauses"))).select(
         "statement",
         F.col("scopes")[0].alias("scope"),
-        _identifier(F.coalesce(alias, F.substring_index(name, ".", -1))).alias("alias"),
-        F.when(is_subquery, ascii_lower(name)).alias("subquery"),
-        F.when(~is_subquery, F.coalesce(F.get(logged, 0), spelt)).alias("table"),
+        "alias",
+        F.when(is_subquery, ascii_lower("name")).alias("subquery"),
+        F.when(~is_subquery, _table_called(F.col("name"))).alias("table"),
     )
 
 
 def _names(blocks: DataFrame) -> DataFrame:
-    """Each dotted name or star (``path``) in a block, with the select item that holds it, if any."""
-    merge_source = F.regexp_extract("clauses", rf"(?iU)\busing +{_TABLE} +(?:as )?({_PART})", 1)
-    items = F.when(
-        F.col("clauses").rlike(r"(?i)\binsert row\b"), F.array(F.concat(merge_source, F.lit(".*")))
-    ).otherwise(F.col("items"))
-    # "FROM t, t.tags" joins a column, so an unquoted, dotted source is tried as a name as well.
-    joined = F.regexp_extract_all("clauses", F.lit(r"(?iU)\bjoin +(\w+(?:\.\w+)++)"), 1)
-    clauses = F.concat_ws(" , ", "clauses", joined)
+    """Each name or star (``path``) in a block's select ``item`` or, as item 0, in its clauses."""
+    items = F.coalesce(sql_names.merged_rows("clauses"), "items")
     pieces = blocks.select(
         "statement",
         "relation",
         "scopes",
-        F.exists(items, lambda item: item.rlike(r"(?i)(?:^|^distinct|\.) ?\*")).alias("has_star"),
-        F.posexplode(F.array_prepend(items, clauses)).alias("item", "piece"),
+        F.exists(items, sql_names.is_star_item).alias("has_star"),
+        F.array_prepend(items, F.col("clauses")).alias("pieces"),
     )
-    piece = F.regexp_replace("piece", r"(?i)^(?:(?:distinct|all|as struct|as value)\b ?)++", "")
-    paths = F.regexp_extract_all(F.regexp_replace(piece, _NOT_COLUMNS, " "), F.lit(_NAME), 0)
-    output = _identifier(F.regexp_extract(piece, f"(?U)(?<!\\w)({_PART})$", 1))
     # The columns of a union take their names from its first branch.
     branches = Window.partitionBy("statement", "relation", "item", "has_star").orderBy("scopes")
-    return pieces.withColumn("output", F.first(output).over(branches)).select(
-        "statement",
-        "relation",
-        "scopes",
-        "item",
-        "has_star",
-        "output",
-        listed_names(piece, r"(?i)\* ?except ?\(([^)]*)\)").alias("excepted"),
-        F.explode(F.array_distinct(paths)).alias("path"),
+    return (
+        pieces.select("*", F.posexplode_outer("pieces").alias("item", "piece"))
+        .where("trim(piece) != ''")
+        .withColumn("output", F.first(sql_names.output_name("piece")).over(branches))
+        .withColumn("excepted", sql_names.excepted_names("piece"))
+        .withColumn("path", F.explode(sql_names.name_paths("piece")))
+        .drop("pieces", "piece")
     )
 
 
 def _routed(names: DataFrame, sources: DataFrame) -> DataFrame:
     """Join each name to the source that its first part names, or else to the nearest sources."""
     qualified = F.expr("size(path) > 1 AND path[0] = alias")
-    nearest = Window.partitionBy("statement", "scopes", "item", "path").orderBy(
-        qualified.desc(), "distance"
-    )
+    candidates = Window.partitionBy("statement", "scopes", "item", "path")
     path = F.slice("path", qualified.cast("int") + 1, F.size("path"))
+    fields = F.array_remove(F.slice(path, 2, F.size("path")), STAR)
     return (
-        names.withColumn("path", F.split(_identifier(F.col("path")), r"\."))
-        .select("*", F.posexplode("scopes").alias("distance", "scope"))
+        names.select("*", F.posexplode("scopes").alias("distance", "scope"))
         .join(sources, ["statement", "scope"])
-        .withColumn("rank", F.rank().over(nearest))
+        .withColumn("rank", F.rank().over(candidates.orderBy(qualified.desc(), "distance")))
         .where("rank = 1")
-        .withColumns(
-            {"name": path[0], "fields": F.array_remove(F.slice(path, 2, F.size("path")), STAR)}
-        )
-        .drop("scopes", "scope", "distance", "alias", "rank", "path")
+        .withColumns({"name": path[0], "fields": fields})
+        .select("statement", "relation", "item", "has_star", "output", *_REQUEST)
     )
 
 
 def _follow_subqueries(uses: DataFrame, routed: DataFrame) -> DataFrame:
     """Replace each use of a subquery's column by uses of what that column is made of."""
-    inner = routed.where("item > 0").select(
-        "statement",
-        F.col("relation").alias("subquery"),
-        F.struct("output", "name", "fields", "excepted", "subquery", "table").alias("inner"),
-    )
-    passes = (
-        "CASE WHEN inner.name = '*' THEN NOT array_contains(inner.excepted, name)"
-        " WHEN name = '*' THEN NOT array_contains(excepted, inner.output)"
-        " ELSE name = inner.output END"
+    select_lists = routed.where((F.col("item") > 0) & (F.col("relation") != RESULT)).select(
+        "statement", F.expr("relation AS subquery"), F.struct("output", *_REQUEST).alias("inner")
     )
+    supplies_it = """
+        CASE WHEN inner.name = '*' THEN NOT array_contains(inner.excepted, name)
+             WHEN name = '*' THEN NOT array_contains(excepted, inner.output)
+             ELSE name = inner.output END
+    """
     steps = [uses]
     while not (pending := steps[-1].where("subquery IS NOT NULL")).isEmpty():
         deeper = (
-            pending.join(inner, ["statement", "subquery"])
-            .where(passes)
+            pending.join(select_lists, ["statement", "subquery"])
+            .where(supplies_it)
             .selectExpr(
                 "statement",
+                "place",
                 "if(output = '*' AND inner.name != '*', inner.output, output) AS output",
                 "position",
                 "if(inner.name = '*', name, inner.name) AS name",
                 "if(inner.name = '*', fields, inner.fields) AS fields",
-                "sort_array(array_union(excepted, inner.excepted)) AS excepted",
+                "if(inner.name = '*', array_union(excepted, inner.excepted), array()) AS excepted",
                 "inner.subquery",
                 "inner.table",
             )
@@ -192,33 +161,30 @@ def trace_names(statements: DataFrame) -> DataFrame:
     """Each use of a name or star in ``statements``, once for every table that it may come from.
 
     Rows hold the statement's columns and its ``statement`` id; the table as the query called it;
-    the column's ``name`` (or ``*`` less the ``excepted`` names) and the nested ``fields`` taken
-    from it. Where the value goes into the statement's result, ``output`` names that column (``*``
-    if it keeps its own name), and ``position`` counts it from 1 unless a star makes that unknown.
+    the column's ``name`` (or ``*``, less the ``excepted`` names); the nested ``fields`` taken from
+    it; and the ``place`` of the use. In the result, ``output`` names the column that it becomes
+    (``*`` if it keeps its name), and ``position`` counts that from 1 unless a star is in the way.
     """
     statements = checkpoint(statements.withColumn("statement", F.monotonically_increasing_id()))
-    cut = statements.select(
-        "statement", "job_project", "referenced_tables", select_blocks("text").alias("blocks")
-    )
-    blocks = checkpoint(
-        cut.withColumn("relations", F.array_distinct(F.array_compact("blocks.relation")))
-        .select("*", F.inline_outer("blocks"))
-        .drop("blocks")
-    )
+    blocks = checkpoint(_blocks(statements))
     routed = checkpoint(_routed(_names(blocks), _sources(blocks)))
 
-    in_result = (F.col("relation") == RESULT) & (F.col("item") > 0)
+    place = (
+        F.when(F.expr("item = 0 OR relation IS NULL"), IN_CONDITION)
+        .when(F.col("relation") == RESULT, IN_RESULT)
+        .otherwise(IN_SUBQUERY)
+    )
     is_star = F.col("name") == STAR
     # A star inside a subquery reads nothing by itself, only what is asked of it from outside.
-    uses = routed.where(in_result | ~is_star).select(
+    uses = routed.where((place == IN_RESULT) | ~is_star).select(
         "statement",
-        F.when(in_result, F.when(is_star, STAR).otherwise(F.col("output"))).alias("output"),
-        F.when(in_result & ~F.col("has_star"), F.col("item")).alias("position"),
-        *["name", "fields", "excepted", "subquery", "table"],
+        place.alias("place"),
+        F.when(is_star, STAR).otherwise(F.col("output")).alias("output"),
+        F.when((place == IN_RESULT) & ~F.col("has_star"), F.col("item")).alias("position"),
+        *_REQUEST,
     )
     traced = _follow_subqueries(uses, routed).select("*", "table.*").drop("subquery", "table")
-    only_for_stars = F.when(is_star, F.col("excepted"))
-    return traced.withColumn("excepted", only_for_stars).join(statements, "statement")
+    return traced.join(statements, "statement")
 
 
 def bind_to_catalog(uses: DataFrame, columns: DataFrame) -> DataFrame:

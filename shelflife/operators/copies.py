@@ -96,20 +96,20 @@ def similar_schemas(columns: DataFrame, min_similarity: float = 0.8) -> DataFram
     Date shards count as one table, and letter case is ignored. Each distinct set of names is
     compared once, however many tables have it.
     """
-    name = F.col("name")
+    names = F.sort_array(F.collect_list("name"))
     tables = checkpoint(
         columns.select(catalog_form(full_name()), ascii_lower("column_name"))
         .toDF("table", "name")
         .distinct()
         .groupBy("table")
-        .agg(set_fingerprint(name).alias("set_id"), F.sort_array(F.collect_list(name)).alias("names"))
+        .agg(set_fingerprint("name").alias("set_id"), names.alias("names"))
     )
     sets = tables.select("set_id", "names").distinct()
     equal = sets.selectExpr("set_id AS set_a", "set_id AS set_b", "size(names)", "1D")
     set_pairs = _similar_sets(sets, Fraction(str(min_similarity))).union(equal)
-    one_side = checkpoint(set_pairs.join(tables.selectExpr("set_id AS set_a", "table AS a"), "set_a"))
-    other_side = tables.selectExpr("set_id AS set_b", "table AS b")
-    return tiled_join(one_side, other_side, "set_b", F.expr("set_a != set_b OR a < b")).selectExpr(
+    side_a = checkpoint(set_pairs.join(tables.selectExpr("set_id AS set_a", "table AS a"), "set_a"))
+    side_b = tables.selectExpr("set_id AS set_b", "table AS b")
+    return tiled_join(side_a, side_b, "set_b", F.expr("set_a != set_b OR a < b")).selectExpr(
         "least(a, b) AS table_a",
         "greatest(a, b) AS table_b",
         "bigint(shared) AS shared_columns",

@@ -5,7 +5,6 @@ reliable checkpoint, so plans stay short and a lost executor costs one step at m
 """
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,6 @@ from pyspark.sql import functions as F
 from shelflife.operators.layout import splittable, union_all
 from shelflife.sources.scratch import checkpoint, scratch_table
 
-PAGERANK_STEPS_PER_CHECK = 8
-
 
 def reverse(edges: DataFrame) -> DataFrame:
     """The same edges, pointing the other way."""
@@ -78,7 +75,7 @@ def peel_sinks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     def step(state: DataFrame) -> DataFrame:
         removed = state.where("fresh").selectExpr("node AS dst", "wave + 1 AS next_wave")
-        released = removed.join(edges, "dst").selectExpr("src AS node", "next_wave", "-1L AS waiting")
+        released = removed.join(edges, "dst").selectExpr("*", "src AS node", "-1L AS waiting")
         freed = wave.isNull() & (waiting == 0)
         return (
             union_all([state, released])
@@ -118,42 +115,47 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour
     with the smallest hash. The steps grow with the logarithm of the nodes, even on a long chain.
     """
-    labels = nodes.withColumn("label", F.col("node"))
-    edges = scratch_table(edges)
-    for seed in count():
-        if edges.isEmpty():
-            return labels
+    steps = [nodes.withColumn("label", F.col("node"))]
+    edges = checkpoint(edges)
+    while not edges.isEmpty():
         ends = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, label)")
-        choice = F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label")
-        merges = scratch_table(ends.groupBy("node").agg(choice))
-        merged = _label_ends(edges, merges).selectExpr("src_label AS src", "dst_label AS dst")
+        choice = F.min_by("label", F.xxhash64("label", F.lit(len(steps)))).alias("label")
+        steps.append(scratch_table(ends.groupBy("node").agg(choice)))
+        merged = _label_ends(edges, steps[-1]).selectExpr("src_label AS src", "dst_label AS dst")
         edges = checkpoint(merged.where("src != dst").distinct())
-        moved = labels.join(merges.selectExpr("node AS label", "label AS merged"), "label", "left")
-        labels = moved.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+
+    # The merges are composed from the last and smallest, so that all nodes move only once.
+    labels = steps.pop()
+    for earlier in reversed(steps):
+        moved = earlier.join(labels.toDF("label", "later"), "label", "left")
+        labels = moved.withColumn("label", F.coalesce("later", "label")).select(earlier.columns)
+    return labels
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
-    """Drop edges that leave a source or enter a sink, for as long as that shrinks them a lot."""
-    edges = scratch_table(edges)
+    """Drop edges that leave a source or enter a sink, for as long as that halves their number."""
     remaining = edges.count()
     while remaining:
-        inner = edges.join(edges.selectExpr("dst AS src"), "src", "semi")
-        edges = scratch_table(inner.join(edges.selectExpr("src AS dst"), "dst", "semi"))
+        ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+        passable = (F.min("leaves") != F.max("leaves")).alias("label")
+        inner = splittable(ends.groupBy("node").agg(passable).where("label"))
+        edges = scratch_table(_label_ends(edges, inner).select("src", "dst"))
         before, remaining = remaining, edges.count()
         if remaining * 2 > before:
             break
-    return edges.select("src", "dst")
+    return edges
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` on a cycle of two or more nodes, with its component's smallest node as ``label``.
+    """Each ``node`` on a cycle of two or more, with its component's smallest node as ``label``.
 
     All nodes of a component have the same smallest ancestor and the same smallest descendant, and
     where those two are one node, it names the component. Edges between nodes that differ in either
     lie on no cycle; they are dropped, and the rest is searched again.
     """
     found = [edges.limit(0).selectExpr("src AS node", "src AS label")]
-    while not (edges := _without_loose_ends(edges.where("src != dst"))).isEmpty():
+    edges = checkpoint(edges.where("src != dst"))
+    while not (edges := _without_loose_ends(edges)).isEmpty():
         # Both directions are searched in the same steps, as two copies of the graph.
         directed = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (down, a, b)")
         copies = directed.selectExpr("(down, a AS name) AS src", "(down, b AS name) AS dst")
@@ -167,32 +169,3 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(alike.where(named).selectExpr("src AS node", "src_label[0] AS label"))
         edges = alike.where(~named).select("src", "dst")
     return union_all(found).distinct()
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
-    """Each ``node`` with its PageRank ``score``, within the relative error ``tolerance``.
-
-    What nodes without edges pass to everyone only rescales the solution, so it is enough to solve
-    ``score = 1 + damping * shares`` and normalise once. That iteration rises from below, and no
-    score's relative error exceeds the largest rise of the latest step.
-    """
-    edges = checkpoint(edges)
-    shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    links = scratch_table(edges.join(splittable(shares), "src").withColumnRenamed("src", "node"))
-    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-
-    def received(scores: DataFrame) -> DataFrame:
-        return scores.join(links, "node").selectExpr("dst AS node", "score * share AS score")
-
-    scores = base = checkpoint(nodes.withColumn("score", F.lit(1.0)))
-    while True:
-        for _ in range(PAGERANK_STEPS_PER_CHECK - 1):
-            scores = base.union(received(scores)).groupBy("node").agg(F.sum("score").alias("score"))
-        before = scratch_table(scores)
-        last_step = union_all([base, received(before), before.withColumnRenamed("score", "before")])
-        scores = last_step.groupBy("node").agg(
-            F.sum("score").alias("score"), F.sum("before").alias("before")
-        )
-        rise, whole = scores.agg(F.max(F.expr("score - before")), F.sum("score")).first()
-        if rise is None or rise < tolerance:
-            return scores.select("node", (F.col("score") / whole).alias("score"))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from shelflife.functions.aggregates import total
 from shelflife.functions.costs import monthly_cost
 from shelflife.functions.dates import HALF_YEAR, MONTH, QUARTER, age_days, creation_date
-from shelflife.functions.names import DATASET_KEY, TABLE_KEY, is_wildcard, type_label
+from shelflife.functions.names import DATASET_KEY, JOB_KEY, TABLE_KEY, is_wildcard, type_label
 from shelflife.functions.severity import table_severity
 from shelflife.operators.accesses import (
     access_days,
-    accesses,
     last_access_dates,
+    logged_accesses,
     outside_reads,
     references,
     start_date,
@@ -76,15 +76,15 @@ def dangling_references(
 ) -> DataFrame:
     """Accessed names that the table catalog lacks, each with the likeliest reason."""
     dangling = (
-        accesses(jobs, "user_email")
+        logged_accesses(jobs, *JOB_KEY, "user_email")
+        .join(tables, TABLE_KEY, "anti")
+        .distinct()
         .groupBy(TABLE_KEY)
         .agg(
             F.count("*").alias("access_count"),
             F.count_distinct("user_email").alias("user_count"),
             F.max("access_date").alias("last_access_date"),
         )
-        .transform(with_presence, tables, TABLE_KEY, "in_catalog")
-        .where("NOT in_catalog")
         .transform(with_presence, snapshots, TABLE_KEY, "once_listed")
         .transform(with_presence, tables, DATASET_KEY, "known_dataset")
         .transform(with_presence, projects, ["project_id"], "own_project")
@@ -105,8 +105,10 @@ def blind_spots(unused: DataFrame, jobs: DataFrame, datasets: DataFrame, as_of:
     """One row per reported table and reason to doubt that it is unused."""
     reported = checkpoint(unused.select(*TABLE_KEY, "severity_groups"))
     recent = started_since(jobs, as_of - QUARTER)
-    read_without_query = references(recent.where("query IS NULL"))
-    read_by_wildcard = covered_tables(reported, references(recent))
+    reads = references(recent, F.expr("query IS NULL AS textless"))
+    unseen_reads = checkpoint(reads.where(F.col("textless") | is_wildcard()).distinct())
+    read_without_query = unseen_reads.where("textless")
+    read_by_wildcard = covered_tables(reported, unseen_reads)
     written = writing_jobs(recent).select("destination_table.*")
     elsewhere = datasets.where(F.col("data_location") != LOGGED_LOCATION)
     logged_projects = jobs.selectExpr("job_project AS project_id")

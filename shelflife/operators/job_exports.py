@@ -65,9 +65,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def first_deliveries(parsed: DataFrame) -> DataFrame:
     """Each job among the sound lines once, from its line with the smallest ``line_id``."""
-    job = F.struct("line_id", *JOB_FIELDS, "referenced_tables")
-    sound = parsed.where("status IS NULL")
-    return sound.groupBy(JOB_KEY).agg(F.min_by(job, "line_id").alias("job")).select(*JOB_KEY, "job.*")
+    first = F.min_by(F.struct("line_id", *JOB_FIELDS, "referenced_tables"), "line_id").alias("job")
+    return parsed.where("status IS NULL").groupBy(JOB_KEY).agg(first).select(*JOB_KEY, "job.*")
 
 
 def rejected_lines(lines: DataFrame, jobs: DataFrame) -> DataFrame:

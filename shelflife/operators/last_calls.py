@@ -1,11 +1,12 @@
 """The last query that called each table."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.aggregates import first_by, latest_first, nulls_last
+from shelflife.functions.aggregates import first_by, key_hash, latest_first, nulls_last
 from shelflife.functions.names import TABLE_KEY
 from shelflife.operators.accesses import references, start_date
 
@@ -25,8 +26,17 @@ def last_calls(jobs: DataFrame, carry: Sequence[str] = ("user_email",)) -> DataF
         latest_first("start_time").alias("recency"),
         F.struct(*carry, start_date("last_run_date")).alias("call"),
     )
-    latest = calls.groupBy(CALL_KEY).agg(first_by("call", "recency", "job_id").alias("call"))
-    return latest.select(*CALL_KEY, "call.*")
+    latest = first_by("call", "recency", "job_id").alias("call")
+    return calls.groupBy(key_hash(CALL_KEY), *CALL_KEY).agg(latest).select(*CALL_KEY, "call.*")
+
+
+def last_calls_around(jobs: DataFrame, day: date) -> DataFrame:
+    """The last calls before ``day`` and those of all other jobs, found in one pass over the log.
+
+    Together they decide a table's last call just as ``last_calls`` of the whole log would.
+    """
+    log_part = F.struct("job_project", (F.col("start_time") < day).alias("earlier"))
+    return last_calls(jobs.withColumn("job_project", log_part)).drop("job_project")
 
 
 def total_logs(jobs: DataFrame) -> DataFrame:

@@ -53,3 +53,16 @@ def with_presence(rows: DataFrame, others: DataFrame, key: list[str], name: str)
     """Add the boolean ``name``: whether any row of ``others`` has the same ``key``."""
     present = splittable(others.select(key).distinct()).withColumn(name, F.lit(True))
     return rows.join(present, key, "left").fillna(False, [name])
+
+
+def detach_content(rows: DataFrame, content: Column, run: Column) -> DataFrame:
+    """The distinct rows, split in two: ``(digest, run, null)`` and ``(digest, null, content)``.
+
+    For grouping many small runs by a large struct that they repeat, such as a query's text. Equal
+    contents collapse inside each task, so the shuffle carries one per task instead of one per run.
+    """
+    both = rows.select(run.alias("run"), content.alias("content"))
+    return both.selectExpr(
+        "unhex(sha2(to_json(content), 256)) AS digest",
+        "stack(2, run, NULL, NULL, content) AS (run, content)",
+    ).distinct()

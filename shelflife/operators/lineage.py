@@ -23,6 +23,7 @@ from shelflife.operators.accesses import (
     writing_jobs,
 )
 from shelflife.operators.layout import splittable, with_presence
+from shelflife.operators.pagerank import pagerank
 from shelflife.sources.scratch import checkpoint
 
 
@@ -183,4 +184,4 @@ def lineage_cycles(jobs: DataFrame) -> DataFrame:
 
 def table_importance(jobs: DataFrame) -> DataFrame:
     """PageRank along the writes, backwards: a table matters if important ones are built from it."""
-    return graph.pagerank(graph.reverse(write_edges(jobs))).toDF("full_table", "importance")
+    return pagerank(graph.reverse(write_edges(jobs))).toDF("full_table", "importance")

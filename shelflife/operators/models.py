@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,8 +16,7 @@ from shelflife.functions.names import DATASET_KEY, TABLE_KEY, shard_date
 from shelflife.operators.accesses import access_days, accesses, started_since
 from shelflife.sources.scratch import checkpoint
 
-# How each k-means attempt picks its first centres. A random pick always gives distinct ones.
-KMEANS_STARTS = ("k-means||", "k-means||", "k-means||", "k-means||", "random")
+KMEANS_ATTEMPTS = 5
 
 
 def _reuse_examples(days: DataFrame, cutoff: date) -> DataFrame:
@@ -44,7 +44,8 @@ def predict_reuse(jobs: DataFrame, cutoff: date) -> DataFrame:
     """
     days = checkpoint(access_days(jobs))
     current = _reuse_examples(days, cutoff)
-    training = checkpoint(_reuse_examples(days.where(F.col("access_date") < cutoff), cutoff - QUARTER))
+    known_days = days.where(F.col("access_date") < cutoff)
+    training = checkpoint(_reuse_examples(known_days, cutoff - QUARTER))
     if training.select("label").distinct().count() == 2:
         current = LogisticRegression(regParam=0.01).fit(training).transform(current)
         probability = vector_to_array(F.col("probability"))[1]
@@ -56,15 +57,17 @@ def predict_reuse(jobs: DataFrame, cutoff: date) -> DataFrame:
 def _best_kmeans(points: DataFrame, clusters: int) -> KMeansModel:
     """Of several attempts, the one that uses the most clusters and then has the least error."""
 
-    def attempt(seed: int, start: str) -> KMeansModel:
-        kmeans = KMeans(k=clusters, seed=seed, initMode=start, weightCol="count", maxIter=100)
-        return kmeans.setPredictionCol("cluster").setTol(1e-3).fit(points)
+    def attempt(seed: int) -> KMeansModel:
+        # Each seeding step adds a centre at least; ending with fewer than k would fail the fit.
+        kmeans = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=1e-3)
+        return kmeans.setWeightCol("count").setPredictionCol("cluster").fit(points)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
 
-    with ThreadPoolExecutor(len(KMEANS_STARTS)) as pool:
-        return min(pool.map(attempt, range(len(KMEANS_STARTS)), KMEANS_STARTS), key=badness)
+    with ThreadPoolExecutor(KMEANS_ATTEMPTS) as pool:
+        in_thread = inheritable_thread_target(points.sparkSession)(attempt)
+        return min(pool.map(in_thread, range(KMEANS_ATTEMPTS)), key=badness)
 
 
 def cluster_access_patterns(
@@ -74,16 +77,16 @@ def cluster_access_patterns(
     starts = [month_start(as_of, offset) for offset in range(-months, 0)]
     in_period = started_since(jobs, starts[0]).where(F.col("start_time") < month_start(as_of))
     month, count = F.trunc("access_date", "month"), F.count("*")
-    profile = F.array(*(F.count_if(month == start) / count for start in starts))
-    tables = checkpoint(
-        accesses(in_period).groupBy(TABLE_KEY).agg(count.alias("access_count"), profile.alias("shares"))
-    )
+    shares = F.array(*(F.count_if(month == start) / count for start in starts)).alias("shares")
+    profiles = accesses(in_period).groupBy(TABLE_KEY).agg(count.alias("access_count"), shares)
     features = array_to_vector(F.col("shares"))
+    tables = checkpoint(profiles).withColumn("features", features)
     points = checkpoint(tables.groupBy("shares").count().withColumn("features", features))
-    if points.isEmpty():
+    possible_clusters = len(points.take(clusters))
+    if possible_clusters < 2:
         clustered = tables.withColumn("cluster", F.lit(0))
     else:
-        clustered = _best_kmeans(points, clusters).transform(tables.withColumn("features", features))
+        clustered = _best_kmeans(points, possible_clusters).transform(tables)
     return clustered.select(*TABLE_KEY, "access_count", "cluster")
 
 

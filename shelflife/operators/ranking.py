@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflife.sources.schemas import small_table
 from shelflife.sources.scratch import checkpoint
 
 
@@ -13,18 +14,19 @@ def with_running_total(rows: DataFrame, value: str, *order: Column | str) -> Dat
     from the totals of the ranges before it; only those totals, one per partition, are collected.
     ``order`` must have no ties.
     """
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    starts, rows_before, value_before = [], 0, 0
-    per_range = ranged.groupBy("_range").agg(F.count("*"), F.sum(value)).collect()
-    for number, row_count, value_sum in sorted(per_range):
-        starts.append((number, rows_before, value_before))
-        rows_before, value_before = rows_before + row_count, value_before + value_sum
-    offsets = rows.sparkSession.createDataFrame(starts, "_range int, _rows long, _value long")
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = checkpoint(ranges)
+    totals = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(value).alias("sum"))
+    starts, rows_before, sum_before = [], 0, 0
+    for number, row_count, value_sum in sorted(totals.collect()):
+        starts.append((number, rows_before, sum_before))
+        rows_before, sum_before = rows_before + row_count, sum_before + value_sum
+    offsets = small_table(rows.sparkSession, "_range int, _rows long, _sum long", starts)
 
     in_range = Window.partitionBy("_range").orderBy(*order)
-    return ranged.join(F.broadcast(offsets), "_range").select(
+    return ranges.join(F.broadcast(offsets), "_range").select(
         *rows.columns,
         (F.col("_rows") + F.row_number().over(in_range)).alias("position"),
-        (F.col("_value") + F.sum(value).over(in_range)).alias("running_total"),
-        F.lit(value_before).cast("long").alias("grand_total"),
+        (F.col("_sum") + F.sum(value).over(in_range)).alias("running_total"),
+        F.lit(sum_before).cast("long").alias("grand_total"),
     )

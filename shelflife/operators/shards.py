@@ -112,24 +112,26 @@ def _partition_reads(jobs: DataFrame, partitioned: DataFrame) -> DataFrame:
     """Each access to a partitioned table, with the ``oldest_day`` that its filters let through."""
     bounds = filter_bounds("query", PARTITION_COLUMN, F.to_date("start_time"), "yyyy-MM-dd")
     scans = F.count("*").over(Window.partitionBy(JOB_KEY))
+    oldest_day = F.when(F.col("bounds.lows") >= scans, F.col("bounds.low")).try_cast("date")
     return (
         logged_accesses(jobs, *JOB_KEY, bounds.alias("bounds"))
         .join(partitioned, TABLE_KEY)
         .distinct()
-        .withColumn("oldest_day", F.when(F.col("bounds.lows") >= scans, F.col("bounds.low")).try_cast("date"))
-        .selectExpr(*TABLE_KEY, "access_date", "oldest_day", "oldest_day IS NULL AS unbounded", "1L AS reads")
+        .select(*TABLE_KEY, "access_date", oldest_day.alias("oldest_day"))
+        .selectExpr("*", "oldest_day IS NULL AS unbounded", "1L AS reads")
     )
 
 
 def _retention(reads: DataFrame, key: list[str], min_days: int) -> DataFrame:
     unbounded_reads = total(F.when(F.col("unbounded"), F.col("reads")))
     look_back = F.max(F.when(~F.col("unbounded"), F.datediff("access_date", "oldest_day")))
+    retention = F.when(unbounded_reads == 0, F.greatest(look_back, F.lit(min_days)))
     return reads.groupBy(key).agg(
         total("reads").alias("read_count"),
         unbounded_reads.alias("unbounded_reads"),
         F.min("oldest_day").alias("oldest_day_read"),
         look_back.alias("look_back_days"),
-        F.when(unbounded_reads == 0, F.greatest(look_back, F.lit(min_days))).alias("retention_days"),
+        retention.alias("retention_days"),
     )
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.functions.aggregates import first_by, total
+from shelflife.functions.aggregates import first_by, key_hash, total
 from shelflife.functions.dates import HALF_YEAR, MONTH, QUARTER
 from shelflife.functions.names import JOB_KEY, TABLE_KEY, ascii_lower
 from shelflife.functions.sql_text import query_shape
@@ -18,7 +18,7 @@ from shelflife.operators.accesses import (
     start_date,
     started_since,
 )
-from shelflife.operators.layout import union_all
+from shelflife.operators.layout import detach_content, union_all
 from shelflife.sources.scratch import checkpoint
 
 # A trend needs this many accesses a month on its high side, and this factor over its low side.
@@ -73,7 +73,8 @@ def rolling_active_tables(jobs: DataFrame, windows: Sequence[int] = (1, 30, 90))
     every_day = days.select("project_id").distinct().withColumn("report_date", F.explode(calendar))
 
     def active(window: int) -> Column:
-        change = F.count_if(F.col("ended_window") == 0) - F.count_if(F.col("ended_window") == window)
+        ended = F.col("ended_window")
+        change = F.count_if(ended == 0) - F.count_if(ended == window)
         return F.sum(change).over(Window.partitionBy("project_id").orderBy("report_date"))
 
     return (
@@ -88,7 +89,7 @@ def reactivations(jobs: DataFrame, idle_days: int = QUARTER.days) -> DataFrame:
     previous = F.lag("reused_on").over(Window.partitionBy(TABLE_KEY).orderBy("reused_on"))
     return (
         logged_accesses(jobs, *JOB_KEY, "start_time", "user_email")
-        .groupBy(*TABLE_KEY, F.col("access_date").alias("reused_on"))
+        .groupBy(key_hash(TABLE_KEY), *TABLE_KEY, F.col("access_date").alias("reused_on"))
         .agg(first_by("user_email", "start_time", *JOB_KEY).alias("reused_by"))
         .withColumn("idle_since", previous)
         .withColumn("gap_days", F.datediff("reused_on", "idle_since"))
@@ -102,10 +103,11 @@ def reuse_survival(jobs: DataFrame, as_of: date) -> DataFrame:
 
     Every access day starts a spell, which the next one ends; the last is still open on ``as_of``.
     """
+    length = F.datediff(F.coalesce("next_date", F.lit(as_of)), "access_date")
     per_length = (
         access_days(jobs.where(F.col("start_time") < as_of))
         .withColumn("next_date", _next_access_date())
-        .groupBy(F.datediff(F.coalesce("next_date", F.lit(as_of)), "access_date").alias("idle_days"))
+        .groupBy(length.alias("idle_days"))
         .agg(F.count("*").alias("spells"), F.count("next_date").alias("reused"))
     )
     # There are no more rows now than days in the log, so one task can order them.
@@ -122,18 +124,11 @@ def reuse_survival(jobs: DataFrame, as_of: date) -> DataFrame:
 
 def recurring_shapes(jobs: DataFrame, min_days: int = 3) -> DataFrame:
     """Query shapes that ran on at least ``min_days`` dates, with their jobs, users and span."""
-    shaped = dated_queries(jobs).select(
-        F.struct(*JOB_KEY, "user_email", start_date("day")).alias("run"),
-        query_shape().alias("shape"),
-    )
-    # A job gives one row for its run and one for its text, tied together by a digest. Equal texts
-    # then collapse inside each task, and the shuffle carries a text per task instead of per job.
-    halves = shaped.select(
-        F.unhex(F.sha2("shape", 256)).alias("digest"),
-        F.expr("stack(2, run, NULL, NULL, shape) AS (run, shape)"),
-    ).distinct()
-    per_day_and_user = halves.groupBy("digest", "shape", "run.day", "run.user_email").agg(
-        F.count("run").alias("jobs")
+    run = F.struct(*JOB_KEY, "user_email", start_date("day"))
+    per_day_and_user = (
+        detach_content(dated_queries(jobs), F.struct(query_shape().alias("shape")), run)
+        .groupBy("digest", "content.shape", "run.day", "run.user_email")
+        .agg(F.count("run").alias("jobs"))
     )
     return (
         per_day_and_user.groupBy("digest")
@@ -150,26 +145,27 @@ def recurring_shapes(jobs: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
-def _sizes_on_access_days(jobs: DataFrame, snapshots: DataFrame) -> DataFrame:
+def _sizes_as_of(days: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each table and access date with the ``weight`` (size) of the latest snapshot up to then."""
     day = F.coalesce("access_date", "snapshot_date")
     so_far = Window.partitionBy(TABLE_KEY).orderBy(day, F.col("snapshot_date").isNull())
-    size = F.max_by("size_bytes", "snapshot_date").over(so_far)
+    size = F.greatest(F.max_by("size_bytes", "snapshot_date").over(so_far), F.lit(0))
     return (
-        union_all([snapshots, access_days(jobs)])
-        .select(*TABLE_KEY, "access_date", F.greatest(size, F.lit(0)).cast("double").alias("weight"))
+        union_all([snapshots, days])
+        .select(*TABLE_KEY, "access_date", size.cast("double").alias("weight"))
         .where("access_date IS NOT NULL")
     )
 
 
 def scan_volume(jobs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Bytes scanned per table and month. A job's bytes are split by its tables' sizes back then."""
+    reads = checkpoint(accesses(jobs, "total_bytes_processed"))
+    table_day = [*TABLE_KEY, "access_date"]
     job = Window.partitionBy(JOB_KEY)
-    share = F.coalesce(F.try_divide("weight", F.sum("weight").over(job)), 1 / F.count("*").over(job))
+    by_weight, equal = F.try_divide("weight", F.sum("weight").over(job)), 1 / F.count("*").over(job)
     return (
-        accesses(jobs, "total_bytes_processed")
-        .join(_sizes_on_access_days(jobs, snapshots), [*TABLE_KEY, "access_date"])
-        .withColumn("scanned", F.col("total_bytes_processed") * share)
+        reads.join(_sizes_as_of(reads.select(table_day).distinct(), snapshots), table_day)
+        .withColumn("scanned", F.col("total_bytes_processed") * F.coalesce(by_weight, equal))
         .groupBy(*TABLE_KEY, F.trunc("access_date", "month").alias("month_start"))
         .agg(F.count("*").alias("access_count"), total("scanned").alias("scanned_bytes"))
     )

@@ -15,6 +15,7 @@ from shelflife.functions.names import (
 )
 from shelflife.operators.accesses import references
 from shelflife.operators.layout import labels_where, union_all
+from shelflife.sources.schemas import small_table
 from shelflife.sources.tolerant_scan import Scan
 
 
@@ -65,9 +66,10 @@ def dataset_coverage(
     projects: DataFrame, datasets: DataFrame, tables: DataFrame, columns: DataFrame
 ) -> DataFrame:
     """Every dataset that a listing or a catalog knows, and how far the two catalogs cover it."""
+    listed_projects = projects.selectExpr("project_id", "true AS listed")
     facts = union_all(
         [
-            datasets.join(projects, "project_id", "semi").selectExpr(*DATASET_KEY, "1 AS listed"),
+            datasets.select(DATASET_KEY).join(listed_projects, "project_id", "left"),
             tables.select(TABLE_KEY),
             columns.select(COLUMN_KEY).distinct().drop("table_id"),
         ]
@@ -87,10 +89,8 @@ def dataset_coverage(
 
 def log_coverage(projects: DataFrame, scan: Scan) -> DataFrame:
     """For every listed project: whether ``scan`` read its log, and what the log contributes."""
-    skipped = projects.sparkSession.createDataFrame(
-        [(project, reason) for (project,), reason in scan.skipped.items()],
-        "job_project string, reason string",
-    )
+    reasons = [(project, reason) for (project,), reason in scan.skipped.items()]
+    skipped = small_table(projects.sparkSession, "job_project string, reason string", reasons)
     called = references(scan.rows.where("query IS NOT NULL"), "job_project").distinct()
     facts = union_all(
         [

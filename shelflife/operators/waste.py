@@ -58,7 +58,7 @@ def waste_by_caller(unused: DataFrame) -> DataFrame:
 
 
 def largest_per_project(unused: DataFrame, count: int = 10) -> DataFrame:
-    """Each project's largest unused tables. Every task keeps only its own top before the shuffle."""
+    """Each project's largest unused tables. Each task keeps only its own top before the shuffle."""
     by_size = Window.partitionBy("project_id").orderBy(F.desc("size_bytes"), *TABLE_KEY[1:])
     ranked = unused.where("size_bytes > 0").select(
         "project_id",

@@ -10,7 +10,7 @@ from shelflife.functions.names import (
     is_wildcard,
     wildcard_prefix,
 )
-from shelflife.operators.accesses import last_access_dates, logged_accesses
+from shelflife.operators.accesses import logged_accesses
 from shelflife.sources.scratch import checkpoint
 
 
@@ -40,24 +40,22 @@ def with_called_names(tables: DataFrame, names: DataFrame) -> DataFrame:
     return by_own_name.unionByName(covered_tables(tables, names))
 
 
-def _wildcard_use(jobs: DataFrame) -> DataFrame:
+def _wildcard_use(calls: DataFrame) -> DataFrame:
     """Per wildcard, the jobs for which it is a broadest one, and their latest date.
 
     No table is covered by two broadest wildcards of one job, so these counts add up per table,
     and no job ever has to be paired with all the shards that it covers.
     """
-    calls = logged_accesses(jobs, *JOB_KEY).where(is_wildcard())
     prefix = wildcard_prefix().cast("binary")
     # Byte 0xFF occurs in no UTF-8 text: all that starts with a prefix sorts below prefix + 0xFF.
     earlier = (
-        Window.partitionBy(*JOB_KEY, *DATASET_KEY)
+        Window.partitionBy("job", *DATASET_KEY)
         .orderBy(prefix)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     covered_up_to = F.max(F.concat(prefix, F.lit(b"\xff"))).over(earlier)
     return (
-        calls.distinct()
-        .withColumn("narrower", prefix < covered_up_to)
+        calls.withColumn("narrower", prefix < covered_up_to)
         .where("narrower IS NOT TRUE")
         .groupBy(TABLE_KEY)
         .agg(F.count("*").alias("jobs"), F.max("access_date").alias("access_date"))
@@ -66,12 +64,17 @@ def _wildcard_use(jobs: DataFrame) -> DataFrame:
 
 def wildcard_access(jobs: DataFrame, tables: DataFrame) -> DataFrame:
     """For each table that a wildcard query covered: those jobs, and its last access either way."""
-    use = checkpoint(_wildcard_use(jobs))
+    # One pass over the log: wildcard calls are kept per job, all others only per table.
+    job = F.when(is_wildcard(), F.struct(*JOB_KEY)).alias("job")
+    latest = F.max("access_date")
+    logged = logged_accesses(jobs, *JOB_KEY).groupBy(*TABLE_KEY, job)
+    calls = checkpoint(logged.agg(latest.alias("access_date")))
+    use = checkpoint(_wildcard_use(calls.where(is_wildcard())))
     return (
         covered_tables(tables.select(TABLE_KEY), use)
         .join(use.withColumnRenamed("table_id", "called_as"), [*DATASET_KEY, "called_as"])
         .groupBy(TABLE_KEY)
-        .agg(F.sum("jobs").alias("wildcard_jobs"), F.max("access_date").alias("wildcard_date"))
-        .join(last_access_dates(jobs, "direct_date"), TABLE_KEY, "left")
+        .agg(F.sum("jobs").alias("wildcard_jobs"), latest.alias("wildcard_date"))
+        .join(calls.groupBy(TABLE_KEY).agg(latest.alias("direct_date")), TABLE_KEY, "left")
         .withColumn("last_access_date", F.greatest("wildcard_date", "direct_date"))
     )

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.audit import CHECKS, COLUMN_CHECK, TABLE_CHECK, Audit, summarise
-from shelflife.operators.unused_tables import report_changes
-from shelflife.plans.common import (
-    AUDIT_DATE,
-    find_unused_tables,
-    output_folder,
-    previous_audit_date,
-)
+from shelflife.operators.last_calls import last_calls_around
+from shelflife.operators.unused_tables import report_changes, unused_tables
+from shelflife.plans.common import AUDIT_DATE, output_folder, previous_audit_date
+from shelflife.sources.scratch import checkpoint
 from shelflife.sources.warehouse import Warehouse
 
 
@@ -105,7 +102,9 @@ def audit_rerun_after_stop(
 
 
 def unused_tables_changes(spark: SparkSession, folder: str, as_of: date = AUDIT_DATE) -> DataFrame:
-    """Compare this month's unused tables with last month's: new, same, regraded, cleared, dropped."""
+    """Compare this month's unused tables with last month's, to see new findings and clean-ups."""
     warehouse, last_month = Warehouse(spark, folder), previous_audit_date(as_of)
-    old = find_unused_tables(warehouse.on(last_month), last_month)
-    return report_changes(old, find_unused_tables(warehouse, as_of), warehouse.tables())
+    calls = checkpoint(last_calls_around(warehouse.jobs(), last_month))
+    earlier_calls = calls.where(F.col("last_run_date") < last_month)
+    old = unused_tables(warehouse.on(last_month).tables(), earlier_calls, last_month)
+    return report_changes(old, unused_tables(warehouse.tables(), calls, as_of), warehouse.tables())

@@ -32,13 +32,13 @@ def last_access_upsert(spark: SparkSession, folder: str, output: str | None = No
     batches = list(monthly_batches(Warehouse(spark, folder).jobs()).items())
     for run in (batches[:1], batches):
         table = LastAccessTable(spark, path)
-        for name, jobs in run:
-            table.merge(name, jobs)
+        for name, batch in run:
+            table.merge(name, batch)
     return table.read()
 
 
 def catalog_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the table catalog into its saved copy (at first the latest snapshot), marking changes."""
+    """Merge the table catalog into its saved copy (at first the last snapshot), marking changes."""
     warehouse = Warehouse(spark, folder)
     copy = CatalogCopy(spark, f"{output_folder(spark, output)}/catalog_copy")
     if not copy.table.exists():

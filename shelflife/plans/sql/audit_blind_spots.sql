@@ -1,5 +1,7 @@
 -- uses: unused_tables_report, job_references, writes
-WITH reported AS (SELECT project_id, dataset_id, table_id, severity_groups FROM unused_tables_report),
+WITH reported AS (
+    SELECT project_id, dataset_id, table_id, severity_groups FROM unused_tables_report
+),
 recent AS (FROM job_references WHERE start_time >= DATE '2024-04-02'),
 doubts AS (
     SELECT *, 'other location' AS doubt
@@ -9,7 +11,8 @@ doubts AS (
     SELECT *, 'no project log' FROM reported ANTI JOIN job_log ON job_project = project_id
     UNION ALL
     SELECT *, 'read without query'
-    FROM reported SEMI JOIN (FROM recent WHERE query IS NULL) USING (project_id, dataset_id, table_id)
+    FROM reported SEMI JOIN (FROM recent WHERE query IS NULL)
+    USING (project_id, dataset_id, table_id)
     UNION ALL
     SELECT *, 'wildcard read'
     FROM reported AS t SEMI JOIN recent AS r

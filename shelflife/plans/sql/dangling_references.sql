@@ -7,7 +7,8 @@ WITH dangling AS (
 )
 SELECT project_id, dataset_id, table_id,
        CASE WHEN table_id LIKE '%*' THEN 'wildcard'
-            WHEN project_id NOT IN (SELECT project_id FROM warehouse_projects) THEN 'foreign project'
+            WHEN project_id NOT IN (SELECT project_id FROM warehouse_projects)
+            THEN 'foreign project'
             WHEN [project_id, dataset_id, table_id]
                  IN (SELECT [project_id, dataset_id, table_id] FROM table_snapshots)
             THEN 'left the catalog'

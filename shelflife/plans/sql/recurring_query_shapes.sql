@@ -1,7 +1,8 @@
 -- uses: jobs
 WITH pieces AS (
     SELECT user_email, start_time::DATE AS ran_on,
-           regexp_extract_all(query, '(?s)/\*.*?\*/|--[^\n]*|''[^'']*''|"[^"]*"|[^-/''"]+|.') AS parts
+           regexp_extract_all(query, '(?s)/\*.*?\*/|--[^\n]*|''[^'']*''|"[^"]*"|[^-/''"]+|.')
+               AS parts
     FROM jobs
     WHERE query IS NOT NULL AND start_time IS NOT NULL
 ), shaped AS (

@@ -1,7 +1,7 @@
 -- uses: access_spells
 WITH lengths AS (
-    SELECT (least(next_date, DATE '2024-07-01') - access_date)::INT AS idle_days, count(*) AS spells,
-           count(*) FILTER (next_date < DATE '2024-07-01') AS reused
+    SELECT (least(next_date, DATE '2024-07-01') - access_date)::INT AS idle_days,
+           count(*) AS spells, count(*) FILTER (next_date < DATE '2024-07-01') AS reused
     FROM access_spells
     WHERE access_date < DATE '2024-07-01'
     GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: access_spells
 WITH grid AS (
     SELECT project_id, unnest((
-        SELECT generate_series(min(access_date), max(access_date), INTERVAL 1 DAY) FROM access_spells
+        SELECT generate_series(min(access_date), max(access_date), INTERVAL 1 DAY)
+        FROM access_spells
     ))::DATE AS report_date
     FROM (SELECT DISTINCT project_id FROM access_spells)
 ), aged AS (

@@ -1,7 +1,8 @@
 -- uses: catalog_columns
 WITH members AS (
     SELECT DISTINCT folded_name,
-           translate(column_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name
+           translate(column_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS name
     FROM catalog_columns
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY folded_name) AS size FROM members

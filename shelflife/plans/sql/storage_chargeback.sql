@@ -1,6 +1,7 @@
 -- uses: catalog_tables, accesses
 WITH shares AS (
-    SELECT *, coalesce(cost, 0) / count(*) OVER (PARTITION BY project_id, dataset_id, table_id) AS part
+    SELECT *,
+           coalesce(cost, 0) / count(*) OVER (PARTITION BY project_id, dataset_id, table_id) AS part
     FROM catalog_tables
     LEFT JOIN (FROM accesses WHERE access_date >= DATE '2024-04-02')
     USING (project_id, dataset_id, table_id)

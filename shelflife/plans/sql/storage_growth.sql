@@ -1,6 +1,7 @@
 -- uses: snapshot_calendar
 WITH sized AS (
-    SELECT DISTINCT snapshot_date, project_id, dataset_id, table_id, coalesce(size_bytes, 0) AS bytes
+    SELECT DISTINCT snapshot_date, project_id, dataset_id, table_id,
+           coalesce(size_bytes, 0) AS bytes
     FROM table_snapshots
 ), shifted AS (
     SELECT next_date AS snapshot_date, project_id, dataset_id, table_id, bytes AS bytes_before

@@ -8,6 +8,7 @@ WITH counted AS (
 )
 SELECT *, earlier_accesses / 5 AS expected_accesses,
        CASE WHEN earlier_accesses >= greatest(25, 15 * recent_accesses) THEN 'collapsed'
-            WHEN 5 * recent_accesses >= greatest(25, 3 * earlier_accesses) THEN 'surged' END AS trend
+            WHEN 5 * recent_accesses >= greatest(25, 3 * earlier_accesses) THEN 'surged'
+       END AS trend
 FROM counted
 WHERE trend IS NOT NULL

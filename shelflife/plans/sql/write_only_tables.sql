@@ -8,7 +8,8 @@ WHERE start_time >= DATE '2024-04-02' AND NOT EXISTS (
     FROM job_references AS r
     WHERE r.start_time >= DATE '2024-04-02'
       AND r.project_id = t.project_id AND r.dataset_id = t.dataset_id
-      AND (r.table_id = t.table_id OR r.table_id LIKE '%*' AND starts_with(t.table_id, r.table_id[:-2]))
+      AND (r.table_id = t.table_id
+           OR r.table_id LIKE '%*' AND starts_with(t.table_id, r.table_id[:-2]))
       AND r.destination_table IS DISTINCT FROM struct_pack(t.project_id, t.dataset_id, t.table_id)
 )
 GROUP BY ALL

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs run best with. None is needed for right results."""
+"""A Spark session with the settings that suit the jobs. Results do not depend on any of them."""
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -12,6 +12,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Let Spark drop the checkpoints of earlier steps while a long graph search goes on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows planning several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

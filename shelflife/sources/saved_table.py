@@ -22,24 +22,26 @@ MAX_FOLDERS = 16
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
+    folders: Sequence[str] = ()
+    batches: Sequence[str] = ()
+    key: Sequence[str] = ()
+    prefer: Sequence[str] = ()
     schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
 
 
-def _split_for_folding(folders: list[str]) -> tuple[list[str], list[str]]:
-    """Spare the old folders that hold more writes than all after them, so few rows are rewritten."""
+def _folders_to_spare(folders: Sequence[str]) -> int:
+    """How many old folders each hold more writes than all after them, and so are best left be."""
     ends = [0, *(int(folder.partition("-")[0]) for folder in folders)]
     spared = 0
     while spared < len(folders) - 2 and 2 * ends[spared + 1] > ends[spared] + ends[-1]:
         spared += 1
-    return folders[:spared], folders[spared:]
+    return spared
 
 
 class SavedTable:
     """A table at ``path``, with one writer at a time.
 
-    ``key`` is needed for ``merge``. Of the writes to one key the latest wins, or, if ``prefer``
+    Only ``merge`` needs the ``key``. Of the writes to one key the latest wins, or, if ``prefer``
     names columns, the one with the smallest values in them.
     """
 
@@ -56,7 +58,7 @@ class SavedTable:
 
     def merged_batches(self) -> list[str]:
         """The names under which batches were merged, oldest first."""
-        return self._current().batches
+        return list(self._current().batches)
 
     def folders(self) -> list[str]:
         """The data folders in use. Others are left from earlier or unfinished writes."""
@@ -67,59 +69,56 @@ class SavedTable:
         version = self._current()
         if not version.folders:
             raise FileNotFoundError(f"nothing has been saved at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        return self._winners(version.folders, schema).where("_gone IS NULL").select(schema.names)
+        rows = self._winners(version, version.folders)
+        return rows.where("_gone IS NULL").drop("_write", "_gone")
 
     def recent_keys(self) -> DataFrame:
         """Distinct keys, among which are all that the last write touched, read from its folder."""
-        return self.spark.read.parquet(self.folders()[-1]).select(self._key()).distinct()
+        version = self._current()
+        return self._winners(version, version.folders[-1:]).select(version.key).distinct()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(rows, rows.schema, self._current(), keep=[], batches=[])
+        self._write(rows, self._current().number + 1)
 
     def merge(
         self, rows: DataFrame, clear: DataFrame | None = None, batch: str | None = None
     ) -> None:
         """Let ``rows`` replace all saved rows with their keys; delete the other keys in ``clear``.
 
-        Only the changes are written; beyond ``MAX_FOLDERS`` the recent folders are folded into one.
+        Only the changes are written; beyond ``MAX_FOLDERS``, recent folders are folded into one.
         ``batch`` is recorded in the same step as the rows, so either both are saved or neither.
         """
-        key, base = self._key(), self._current()
-        changes = rows
+        if not self.key:
+            raise ValueError(f"merging into {self.path} needs its key")
+        base = self._current()
         if clear is not None:
-            same_key = [F.col(f"cleared.{name}").eqNullSafe(F.col(f"kept.{name}")) for name in key]
-            gone = clear.select(key).alias("cleared").join(rows.alias("kept"), same_key, "anti")
-            changes = rows.unionByName(gone.withColumn("_gone", F.lit(True)), True)
-        changes = changes.withColumn("_write", F.lit(base.number + 1).cast("long"))
+            gone = clear.select(*self.key, F.lit(True).alias("_gone"))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        changes = rows.withColumn("_write", F.lit(base.number + 1).cast("long"))
         batches = base.batches if batch is None else [*base.batches, batch]
-        merged = self._write(changes, rows.schema, base, base.folders, batches)
+        merged = self._write(changes, base.number + 1, base.folders, batches)
         if len(merged.folders) > MAX_FOLDERS:
-            keep, fold = _split_for_folding(merged.folders)
-            self._write(self._winners(fold, rows.schema), rows.schema, merged, keep, batches)
+            spared = _folders_to_spare(merged.folders)
+            folded = self._winners(merged, merged.folders[spared:])
+            self._write(folded, merged.number + 1, merged.folders[:spared], batches)
 
-    def _winners(self, folders: list[str], schema: StructType) -> DataFrame:
-        """The rows of the winning write to each key, the markers of deleted keys included."""
-        stored = StructType(list(schema)).add("_write", "long").add("_gone", "boolean")
+    def _winners(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        """The rows of the winning write to each key; for a deleted key, its ``_gone`` marker."""
+        stored = StructType.fromJson(version.schema).add("_write", "long").add("_gone", "boolean")
         rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
         if len(folders) == 1:
             return rows
-        writes = Window.partitionBy(self._key()).orderBy(*self.prefer, F.desc("_write"))
+        writes = Window.partitionBy(version.key).orderBy(*version.prefer, F.desc("_write"), "_gone")
         return rows.withColumn("_rank", F.rank().over(writes)).where("_rank = 1").drop("_rank")
 
-    def _key(self) -> list[str]:
-        if not self.key:
-            raise ValueError(f"merging into {self.path}, or reading merged rows, needs its key")
-        return self.key
-
     def _write(
-        self, rows: DataFrame, schema: StructType, base: _Version, keep: list, batches: list
+        self, rows: DataFrame, number: int, keep: Sequence[str] = (), batches: Sequence[str] = ()
     ) -> _Version:
-        number = base.number + 1
         folder = f"{number:08d}-{uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{folder}")
-        version = _Version(number, schema.jsonValue(), [*keep, folder], batches)
+        schema = rows.drop("_write", "_gone").schema.jsonValue()
+        version = _Version(number, [*keep, folder], batches, self.key, self.prefer, schema)
         description = json.dumps(asdict(version))
         files.publish_text(self.spark, self._versions, f"{number}.json", description)
         return version

@@ -1,6 +1,8 @@
 """The declared schemas of the metadata tables and of the audit's reports."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -110,6 +112,13 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def small_table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A few rows held in the plan itself, so that using them starts no Python workers."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)))
+
+
 def _fits(found: DataType, declared: DataType) -> bool:
     if isinstance(declared, StructType):
         return isinstance(found, StructType) and not schema_problems(found, declared)

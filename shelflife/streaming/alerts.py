@@ -15,6 +15,7 @@ from shelflife.streaming.base import StreamingJob
 # How long a write may wait for its first read.
 READ_WINDOW = timedelta(hours=168)
 _WINDOW_MICROS = READ_WINDOW // timedelta(microseconds=1)
+_WEEK_KEY = [*TABLE_KEY, "week"]
 
 
 class IdleAlertStream(StreamingJob):
@@ -78,6 +79,29 @@ def _week(micros: Column) -> Column:
     return ((micros - F.pmod(micros, _WINDOW_MICROS)) / _WINDOW_MICROS).cast("long")
 
 
+def _deciding_reads(jobs: DataFrame) -> DataFrame:
+    """Per table and week, the time (``read_at``) of its own last read and of the next week's first.
+
+    Of two such rows, the one with the smaller ``priority`` is the later last or the earlier first.
+    """
+    priority = F.min(F.expr("if(own_week, -at, at)")).alias("priority")
+    return (
+        outside_reads(jobs, epoch_micros("start_time").alias("at"))
+        .withColumn("n", _week(F.col("at")))
+        .selectExpr(*TABLE_KEY, "at", "stack(2, n, true, n - 1, false) AS (week, own_week)")
+        .groupBy(*_WEEK_KEY, "own_week")
+        .agg(priority)
+        .withColumn("read_at", F.expr("if(own_week, -priority, priority)"))
+    )
+
+
+def _match(written: DataFrame, reads: DataFrame, how: str) -> DataFrame:
+    """The writes that one of ``reads`` follows in time (semi), or that none does (anti)."""
+    same_week = [F.col(f"w.{name}") == F.col(f"r.{name}") for name in _WEEK_KEY]
+    in_time = (F.col("read_at") - epoch_micros("written_at")).between(1, _WINDOW_MICROS)
+    return written.alias("w").join(reads.alias("r"), [*same_week, in_time], how)
+
+
 class UnreadWriteStream(StreamingJob):
     """Writes that no other job read within a week; those of the week before ``as_of`` are open.
 
@@ -87,55 +111,28 @@ class UnreadWriteStream(StreamingJob):
     """
 
     key = JOB_KEY
-    week_key = [*TABLE_KEY, "week"]
 
     def __init__(self, spark: SparkSession, output: str, as_of: date):
         super().__init__(spark, output)
         self.as_of = as_of
-        self.reads = SavedTable(spark, f"{output}/weekly_reads", self.week_key)
+        self.reads = SavedTable(spark, f"{output}/reads", [*_WEEK_KEY, "own_week"], ["priority"])
 
     def changes(self, arriving: DataFrame) -> DataFrame:
-        reading = F.when(F.col("query").isNotNull(), F.col("referenced_tables"))
-        return arriving.where("start_time IS NOT NULL").select(
-            *JOB_KEY,
-            *["user_email", "start_time", "destination_table", "error_reason"],
-            reading.alias("referenced_tables"),
-        )
+        queried = F.when(F.col("query").isNotNull(), F.col("referenced_tables"))
+        outcome = ["user_email", "start_time", "destination_table", "error_reason"]
+        started = arriving.where("start_time IS NOT NULL")
+        return started.select(*JOB_KEY, *outcome, queried.alias("referenced_tables"))
 
     def save(self, changed: DataFrame) -> None:
-        with cached(changed):
-            self._save_reads(changed)
-            reads = self.reads.read()
-            new = writes(changed, F.col("start_time").alias("written_at"), "user_email")
-            unread = self._judged(new, reads).where("NOT is_read").select(new.columns)
-            saved = self.table.read() if self.table.exists() else new.limit(0)
-            self.table.merge(unread, clear=self._judged(saved, reads).where("is_read"))
+        week = _week(epoch_micros("start_time")).alias("week")
+        with cached(changed), cached(_deciding_reads(changed)) as new_reads:
+            self.reads.merge(new_reads)
+            written = writes(changed, F.col("start_time").alias("written_at"), "user_email", week)
+            weeks = written.select(_WEEK_KEY).distinct()
+            unread = _match(written, self.reads.read().join(weeks, _WEEK_KEY, "semi"), "anti")
+            now_read = _match(self.table.read(), new_reads, "semi") if self.table.exists() else None
+            self.table.merge(unread, clear=now_read)
 
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("written_at") < self.as_of - READ_WINDOW)
-
-    def _save_reads(self, jobs: DataFrame) -> None:
-        """Update, for the weeks that ``jobs`` bear on, their last read and the next week's first."""
-        reads = (
-            outside_reads(jobs, epoch_micros("start_time").alias("at"))
-            .withColumn("own_week", _week(F.col("at")))
-            .selectExpr(
-                *TABLE_KEY,
-                "stack(2, own_week, at, NULL, own_week - 1, NULL, at) AS (week, last, next)",
-                "true AS touched",
-            )
-        )
-        if self.reads.exists():
-            reads = reads.unionByName(self.reads.read(), allowMissingColumns=True)
-        weeks = reads.groupBy(self.week_key).agg(
-            F.max("last").alias("last"),
-            F.min("next").alias("next"),
-            F.bool_or("touched").alias("touched"),
-        )
-        self.reads.merge(weeks.where("touched").drop("touched"))
-
-    def _judged(self, written: DataFrame, reads: DataFrame) -> DataFrame:
-        at = epoch_micros("written_at")
-        is_read = (F.col("last") > at) | (F.col("next") <= at + _WINDOW_MICROS)
-        with_reads = written.withColumn("week", _week(at)).join(reads, self.week_key, "left")
-        return with_reads.withColumn("is_read", is_read.eqNullSafe(True))
+        decided = F.col("written_at") < self.as_of - READ_WINDOW
+        return self.table.read().where(decided).drop("week")

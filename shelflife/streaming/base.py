@@ -40,7 +40,7 @@ class StreamingJob(ABC):
     def start(
         self, source: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Go on where the job last stopped: at every ``interval``, or else until it has caught up."""
+        """Go on where the job last stopped: at every ``interval``, or else until caught up."""
         reader = self.spark.readStream.schema(INPUTS[self.input_name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -34,7 +34,8 @@ class ExportIngestStream(StreamingJob):
 
     def save(self, changed: DataFrame) -> None:
         with cached(changed):
-            self.quarantine.merge(changed.where("status IS NOT NULL").select(QUARANTINE_COLUMNS))
+            bad_lines = changed.where("status IS NOT NULL").select(QUARANTINE_COLUMNS)
+            self.quarantine.merge(bad_lines.distinct())
             self.table.merge(first_deliveries(changed))
 
     def result(self) -> DataFrame:

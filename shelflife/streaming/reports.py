@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.costs import parse_discount
 from shelflife.functions.names import COLUMN_KEY, JOB_KEY, TABLE_KEY
-from shelflife.operators.accesses import logged_accesses
+from shelflife.operators.accesses import dated_queries, start_date
 from shelflife.operators.last_calls import CALL_KEY, last_calls, total_logs
 from shelflife.operators.unused_tables import unused_tables
 from shelflife.operators.used_columns import column_last_use
@@ -37,7 +37,7 @@ class UsedColumnsStream(StreamingJob):
 class DailyAccessStream(StreamingJob):
     """Each table's accesses per day: all, failed, and logged over 24 hours late.
 
-    To count a job once however late its copy comes, the state keeps the key of every access.
+    To count a job once however late its copy comes, the state keeps the key of every job.
     """
 
     key = ["access_date", *TABLE_KEY]
@@ -46,8 +46,11 @@ class DailyAccessStream(StreamingJob):
         failed = F.expr("error_reason IS NOT NULL AS failed")
         late = F.expr("logged_at > start_time + INTERVAL 24 HOURS AS late")
         return (
-            logged_accesses(arriving, *JOB_KEY, failed, late)
-            .dropDuplicates([*JOB_KEY, *TABLE_KEY])
+            dated_queries(arriving)
+            .select(*JOB_KEY, start_date("access_date"), failed, late, "referenced_tables")
+            .dropDuplicates(JOB_KEY)
+            .select("*", F.inline(F.array_distinct("referenced_tables")))
+            .dropna(subset=TABLE_KEY)
             .groupBy(self.key)
             .agg(
                 F.count("*").alias("access_count"),
