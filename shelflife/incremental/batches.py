@@ -1,16 +1,19 @@
 """The batches of accesses that the incremental tables take in."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.operators.accesses import accesses
+from shelflife.functions.names import JOB_KEY
+from shelflife.operators.accesses import logged_accesses
 from shelflife.sources.scratch import scratch_folder
 from shelflife.sources.tolerant_scan import list_sources
 
+_JOB_COLUMNS = [*JOB_KEY, "start_time", "user_email"]
 
-def access_batch(jobs: DataFrame, *carry: Column) -> DataFrame:
+
+def access_batch(jobs: DataFrame) -> DataFrame:
     """A piece of the log as a batch: each of its accesses once, with its start time and user."""
-    return accesses(jobs, "start_time", "user_email", *carry)
+    return logged_accesses(jobs, *_JOB_COLUMNS).distinct()
 
 
 def monthly_batches(jobs: DataFrame) -> dict[str, DataFrame]:
@@ -21,8 +24,9 @@ def monthly_batches(jobs: DataFrame) -> dict[str, DataFrame]:
     """
     spark = jobs.sparkSession
     folder = f"{scratch_folder(spark, 'batches')}/accesses"
-    batches = access_batch(jobs, F.col("logged_at").cast("string").substr(1, 7).alias("month"))
+    arrival = F.col("logged_at").cast("date").cast("string").substr(1, 7).alias("month")
+    batches = logged_accesses(jobs, *_JOB_COLUMNS, arrival)
     batches.write.partitionBy("month").parquet(folder)
     reader = spark.read.schema(batches.drop("month").schema)
     months = list_sources(spark, folder, ["month"])
-    return {month: reader.parquet(path) for (month,), path in months.items()}
+    return {month: reader.parquet(path).distinct() for (month,), path in months.items()}

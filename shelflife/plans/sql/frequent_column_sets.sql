@@ -1,9 +1,10 @@
 -- uses: accesses, column_mentions, catalog_columns
-WITH items AS (
-    SELECT job_project, job_id, project_id, dataset_id, table_id, column_name AS name
-    FROM accesses
-    JOIN column_mentions USING (job_project, job_id)
-    JOIN catalog_columns USING (project_id, dataset_id, table_id, column_name)
+WITH credited AS MATERIALIZED (
+    SELECT DISTINCT job_project, job_id, project_id, dataset_id, table_id, column_name
+    FROM accesses JOIN column_mentions USING (job_project, job_id)
+), items AS MATERIALIZED (
+    SELECT DISTINCT job_project, job_id, project_id, dataset_id, table_id, column_name AS name
+    FROM credited JOIN catalog_columns USING (project_id, dataset_id, table_id, column_name)
 ), pairs AS (
     SELECT job_project, job_id, project_id, dataset_id, table_id, [a.name, b.name] AS names
     FROM items AS a JOIN items AS b USING (job_project, job_id, project_id, dataset_id, table_id)

@@ -1,9 +1,10 @@
 -- uses: jobs, job_references, column_mentions, catalog_columns
-WITH known AS (
+WITH credited AS MATERIALIZED (
+    SELECT DISTINCT job_project, job_id, project_id, dataset_id, table_id, column_name
+    FROM column_mentions JOIN job_references USING (job_project, job_id)
+), known AS (
     SELECT DISTINCT job_project, job_id, column_name, true AS is_known
-    FROM column_mentions
-    JOIN job_references USING (job_project, job_id)
-    JOIN catalog_columns USING (project_id, dataset_id, table_id, column_name)
+    FROM credited JOIN catalog_columns USING (project_id, dataset_id, table_id, column_name)
 )
 SELECT job_project, count(DISTINCT job_id) AS query_jobs,
        count(*) FILTER (column_name IS NULL) AS jobs_without_mentions,
