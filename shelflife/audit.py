@@ -117,6 +117,15 @@ def read_report(spark: SparkSession, output: str, report: str) -> DataFrame:
     return SavedTable(spark, f"{output}/{report}").read()
 
 
+def publish_reports(spark: SparkSession, output: str, database: str) -> None:
+    """Point a view in ``database`` at each report saved in ``output``, for SQL and dashboards."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    for report in REPORTS:
+        for folder in SavedTable(spark, f"{output}/{report}").folders():
+            schema, path = (name.replace("`", "``") for name in (database, folder))
+            spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{report} AS TABLE parquet.`{path}`")
+
+
 def summarise(reports: dict[str, DataFrame]) -> DataFrame:
     """One row per report: its size, the dates that it spans and, for tables, the annual cost."""
 

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.audit import CHECKS, Audit, read_report, summarise
+from shelflife.audit import CHECKS, Audit, publish_reports, read_report, summarise
 from shelflife.functions.costs import parse_discount
 from shelflife.functions.dates import today
 from shelflife.functions.names import DATASET_KEY
@@ -41,7 +41,10 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.metadata)
     chosen = args.datasets and spark.createDataFrame(args.datasets, DATASET_KEY)
     options = {"discount": args.discount, "as_of": args.as_of, "match": args.match}
-    return summarise(Audit(warehouse, args.output, args.checks, datasets=chosen, **options).run())
+    saved = Audit(warehouse, args.output, args.checks, datasets=chosen, **options).run()
+    if args.database:
+        publish_reports(spark, args.output, args.database)
+    return summarise(saved)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -92,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--discount", type=parse_discount, default=0.0, help="fraction off annual costs")
     option("--datasets", nargs="+", type=_dataset, help="check only these, as project.dataset")
     option("--match", choices=MATCH_KEYS, default="name", help="how columns find their uses")
+    option("--database", help="also offer the reports as views in this database")
 
     option = command("run", _run, "run one analysis, and save its result if there is an output")
     option("plan", choices=PLANS, metavar="ANALYSIS")

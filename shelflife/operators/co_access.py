@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.names import COLUMN_KEY, JOB_KEY, TABLE_KEY, full_name
-from shelflife.operators import graph
 from shelflife.operators.accesses import dated_queries, start_date
+from shelflife.operators.components import connected_components
 from shelflife.operators.layout import splittable, unnest
 from shelflife.operators.pairs import pairs_in_array
 from shelflife.operators.used_columns import job_mentions
@@ -82,7 +82,7 @@ def co_access_groups(jobs: DataFrame, min_overlap: float = 0.1) -> DataFrame:
     close = _table_pairs(in_baskets, summaries).where(F.col("overlap") >= min_overlap)
     tables = summaries.selectExpr("table AS node", "last_access")
     links = close.selectExpr("table_a AS src", "table_b AS dst")
-    members = checkpoint(graph.connected_components(tables, links))
+    members = checkpoint(connected_components(tables, links))
     groups = members.groupBy("label").agg(
         F.min("node").alias("group_table"),
         F.count("*").alias("group_size"),

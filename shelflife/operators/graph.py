@@ -1,171 +1,116 @@
-"""Graph algorithms as repeated joins. ``edges`` are distinct rows of ``src`` and ``dst``.
+"""Searching a graph by repeated joins. ``edges`` are distinct rows of ``src`` and ``dst``.
 
-No algorithm has a depth limit or gathers a node's neighbours in one place. Every step ends in a
+No search has a depth limit or gathers a node's neighbours in one place. Every step ends in a
 reliable checkpoint, so plans stay short and a lost executor costs one step at most.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import count, repeat
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.operators.layout import splittable, union_all
 from shelflife.sources.scratch import checkpoint, scratch_table
 
+# A search that outlasts this many steps is in a deep graph, and starts to take shortcuts.
+PLAIN_STEPS = 8
+# Shortcuts may be this many times as many as the edges, at one node and over all.
+SHORTCUT_GROWTH = 4
+# A search that saves each depth apart merges them whenever there are this many.
+MAX_SAVED_LEVELS = 8
+
 
 def reverse(edges: DataFrame) -> DataFrame:
     """The same edges, pointing the other way."""
     return edges.selectExpr("dst AS src", "src AS dst")
 
 
-def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` until no row of the state is ``fresh``."""
-    state = checkpoint(state)
-    while not state.where("fresh").isEmpty():
-        state = checkpoint(step(state))
-    return state.drop("fresh")
-
-
-def _spread(
-    seeds: DataFrame, edges: DataFrame, key: list[str], best: Callable, passed_on: Column
-) -> DataFrame:
-    """Pass each ``value`` along the edges until no ``key`` can get a better one."""
-    outgoing = scratch_table(edges.selectExpr("src AS node", "dst"))
-
-    def step(state: DataFrame) -> DataFrame:
-        offers = state.where("fresh").join(outgoing, "node")
-        offers = offers.withColumns({"node": F.col("dst"), "value": passed_on})
-        known = state.withColumn("known", F.col("value"))
-        improved = ~best("value").eqNullSafe(best("known"))
-        candidates = union_all([known, offers]).groupBy(key)
-        return candidates.agg(best("value").alias("value"), improved.alias("fresh"))
-
-    return _settle(seeds.withColumn("fresh", F.lit(True)), step)
-
-
-def propagate(seeds: DataFrame, edges: DataFrame, best: Callable = F.min) -> DataFrame:
-    """Each ``node`` with the best ``value`` among the seeds that reach it, its own included."""
-    return _spread(seeds, edges, ["node"], best, F.col("value"))
-
-
-def reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``node`` values given, and all that can be reached from them."""
-    return propagate(nodes.selectExpr("node", "0 AS value"), edges).select("node")
+def _twice_as_long(routes: DataFrame) -> DataFrame:
+    """Two ``routes`` in a row, except through hubs, where they would multiply."""
+    ends = routes.selectExpr("stack(2, node, true, dst, false) AS (middle, leaves)")
+    combinations = F.count_if("leaves").cast("double") * F.count_if(~F.col("leaves"))
+    is_hub = (combinations > F.count("*") * SHORTCUT_GROWTH).alias("is_hub")
+    middles = splittable(ends.groupBy("middle").agg(is_hub).where("NOT is_hub"))
+    return (
+        routes.selectExpr("node", "dst AS middle")
+        .join(middles, "middle")
+        .join(routes.withColumnRenamed("node", "middle"), "middle")
+        .selectExpr("node", "dst", "2 * length AS length")
+        .distinct()
+    )
 
 
-def shortest_paths(edges: DataFrame, first_edges: DataFrame | None = None) -> DataFrame:
-    """``src``, ``dst`` and the fewest edges between them (``depth``) for all connected pairs.
+def _routes_by_step(edges: DataFrame) -> Iterator[DataFrame]:
+    """What each step of a search follows: the edges, later with shortcuts of 2, 4, 8... of them.
 
-    A node on a cycle reaches itself. ``first_edges`` limits the paths to those that start so.
+    A chain of a thousand tables, each built from the day before's, so takes some twenty steps.
     """
-    first_edges = edges if first_edges is None else first_edges
-    seeds = first_edges.selectExpr("src", "dst AS node", "1 AS value")
-    paths = _spread(seeds, edges, ["src", "node"], F.min, F.col("value") + 1)
-    return paths.selectExpr("src", "node AS dst", "value AS depth")
+    routes = longest = scratch_table(edges.selectExpr("src AS node", "dst", "1 AS length"))
+    yield from repeat(routes, PLAIN_STEPS)
+    edge_count = routes.count()
+    for _ in range(edge_count.bit_length() - 1):
+        longest = scratch_table(_twice_as_long(longest))
+        if not 0 < longest.count() <= SHORTCUT_GROWTH * edge_count:
+            break
+        routes = routes.union(longest)
+        yield routes
+    yield from repeat(routes)
 
 
-def peel_sinks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each of ``nodes`` with its ``out_degree``, and the ``wave`` in which it can be removed.
+def propagate(
+    seeds: DataFrame, edges: DataFrame, best: Callable = F.min, gain_per_edge: int = 0
+) -> DataFrame:
+    """Each ``node`` with the best ``value`` among the seeds that reach it, its own included.
 
-    A node goes once all that it points to has gone. Only ``nodes`` are ever removed, so the wave
-    is null for those that lead to another node or to a cycle.
+    A value grows by ``gain_per_edge`` on its way. Seeds that differ in any further column do not
+    compete; each keeps that column, and gives its own rows.
     """
-    edges = scratch_table(edges.join(nodes.selectExpr("node AS src"), "src", "semi"))
-    waiting, wave = F.sum("waiting"), F.max("wave")
-
-    def step(state: DataFrame) -> DataFrame:
-        removed = state.where("fresh").selectExpr("node AS dst", "wave + 1 AS next_wave")
-        released = removed.join(edges, "dst").selectExpr("*", "src AS node", "-1L AS waiting")
-        freed = wave.isNull() & (waiting == 0)
-        return (
-            union_all([state, released])
-            .groupBy("node")
-            .agg(
-                F.max("out_degree").alias("out_degree"),
-                waiting.alias("waiting"),
-                F.when(freed, F.max("next_wave")).otherwise(wave).alias("wave"),
-                freed.alias("fresh"),
-            )
-        )
-
-    degree = F.count("dst")
-    start = (
-        union_all([nodes, edges.selectExpr("src AS node", "dst")])
-        .groupBy("node")
-        .agg(
-            degree.alias("out_degree"),
-            degree.alias("waiting"),
-            F.when(degree == 0, 1).alias("wave"),
-            (degree == 0).alias("fresh"),
-        )
-    )
-    return _settle(start, step).drop("waiting")
+    key = [name for name in seeds.columns if name != "value"]
+    value = F.col("value")
+    passed_on = value + F.col("length") * gain_per_edge if gain_per_edge else value
+    improved = ~best(value).eqNullSafe(best("known"))
+    routes = _routes_by_step(edges)
 
+    state = seeds.groupBy(key).agg(best(value).alias("value"), F.lit(True).alias("fresh"))
+    state = checkpoint(state)
+    while not (fresh := state.where("fresh")).isEmpty():
+        offers = fresh.join(next(routes), "node")
+        offers = offers.withColumns({"node": F.col("dst"), "value": passed_on})
+        candidates = union_all([state.withColumn("known", value), offers]).groupBy(key)
+        state = checkpoint(candidates.agg(best(value).alias("value"), improved.alias("fresh")))
+    return state.drop("fresh")
 
-def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the ``label`` of both ends to each edge, as ``src_label`` and ``dst_label``."""
-    for end in ("src", "dst"):
-        edges = edges.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
-    return edges
 
+def reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``node`` values given, and all that can be reached from them."""
+    return propagate(nodes.selectExpr("node", "0 AS value"), edges).select("node")
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each of ``nodes`` with a ``label`` that exactly the nodes connected to it share.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour
-    with the smallest hash. The steps grow with the logarithm of the nodes, even on a long chain.
-    """
-    steps = [nodes.withColumn("label", F.col("node"))]
-    edges = checkpoint(edges)
-    while not edges.isEmpty():
-        ends = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, label)")
-        choice = F.min_by("label", F.xxhash64("label", F.lit(len(steps)))).alias("label")
-        steps.append(scratch_table(ends.groupBy("node").agg(choice)))
-        merged = _label_ends(edges, steps[-1]).selectExpr("src_label AS src", "dst_label AS dst")
-        edges = checkpoint(merged.where("src != dst").distinct())
-
-    # The merges are composed from the last and smallest, so that all nodes move only once.
-    labels = steps.pop()
-    for earlier in reversed(steps):
-        moved = earlier.join(labels.toDF("label", "later"), "label", "left")
-        labels = moved.withColumn("label", F.coalesce("later", "label")).select(earlier.columns)
-    return labels
-
-
-def _without_loose_ends(edges: DataFrame) -> DataFrame:
-    """Drop edges that leave a source or enter a sink, for as long as that halves their number."""
-    remaining = edges.count()
-    while remaining:
-        ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
-        passable = (F.min("leaves") != F.max("leaves")).alias("label")
-        inner = splittable(ends.groupBy("node").agg(passable).where("label"))
-        edges = scratch_table(_label_ends(edges, inner).select("src", "dst"))
-        before, remaining = remaining, edges.count()
-        if remaining * 2 > before:
-            break
-    return edges
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """``src``, ``dst`` and the fewest edges between them (``depth``); a cycle leads to itself."""
+    seeds = edges.selectExpr("src", "dst AS node", "1 AS value")
+    return propagate(seeds, edges, gain_per_edge=1).toDF("src", "dst", "depth")
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` on a cycle of two or more, with its component's smallest node as ``label``.
+def search_in_bits(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Many breadth-first searches at once, 64 to a row (Then and others, 2014).
 
-    All nodes of a component have the same smallest ancestor and the same smallest descendant, and
-    where those two are one node, it names the component. Edges between nodes that differ in either
-    lie on no cycle; they are dropped, and the rest is searched again.
+    A search is one bit within a ``block``. ``starts`` holds the ``bits`` that are at each ``node``
+    at depth 1, and the result those that first arrive at each node at each ``depth``. Behind a hub
+    that many searches pass, they travel on together instead of as one row each.
     """
-    found = [edges.limit(0).selectExpr("src AS node", "src AS label")]
-    edges = checkpoint(edges.where("src != dst"))
-    while not (edges := _without_loose_ends(edges)).isEmpty():
-        # Both directions are searched in the same steps, as two copies of the graph.
-        directed = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (down, a, b)")
-        copies = directed.selectExpr("(down, a AS name) AS src", "(down, b AS name) AS dst")
-        ends = copies.selectExpr("explode(array(src, dst)) AS node").distinct()
-        smallest = propagate(ends.selectExpr("node", "node.name AS value"), copies)
-        labels = smallest.groupBy(F.col("node.name").alias("node")).agg(
-            F.array(F.min_by("value", "node.down"), F.max_by("value", "node.down")).alias("label")
-        )
-        alike = checkpoint(_label_ends(edges, splittable(labels)).where("src_label = dst_label"))
-        named = F.expr("src_label[0] = src_label[1]")
-        found.append(alike.where(named).selectExpr("src AS node", "src_label[0] AS label"))
-        edges = alike.where(~named).select("src", "dst")
-    return union_all(found).distinct()
+    outgoing = scratch_table(edges.selectExpr("src AS node", "dst"))
+    arriving = F.expr("bit_or(offered) & ~ifnull(bit_or(bits), 0) AS bits")
+    offers = starts.selectExpr("block", "node", "bits AS offered", "0L AS bits")
+    levels = []
+    for depth in count(1):
+        arrivals = union_all([offers, *levels]).groupBy("block", "node").agg(arriving)
+        frontier = checkpoint(arrivals.where("bits != 0").withColumn("depth", F.lit(depth)))
+        if frontier.isEmpty():
+            return union_all([frontier, *levels])
+        if len(levels) == MAX_SAVED_LEVELS:
+            levels = [scratch_table(union_all(levels).hint("rebalance"))]
+        levels.append(frontier)
+        onwards = frontier.join(outgoing, "node")
+        offers = onwards.selectExpr("block", "dst AS node", "bits AS offered")

@@ -71,6 +71,41 @@ def write_only_tables(jobs: DataFrame, tables: DataFrame, as_of: date) -> DataFr
     )
 
 
+def stale_tables_in_use(
+    jobs: DataFrame, tables: DataFrame, as_of: date, min_write_days: int = 5
+) -> DataFrame:
+    """Tables whose regular writes have stopped, but which were still read in the last 30 days.
+
+    A table written on ``min_write_days`` dates or more is overdue once it has gone without a write
+    for over twice its longest earlier gap. Only reads after that count.
+    """
+    day = F.col("write_date")
+    gap = F.datediff(day, F.lag(day).over(Window.partitionBy(TABLE_KEY).orderBy(day)))
+    overdue = checkpoint(
+        writing_jobs(jobs)
+        .select("destination_table.*", start_date("write_date"))
+        .distinct()
+        .withColumn("gap", gap)
+        .groupBy(TABLE_KEY)
+        .agg(
+            F.count("*").alias("write_days"),
+            F.max("gap").alias("longest_gap"),
+            F.max(day).alias("last_write_date"),
+        )
+        .withColumn("due_date", F.expr("last_write_date + 2 * longest_gap"))
+        .where((F.col("write_days") >= min_write_days) & (F.col("due_date") < as_of))
+        .join(tables, TABLE_KEY, "semi")
+    )
+    return (
+        logged_accesses(started_since(jobs, as_of - MONTH), *JOB_KEY)
+        .join(overdue, TABLE_KEY)
+        .where("access_date > due_date")
+        .distinct()
+        .groupBy(overdue.columns)
+        .agg(F.count("*").alias("stale_reads"), F.max("access_date").alias("last_access_date"))
+    )
+
+
 def dangling_references(
     jobs: DataFrame, tables: DataFrame, snapshots: DataFrame, projects: DataFrame
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from shelflife.operators.accesses import (
     started_since,
     writing_jobs,
 )
+from shelflife.operators.components import removal_waves, strong_components
 from shelflife.operators.layout import splittable, with_presence
 from shelflife.operators.pagerank import pagerank
 from shelflife.sources.scratch import checkpoint
@@ -97,21 +98,32 @@ def downstream_impact(jobs: DataFrame, as_of: date) -> DataFrame:
     """For each source of a write: how many tables are built from it, how far, and how many live.
 
     Sources with the same targets, such as the shards that feed one summary, reach the same tables.
-    One of them is searched for all, and each then takes itself out of the counts.
+    They share one search, and each then takes itself out of the counts.
     """
     edges = checkpoint(write_edges(jobs))
     sources = checkpoint(edges.groupBy("src").agg(set_fingerprint("dst").alias("targets")))
-    first_edges = edges.join(sources, "src").selectExpr("targets AS src", "dst").distinct()
-    live = logged_accesses(started_since(jobs, as_of - QUARTER)).select(full_name().alias("dst"))
-    paths = graph.shortest_paths(edges, first_edges).withColumnRenamed("src", "targets")
-    reached = checkpoint(with_presence(paths, live, ["dst"], "live"))
-
-    per_depth = reached.groupBy("targets", "depth", "live").count()
-    itself = reached.selectExpr("targets", "dst AS src", "(depth, live) AS own_place")
+    searches = sources.select("targets").distinct().withColumn("n", F.monotonically_increasing_id())
+    searches = checkpoint(searches).selectExpr("targets", "n >> 6 AS block", "int(n & 63) AS bit")
+    sources = checkpoint(sources.join(searches, "targets").drop("targets"))
+    starts = edges.join(sources, "src").selectExpr("block", "dst AS node", "1L << bit AS bits")
+
+    live = logged_accesses(started_since(jobs, as_of - QUARTER)).select(full_name().alias("node"))
+    reached = checkpoint(with_presence(graph.search_in_bits(starts, edges), live, ["node"], "live"))
+    has_bit = "getbit(bits, bit) = 1"
+    per_depth = (
+        reached.groupBy("block", "depth", "live", "bits")
+        .count()
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where(has_bit)
+        .groupBy("block", "bit", "depth", "live")
+        .agg(F.sum("count").alias("count"))
+    )
+    on_cycle = sources.join(reached.withColumnRenamed("node", "src"), ["src", "block"])
+    itself = on_cycle.where(has_bit).selectExpr("src", "(depth, live) AS own_place")
     others = F.col("count") - F.expr("(depth, live) <=> own_place").cast("long")
     return (
-        sources.join(itself, ["src", "targets"], "left")
-        .join(per_depth, "targets")
+        sources.join(itself, "src", "left")
+        .join(per_depth, ["block", "bit"])
         .where(others > 0)
         .groupBy(F.col("src").alias("source_table"))
         .agg(
@@ -156,16 +168,36 @@ def safe_drop_order(
         .distinct()
         .join(tables.select(full_name().alias("dst")).distinct(), "dst")
     )
-    waves = graph.peel_sinks(reported.select("node"), dependents)
+    waves = removal_waves(reported, dependents)
     return reported.join(waves, "node").selectExpr(
         *TABLE_KEY, "out_degree AS dependent_count", "wave"
     )
 
 
+def cleanup_plan(
+    unused: DataFrame, doubts: DataFrame, jobs: DataFrame, tables: DataFrame, views: DataFrame
+) -> DataFrame:
+    """One ``action`` per unused table: ``check`` its doubts, ``hold`` it, or ``drop`` it in a wave.
+
+    A doubted table may be in use, so it holds back what it is built from, like any that stays.
+    """
+    listed = F.array_join(F.sort_array(F.collect_set("doubt")), ", ").alias("doubts")
+    findings = checkpoint(unused.join(doubts.groupBy(TABLE_KEY).agg(listed), TABLE_KEY, "left"))
+    order = safe_drop_order(findings.where("doubts IS NULL"), jobs, tables, views)
+    action = (
+        F.when(F.col("doubts").isNotNull(), "check")
+        .when(F.col("wave").isNull(), "hold")
+        .otherwise("drop")
+    )
+    return findings.join(order, TABLE_KEY, "left").select(
+        *TABLE_KEY, action.alias("action"), "wave", "doubts", "annual_cost", "last_called_by"
+    )
+
+
 def lineage_cycles(jobs: DataFrame) -> DataFrame:
     """The tables that feed each other in circles, by group, and whether a group feeds others."""
     edges = checkpoint(_logged_flows(jobs).groupBy("src", "dst").agg(F.max("day").alias("day")))
-    members = checkpoint(graph.strong_components(edges.select("src", "dst")))
+    members = checkpoint(strong_components(edges.select("src", "dst")))
     inside = F.expr("label <=> target_label")
     groups = (
         edges.join(members.selectExpr("node AS src", "label"), "src")

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.operators import lineage
+from shelflife.operators import inventory, lineage
 from shelflife.plans.common import AUDIT_DATE, find_unused_tables
+from shelflife.sources.scratch import checkpoint
 from shelflife.sources.warehouse import Warehouse
 
 
@@ -46,6 +47,14 @@ def safe_drop_order(spark: SparkSession, folder: str, as_of: date = AUDIT_DATE)
     return lineage.safe_drop_order(unused, warehouse.jobs(), warehouse.tables(), warehouse.views())
 
 
+def cleanup_plan(spark: SparkSession, folder: str, as_of: date = AUDIT_DATE) -> DataFrame:
+    """Decide for each unused table: drop it, check doubts first, or hold it for its dependents."""
+    warehouse = Warehouse(spark, folder)
+    jobs, unused = warehouse.jobs(), checkpoint(find_unused_tables(warehouse, as_of))
+    doubts = inventory.blind_spots(unused, jobs, warehouse.datasets(), as_of)
+    return lineage.cleanup_plan(unused, doubts, jobs, warehouse.tables(), warehouse.views())
+
+
 def lineage_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """Find groups of tables that feed each other in a circle and so keep looking used."""
     return lineage.lineage_cycles(Warehouse(spark, folder).jobs())

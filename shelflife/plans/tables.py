@@ -5,10 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.operators import copies, inventory, shards, wildcards
+from shelflife.operators.last_calls import last_call_per_table, last_calls
 from shelflife.plans.common import AUDIT_DATE, find_unused_tables
 from shelflife.sources.warehouse import Warehouse
 
 
+def table_last_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the one call per logged name, over all projects' logs, by which its table is graded."""
+    return last_call_per_table(last_calls(Warehouse(spark, folder).jobs()))
+
+
 def table_inventory(spark: SparkSession, folder: str, as_of: date = AUDIT_DATE) -> DataFrame:
     """List every table with its last access and state, including the long idle ones."""
     warehouse = Warehouse(spark, folder)
@@ -21,6 +27,12 @@ def write_only_tables(spark: SparkSession, folder: str, as_of: date = AUDIT_DATE
     return inventory.write_only_tables(warehouse.jobs(), warehouse.tables(), as_of)
 
 
+def stale_tables_in_use(spark: SparkSession, folder: str, as_of: date = AUDIT_DATE) -> DataFrame:
+    """Find tables that are still read although the jobs that used to fill them have stopped."""
+    warehouse = Warehouse(spark, folder)
+    return inventory.stale_tables_in_use(warehouse.jobs(), warehouse.tables(), as_of)
+
+
 def wildcard_shard_access(spark: SparkSession, folder: str) -> DataFrame:
     """Credit queries on wildcard names to the tables that the wildcards cover."""
     warehouse = Warehouse(spark, folder)

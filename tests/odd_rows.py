@@ -10,7 +10,7 @@ from random import Random
 
 from shelflife.functions.names import TABLE_KEY
 from shelflife.sources.warehouse import CATALOG_KEY
-from tests.builders import columns, moment, table
+from tests.builders import columns, job, moment, table
 
 PROJECTS = ["p", "P", "q-1"]
 DATASETS = ["d", "d_20240101", "d_20240102", "é"]
@@ -45,6 +45,9 @@ def odd_warehouse(seed: int, job_count: int = 600) -> dict[str, list[dict]]:
     draw.shuffle(names)
     stored = [_table(draw, name) for name in names if draw.random() < 0.8]
     dormant = [table(f"dormant_{age}.t", age, size_bytes=None) for age in (90, 91)]
+    jobs = [_job(draw, number, names) for number in range(job_count)]
+    jobs += [job(into="abandoned", age=age, job_id=f"w{age}") for age in (28, 27, 24, 21, 20)]
+    jobs += [job("abandoned", age=age, job_id=f"r{age}") for age in (14, 13, 2)]
     catalog_columns = columns(".".join(names[0]), *COLUMNS)
     catalog_columns += [row for name in names[1:] for row in _columns(draw, name)]
 
@@ -52,8 +55,8 @@ def odd_warehouse(seed: int, job_count: int = 600) -> dict[str, list[dict]]:
         return rows + draw.choices(rows, k=len(rows) // 10)
 
     return {
-        "job_log": with_repeats([_job(draw, number, names) for number in range(job_count)]),
-        "warehouse_tables": stored + dormant,
+        "job_log": with_repeats(jobs),
+        "warehouse_tables": [*stored, *dormant, table("abandoned")],
         "warehouse_columns": with_repeats(catalog_columns),
         "warehouse_projects": [{"project_id": p, "project_number": 1} for p in ["p", "P", "idle"]],
         "warehouse_datasets": [

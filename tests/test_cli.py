@@ -24,6 +24,13 @@ def test_audit_then_show(spark, common, tmp_path, capsys):
     assert "6 months unused" in capsys.readouterr().out
 
 
+def test_published_views_follow_each_audit(spark, common):
+    audit = ["audit", *common, "--checks", "unused_tables", "--database", "storage_audit"]
+    for scope, findings in [([], 2), (["--datasets", "p.d"], 1)]:
+        main([*audit, *scope])
+        assert spark.table("storage_audit.unused_tables").count() == findings
+
+
 def test_run_saves_the_result(spark, common, tmp_path):
     main(["run", "table_inventory", *common])
     assert read_report(spark, str(tmp_path), "table_inventory").count() == 2

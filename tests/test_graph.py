@@ -2,12 +2,13 @@
 
 from itertools import permutations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelflife.operators import graph
+from shelflife.operators import components, graph
 from shelflife.operators.pagerank import pagerank
 from tests.comparing import lookup, values
 
@@ -43,23 +44,32 @@ def test_a_better_value_overtakes_one_that_arrived_sooner(spark, edges_of):
 
 
 def test_strong_components(edges_of):
-    labels = lookup(graph.strong_components(edges_of(EDGES)), "node", "label")
+    labels = lookup(components.strong_components(edges_of(EDGES)), "node", "label")
     assert labels == {0: 0, 1: 0, 5: 5, 6: 5, 7: 5, 8: 8, 9: 8}
 
 
-def test_peeling_stops_at_cycles_and_at_nodes_that_stay(spark, edges_of):
+def test_removal_stops_at_cycles_and_at_nodes_that_stay(spark, edges_of):
     nodes = spark.createDataFrame([(n,) for n in (2, 8, 9, 10, 11, 12, 13, 20, 21, 30)], "node int")
-    assert lookup(graph.peel_sinks(nodes, edges_of(EDGES)), "node", "wave") == {
+    assert lookup(components.removal_waves(nodes, edges_of(EDGES)), "node", "wave") == {
         **{13: 1, 30: 1, 12: 2, 11: 3, 10: 4},
         **dict.fromkeys([2, 8, 9, 20, 21]),
     }
 
 
+def test_a_deep_chain_is_searched_in_few_steps_with_exact_distances(edges_of, monkeypatch):
+    edges = [(n, n + 1) for n in range(300)] + [(10, 50), (200, 100)]
+    counted = Mock(wraps=graph.checkpoint)
+    monkeypatch.setattr(graph, "checkpoint", counted)
+    expected = [(src, *path) for src in range(301) for path in distances(edges, src).items()]
+    assert values(graph.shortest_paths(edges_of(edges))) == sorted(expected)
+    assert counted.call_count < 25
+
+
 def test_connected_components_of_a_long_chain_a_star_and_a_lone_node(spark, edges_of):
     edges = [(n, n + 1) for n in range(999)] + [(1000, n) for n in range(1001, 1500)]
     nodes = spark.range(1501).selectExpr("int(id) AS node")
-    components = graph.connected_components(nodes, edges_of(edges)).groupBy("label")
-    extents = components.agg(F.min("node"), F.max("node"), F.count("*")).drop("label")
+    groups = components.connected_components(nodes, edges_of(edges)).groupBy("label")
+    extents = groups.agg(F.min("node"), F.max("node"), F.count("*")).drop("label")
     assert values(extents) == [(0, 999, 1000), (1000, 1499, 500), (1500, 1500, 1)]
 
 
