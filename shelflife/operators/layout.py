@@ -18,7 +18,7 @@ def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     A large input has splits enough and is left alone, so its text is never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def unnest(rows: DataFrame, array: Column | str, name: str) -> DataFrame:

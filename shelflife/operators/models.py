@@ -16,7 +16,7 @@ from shelflife.functions.names import DATASET_KEY, TABLE_KEY, shard_date
 from shelflife.operators.accesses import access_days, accesses, started_since
 from shelflife.sources.scratch import checkpoint
 
-KMEANS_ATTEMPTS = 5
+KMEANS_ATTEMPTS = 8
 
 
 def _reuse_examples(days: DataFrame, cutoff: date) -> DataFrame:
@@ -60,7 +60,7 @@ def _best_kmeans(points: DataFrame, clusters: int) -> KMeansModel:
     def attempt(seed: int) -> KMeansModel:
         # Each seeding step adds a centre at least; ending with fewer than k would fail the fit.
         kmeans = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=1e-3)
-        return kmeans.setWeightCol("count").setPredictionCol("cluster").fit(points)
+        return kmeans.setPredictionCol("cluster").fit(points)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
@@ -79,14 +79,12 @@ def cluster_access_patterns(
     month, count = F.trunc("access_date", "month"), F.count("*")
     shares = F.array(*(F.count_if(month == start) / count for start in starts)).alias("shares")
     profiles = accesses(in_period).groupBy(TABLE_KEY).agg(count.alias("access_count"), shares)
-    features = array_to_vector(F.col("shares"))
-    tables = checkpoint(profiles).withColumn("features", features)
-    points = checkpoint(tables.groupBy("shares").count().withColumn("features", features))
-    possible_clusters = len(points.take(clusters))
+    tables = checkpoint(profiles.withColumn("features", array_to_vector(F.col("shares"))))
+    possible_clusters = len(tables.select("shares").distinct().take(clusters))
     if possible_clusters < 2:
         clustered = tables.withColumn("cluster", F.lit(0))
     else:
-        clustered = _best_kmeans(points, possible_clusters).transform(tables)
+        clustered = _best_kmeans(tables, possible_clusters).transform(tables)
     return clustered.select(*TABLE_KEY, "access_count", "cluster")
 
 

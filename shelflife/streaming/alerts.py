@@ -56,7 +56,8 @@ class IdleAlertStream(StreamingJob):
 class FlaggedTableAlertStream(StreamingJob):
     """An alert for each access, from ``audited_on``, to a table of an ``unused_tables`` report.
 
-    Repeats are removed after the join with the report, so the state holds only the alerts' keys.
+    The saved alerts themselves tell which are new. Without state, the join with the report is
+    planned adaptively, and so the accesses to a hot table are split over tasks.
     """
 
     key = [*JOB_KEY, *TABLE_KEY]
@@ -67,12 +68,13 @@ class FlaggedTableAlertStream(StreamingJob):
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         since_audit = started_since(arriving, self.audited_on)
-        return (
-            logged_accesses(since_audit, *JOB_KEY, "start_time", "user_email")
-            .join(self.flagged, TABLE_KEY)
-            .select(*self.key, "start_time", "user_email", "severity_groups")
-            .dropDuplicates(self.key)
-        )
+        return logged_accesses(since_audit, *JOB_KEY, "start_time", "user_email")
+
+    def save(self, changed: DataFrame) -> None:
+        raised = changed.distinct().join(self.flagged, TABLE_KEY)
+        if self.table.exists():
+            raised = raised.join(self.table.read(), self.key, "anti")
+        self.table.merge(raised.select(*self.key, "start_time", "user_email", "severity_groups"))
 
 
 def _week(micros: Column) -> Column:
