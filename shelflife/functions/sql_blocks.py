@@ -2,6 +2,7 @@
 
 import re
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 RESULT = ""
 SUBQUERY = "__subquery_"
 
+_BLOCKS_TYPE = """array<struct<
+    relation: string, scopes: array<int>, items: array<string>, first_items: array<string>,
+    clauses: string
+>>"""
 _MARK = re.compile(
     r"`[^`]*`|(?P<subquery>\((?=[ (]*(?:select|with)\b))|[()\[\],;]"
     r"|(?<![\w.])(?P<clause>select|from|using|set|where|group|having|qualify|order|limit"
@@ -36,12 +41,22 @@ class _Block:
         (self.items[-1] if self.clause == "select" else self.clauses).append(text)
 
 
+def _as_rows(blocks: list[_Block]) -> Iterator[tuple]:
+    first_branches = {}
+    for block in blocks:
+        items = ["".join(item).strip() for item in block.items]
+        first_items = first_branches.get((block.relation, len(items)))
+        first_branches.setdefault((block.relation, len(items)), items)
+        yield block.relation, block.scopes, items, first_items, "".join(block.clauses)
+
+
 def split_blocks(text: str) -> list[tuple]:
     """The blocks of a statement without comments, literals or repeated white space.
 
-    A block is ``(relation, scopes, items, clauses)``: the name under which its rows are used (None
-    for a subquery in an expression), its number followed by those of the blocks whose aliases it
-    sees, its select list, and the rest of its text. Nested blocks are cut out. No text is refused.
+    A block is ``(relation, scopes, items, first_items, clauses)``: the name under which its rows
+    are used (None for a subquery in an expression), its index followed by those of the blocks whose
+    aliases it sees, its select list, that of its union's first branch if it is a later one, and the
+    rest of its text. Nested blocks are cut out. No text is refused.
     """
     blocks: list[_Block] = []
     suspended: list[_Block] = []
@@ -83,15 +98,11 @@ def split_blocks(text: str) -> list[tuple]:
             block.depth = max(0, block.depth + (token in "([") - (token in ")]"))
             block.add(token)
     block.add(text[done:])
-    return [
-        (b.relation, b.scopes, ["".join(item).strip() for item in b.items], "".join(b.clauses))
-        for b in blocks
-    ]
+    return list(_as_rows(blocks))
 
 
 def select_blocks(text: Column | str) -> Column:
     """``split_blocks`` as a column of structs, computed in Arrow batches."""
     # Sent along with the job, so that executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    block = "struct<relation: string, scopes: array<int>, items: array<string>, clauses: string>"
-    return F.udf(split_blocks, f"array<{block}>", useArrow=True)(text)
+    return F.udf(split_blocks, _BLOCKS_TYPE, useArrow=True)(text)

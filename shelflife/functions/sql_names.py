@@ -30,6 +30,7 @@ _ALIAS = rf"\bas {_PART}|(?<=\)) {_NOT_RESERVED}{_PART}$"
 _EXCEPTED = r"(?i)\bexcept ?\(([^)]*)\)"
 _MODIFIERS = r"(?i)^(?:(?:distinct|all|as struct|as value)\b ?)*+"
 _PATH = rf"(?iU)^\*|(?<![\w.@]){_NOT_RESERVED}{_PART}(?:\.{_PART})*+(?:\.\*)?+(?! ?\()"
+_LAST_PART = rf"(?U)(?<!\w)({_PART})$"
 _INSERT_LIST = r"(?i)^insert (?:into )?(?:`[^`]*`|[^\s(`])++ ?\((?! ?(?:select|with)\b)([^()]*)\)"
 
 
@@ -48,7 +49,7 @@ def _listed(text: Column | str, pattern: str) -> Column:
 
 def bare_text(query: str) -> Column:
     """A statement without comments, literals and layout, which is alike for a routine's runs."""
-    return F.trim(F.regexp_replace(F.regexp_replace(query, _NOISE, "$1 "), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(query, _NOISE, "$1 "), r"\s\s+|[\t-\r]", " "))
 
 
 def with_plain_sources(text: str) -> Column:
@@ -56,7 +57,7 @@ def with_plain_sources(text: str) -> Column:
     return F.replace(F.regexp_replace(text, _FROM_WITHOUT_SOURCE, "$1"), F.lit("` ."), F.lit("`."))
 
 
-def sources(clauses: str) -> Column:
+def sources(clauses: Column) -> Column:
     """What a block reads, as structs of the ``name`` as written and the ``alias`` it goes by."""
 
     def describe(source: Column) -> Column:
@@ -85,9 +86,10 @@ def is_star_item(item: Column) -> Column:
     return item.rlike(rf"{_MODIFIERS}\*|\.\*")
 
 
-def output_name(item: str) -> Column:
-    """The name of a select item's column: its alias or its last name; empty if it has none."""
-    return _identifier(F.regexp_extract(item, rf"(?U)(?<!\w)({_PART})$", 1))
+def output_name(item: Column, otherwise: str) -> Column:
+    """A select item's alias or last name; failing that, the one of ``otherwise``, or empty."""
+    name, other = (F.regexp_extract(text, _LAST_PART, 1) for text in (item, otherwise))
+    return _identifier(F.coalesce(F.nullif(name, F.lit("")), other))
 
 
 def excepted_names(item: str) -> Column:

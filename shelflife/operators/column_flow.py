@@ -24,8 +24,8 @@ def resolved_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
     """Each catalog column that queries read: how often and when last by name, and by a star."""
     use = [*TABLE_KEY, "name", "excepted"]
     uses = (
-        trace_names(job_statements(jobs))
-        .select("statement", *use, "jobs", "last_date")
+        trace_names(job_statements(jobs), "jobs", "last_date")
+        .select("statement_id", *use, "jobs", "last_date")
         .distinct()
         .groupBy(use)
         .agg(F.sum("jobs").alias("jobs"), F.max("last_date").alias("last_date"))
@@ -43,6 +43,14 @@ def resolved_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def _by_ancestor(paths: DataFrame, is_whole: str) -> DataFrame:
+    """Each row once for every beginning of its ``fields``, from none to (``is_whole``) all."""
+    depth = F.explode(F.sequence(F.lit(0), F.size("fields")))
+    return paths.withColumn("depth", depth).withColumns(
+        {is_whole: F.expr("depth = size(fields)"), "fields": F.slice("fields", 1, "depth")}
+    )
+
+
 def nested_field_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
     """Every field inside a record column, with its ``status`` and when it was last named and read.
 
@@ -51,7 +59,7 @@ def nested_field_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
     """
     records = columns.where(F.col("data_type").rlike("(?i)struct<"))
     uses = (
-        trace_names(job_statements(jobs))
+        trace_names(job_statements(jobs), "last_date")
         .groupBy(*TABLE_KEY, "name", "excepted", "fields")
         .agg(F.max("last_date").alias("last_date"))
     )
@@ -66,17 +74,10 @@ def nested_field_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
         .select(*COLUMN_KEY, F.explode(field_paths()).alias("field_path"))
         .withColumn("fields", F.split(ascii_lower("field_path"), r"\."))
     )
-
-    def by_ancestor(paths: DataFrame, is_whole: str) -> DataFrame:
-        depth = F.explode(F.sequence(F.lit(0), F.size("fields")))
-        return paths.withColumn("depth", depth).withColumns(
-            {is_whole: F.expr("depth = size(fields)"), "fields": F.slice("fields", 1, "depth")}
-        )
-
     # A read touches a field if either path begins with the whole of the other.
     day = F.col("last_date")
     reads_below = (
-        by_ancestor(reads, "whole_read")
+        _by_ancestor(reads, "whole_read")
         .groupBy(*COLUMN_KEY, "fields")
         .agg(F.max(day).alias("within"), F.max(F.when(F.col("whole_read"), day)).alias("entire"))
     )
@@ -88,7 +89,7 @@ def nested_field_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
         .otherwise("unread")
     )
     return (
-        by_ancestor(fields, "whole_field")
+        _by_ancestor(fields, "whole_field")
         .join(reads_below, [*COLUMN_KEY, "fields"], "left")
         .groupBy(*COLUMN_KEY, "field_path")
         .agg(
@@ -99,23 +100,20 @@ def nested_field_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def _column_flows(jobs: DataFrame, columns: DataFrame, views: DataFrame) -> DataFrame:
-    """Each use of a ``source`` column: whether it is ``copied``, and then to which ``target``.
+def _addressed_uses(statements: DataFrame) -> DataFrame:
+    """The distinct traced uses. A copy has its ``destination`` and its column's ``address`` there.
 
     A copy is any value in the select list of a write or a view. An INSERT fills its column list,
-    or else the target's columns by position; all others go by name. ``target`` is null if the
-    catalog has no such column.
+    or else the target's columns by position, addressed as ``#1`` and so on; all others go by name.
     """
-    statements = union_all([job_statements(jobs), view_statements(views)])
     copied = (F.col("place") == IN_RESULT) & is_fully_named(F.col("destination_table"))
-    # A target column is addressed by its name, or by "#" and its position.
     address = F.coalesce(
         F.try_element_at("listed", "position"),
         F.when(F.array_size("listed") == 0, F.concat(F.lit("#"), "position")),
         "output",
     )
-    uses = (
-        trace_names(statements.withColumn("listed", inserted_columns("text")))
+    return (
+        trace_names(statements, "destination_table", inserted_columns("text").alias("listed"))
         .where(F.col("place") != IN_SUBQUERY)
         .select(
             *TABLE_KEY,
@@ -126,6 +124,11 @@ def _column_flows(jobs: DataFrame, columns: DataFrame, views: DataFrame) -> Data
         )
         .distinct()
     )
+
+
+def _column_flows(jobs: DataFrame, columns: DataFrame, views: DataFrame) -> DataFrame:
+    """Each use of a ``source`` column: whether it is ``copied``, and to which known ``target``."""
+    uses = _addressed_uses(union_all([job_statements(jobs), view_statements(views)]))
     column, own_name = F.struct(*COLUMN_KEY), ascii_lower("column_name")
     targets = columns.select(
         F.struct(*TABLE_KEY).alias("destination"),

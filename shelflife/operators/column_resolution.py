@@ -1,16 +1,16 @@
 """Finding the table that each column in a query really comes from.
 
-Names are resolved by joins, once per distinct statement rather than once per job:
+The work is done once per distinct statement rather than once per job:
 
-1. a statement is cut into blocks, and each block gives rows for its sources and its names;
-2. each name is joined to the sources that can supply it, by alias or else by scope;
-3. names whose source is a subquery follow its select list inwards until they reach a table;
-4. the column catalog decides which candidate table has the column, and expands stars.
+1. a statement is cut into blocks, and each block gives a row for each name in it;
+2. each name goes to the sources that can supply it, by alias or else by scope;
+3. names whose source is a subquery are joined to its select list, inwards until they reach a table;
+4. a join with the column catalog decides which candidate table has the column, and expands stars.
 
 Column names ignore case. Text that is not understood yields fewer rows, never an error.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions import sql_names
@@ -55,17 +55,6 @@ def view_statements(views: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(statements: DataFrame) -> DataFrame:
-    """One row per SELECT block, with the names of all ``relations`` that its statement defines."""
-    blocks = select_blocks(sql_names.with_plain_sources("text")).alias("blocks")
-    return (
-        statements.select("statement", "job_project", "referenced_tables", blocks)
-        .withColumn("relations", F.array_distinct(F.array_compact("blocks.relation")))
-        .select("*", F.inline_outer("blocks"))
-        .drop("blocks")
-    )
-
-
 def _table_called(name: Column) -> Column:
     """A written name in full. What it omits is in the job's reference list, or is the job's own."""
     ending = F.concat(F.lit("."), name)
@@ -75,53 +64,64 @@ def _table_called(name: Column) -> Column:
     return F.coalesce(F.get(logged, 0), F.struct(*spelt))
 
 
-def _sources(blocks: DataFrame) -> DataFrame:
-    """What each block (``scope``) reads: an ``alias``, and a ``table`` or else a ``subquery``."""
-    is_subquery = F.array_contains("relations", ascii_lower("name"))
-    return blocks.select("*", F.inline(sql_names.sources("clauses"))).select(
-        "statement",
-        F.col("scopes")[0].alias("scope"),
-        "alias",
-        F.when(is_subquery, ascii_lower("name")).alias("subquery"),
-        F.when(~is_subquery, _table_called(F.col("name"))).alias("table"),
+def _sources_of(block: Column) -> Column:
+    """What a block reads: structs of an ``alias``, and a ``table`` or else a ``subquery``."""
+
+    def identify(source: Column) -> Column:
+        relation = ascii_lower(source["name"])
+        is_subquery = F.array_contains("blocks.relation", relation).eqNullSafe(True)
+        return F.struct(
+            source["alias"].alias("alias"),
+            F.when(is_subquery, relation).alias("subquery"),
+            F.when(~is_subquery, _table_called(source["name"])).alias("table"),
+        )
+
+    return F.transform(sql_names.sources(block["clauses"]), identify)
+
+
+def _blocks(statements: DataFrame) -> DataFrame:
+    """One row per SELECT block, with the sources ``visible`` to it and the ``nearest`` of them."""
+    by_distance = F.transform("scopes", lambda scope: F.get("sources", scope))
+    return (
+        statements.withColumn("blocks", select_blocks(sql_names.with_plain_sources("text")))
+        .withColumn("sources", F.transform("blocks", _sources_of))
+        .select("statement", "sources", F.inline_outer("blocks"))
+        .withColumn("visible", F.flatten(by_distance))
+        .withColumn("nearest", F.get(F.filter(by_distance, lambda found: F.size(found) > 0), 0))
     )
 
 
 def _names(blocks: DataFrame) -> DataFrame:
     """Each name or star (``path``) in a block's select ``item`` or, as item 0, in its clauses."""
     items = F.coalesce(sql_names.merged_rows("clauses"), "items")
-    pieces = blocks.select(
-        "statement",
-        "relation",
-        "scopes",
-        F.exists(items, sql_names.is_star_item).alias("has_star"),
-        F.array_prepend(items, F.col("clauses")).alias("pieces"),
-    )
     # The columns of a union take their names from its first branch.
-    branches = Window.partitionBy("statement", "relation", "item", "has_star").orderBy("scopes")
+    naming_item = F.coalesce(F.get("first_items", F.col("item") - 1), "piece")
+    output = F.when(F.col("item") > 0, sql_names.output_name(naming_item, otherwise="piece"))
     return (
-        pieces.select("*", F.posexplode_outer("pieces").alias("item", "piece"))
+        blocks.withColumn("has_star", F.exists(items, sql_names.is_star_item))
+        .withColumn("pieces", F.array_prepend(items, F.col("clauses")))
+        .select("*", F.posexplode_outer("pieces").alias("item", "piece"))
         .where("trim(piece) != ''")
-        .withColumn("output", F.first(sql_names.output_name("piece")).over(branches))
+        .withColumn("output", output)
         .withColumn("excepted", sql_names.excepted_names("piece"))
         .withColumn("path", F.explode(sql_names.name_paths("piece")))
-        .drop("pieces", "piece")
     )
 
 
-def _routed(names: DataFrame, sources: DataFrame) -> DataFrame:
-    """Join each name to the source that its first part names, or else to the nearest sources."""
-    qualified = F.expr("size(path) > 1 AND path[0] = alias")
-    candidates = Window.partitionBy("statement", "scopes", "item", "path")
-    path = F.slice("path", qualified.cast("int") + 1, F.size("path"))
-    fields = F.array_remove(F.slice(path, 2, F.size("path")), STAR)
-    return (
-        names.select("*", F.posexplode("scopes").alias("distance", "scope"))
-        .join(sources, ["statement", "scope"])
-        .withColumn("rank", F.rank().over(candidates.orderBy(qualified.desc(), "distance")))
-        .where("rank = 1")
-        .withColumns({"name": path[0], "fields": fields})
-        .select("statement", "relation", "item", "has_star", "output", *_REQUEST)
+def _routed(names: DataFrame) -> DataFrame:
+    """Each name with the source that its first part names, or else with each nearest source."""
+    by_alias = F.expr("slice(filter(visible, s -> size(path) > 1 AND s.alias = path[0]), 1, 1)")
+    path = F.slice("path", F.size("by_alias") + 1, F.size("path"))
+    return names.withColumn("by_alias", by_alias).select(
+        "statement",
+        "relation",
+        "item",
+        "has_star",
+        "output",
+        path[0].alias("name"),
+        F.array_remove(F.slice(path, 2, F.size("path")), STAR).alias("fields"),
+        "excepted",
+        F.expr("inline(if(size(by_alias) > 0, by_alias, nearest))"),
     )
 
 
@@ -157,17 +157,16 @@ def _follow_subqueries(uses: DataFrame, routed: DataFrame) -> DataFrame:
     return union_all(steps).where("subquery IS NULL")
 
 
-def trace_names(statements: DataFrame) -> DataFrame:
+def trace_names(statements: DataFrame, *carry: Column | str) -> DataFrame:
     """Each use of a name or star in ``statements``, once for every table that it may come from.
 
-    Rows hold the statement's columns and its ``statement`` id; the table as the query called it;
-    the column's ``name`` (or ``*``, less the ``excepted`` names); the nested ``fields`` taken from
-    it; and the ``place`` of the use. In the result, ``output`` names the column that it becomes
-    (``*`` if it keeps its name), and ``position`` counts that from 1 unless a star is in the way.
+    Rows hold ``carry`` and a ``statement_id``; the table as the query called it; the column's
+    ``name`` (or ``*``, less the ``excepted`` names); the nested ``fields`` taken from it; and the
+    ``place`` of the use. In the result, ``output`` names the column that it becomes (``*`` if it
+    keeps its name), and ``position`` counts that from 1 unless a star is in the way.
     """
-    statements = checkpoint(statements.withColumn("statement", F.monotonically_increasing_id()))
-    blocks = checkpoint(_blocks(statements))
-    routed = checkpoint(_routed(_names(blocks), _sources(blocks)))
+    statement = F.struct(F.monotonically_increasing_id().alias("statement_id"), *carry)
+    routed = checkpoint(_routed(_names(_blocks(statements.withColumn("statement", statement)))))
 
     place = (
         F.when(F.expr("item = 0 OR relation IS NULL"), IN_CONDITION)
@@ -183,8 +182,8 @@ def trace_names(statements: DataFrame) -> DataFrame:
         F.when((place == IN_RESULT) & ~F.col("has_star"), F.col("item")).alias("position"),
         *_REQUEST,
     )
-    traced = _follow_subqueries(uses, routed).select("*", "table.*").drop("subquery", "table")
-    return traced.join(statements, "statement")
+    traced = _follow_subqueries(uses, routed)
+    return traced.select("*", "statement.*", "table.*").drop("statement", "subquery", "table")
 
 
 def bind_to_catalog(uses: DataFrame, columns: DataFrame) -> DataFrame:
@@ -193,9 +192,11 @@ def bind_to_catalog(uses: DataFrame, columns: DataFrame) -> DataFrame:
     Wildcards and stars fan out here, so ``uses`` should be aggregated as far as they can be.
     """
     uses = checkpoint(uses)
-    called = [*DATASET_KEY, "called_as"]
-    catalog = checkpoint(with_called_names(columns.distinct(), uses))
-    uses, name = uses.withColumnRenamed("table_id", "called_as"), ascii_lower("column_name")
-    by_name = uses.join(catalog.withColumn("name", name), [*called, "name"])
-    by_star = uses.where(F.col("name") == STAR).join(catalog, called)
-    return by_name.unionByName(by_star.where(~F.array_contains("excepted", name)))
+    own_name = ascii_lower("column_name")
+    answers_to = F.explode(F.array(own_name, F.lit(STAR)))
+    catalog = with_called_names(columns.distinct(), uses).withColumn("name", answers_to)
+    return (
+        uses.withColumnRenamed("table_id", "called_as")
+        .join(catalog, [*DATASET_KEY, "called_as", "name"])
+        .where((F.col("name") != STAR) | ~F.array_contains("excepted", own_name))
+    )

@@ -5,7 +5,7 @@ reliable checkpoint, so plans stay short and a lost executor costs one step at m
 """
 
 from collections.abc import Callable, Iterator
-from itertools import count, repeat
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,6 @@ from shelflife.sources.scratch import checkpoint, scratch_table
 PLAIN_STEPS = 8
 # Shortcuts may be this many times as many as the edges, at one node and over all.
 SHORTCUT_GROWTH = 4
-# A search that saves each depth apart merges them whenever there are this many.
-MAX_SAVED_LEVELS = 8
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -91,26 +89,3 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """``src``, ``dst`` and the fewest edges between them (``depth``); a cycle leads to itself."""
     seeds = edges.selectExpr("src", "dst AS node", "1 AS value")
     return propagate(seeds, edges, gain_per_edge=1).toDF("src", "dst", "depth")
-
-
-def search_in_bits(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Many breadth-first searches at once, 64 to a row (Then and others, 2014).
-
-    A search is one bit within a ``block``. ``starts`` holds the ``bits`` that are at each ``node``
-    at depth 1, and the result those that first arrive at each node at each ``depth``. Behind a hub
-    that many searches pass, they travel on together instead of as one row each.
-    """
-    outgoing = scratch_table(edges.selectExpr("src AS node", "dst"))
-    arriving = F.expr("bit_or(offered) & ~ifnull(bit_or(bits), 0) AS bits")
-    offers = starts.selectExpr("block", "node", "bits AS offered", "0L AS bits")
-    levels = []
-    for depth in count(1):
-        arrivals = union_all([offers, *levels]).groupBy("block", "node").agg(arriving)
-        frontier = checkpoint(arrivals.where("bits != 0").withColumn("depth", F.lit(depth)))
-        if frontier.isEmpty():
-            return union_all([frontier, *levels])
-        if len(levels) == MAX_SAVED_LEVELS:
-            levels = [scratch_table(union_all(levels).hint("rebalance"))]
-        levels.append(frontier)
-        onwards = frontier.join(outgoing, "node")
-        offers = onwards.selectExpr("block", "dst AS node", "bits AS offered")

@@ -61,8 +61,9 @@ def detach_content(rows: DataFrame, content: Column, run: Column) -> DataFrame:
     For grouping many small runs by a large struct that they repeat, such as a query's text. Equal
     contents collapse inside each task, so the shuffle carries one per task instead of one per run.
     """
-    both = rows.select(run.alias("run"), content.alias("content"))
-    return both.selectExpr(
-        "unhex(sha2(to_json(content), 256)) AS digest",
-        "stack(2, run, NULL, NULL, content) AS (run, content)",
-    ).distinct()
+    return (
+        rows.select(run.alias("run"), content.alias("content"))
+        .withColumn("digest", F.unhex(F.md5(F.to_json("content"))))
+        .selectExpr("digest", "stack(2, run, NULL, NULL, content) AS (run, content)")
+        .distinct()
+    )

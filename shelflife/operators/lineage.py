@@ -5,10 +5,10 @@ Tables go by their dotted names here.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.aggregates import set_fingerprint, total
+from shelflife.functions.aggregates import total
 from shelflife.functions.costs import monthly_cost
 from shelflife.functions.dates import QUARTER
 from shelflife.functions.names import JOB_KEY, TABLE_KEY, full_name, is_fully_named
@@ -25,6 +25,7 @@ from shelflife.operators.accesses import (
 from shelflife.operators.components import removal_waves, strong_components
 from shelflife.operators.layout import splittable, with_presence
 from shelflife.operators.pagerank import pagerank
+from shelflife.operators.reach import reach_by_depth
 from shelflife.sources.scratch import checkpoint
 
 
@@ -77,7 +78,7 @@ def view_aware_last_access(
     seeds = first_hop.groupBy(F.expr("dst AS node")).agg(F.max("direct_date").alias("value"))
     through_views = graph.propagate(seeds, to_sources, F.max).toDF("node", "view_date")
 
-    def is_recent(day: str):
+    def is_recent(day: str) -> Column:
         return (F.col(day) >= as_of - QUARTER).eqNullSafe(True)
 
     return (
@@ -95,41 +96,16 @@ def view_aware_last_access(
 
 
 def downstream_impact(jobs: DataFrame, as_of: date) -> DataFrame:
-    """For each source of a write: how many tables are built from it, how far, and how many live.
-
-    Sources with the same targets, such as the shards that feed one summary, reach the same tables.
-    They share one search, and each then takes itself out of the counts.
-    """
-    edges = checkpoint(write_edges(jobs))
-    sources = checkpoint(edges.groupBy("src").agg(set_fingerprint("dst").alias("targets")))
-    searches = sources.select("targets").distinct().withColumn("n", F.monotonically_increasing_id())
-    searches = checkpoint(searches).selectExpr("targets", "n >> 6 AS block", "int(n & 63) AS bit")
-    sources = checkpoint(sources.join(searches, "targets").drop("targets"))
-    starts = edges.join(sources, "src").selectExpr("block", "dst AS node", "1L << bit AS bits")
-
+    """For each source of a write: how many tables are built from it, how far, and how many live."""
     live = logged_accesses(started_since(jobs, as_of - QUARTER)).select(full_name().alias("node"))
-    reached = checkpoint(with_presence(graph.search_in_bits(starts, edges), live, ["node"], "live"))
-    has_bit = "getbit(bits, bit) = 1"
-    per_depth = (
-        reached.groupBy("block", "depth", "live", "bits")
-        .count()
-        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-        .where(has_bit)
-        .groupBy("block", "bit", "depth", "live")
-        .agg(F.sum("count").alias("count"))
-    )
-    on_cycle = sources.join(reached.withColumnRenamed("node", "src"), ["src", "block"])
-    itself = on_cycle.where(has_bit).selectExpr("src", "(depth, live) AS own_place")
-    others = F.col("count") - F.expr("(depth, live) <=> own_place").cast("long")
+    reached = F.col("nodes")
     return (
-        sources.join(itself, "src", "left")
-        .join(per_depth, ["block", "bit"])
-        .where(others > 0)
+        reach_by_depth(write_edges(jobs), marked=live)
         .groupBy(F.col("src").alias("source_table"))
         .agg(
-            total(F.when(F.col("depth") == 1, others)).alias("direct_tables"),
-            total(others).alias("downstream_tables"),
-            total(F.when(F.col("live"), others)).alias("live_tables"),
+            total(F.when(F.col("depth") == 1, reached)).alias("direct_tables"),
+            total(reached).alias("downstream_tables"),
+            total(F.when(F.col("marked"), reached)).alias("live_tables"),
             F.max("depth").alias("max_distance"),
         )
     )

@@ -24,7 +24,7 @@ from shelflife.functions.severity import (
 )
 from shelflife.functions.sql_text import mentioned_names
 from shelflife.operators.accesses import logged_accesses, references
-from shelflife.operators.layout import unnest
+from shelflife.operators.layout import splittable, unnest
 from shelflife.operators.wildcards import with_called_names
 from shelflife.sources.scratch import checkpoint
 
@@ -39,8 +39,7 @@ MATCH_KEYS = {
 def _with_matches(columns: DataFrame, used: DataFrame, as_of: date, match: str) -> DataFrame:
     """Add a summary of the matching ``used`` rows to ``columns``, which have a ``family``.
 
-    The uses are summed up before the join, so that a common name does not fan out, and saved, so
-    that the join is between two plain shuffles, whose hot partitions Spark can split.
+    The uses are summed up before the join, so that a common name does not fan out.
     """
     day = F.col("last_run_date")
     is_old = day < as_of - QUARTER
@@ -54,7 +53,7 @@ def _with_matches(columns: DataFrame, used: DataFrame, as_of: date, match: str)
             F.max(F.when(is_old, day)).alias("last_old_date"),
         )
     )
-    matched = columns.join(checkpoint(matches), MATCH_KEYS[match], "left")
+    matched = columns.join(splittable(matches), MATCH_KEYS[match], "left")
     return matched.fillna(0, ["match_count", "old_matches"])
 
 
@@ -135,7 +134,7 @@ def unused_column_cost(report: DataFrame, tables: DataFrame, columns: DataFrame)
     catalog = columns.select(COLUMN_KEY).distinct()
     counts = (
         catalog.withColumn("table_name", catalog_form(full_name()))
-        .join(checkpoint(report), ["table_name", "column_name"], "left")
+        .join(splittable(report), ["table_name", "column_name"], "left")
         .groupBy(TABLE_KEY)
         .agg(F.count("*").alias("column_count"), F.count("severity_group").alias("unused_count"))
         .where("unused_count > 0")

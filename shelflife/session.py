@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit the jobs. Results do not depend on any of them."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark drop the checkpoints of earlier steps while a long graph search goes on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The steps of a search or a stream repeat their generated code; keep it compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows planning several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -22,9 +24,12 @@ SETTINGS = {
 
 def build_session(master: str | None = None, overrides: dict | None = None) -> SparkSession:
     """Start a session. ``overrides`` and the options of ``spark-submit`` win over ``SETTINGS``."""
-    conf = SparkConf().setAll(list((overrides or {}).items()))
+    chosen = SparkConf().setAll(list((overrides or {}).items()))
     if master is not None:
-        conf.setMaster(master)
+        chosen.setMaster(master)
+    # What was given to spark-submit or in spark-defaults.conf shows only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=chosen)
+    conf = SparkConf().setAll(list(chosen.getAll()))
     for name, value in {"spark.app.name": "shelflife", **SETTINGS}.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
