@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.operators.graph import propagate, reachable, reverse
+from shelflife.operators.graph import PLAIN_STEPS, propagate, reachable, reverse
 from shelflife.operators.layout import splittable, union_all
 from shelflife.sources.scratch import checkpoint, scratch_table
 
@@ -77,25 +77,48 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return union_all(found).distinct()
 
 
+def _waves_by_peeling(edges: DataFrame) -> DataFrame | None:
+    """The waves (``value``) of the nodes that have edges, one wave a step; None if too deep."""
+    blocking, before, stages = edges, edges.count(), []
+    for wave in range(2, 2 + PLAIN_STEPS):
+        stages.append(blocking.selectExpr("src AS node", f"{wave} AS value"))
+        still_there = splittable(blocking.selectExpr("src AS dst").distinct())
+        blocking = checkpoint(blocking.join(still_there, "dst", "semi"))
+        remaining = blocking.count()
+        if remaining in (0, before):
+            waves = union_all(stages).groupBy("node").agg(F.max("value").alias("value"))
+            return waves.join(blocking.selectExpr("src AS node").distinct(), "node", "anti")
+        before = remaining
+    return None
+
+
+def _waves_by_longest_path(edges: DataFrame) -> DataFrame:
+    """The same by searches, which take more steps on a shallow graph but few on a deep one."""
+    backwards = reverse(edges)
+    loops = edges.where("src = dst").selectExpr("src AS node")
+    held = reachable(loops.union(strong_components(backwards).select("node")), backwards)
+    free = checkpoint(backwards.join(held.toDF("dst"), "dst", "anti"))
+    return propagate(free.selectExpr("dst AS node", "2 AS value"), free, F.max, gain_per_edge=1)
+
+
 def removal_waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each of ``nodes`` with its ``out_degree``, and the ``wave`` in which it can be removed.
 
-    A node goes once all that it points to has gone, so its wave is the length of its longest path.
-    Only ``nodes`` are ever removed: the wave is null if a path leads to another node or a cycle.
+    A node goes in the wave after all that it points to has gone. Only ``nodes`` are ever removed,
+    so the wave is null if a path leads to any other node, or to a cycle.
     """
-    nodes = checkpoint(nodes.select("node").distinct())
+    nodes = splittable(nodes.select("node").distinct())
+    # An edge to a node that stays blocks for ever, just as a loop does, and so becomes one.
     edges = checkpoint(
-        edges.join(nodes.toDF("src"), "src").join(
-            nodes.selectExpr("node AS dst", "true AS inside"), "dst", "left"
-        )
+        edges.join(nodes.toDF("src"), "src")
+        .join(nodes.selectExpr("node AS dst", "node AS inside"), "dst", "left")
+        .selectExpr("src", "ifnull(inside, src) AS dst")
     )
-    backwards = reverse(edges.where("inside"))
-    stuck = edges.where("inside IS NULL OR src = dst").selectExpr("src AS node")
-    held = reachable(stuck.union(strong_components(backwards).select("node")), backwards)
-    free = checkpoint(backwards.join(held.toDF("dst"), "dst", "anti"))
-    waves = propagate(free.selectExpr("dst AS node", "2 AS value"), free, F.max, gain_per_edge=1)
+    waves = _waves_by_peeling(edges)
+    if waves is None:
+        waves = _waves_by_longest_path(edges.distinct())
 
-    facts = union_all([nodes, edges.selectExpr("src AS node", "dst"), waves])
+    facts = union_all([nodes, edges.withColumnRenamed("src", "node"), waves])
     degree = F.count("dst")
     wave = F.when(degree == 0, 1).otherwise(F.max("value"))
     return facts.groupBy("node").agg(degree.alias("out_degree"), wave.alias("wave"))

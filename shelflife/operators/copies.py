@@ -54,14 +54,16 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Exact prefix and position filtering (Xiao, Wang, Lin and Yu, 2008): with names ordered from
     rare to common, two similar sets must share one of their first few. So ``id`` and ``status``,
-    which most tables have, bring no tables together.
+    which most tables have, bring no tables together. Each name also flips one bit of its set's
+    ``parity``; sets differ in at least as many names as bits, which rules out most that meet.
     """
     members = sets.select("set_id", F.explode("names").alias("name"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "name")))["name"]
+    parity = F.expr("bit_xor(1L << hash(name)) AS parity")
     ordered = checkpoint(
         members.join(splittable(members.groupBy("name").count()), "name")
         .groupBy("set_id")
-        .agg(by_rarity.alias("names"))
+        .agg(by_rarity.alias("names"), parity)
     )
 
     def prefixes(side: str, least_shared: Fraction) -> DataFrame:
@@ -70,6 +72,7 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return ordered.select(
             F.col("set_id").alias(f"set_{side}"),
             size.alias(f"size_{side}"),
+            F.col("parity").alias(f"parity_{side}"),
             F.posexplode(prefix).alias(f"before_{side}", "name"),
         )
 
@@ -77,13 +80,14 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     needed = _ceil_share(F.expr("size_a + size_b"), share_of_both)
     smaller_first = F.expr("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
     enough_left = F.expr("least(size_a - before_a, size_b - before_b)") >= needed
+    close = F.expr("size_a + size_b - bit_count(parity_a ^ parity_b)") >= needed * 2
     smaller, larger = prefixes("a", 2 * share_of_both), prefixes("b", threshold)
     return (
-        tiled_join(smaller, larger, "name", smaller_first & enough_left)
+        tiled_join(smaller, larger, "name", smaller_first & enough_left & close)
         .select("set_a", "set_b", "size_a", "size_b")
         .distinct()
-        .join(ordered.toDF("set_a", "names_a"), "set_a")
-        .join(ordered.toDF("set_b", "names_b"), "set_b")
+        .join(ordered.selectExpr("set_id AS set_a", "names AS names_a"), "set_a")
+        .join(ordered.selectExpr("set_id AS set_b", "names AS names_b"), "set_b")
         .withColumn("shared", F.size(F.array_intersect("names_a", "names_b")))
         .where(F.col("shared") >= needed)
         .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS similarity")

@@ -37,13 +37,16 @@ class Scan:
 
 def list_sources(spark: SparkSession, root: str, keys: Sequence[str]) -> dict[SourceName, str]:
     """The path of each source under ``root``, by its values of ``keys``; none for a flat table."""
-    sources = {(): root}
-    for key in keys:
-        sources = {
-            (*name, _folder_value(child)): f"{path}/{child}"
-            for name, path in sources.items()
-            for child in child_names(spark, path, f"{key}=*")
-        }
+    if not keys:
+        return {(): root}
+    sources = {}
+    for child in child_names(spark, root, f"{keys[0]}=*"):
+        try:
+            below = list_sources(spark, f"{root}/{child}", keys[1:])
+        except Py4JJavaError:
+            # A project whose datasets cannot be listed stands as one source, to be skipped by name.
+            below = {(): f"{root}/{child}"}
+        sources |= {(_folder_value(child), *name): path for name, path in below.items()}
     return sources
 
 

@@ -166,6 +166,12 @@ def test_chosen_datasets_limit_the_catalog_but_not_the_log(spark, odd_folder):
     )
 
 
+def test_every_report_is_readable_at_a_stop(spark, audit, warehouse_of, tmp_path):
+    audit(job_log=[job("t")], warehouse_tables=[table("u")], warehouse_columns=columns("t", "x"))
+    Audit(warehouse_of(job_log=[job("t", "u")]), str(tmp_path), CHECKS).run_until("total_logs")
+    assert [read_report(spark, str(tmp_path), name).count() for name in REPORTS] == [2, 1, 1, 1]
+
+
 def test_a_stopped_audit_is_finished_by_running_it_again(spark, odd_folder, tmp_path):
     counts = audits.audit_rerun_after_stop(spark, odd_folder, output=str(tmp_path))
 

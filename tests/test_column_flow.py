@@ -5,7 +5,10 @@ from collections import defaultdict
 import pytest
 
 from shelflife import Warehouse
+from shelflife.functions.names import COLUMN_KEY, JOB_KEY
 from shelflife.operators import column_flow
+from shelflife.operators.accesses import accesses
+from shelflife.operators.used_columns import column_mentions
 from tests.builders import columns, days_ago, job, view, write_warehouse
 from tests.comparing import lookup, values
 
@@ -91,6 +94,22 @@ def test_jobs_count_once_and_short_names_take_the_logged_project(warehouse_of):
     ]
 
 
+def test_on_a_single_table_every_mentioned_column_is_resolved(spark, sample_folder):
+    warehouse = Warehouse(spark, sample_folder)
+    jobs = warehouse.jobs().where("size(referenced_tables) = 1 AND query NOT ILIKE '%except%'")
+    mentioned = (
+        accesses(jobs)
+        .join(column_mentions(jobs), JOB_KEY)
+        .join(warehouse.columns(), COLUMN_KEY, "semi")
+        .groupBy(COLUMN_KEY)
+        .count()
+    )
+    both = mentioned.join(column_flow.resolved_usage(jobs, warehouse.columns()), COLUMN_KEY, "left")
+    rows = both.fillna(0).collect()
+    assert len(rows) > 1000
+    assert [row for row in rows if row["named_reads"] < row["count"]] == []
+
+
 def test_nested_fields(warehouse_of):
     record = "STRUCT<code STRING, Origin STRUCT<zone STRING, site INT64>>"
     queries = {

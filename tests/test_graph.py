@@ -56,6 +56,13 @@ def test_removal_stops_at_cycles_and_at_nodes_that_stay(spark, edges_of):
     }
 
 
+def test_a_deep_chain_is_removed_link_by_link_but_not_what_leads_elsewhere(spark, edges_of):
+    edges = [(n + 1, n) for n in range(80)] + [(50, 3), (70, 99), (81, 82), (82, 81), (83, 82)]
+    nodes = spark.range(84).selectExpr("int(id) AS node")
+    waves = lookup(components.removal_waves(nodes, edges_of(edges)), "node", "wave")
+    assert waves == {n: n + 1 if n < 70 else None for n in range(84)}
+
+
 def test_a_deep_chain_is_searched_in_few_steps_with_exact_distances(edges_of, monkeypatch):
     edges = [(n, n + 1) for n in range(300)] + [(10, 50), (200, 100)]
     counted = Mock(wraps=graph.checkpoint)

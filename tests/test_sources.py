@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from shelflife import Warehouse
 from shelflife.plans import inputs
@@ -13,7 +14,7 @@ from shelflife.sources import files
 from shelflife.sources.saved_table import MAX_FOLDERS, SavedTable
 from shelflife.sources.schemas import INPUTS, SchemaError
 from shelflife.sources.scratch import CHECKPOINT_SETTING, scratch_table, shared_folder
-from shelflife.sources.tolerant_scan import MAX_REASON_LENGTH, scan_sources
+from shelflife.sources.tolerant_scan import MAX_REASON_LENGTH, list_sources, scan_sources
 from tests.builders import job, write_rows, write_warehouse
 from tests.comparing import lookup, values
 
@@ -87,6 +88,15 @@ def test_project_logs_are_combined_by_name_and_bad_ones_skipped(spark, tmp_path)
         assert outcome == ["skipped", 0, 0] and 0 < len(reason) <= MAX_REASON_LENGTH
 
 
+def test_a_project_that_cannot_be_listed_does_not_hide_the_others(spark, monkeypatch):
+    listings = [["p=denied", "p=open"], Py4JJavaError("denied", Mock(_target_id="o1")), ["d=x"]]
+    monkeypatch.setattr("shelflife.sources.tolerant_scan.child_names", Mock(side_effect=listings))
+    assert list_sources(spark, "catalog", ["p", "d"]) == {
+        ("denied",): "catalog/p=denied",
+        ("open", "x"): "catalog/p=open/d=x",
+    }
+
+
 def test_nothing_readable_is_an_empty_scan_but_no_warehouse_to_audit(spark, tmp_path):
     logs = tmp_path / "job_log.parquet"
     (logs / "job_project=hollow").mkdir(parents=True)
