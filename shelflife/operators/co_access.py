@@ -37,6 +37,7 @@ def _baskets(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _table_pairs(members: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``co_accessed_tables`` from the two results of ``_baskets``."""
     tables = summaries.select("table", "all_jobs", "largest")
     pairable = (
         members.join(tables, "table")
@@ -93,6 +94,17 @@ def co_access_groups(jobs: DataFrame, min_overlap: float = 0.1) -> DataFrame:
     )
 
 
+def _mention_baskets(jobs: DataFrame) -> DataFrame:
+    """Each table's distinct sets of ``mentions``, with an id and their number of accesses."""
+    return checkpoint(
+        job_mentions(dated_queries(jobs), "referenced_tables")
+        .select("mentions", F.inline(F.array_distinct("referenced_tables")))
+        .groupBy(*TABLE_KEY, F.sort_array("mentions").alias("mentions"))
+        .agg(F.count("*").alias("weight"))
+        .withColumn("basket", F.monotonically_increasing_id())
+    )
+
+
 def _listed(sets: DataFrame, *members: str) -> DataFrame:
     names = F.concat_ws(",", *members).alias("column_names")
     size = F.lit(len(members)).alias("set_size")
@@ -107,31 +119,22 @@ def frequent_column_sets(
     Apriori (Agrawal and Srikant, 1994) over distinct, weighted baskets: only frequent columns are
     paired, and only frequent pairs are extended to triples.
     """
-    baskets = checkpoint(
-        job_mentions(dated_queries(jobs), "referenced_tables")
-        .select("mentions", F.inline(F.array_distinct("referenced_tables")))
-        .groupBy(*TABLE_KEY, F.sort_array("mentions").alias("mentions"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("basket", F.monotonically_increasing_id())
-    )
+    baskets = _mention_baskets(jobs)
     table = [*TABLE_KEY, "accesses"]
     basket = [*table, "basket", "weight"]
 
     def frequent(rows: DataFrame, *members: str) -> DataFrame:
         counted = rows.groupBy(*table, *members).agg(F.sum("weight").alias("access_count"))
         supported = counted.withColumn("support", F.expr("access_count / accesses"))
-        return supported.where(F.col("access_count") >= min_accesses).where(
-            F.col("support") >= min_support
-        )
+        enough = (F.col("access_count") >= min_accesses) & (F.col("support") >= min_support)
+        return supported.where(enough)
 
     totals = baskets.groupBy(TABLE_KEY).agg(F.sum("weight").alias("accesses"))
     busy = baskets.join(splittable(totals.where(F.col("accesses") >= min_accesses)), TABLE_KEY)
     singles = busy.select(*basket, F.explode("mentions").alias("column_name"))
-    frequent_singles = frequent(singles, "column_name").join(
-        columns.select(COLUMN_KEY).distinct(), COLUMN_KEY
-    )
+    frequent_singles = frequent(singles, "column_name").join(columns, COLUMN_KEY, "semi")
     pairs = checkpoint(
-        singles.join(frequent_singles.select(COLUMN_KEY), COLUMN_KEY)
+        singles.join(splittable(frequent_singles.select(COLUMN_KEY)), COLUMN_KEY)
         .groupBy(basket)
         .agg(F.sort_array(F.collect_list("column_name")).alias("names"))
         .transform(pairs_in_array, "names")

@@ -13,12 +13,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a file scan that has fewer splits than there are cores, ahead of heavy text work.
+    """Spread a file scan that would leave over a quarter of the cores idle, ahead of text work.
 
     A large input has splits enough and is left alone, so its text is never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores * 0.75 else scan
 
 
 def unnest(rows: DataFrame, array: Column | str, name: str) -> DataFrame:
