@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelflife.functions.names import ascii_lower
-from shelflife.functions.sql_text import COMMENT, KEYWORDS
+from shelflife.functions.sql_text import COMMENT, KEYWORDS, single_spaced
 
 STAR = "*"
 
@@ -49,7 +49,7 @@ def _listed(text: Column | str, pattern: str) -> Column:
 
 def bare_text(query: str) -> Column:
     """A statement without comments, literals and layout, which is alike for a routine's runs."""
-    return F.trim(F.regexp_replace(F.regexp_replace(query, _NOISE, "$1 "), r"\s\s+|[\t-\r]", " "))
+    return single_spaced(F.regexp_replace(query, _NOISE, "$1 "))
 
 
 def with_plain_sources(text: str) -> Column:

@@ -18,6 +18,8 @@ KEYWORDS = (
 
 COMMENT = r"/\*(?s:.*?)\*/|--[^\n]*"
 LITERAL = "'[^']*'|\"[^\"]*\""
+# One look at the next character spares trying every alternative at every position.
+_OPENER = "(?=[/'\"-])"
 TABLE_CLAUSE = r"(?i)(?=[fjiut])(?<!\w)(?:from|join|into|update|table)\s+[\w.*`-]+"
 ALIAS_CLAUSE = r"(?i)as(?<!\was)\s+[a-z_]\w*"
 # An identifier, with the dot or the parenthesis that makes it a qualifier or a function.
@@ -26,7 +28,12 @@ STAR = r"(?i)(?:[,.]|(?<!\w)(?:select|distinct))\s*+\*"
 
 
 def _code(query: Column | str) -> Column:
-    return F.regexp_replace(query, f"(?=[/'\"-])(?:{COMMENT}|{LITERAL})", " ")
+    return F.regexp_replace(query, f"{_OPENER}(?:{COMMENT}|{LITERAL})", " ")
+
+
+def single_spaced(text: Column) -> Column:
+    """A text with one space for each run of white space, and none at either end."""
+    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
 
 
 def mentioned_names(query: Column | str = "query") -> Column:
@@ -53,9 +60,9 @@ def query_shape(query: Column | str = "query") -> Column:
     """A query without comments, case and layout, and with ``?`` for numbers, literals and lists."""
     # Comments and literals hide each other, so one pass marks both: "--;" stands for a comment
     # and "--';" for a literal. The marks are safe, because no other "--" survives that pass.
-    marked = F.regexp_replace(query, f"{COMMENT}|(')[^']*'|(\")[^\"]*\"", "--$1$2;")
-    masked = F.regexp_replace(marked, "--['\"];|[0-9]+", "?")
-    spaced = F.trim(F.regexp_replace(masked, r"(?:--;|\s)++", " "))
+    marked = F.regexp_replace(query, f"{_OPENER}(?:{COMMENT}|(')[^']*'|(\")[^\"]*\")", "--$1$2;")
+    masked = F.regexp_replace(marked, "(?=[0-9-])(?:--['\"];|[0-9]+)", "?")
+    spaced = single_spaced(F.replace(masked, F.lit("--;"), F.lit(" ")))
     return ascii_lower(F.regexp_replace(spaced, r"\?(?: ?, ?\?)++", "?"))
 
 

@@ -1,5 +1,6 @@
 """Saved tables, tolerant scans, schema checks and the shared folder."""
 
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -117,6 +118,17 @@ def test_validation_refuses_missing_columns_and_wrong_types(spark, tmp_path):
         inputs.catalog_validation(spark, folder)
 
 
+def test_zoned_times_and_narrow_integers_are_read_as_declared(spark, tmp_path):
+    late = datetime(2024, 6, 30, 23, 59)
+    stored = {
+        "start_time": pa.array([late], pa.timestamp("us", "UTC")),
+        "total_bytes_processed": pa.array([7], pa.int32()),
+    }
+    pq.write_table(pa.table(stored), tmp_path / "job_log.parquet")
+    jobs = Warehouse(spark, str(tmp_path)).jobs(required=list(stored))
+    assert values(jobs, *stored) == [(late, 7)]
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     assert all(shared in path for path in scratch_table(spark.range(3)).inputFiles())
