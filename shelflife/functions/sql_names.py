@@ -26,6 +26,7 @@ _SOURCE = (
     rf"(?iU)(?=[fjum])\b(?:from|join|using|update(?! set)|merge(?: into)?) +({_TABLE})(?! ?\()"
     rf"(?: +(?:as )?+{_NOT_RESERVED}({_PART}))?"
 )
+_UNNEST = rf"(?iU)unnest ?\( ?({_PART}(?:\.{_PART})*+) ?\) (?:as )?+{_NOT_RESERVED}({_PART})"
 _ALIAS = rf"\bas {_PART}|(?<=\)) {_NOT_RESERVED}{_PART}$"
 _EXCEPTED = r"(?i)\bexcept ?\(([^)]*)\)"
 _MODIFIERS = r"(?i)^(?:(?:distinct|all|as struct|as value)\b ?)*+"
@@ -42,6 +43,10 @@ def _identifier(name: Column) -> Column:
     return ascii_lower(_unquoted(name))
 
 
+def _path(dotted: Column) -> Column:
+    return F.split(_identifier(dotted), r"\.")
+
+
 def _listed(text: Column | str, pattern: str) -> Column:
     names = F.regexp_extract_all(F.regexp_extract(text, pattern, 1), F.lit(f"(?U){_PART}"), 0)
     return F.transform(names, _identifier)
@@ -69,16 +74,33 @@ def sources(clauses: Column) -> Column:
     return F.transform(F.regexp_extract_all(clauses, F.lit(_SOURCE), 0), describe)
 
 
-def name_paths(piece: str) -> Column:
+def unnested_arrays(clauses: Column) -> Column:
+    """The arrays a block unnests, as structs of their ``path`` and their elements' ``alias``."""
+
+    def describe(unnest: Column) -> Column:
+        array, alias = (F.regexp_extract(unnest, _UNNEST, group) for group in (1, 2))
+        return F.struct(_path(array).alias("path"), _identifier(alias).alias("alias"))
+
+    return F.transform(F.regexp_extract_all(clauses, F.lit(_UNNEST), 0), describe)
+
+
+def name_paths(piece: str, unnested: str) -> Column:
     """The distinct dotted names and stars in a select item or in clauses, each split at its dots.
 
-    ``FROM t, t.tags`` joins a column, so an unquoted, dotted source counts as a name as well.
+    An element of an ``unnested`` array is named by the array's path; the unnesting itself reads the
+    array but none of its real fields. ``FROM t, t.tags`` joins a column too, so an unquoted, dotted
+    source counts as a name as well.
     """
+
+    def spell_out(path: Column, array: Column) -> Column:
+        in_array = F.concat(array["path"], F.slice(path, 2, F.size(path)))
+        return F.when(path[0] == array["alias"], in_array).otherwise(path)
+
     joined = F.regexp_extract_all(piece, F.lit(r"(?iU)join +(\w+(?:\.\w+)++)"), 1)
-    expressions = F.regexp_replace(piece, _MODIFIERS, "")
+    expressions = F.regexp_replace(F.regexp_replace(piece, _MODIFIERS, ""), _UNNEST, "($1.__rows)")
     expressions = F.regexp_replace(expressions, f"{_SOURCE}|{_ALIAS}|{_EXCEPTED}", " ")
     names = F.array_union(F.regexp_extract_all(expressions, F.lit(_PATH), 0), joined)
-    return F.transform(names, lambda name: F.split(_identifier(name), r"\."))
+    return F.transform(names, lambda name: F.aggregate(F.reverse(unnested), _path(name), spell_out))
 
 
 def is_star_item(item: Column) -> Column:

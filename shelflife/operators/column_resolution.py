@@ -99,12 +99,13 @@ def _names(blocks: DataFrame) -> DataFrame:
     output = F.when(F.col("item") > 0, sql_names.output_name(naming_item, otherwise="piece"))
     return (
         blocks.withColumn("has_star", F.exists(items, sql_names.is_star_item))
+        .withColumn("unnested", sql_names.unnested_arrays(F.col("clauses")))
         .withColumn("pieces", F.array_prepend(items, F.col("clauses")))
         .select("*", F.posexplode_outer("pieces").alias("item", "piece"))
         .where("trim(piece) != ''")
         .withColumn("output", output)
         .withColumn("excepted", sql_names.excepted_names("piece"))
-        .withColumn("path", F.explode(sql_names.name_paths("piece")))
+        .withColumn("path", F.explode(sql_names.name_paths("piece", "unnested")))
     )
 
 

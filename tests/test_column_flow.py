@@ -41,6 +41,9 @@ READS = {
     "SELECT 1 FROM d.a o WHERE EXISTS (SELECT * FROM d.b WHERE z = o.id)": "a.id, b.z",
     "SELECT (SELECT MAX(id) FROM d.b) AS m, EXTRACT(DAY FROM y) FROM d.a": "b.id, a.y",
     "SELECT tag FROM d.a, UNNEST(tags) AS tag": "a.tags",
+    "SELECT x FROM d.a, UNNEST(tags) x": "a.tags",
+    "SELECT (SELECT MAX(y) FROM UNNEST(tags) AS y) FROM d.a": "a.tags",
+    "SELECT tags FROM d.a CROSS JOIN UNNEST(tags) tags": "a.tags",
     "SELECT tag FROM d.a t, t.tags tag": "a.tags",
     "SELECT id, new FROM `d.s_*`": "s_1.id, s_2.id, s_2.new",
     "INSERT INTO d.a (id, x) SELECT z, 1 FROM d.b": "b.z",
@@ -115,6 +118,7 @@ def test_nested_fields(warehouse_of):
     queries = {
         "leaf": "SELECT t.info.ORIGIN.zone FROM (SELECT * FROM d.leaf) t",
         "branch": "SELECT info.origin FROM d.branch",
+        "unnested": "SELECT o.site FROM d.unnested t, UNNEST(t.info) AS i, UNNEST(i.origin) o",
         "starred": "SELECT * FROM d.starred",
         "excepted": "SELECT * EXCEPT (info), code FROM d.excepted",
     }
@@ -127,6 +131,7 @@ def test_nested_fields(warehouse_of):
     statuses = {
         "leaf": ["unread", "named", "named", "unread"],
         "branch": ["unread", "named", carried, carried],
+        "unnested": ["unread", "named", "unread", "named"],
         "starred": [carried] * 4,
         "excepted": ["unread"] * 4,
     }
