@@ -128,15 +128,15 @@ def _routed(names: DataFrame) -> DataFrame:
 
 def _follow_subqueries(uses: DataFrame, routed: DataFrame) -> DataFrame:
     """Replace each use of a subquery's column by uses of what that column is made of."""
-    select_lists = routed.where((F.col("item") > 0) & (F.col("relation") != RESULT)).select(
-        "statement", F.expr("relation AS subquery"), F.struct("output", *_REQUEST).alias("inner")
-    )
+    inner = F.struct("output", *_REQUEST).alias("inner")
+    in_subqueries = routed.where((F.col("item") > 0) & (F.col("relation") != RESULT))
+    select_lists = checkpoint(in_subqueries.select("statement", F.expr("relation subquery"), inner))
     supplies_it = """
         CASE WHEN inner.name = '*' THEN NOT array_contains(inner.excepted, name)
              WHEN name = '*' THEN NOT array_contains(excepted, inner.output)
              ELSE name = inner.output END
     """
-    steps = [uses]
+    steps, followed = [uses], uses.limit(0)
     while not (pending := steps[-1].where("subquery IS NOT NULL")).isEmpty():
         deeper = (
             pending.join(select_lists, ["statement", "subquery"])
@@ -153,8 +153,9 @@ def _follow_subqueries(uses: DataFrame, routed: DataFrame) -> DataFrame:
                 "inner.table",
             )
         )
-        # A recursive subquery leads back to uses that are known already.
-        steps.append(checkpoint(deeper.subtract(union_all(steps).where("subquery IS NOT NULL"))))
+        # A recursive subquery leads back to uses that were followed already.
+        steps.append(checkpoint(deeper.subtract(followed)))
+        followed = followed.union(steps[-1].where("subquery IS NOT NULL"))
     return union_all(steps).where("subquery IS NULL")
 
 

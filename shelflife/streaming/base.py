@@ -48,7 +48,7 @@ class StreamingJob(ABC):
         return (
             self.changes(reader.parquet(source))
             .writeStream.outputMode("update")
-            .foreachBatch(lambda changed, _: self.save(changed))
+            .foreachBatch(self._save_batch)
             .option("checkpointLocation", f"{self.output}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -60,3 +60,7 @@ class StreamingJob(ABC):
         if not self.table.exists():
             self.save(self.changes(empty_table(self.spark, INPUTS[self.input_name])))
         return self.result()
+
+    def _save_batch(self, changed: DataFrame, _batch_id: int) -> None:
+        """Save a batch in one file per core at most, however many partitions the state has."""
+        self.save(changed.coalesce(self.spark.sparkContext.defaultParallelism))
