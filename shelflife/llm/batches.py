@@ -63,6 +63,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def count_equals(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, its number (from 0) among those equal to it, and how many those are."""
+    order = np.argsort(values)
+    sizes = np.diff(np.flatnonzero(run_starts(values[order])), append=len(values))
+    numbers, counts = np.empty_like(order), np.empty_like(order)
+    numbers[order], counts[order] = ranges(0, sizes), np.repeat(sizes, sizes)
+    return numbers, counts
+
+
 def true_runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal runs of true values."""
     borders = np.flatnonzero(np.diff(marks, prepend=False, append=False))

@@ -3,15 +3,24 @@
 The folder holds ``<name>.parquet`` for ``documents``, ``labels`` and ``benchmark``.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.llm.decontamination import find_leaks
 from shelflife.llm.documents import in_fold
 from shelflife.llm.exact_dedup import find_exact_copies
+from shelflife.llm.jaccard_join import find_near_copies
+from shelflife.llm.lm_scoring import CorpusModel
 from shelflife.llm.quality import CompressionClassifier
 from shelflife.llm.secret_scan import SHAPES, scan_secrets
+from shelflife.llm.substring_dedup import remove_repeated_strings
+from shelflife.llm.surrogates import replace_entities
 from shelflife.llm.tokenization import PieceModel, encode
 
+SURROGATE_KEY_SETTING = "spark.shelflife.surrogate.secret"
+
 EXACT_COPIES_SQL = r"""
 SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
        doc_id = min(doc_id) OVER copies AS kept, text_sha256
@@ -76,3 +85,48 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its personal data replaced, under the key in ``SURROGATE_KEY_SETTING``."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if key is None:
+        logging.getLogger(__name__).warning("%s is unset: using a public key", SURROGATE_KEY_SETTING)
+    replaced = replace_entities(read_table(spark, folder), key or "for trials only")
+    return replaced.withColumn("kinds", F.array_join("kinds", ","))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and the evidence for the closest."""
+    return find_leaks(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability under models that are learned without a held-out tenth."""
+    docs, held_out = read_table(spark, folder), in_fold(0, 10)
+    model = CorpusModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.token_count).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
+    return remove_repeated_strings(read_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its group under a Jaccard similarity of 0.8 on five-word shingles."""
+    return find_near_copies(read_table(spark, folder))

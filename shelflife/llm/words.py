@@ -75,14 +75,22 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + in_range(data, "A", "Z").view(np.uint8) * np.uint8(32)
 
 
+def word_strings(batch: pa.RecordBatch) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The words between spaces of a batch's texts, laid end to end, and each text's number of them."""
+    strings, counts = [], [np.zeros(0, np.int64)]
+    for part in small_batches([batch], 1 << 18):
+        words = Words.between_spaces(part["text"])
+        strings.append(words.strings())
+        counts.append(np.diff(words.offsets))
+    return pa.chunked_array(strings, pa.string()), np.concatenate(counts)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """Each ``word`` (as by ``Words.between_spaces``) with its exact ``count`` in all texts."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = small_batches([batch], 1 << 19)
-            words = [Words.between_spaces(part["text"]).strings() for part in parts]
-            counted = pc.value_counts(pa.chunked_array(words, pa.string()))
+            counted = pc.value_counts(word_strings(batch)[0])
             yield pa.record_batch(counted.flatten(), ["word", "count"])
 
     partial = texts(docs).select("text").mapInArrow(count, "word string, count long")
