@@ -4,6 +4,8 @@ Repeated groups are possessive throughout: the JVM then matches them in a loop i
 recursion, so very long queries cannot overflow the stack.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ COMMENT = r"/\*(?s:.*?)\*/|--[^\n]*"
 LITERAL = "'[^']*'|\"[^\"]*\""
 # One look at the next character spares trying every alternative at every position.
 _OPENER = "(?=[/'\"-])"
+_WEDGE = "\ue000"
 TABLE_CLAUSE = r"(?i)(?=[fjiut])(?<!\w)(?:from|join|into|update|table)\s+[\w.*`-]+"
 ALIAS_CLAUSE = r"(?i)as(?<!\was)\s+[a-z_]\w*"
 # An identifier, with the dot or the parenthesis that makes it a qualifier or a function.
@@ -27,8 +30,32 @@ WORD = r"[A-Za-z_]\w*(?:\.(?=[A-Za-z_])|\s*+\()?"
 STAR = r"(?i)(?:[,.]|(?<!\w)(?:select|distinct))\s*+\*"
 
 
+def _unwedged(text: Column) -> Column:
+    return F.regexp_replace(text, rf"/{_WEDGE}(?={_WEDGE}*+\*)", "/")
+
+
+def _scanned(query: Column | str, scan: Callable, restore: Callable = _unwedged) -> Column:
+    """``scan(query)`` in linear time, for a scan whose pattern holds ``COMMENT``.
+
+    After the last ``*/`` no comment can start, but the pattern would search to the end from every
+    ``/*``. Those get a wedge for the time of the scan, as does all that looks wedged already.
+    """
+    tail = F.substring_index(query, "*/", -1)
+    head = F.left(query, F.length(query) - F.length(tail))
+    wedged = F.concat(
+        F.regexp_replace(head, rf"/(?={_WEDGE}++\*)", f"/{_WEDGE}"),
+        F.regexp_replace(tail, rf"/(?={_WEDGE}*+\*)", f"/{_WEDGE}"),
+    )
+    return F.when(tail.contains("/*"), restore(scan(wedged))).otherwise(scan(query))
+
+
+def replace_comments(query: Column | str, pattern: str, replacement: str) -> Column:
+    """``regexp_replace`` for a pattern that holds ``COMMENT``, in linear time on any text."""
+    return _scanned(query, lambda text: F.regexp_replace(text, pattern, replacement))
+
+
 def _code(query: Column | str) -> Column:
-    return F.regexp_replace(query, f"{_OPENER}(?:{COMMENT}|{LITERAL})", " ")
+    return replace_comments(query, f"{_OPENER}(?:{COMMENT}|{LITERAL})", " ")
 
 
 def single_spaced(text: Column) -> Column:
@@ -60,7 +87,7 @@ def query_shape(query: Column | str = "query") -> Column:
     """A query without comments, case and layout, and with ``?`` for numbers, literals and lists."""
     # Comments and literals hide each other, so one pass marks both: "--;" stands for a comment
     # and "--';" for a literal. The marks are safe, because no other "--" survives that pass.
-    marked = F.regexp_replace(query, f"{_OPENER}(?:{COMMENT}|(')[^']*'|(\")[^\"]*\")", "--$1$2;")
+    marked = replace_comments(query, f"{_OPENER}(?:{COMMENT}|(')[^']*'|(\")[^\"]*\")", "--$1$2;")
     masked = F.regexp_replace(marked, "(?=[0-9-])(?:--['\"];|[0-9]+)", "?")
     spaced = single_spaced(F.replace(masked, F.lit("--;"), F.lit(" ")))
     return ascii_lower(F.regexp_replace(spaced, r"\?(?: ?, ?\?)++", "?"))
@@ -68,5 +95,9 @@ def query_shape(query: Column | str = "query") -> Column:
 
 def backquoted_names(query: Column | str) -> Column:
     """The distinct non-empty texts in backquotes, outside comments and literals."""
-    quoted = F.regexp_extract_all(query, F.lit(f"{COMMENT}|{LITERAL}|`([^`]*)`"), 1)
+    quoted = _scanned(
+        query,
+        lambda text: F.regexp_extract_all(text, F.lit(f"{COMMENT}|{LITERAL}|`([^`]*)`"), 1),
+        restore=lambda names: F.transform(names, _unwedged),
+    )
     return F.array_remove(F.array_distinct(quoted), "")
