@@ -1,12 +1,16 @@
-"""Cutting a statement into its SELECT blocks, the one text step that needs to count parentheses."""
+"""Cutting a statement into its SELECT blocks.
+
+A flat statement is cut by a pattern. Only nested ones go to Python, which counts parentheses.
+"""
 
 import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The relation formed by a statement's outermost blocks, and the start of a subquery's stand-in.
@@ -27,6 +31,28 @@ _NAMED_QUERY = re.compile(r"(?:\bwith|\brecursive|,) ?`?(\w+)`? as ?$", re.IGNOR
 _BEFORE_SOURCE = re.compile(r"\b(?:from|join|using) *$", re.IGNORECASE)
 _BETWEEN_QUERIES = ("", "union", "intersect", "except")
 
+# Brackets with all that they hold, up to five deep.
+BRACKETS = reduce(lambda inner, _: rf"[(\[](?:[^()\[\]`]++|`[^`]*`|{inner})*+[)\]]", range(5), "(?!)")
+LATE_CLAUSES = "group|having|qualify|order|limit"
+
+
+def up_to(words: str = "(?!)", signs: str = "") -> str:
+    """A pattern for text up to one of ``words`` or ``signs`` outside brackets and backquotes."""
+    return rf"(?:\.\w*+|(?!(?:{words})\b)\w++|[^\w()\[\]`{signs}]|`[^`]*`|{BRACKETS})*+"
+
+
+def comma_separated(text: Column) -> Column:
+    """The items of a list that ``up_to`` matched, empty ones included."""
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G *+({up_to(signs=',')}),"), 1)
+
+
+_AFTER_SOURCES = f"set|where|{LATE_CLAUSES}"
+_FLAT = (
+    rf"(?iU)\A({up_to('select|from|using')})(?:(select)({up_to(f'from|{_AFTER_SOURCES}')}))?+"
+    rf"({up_to(_AFTER_SOURCES)})({up_to('from|using')})\z"
+)
+_NESTED = r"(?is)\A(?>.*?\bselect\b).*?\bselect\b|\( ?(?:select|with)\b|;."
+
 
 @dataclass
 class _Block:
@@ -101,8 +127,31 @@ def split_blocks(text: str) -> list[tuple]:
     return list(_as_rows(blocks))
 
 
-def select_blocks(text: Column | str) -> Column:
-    """``split_blocks`` as a column of structs, computed in Arrow batches."""
+def _flat_blocks(text: str) -> Column:
+    """What ``split_blocks`` gives for a flat statement: its opening, and the one block after that."""
+    opening, select, items, sources, rest = (
+        F.regexp_extract(F.rtrim(text, F.lit("; ")), _FLAT, group) for group in range(1, 6)
+    )
+    clauses = F.concat(F.array_join(comma_separated(sources), " join "), rest)
+
+    def block(number: int, items: Column, clauses: Column) -> Column:
+        return F.struct(F.lit(RESULT), F.lit([number]), items, F.lit(None), clauses)
+
+    listed = F.transform(comma_separated(items), lambda item: F.trim(item))
+    with_select = F.array(block(0, F.array(), opening), block(1, listed, clauses))
+    without = F.array(block(0, F.array(), F.concat(opening, clauses)))
+    return F.when(select == "", without).otherwise(with_select).cast(_BLOCKS_TYPE)
+
+
+def is_flat(text: str) -> Column:
+    """Whether a statement has at most one SELECT, at the top, and no deep or unpaired brackets."""
+    return ~F.col(text).rlike(_NESTED) & F.col(text).rlike(_FLAT)
+
+
+def with_blocks(statements: DataFrame, text: str = "text") -> DataFrame:
+    """The statements that have a text, with its ``blocks`` as structs; reads its input twice."""
     # Sent along with the job, so that executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return F.udf(split_blocks, _BLOCKS_TYPE, useArrow=True)(text)
+    in_python = F.udf(split_blocks, _BLOCKS_TYPE, useArrow=True)(text)
+    flat = statements.where(is_flat(text)).withColumn("blocks", _flat_blocks(text))
+    return flat.union(statements.where(~is_flat(text)).withColumn("blocks", in_python))

@@ -4,35 +4,52 @@ All but ``bare_text`` expect text that has been through ``bare_text``. Identifie
 lower case and without backquotes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelflife.functions.names import ascii_lower
-from shelflife.functions.sql_text import COMMENT, KEYWORDS, single_spaced
+from shelflife.functions.sql_blocks import LATE_CLAUSES, comma_separated, up_to
+from shelflife.functions.sql_text import COMMENT, KEYWORDS, replace_comments, single_spaced
 
 STAR = "*"
+# Ends the path of a record or array that is named without any of its fields being read.
+NO_FIELD = "__rows"
+# Starts the output name of a value that is assigned to a column of the statement's target.
+ASSIGNED = "="
 
 _PART = r"(?:`[^`]+`|(?!\d)\w++)"
 _TABLE = r"(?:`[^`]+`|[\w*-]++)(?:\.(?:`[^`]+`|[\w*-]++))*+"
 _CLAUSE_WORDS = ["using", "set", "qualify", "intersect", "except", "for"]
 _NOT_RESERVED = rf"(?!(?:{'|'.join(KEYWORDS + _CLAUSE_WORDS)})\b)"
 
-_STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+["]"""
+STRING = r"""(?<!\\)(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+ANY_COMMENT = rf"{COMMENT}|#[^\n]*"
 _NUMBER = r"(?<![\w.-])\d++(?:\.\d*)?+(?![\w-])"
-_NOISE = rf"(?=[`/'\"0-9-])(?:(`[^`]*`)|{COMMENT}|{_STRING}|{_NUMBER})"
+_NOISE = rf"(?=[`/#'\"0-9-])(?:(`[^`]*`)|{ANY_COMMENT}|{STRING}|{_NUMBER})"
 _FROM_WITHOUT_SOURCE = r"(?i)(?=[ei])\b(?:(extract ?\() ?\w+ from|is (?:not )?distinct from)\b"
 
 _SOURCE = (
-    rf"(?iU)(?=[fjum])\b(?:from|join|using|update(?! set)|merge(?: into)?) +({_TABLE})(?! ?\()"
-    rf"(?: +(?:as )?+{_NOT_RESERVED}({_PART}))?"
+    r"(?iU)(?=[fjum])\b(?:(?:from|join)[ (]+|(?:using|update(?! set)|merge(?: into)?) +)"
+    rf"({_TABLE})(?! ?\()(?: +(?:as )?+{_NOT_RESERVED}({_PART}))?"
 )
 _UNNEST = rf"(?iU)unnest ?\( ?({_PART}(?:\.{_PART})*+) ?\) (?:as )?+{_NOT_RESERVED}({_PART})"
-_ALIAS = rf"\bas {_PART}|(?<=\)) {_NOT_RESERVED}{_PART}$"
+_ALIAS = rf"\bas {_PART}"
+# A select item's last name is its alias if a whole operand stands before it.
+_OPERAND_END = rf"[)\]`]|\.\w++|\b(?:end|null|true|false|{_NOT_RESERVED}\w++)"
+_BARE_ALIAS = rf"(?iU)({_OPERAND_END}) {_NOT_RESERVED}{_PART}$"
+_SUBSCRIPT = r"(?U)(?<=[\w`\]])\[([^\[\]]*)\]"
+_LATE = rf"(?iU)\A({up_to(LATE_CLAUSES)})(.*)"
 _EXCEPTED = r"(?i)\bexcept ?\(([^)]*)\)"
 _MODIFIERS = r"(?i)^(?:(?:distinct|all|as struct|as value)\b ?)*+"
 _PATH = rf"(?iU)^\*|(?<![\w.@]){_NOT_RESERVED}{_PART}(?:\.{_PART})*+(?:\.\*)?+(?! ?\()"
 _LAST_PART = rf"(?U)(?<!\w)({_PART})$"
 _INSERT_LIST = r"(?i)^insert (?:into )?(?:`[^`]*`|[^\s(`])++ ?\((?! ?(?:select|with)\b)([^()]*)\)"
+_INSERT_ROW = r"(?i)\bthen insert ?(?:\(([^()]*)\) ?)?row\b"
+_INSERT_VALUES = rf"(?iU)\bthen insert ?(?:\(([^()]*)\) ?)?values ?\(({up_to()})\)"
+_SET_END = "when (?:not )?matched|from|where"
+_SET = rf"(?iU)(?<![\w.`])set ({up_to(_SET_END)})(?={_SET_END}|\z)"
 
 
 def _unquoted(name: Column) -> Column:
@@ -54,10 +71,10 @@ def _listed(text: Column | str, pattern: str) -> Column:
 
 def bare_text(query: str) -> Column:
     """A statement without comments, literals and layout, which is alike for a routine's runs."""
-    return single_spaced(F.regexp_replace(query, _NOISE, "$1 "))
+    return single_spaced(replace_comments(query, _NOISE, "$1 "))
 
 
-def with_plain_sources(text: str) -> Column:
+def with_plain_sources(text: Column) -> Column:
     """A statement in which every FROM begins a list of sources, and no name has gaps in it."""
     return F.replace(F.regexp_replace(text, _FROM_WITHOUT_SOURCE, "$1"), F.lit("` ."), F.lit("`."))
 
@@ -84,12 +101,12 @@ def unnested_arrays(clauses: Column) -> Column:
     return F.transform(F.regexp_extract_all(clauses, F.lit(_UNNEST), 0), describe)
 
 
-def name_paths(piece: str, unnested: str) -> Column:
+def name_paths(piece: Column | str, unnested: str) -> Column:
     """The distinct dotted names and stars in a select item or in clauses, each split at its dots.
 
     An element of an ``unnested`` array is named by the array's path; the unnesting itself reads the
     array but none of its real fields. ``FROM t, t.tags`` joins a column too, so an unquoted, dotted
-    source counts as a name as well.
+    source counts as a name as well. A path goes on past a subscript.
     """
 
     def spell_out(path: Column, array: Column) -> Column:
@@ -97,8 +114,11 @@ def name_paths(piece: str, unnested: str) -> Column:
         return F.when(path[0] == array["alias"], in_array).otherwise(path)
 
     joined = F.regexp_extract_all(piece, F.lit(r"(?iU)join +(\w+(?:\.\w+)++)"), 1)
-    expressions = F.regexp_replace(F.regexp_replace(piece, _MODIFIERS, ""), _UNNEST, "($1.__rows)")
+    expressions = F.regexp_replace(piece, _MODIFIERS, "")
+    expressions = F.regexp_replace(expressions, _UNNEST, f"($1.{NO_FIELD})")
     expressions = F.regexp_replace(expressions, f"{_SOURCE}|{_ALIAS}|{_EXCEPTED}", " ")
+    subscripts = F.regexp_extract_all(piece, F.lit(_SUBSCRIPT), 1)
+    expressions = F.concat_ws(", ", F.regexp_replace(expressions, _SUBSCRIPT, ""), subscripts)
     names = F.array_union(F.regexp_extract_all(expressions, F.lit(_PATH), 0), joined)
     return F.transform(names, lambda name: F.aggregate(F.reverse(unnested), _path(name), spell_out))
 
@@ -108,6 +128,21 @@ def is_star_item(item: Column) -> Column:
     return item.rlike(rf"{_MODIFIERS}\*|\.\*")
 
 
+def without_alias(item: Column) -> Column:
+    """A select item's expression."""
+    return F.regexp_replace(item, rf"{_BARE_ALIAS}| as {_PART}$", "$1")
+
+
+def is_plain_name(expression: Column) -> Column:
+    """Whether an expression only hands on a column, a field or a row as it is."""
+    return expression.rlike(rf"(?U)\A{_PART}(?:\.{_PART})*+\z")
+
+
+def clause_halves(clauses: Column) -> tuple[Column, Column]:
+    """The clauses that see only sources, and the later ones that also see the select list."""
+    return F.regexp_extract(clauses, _LATE, 1), F.regexp_extract(clauses, _LATE, 2)
+
+
 def output_name(item: Column, otherwise: str) -> Column:
     """A select item's alias or last name; failing that, the one of ``otherwise``, or empty."""
     name, other = (F.regexp_extract(text, _LAST_PART, 1) for text in (item, otherwise))
@@ -119,12 +154,41 @@ def excepted_names(item: str) -> Column:
     return _listed(item, _EXCEPTED)
 
 
-def merged_rows(clauses: str) -> Column:
-    """For a MERGE with ``INSERT ROW``, the select list that this amounts to; else null."""
-    source = F.regexp_extract(clauses, rf"(?iU)\busing +{_TABLE} +(?:as )?({_PART})", 1)
-    return F.when(F.col(clauses).rlike(r"(?i)insert row\b"), F.array(F.concat(source, F.lit(".*"))))
+def assigned_items(clauses: str) -> Column:
+    """What a MERGE or an UPDATE writes, as select items that are named after their targets."""
+
+    def named(value: Column, target: Column) -> Column:
+        return F.concat(value, F.lit(f" as `{ASSIGNED}"), _unquoted(target), F.lit("`"))
+
+    def each(pattern: str, items: Callable[[Column], Column]) -> Column:
+        return F.flatten(F.transform(F.regexp_extract_all(clauses, F.lit(pattern), 0), items))
+
+    def updated(update: Column) -> Column:
+        assignment = rf"(?U)({_PART}) ?= ?(.*?) ?\z"
+        return F.transform(
+            comma_separated(F.regexp_extract(update, _SET, 1)),
+            lambda one: named(*(F.regexp_extract(one, assignment, group) for group in (2, 1))),
+        )
+
+    def inserted(insert: Column) -> Column:
+        def target(place: Column) -> Column:
+            by_position = F.concat(F.lit("#"), place + 1)
+            return F.coalesce(F.get(_listed(insert, _INSERT_VALUES), place), by_position)
+
+        values = comma_separated(F.regexp_extract(insert, _INSERT_VALUES, 2))
+        return F.transform(values, lambda value, place: named(F.trim(value), target(place)))
+
+    source = F.get(sources(F.regexp_extract(clauses, r"(?i)\busing .*", 0)), 0)["alias"]
+    whole_row = each(_INSERT_ROW, lambda _: F.array(F.concat(source, F.lit(".*"))))
+    return F.concat(F.slice(whole_row, 1, 1), each(_SET, updated), each(_INSERT_VALUES, inserted))
+
+
+def without_assignments(clauses: str) -> Column:
+    """The clauses less what ``assigned_items`` takes from them."""
+    return F.regexp_replace(clauses, f"{_SET}|{_INSERT_VALUES}|{_INSERT_ROW}", " ")
 
 
 def inserted_columns(text: str) -> Column:
-    """The column list of an INSERT, empty if it has none; null for other statements."""
-    return F.when(F.col(text).rlike(r"(?i)^insert\b"), _listed(text, _INSERT_LIST))
+    """The column list of an INSERT or INSERT ROW, empty if it has none; else null."""
+    listed = F.when(F.col(text).rlike(r"(?i)^insert\b"), _listed(text, _INSERT_LIST))
+    return listed.when(F.col(text).rlike(_INSERT_ROW), _listed(text, _INSERT_ROW))

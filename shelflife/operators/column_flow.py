@@ -1,32 +1,35 @@
 """What resolved queries tell about columns: who reads them, which fields, and where they flow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import total
 from shelflife.functions.names import COLUMN_KEY, TABLE_KEY, ascii_lower, full_name, is_fully_named
 from shelflife.functions.record_types import field_paths
-from shelflife.functions.sql_names import STAR, inserted_columns
+from shelflife.functions.sql_names import ASSIGNED, STAR, inserted_columns
 from shelflife.operators import graph
 from shelflife.operators.column_resolution import (
     IN_RESULT,
     IN_SUBQUERY,
     bind_to_catalog,
     job_statements,
+    numbered,
     trace_names,
     view_statements,
 )
 from shelflife.operators.layout import union_all
-from shelflife.sources.scratch import checkpoint
+from shelflife.sources.scratch import checkpoint, scratch_table
 
 
 def resolved_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
     """Each catalog column that queries read: how often and when last by name, and by a star."""
     use = [*TABLE_KEY, "name", "excepted"]
+    statements = numbered(job_statements(jobs))
     uses = (
-        trace_names(job_statements(jobs), "jobs", "last_date")
-        .select("statement_id", *use, "jobs", "last_date")
+        trace_names(statements, columns)
+        .select("statement_id", *use)
         .distinct()
+        .join(statements, "statement_id")
         .groupBy(use)
         .agg(F.sum("jobs").alias("jobs"), F.max("last_date").alias("last_date"))
     )
@@ -58,8 +61,10 @@ def nested_field_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
     queries just take something that encloses it, by name or by a star, and else ``unread``.
     """
     records = columns.where(F.col("data_type").rlike("(?i)struct<"))
+    statements = numbered(job_statements(jobs))
     uses = (
-        trace_names(job_statements(jobs), "last_date")
+        trace_names(statements, columns)
+        .join(statements, "statement_id")
         .groupBy(*TABLE_KEY, "name", "excepted", "fields")
         .agg(F.max("last_date").alias("last_date"))
     )
@@ -100,35 +105,74 @@ def nested_field_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def _addressed_uses(statements: DataFrame) -> DataFrame:
+def _positions_past_stars(copies: DataFrame, columns: DataFrame) -> DataFrame:
+    """The values of select lists with a star, one per column, each with its ``position``.
+
+    The position is null where a star's width or order is unknown. A later branch of a union inside
+    takes the position that the first branch has for the same output name.
+    """
+    stars = copies.where(F.col("output") == STAR)
+    stored = columns.select(*COLUMN_KEY, "ordinal_position").dropna()
+    own_name, slot = ascii_lower("column_name"), F.col("slot")
+    spelt_out = bind_to_catalog(stars, stored).withColumns(
+        {
+            "name": own_name,
+            "output": own_name,
+            "filled": slot,
+            "slot": F.array_append(slot, F.col("ordinal_position").cast("int")),
+        }
+    )
+    in_list = Window.partitionBy("statement_id", "block", "leads")
+    star_slots = F.collect_set(F.when(F.col("output") == STAR, slot)).over(in_list)
+    all_filled = F.size(star_slots) == F.size(F.collect_set("filled").over(in_list))
+    is_known = F.col("leads") & all_filled & F.bool_and(slot.isNotNull()).over(in_list)
+    namesakes = Window.partitionBy("statement_id", "block", "output")
+    return (
+        union_all([copies, spelt_out])
+        .repartition("statement_id")
+        .withColumn("is_known", is_known)
+        .where(F.col("output") != STAR)
+        .withColumn("position", F.when(F.col("is_known"), F.dense_rank().over(in_list.orderBy(slot))))
+        .withColumn("position", F.coalesce("position", F.min("position").over(namesakes)))
+    )
+
+
+def _addressed_uses(statements: DataFrame, columns: DataFrame) -> DataFrame:
     """The distinct traced uses. A copy has its ``destination`` and its column's ``address`` there.
 
-    A copy is any value in the select list of a write or a view. An INSERT fills its column list,
+    A copy is any value that a write or a view selects or assigns. An INSERT fills its column list,
     or else the target's columns by position, addressed as ``#1`` and so on; all others go by name.
     """
-    copied = (F.col("place") == IN_RESULT) & is_fully_named(F.col("destination_table"))
-    address = F.coalesce(
-        F.try_element_at("listed", "position"),
-        F.when(F.array_size("listed") == 0, F.concat(F.lit("#"), "position")),
-        "output",
+    statements = numbered(statements)
+    writes = statements.where(is_fully_named(F.col("destination_table"))).select(
+        "statement_id",
+        F.lit(IN_RESULT).alias("place"),
+        F.col("destination_table").alias("destination"),
+        inserted_columns("text").alias("listed"),
+    )
+    traced = trace_names(statements, columns).where(F.col("place") != IN_SUBQUERY)
+    uses = scratch_table(traced.join(writes, ["statement_id", "place"], "left"))
+    is_past_star = F.expr("listed IS NOT NULL AND has_star")
+    counted = uses.where(~is_past_star).withColumn("position", F.get("slot", 0))
+    output = F.col("output")
+    address = (
+        F.when(F.col("destination").isNull(), None)
+        .when(output.startswith(ASSIGNED), F.substr(output, F.lit(2)))
+        .when(F.col("listed").isNull(), output)
+        .when(F.size("listed") == 0, F.concat(F.lit("#"), "position"))
+        .otherwise(F.try_element_at("listed", "position"))
     )
     return (
-        trace_names(statements, "destination_table", inserted_columns("text").alias("listed"))
-        .where(F.col("place") != IN_SUBQUERY)
-        .select(
-            *TABLE_KEY,
-            "name",
-            "excepted",
-            F.when(copied, F.col("destination_table")).alias("destination"),
-            F.when(copied, address).alias("address"),
-        )
+        union_all([counted, _positions_past_stars(uses.where(is_past_star), columns)])
+        .select(*TABLE_KEY, "name", "excepted", "destination", address.alias("address"))
+        .dropna(subset="name")
         .distinct()
     )
 
 
 def _column_flows(jobs: DataFrame, columns: DataFrame, views: DataFrame) -> DataFrame:
     """Each use of a ``source`` column: whether it is ``copied``, and to which known ``target``."""
-    uses = _addressed_uses(union_all([job_statements(jobs), view_statements(views)]))
+    uses = _addressed_uses(union_all([job_statements(jobs), view_statements(views)]), columns)
     column, own_name = F.struct(*COLUMN_KEY), ascii_lower("column_name")
     targets = columns.select(
         F.struct(*TABLE_KEY).alias("destination"),
@@ -136,13 +180,18 @@ def _column_flows(jobs: DataFrame, columns: DataFrame, views: DataFrame) -> Data
         column.alias("target"),
     )
     starless_address = F.when(F.col("address") == STAR, own_name).otherwise(F.col("address"))
-    return (
-        bind_to_catalog(uses, columns.select(COLUMN_KEY))
-        .select(column.alias("source"), "destination", starless_address.alias("address"))
-        .join(targets, ["destination", "address"], "left")
-        .selectExpr("source", "destination IS NOT NULL AS copied", "target")
-        .distinct()
+    bound = scratch_table(
+        bind_to_catalog(uses, columns.select(COLUMN_KEY)).select(
+            column.alias("source"),
+            F.col("destination").isNotNull().alias("copied"),
+            "destination",
+            starless_address.alias("address"),
+        )
     )
+    # Plain reads have no destination, and would all meet under the null key.
+    copies = bound.where("copied").join(targets, ["destination", "address"], "left")
+    flows = union_all([copies, bound.where("NOT copied")])
+    return flows.select("source", "copied", "target").distinct()
 
 
 def column_edges(jobs: DataFrame, columns: DataFrame, views: DataFrame) -> DataFrame:

@@ -5,22 +5,22 @@ The work is done once per distinct statement rather than once per job:
 1. a statement is cut into blocks, and each block gives a row for each name in it;
 2. each name goes to the sources that can supply it, by alias or else by scope;
 3. names whose source is a subquery are joined to its select list, inwards until they reach a table;
-4. a join with the column catalog decides which candidate table has the column, and expands stars.
+4. joins with the column catalog find the nearest candidate that has the column, and expand stars.
 
 Column names ignore case. Text that is not understood yields fewer rows, never an error.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.functions import sql_names
 from shelflife.functions.names import DATASET_KEY, TABLE_KEY, ascii_lower, full_name
-from shelflife.functions.sql_blocks import RESULT, select_blocks
-from shelflife.functions.sql_names import STAR
+from shelflife.functions.sql_blocks import RESULT, with_blocks
+from shelflife.functions.sql_names import NO_FIELD, STAR
 from shelflife.operators.accesses import dated_queries, start_date
-from shelflife.operators.layout import detach_content, union_all
+from shelflife.operators.layout import detach_content, union_all, use_all_cores
 from shelflife.operators.wildcards import with_called_names
-from shelflife.sources.scratch import checkpoint
+from shelflife.sources.scratch import checkpoint, scratch_table
 
 # Where a name stands: in the statement's select list, in a subquery's, or in a filter, join,
 # grouping or any other place where its value is consumed.
@@ -55,137 +55,216 @@ def view_statements(views: DataFrame) -> DataFrame:
     )
 
 
-def _table_called(name: Column) -> Column:
-    """A written name in full. What it omits is in the job's reference list, or is the job's own."""
+def numbered(statements: DataFrame) -> DataFrame:
+    """The statements, saved with a ``statement_id``, which is all that later steps carry."""
+    text, number = sql_names.with_plain_sources(F.col("text")), F.monotonically_increasing_id()
+    return scratch_table(statements.withColumns({"text": text, "statement_id": number}))
+
+
+def _tables_called(name: Column) -> Column:
+    """What a written name may mean: the job's own table, unless the job only logged namesakes."""
     ending = F.concat(F.lit("."), name)
     logged = F.filter("referenced_tables", lambda table: full_name(table).endswith(ending))
     parts = F.split(F.concat("job_project", ending), r"\.")
-    spelt = [F.try_element_at(parts, F.lit(n)).alias(key) for n, key in enumerate(TABLE_KEY, -3)]
-    return F.coalesce(F.get(logged, 0), F.struct(*spelt))
+    own = F.struct(*(F.try_element_at(parts, F.lit(n)).alias(k) for n, k in enumerate(TABLE_KEY, -3)))
+    is_foreign = (F.size(logged) > 0) & ~F.array_contains(logged, own)
+    return F.when(is_foreign, F.array_distinct(logged)).otherwise(F.array(own))
 
 
-def _sources_of(block: Column) -> Column:
+def _sources_of(block: Column, number: Column) -> Column:
     """What a block reads: structs of an ``alias``, and a ``table`` or else a ``subquery``."""
 
-    def identify(source: Column) -> Column:
+    def identify(source: Column, order: Column) -> Column:
         relation = ascii_lower(source["name"])
         is_subquery = F.array_contains("blocks.relation", relation).eqNullSafe(True)
-        return F.struct(
-            source["alias"].alias("alias"),
-            F.when(is_subquery, relation).alias("subquery"),
-            F.when(~is_subquery, _table_called(source["name"])).alias("table"),
+        return F.transform(
+            _tables_called(source["name"]),
+            lambda table: F.struct(
+                source["alias"].alias("alias"),
+                number.alias("scope"),
+                order.alias("order"),
+                F.when(is_subquery, relation).alias("subquery"),
+                F.when(~is_subquery, table).alias("table"),
+            ),
         )
 
-    return F.transform(sql_names.sources(block["clauses"]), identify)
+    return F.flatten(F.transform(sql_names.sources(block["clauses"]), identify))
 
 
 def _blocks(statements: DataFrame) -> DataFrame:
-    """One row per SELECT block, with the sources ``visible`` to it and the ``nearest`` of them."""
-    by_distance = F.transform("scopes", lambda scope: F.get("sources", scope))
+    """One row per SELECT block, with the sources ``visible`` to it, nearest first."""
     return (
-        statements.withColumn("blocks", select_blocks(sql_names.with_plain_sources("text")))
+        with_blocks(use_all_cores(statements, "statement_id"))
         .withColumn("sources", F.transform("blocks", _sources_of))
-        .select("statement", "sources", F.inline_outer("blocks"))
-        .withColumn("visible", F.flatten(by_distance))
-        .withColumn("nearest", F.get(F.filter(by_distance, lambda found: F.size(found) > 0), 0))
+        .select("statement_id", "sources", F.inline_outer("blocks"))
+        .withColumn("visible", F.flatten(F.transform("scopes", lambda n: F.get("sources", n))))
     )
 
 
 def _names(blocks: DataFrame) -> DataFrame:
-    """Each name or star (``path``) in a block's select ``item`` or, as item 0, in its clauses."""
-    items = F.coalesce(sql_names.merged_rows("clauses"), "items")
+    """Each name or star (``path``) in a block's select ``item`` or, as item 0, in its clauses.
+
+    An item without names gives one row with a null path. A name in the grouping or ordering that
+    is an item's output is not a column; that item ``is_consumed`` instead.
+    """
+    early, late = sql_names.clause_halves(F.col("conditions"))
+    assigned = F.when(F.size("items") == 0, sql_names.assigned_items("clauses"))
+    outputs = F.transform("items", lambda item: sql_names.output_name(item, item))
     # The columns of a union take their names from its first branch.
     naming_item = F.coalesce(F.get("first_items", F.col("item") - 1), "piece")
-    output = F.when(F.col("item") > 0, sql_names.output_name(naming_item, otherwise="piece"))
+    piece, is_item = F.col("piece"), F.col("item") > 0
+    late_columns = F.expr("filter(late, path -> item = 0 AND NOT array_contains(outputs, path[0]))")
     return (
-        blocks.withColumn("has_star", F.exists(items, sql_names.is_star_item))
+        blocks.withColumn("items", F.coalesce(assigned, "items"))
+        .withColumn("conditions", sql_names.without_assignments("clauses"))
         .withColumn("unnested", sql_names.unnested_arrays(F.col("clauses")))
-        .withColumn("pieces", F.array_prepend(items, F.col("clauses")))
-        .select("*", F.posexplode_outer("pieces").alias("item", "piece"))
-        .where("trim(piece) != ''")
-        .withColumn("output", output)
-        .withColumn("excepted", sql_names.excepted_names("piece"))
-        .withColumn("path", F.explode(sql_names.name_paths("piece", "unnested")))
+        .withColumns(
+            {
+                "has_star": F.exists("items", sql_names.is_star_item),
+                "merges_columns": F.col("clauses").rlike(r"(?i)\bjoin\b.*\busing ?\("),
+                "late": sql_names.name_paths(late, "unnested"),
+                "outputs": outputs,
+            }
+        )
+        .select("*", F.posexplode_outer(F.array_prepend("items", early)).alias("item", "piece"))
+        .withColumn("expression", F.when(is_item, sql_names.without_alias(piece)).otherwise(piece))
+        .withColumns(
+            {
+                "output": F.when(~is_item, None)
+                .when(sql_names.is_star_item(piece), STAR)
+                .otherwise(sql_names.output_name(naming_item, otherwise="piece")),
+                "excepted": sql_names.excepted_names("piece"),
+                "is_plain": sql_names.is_plain_name(F.col("expression")),
+                "is_consumed": F.expr("exists(late, path -> path[0] <=> get(outputs, item - 1))"),
+            }
+        )
+        .withColumn(
+            "path",
+            F.explode_outer(F.concat(sql_names.name_paths("expression", "unnested"), late_columns)),
+        )
     )
 
 
 def _routed(names: DataFrame) -> DataFrame:
-    """Each name with the source that its first part names, or else with each nearest source."""
-    by_alias = F.expr("slice(filter(visible, s -> size(path) > 1 AND s.alias = path[0]), 1, 1)")
-    path = F.slice("path", F.size("by_alias") + 1, F.size("path"))
-    return names.withColumn("by_alias", by_alias).select(
-        "statement",
-        "relation",
-        "item",
-        "has_star",
-        "output",
-        path[0].alias("name"),
-        F.array_remove(F.slice(path, 2, F.size("path")), STAR).alias("fields"),
-        "excepted",
-        F.expr("inline(if(size(by_alias) > 0, by_alias, nearest))"),
+    """Each name with the nearest source that its first part names, or else with every visible one.
+
+    A lone alias may be a column, but may also stand for its source's whole row.
+    """
+    readings = """concat(
+        transform(
+            filter(aliased, source -> source.scope = aliased[0].scope),
+            source -> (if(size(path) = 1, array('*'), slice(path, 2, size(path))) AS rest, source AS s)),
+        transform(
+            filter(visible, source -> (size(path) = 1 OR size(path) > 1 AND size(aliased) = 0)
+                                      AND (path[0] != '*' OR source.scope = scopes[0])),
+            source -> (path AS rest, source AS s)))"""
+    return (
+        names.withColumn("aliased", F.expr("filter(visible, source -> source.alias = path[0])"))
+        .select("*", F.inline_outer(F.expr(readings)))
+        .where("item > 0 OR s IS NOT NULL")
+        .selectExpr(
+            *["statement_id", "relation", "item", "output", "excepted"],
+            *["has_star", "merges_columns", "is_plain", "is_consumed"],
+            "scopes[0] AS block",
+            "first_items IS NULL AS is_first_branch",
+            "get(visible, 0).scope != get(visible, size(visible) - 1).scope AS is_correlated",
+            "xxhash64(path, rest) AS spelling",
+            "rest[0] AS name",
+            "array_remove(slice(rest, 2, size(rest)), '*') AS fields",
+            "s.*",
+        )
     )
 
 
 def _follow_subqueries(uses: DataFrame, routed: DataFrame) -> DataFrame:
     """Replace each use of a subquery's column by uses of what that column is made of."""
-    inner = F.struct("output", *_REQUEST).alias("inner")
     in_subqueries = routed.where((F.col("item") > 0) & (F.col("relation") != RESULT))
-    select_lists = checkpoint(in_subqueries.select("statement", F.expr("relation subquery"), inner))
+    select_lists = in_subqueries.selectExpr("statement_id", "relation subquery", "struct(*) inner")
     supplies_it = """
-        CASE WHEN inner.name = '*' THEN NOT array_contains(inner.excepted, name)
+        CASE WHEN inner.output = '*' THEN NOT array_contains(inner.excepted, name)
              WHEN name = '*' THEN NOT array_contains(excepted, inner.output)
              ELSE name = inner.output END
     """
-    steps, followed = [uses], uses.limit(0)
-    while not (pending := steps[-1].where("subquery IS NOT NULL")).isEmpty():
+    # What is asked of a star, or of a plain name, is appended to the path that stands there.
+    asked = """array_remove(concat(
+        array(inner.name), inner.fields,
+        CASE WHEN inner.output = '*' THEN array_prepend(fields, name)
+             WHEN inner.is_plain THEN fields ELSE array() END), '*')"""
+    inwards = {
+        "output": "if(output = '*', inner.output, output)",
+        "slot": """CASE WHEN output != '*' THEN slot
+                        WHEN inner.output != '*' THEN array_append(slot, inner.item)
+                        WHEN inner.name = '*' AND NOT inner.merges_columns
+                        THEN concat(slot, array(inner.item, inner.order)) END""",
+        "leads": "leads AND inner.is_first_branch",
+        "name": "if(size(asked) = 0, '*', asked[0])",
+        "fields": "slice(asked, 2, size(asked))",
+        "excepted": "if(inner.output = '*', array_union(excepted, inner.excepted), array())",
+        "subquery": "inner.subquery",
+        "table": "inner.table",
+    }
+    steps = [uses.withColumn("seen", F.array().cast("array<long>"))]
+    # A recursive subquery leads back to what was asked of it before.
+    is_open = "subquery IS NOT NULL AND NOT array_contains(seen, xxhash64(subquery, name))"
+    while not (pending := steps[-1].where(is_open)).isEmpty():
         deeper = (
-            pending.join(select_lists, ["statement", "subquery"])
+            pending.withColumn("seen", F.expr("array_append(seen, xxhash64(subquery, name))"))
+            .join(select_lists, ["statement_id", "subquery"])
             .where(supplies_it)
-            .selectExpr(
-                "statement",
-                "place",
-                "if(output = '*' AND inner.name != '*', inner.output, output) AS output",
-                "position",
-                "if(inner.name = '*', name, inner.name) AS name",
-                "if(inner.name = '*', fields, inner.fields) AS fields",
-                "if(inner.name = '*', array_union(excepted, inner.excepted), array()) AS excepted",
-                "inner.subquery",
-                "inner.table",
-            )
+            .withColumn("asked", F.expr(asked))
+            .withColumns({name: F.expr(value) for name, value in inwards.items()})
         )
-        # A recursive subquery leads back to uses that were followed already.
-        steps.append(checkpoint(deeper.subtract(followed)))
-        followed = followed.union(steps[-1].where("subquery IS NOT NULL"))
+        steps.append(scratch_table(deeper.groupBy(uses.columns).agg(F.min("seen").alias("seen"))))
     return union_all(steps).where("subquery IS NULL")
 
 
-def trace_names(statements: DataFrame, *carry: Column | str) -> DataFrame:
-    """Each use of a name or star in ``statements``, once for every table that it may come from.
+def _in_nearest_scope(uses: DataFrame, columns: DataFrame) -> DataFrame:
+    """Of a name's candidates in several scopes, those in the innermost scope that has the column."""
+    catalog = columns.select(*TABLE_KEY, ascii_lower("column_name").alias("name"))
+    contested = uses.where("rivals IS NOT NULL")
+    if contested.isEmpty():
+        return uses
+    known = with_called_names(catalog, contested).withColumn("table_id", F.col("called_as"))
+    nearest = F.max("scope").over(Window.partitionBy("statement_id", "block", "rivals"))
+    confirmed = contested.join(known, [*TABLE_KEY, "name"], "semi").withColumn("nearest", nearest)
+    return uses.where("rivals IS NULL").union(confirmed.where("scope = nearest").select(uses.columns))
+
 
-    Rows hold ``carry`` and a ``statement_id``; the table as the query called it; the column's
+def trace_names(statements: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each use of a name or star in ``numbered`` statements, once per table that it may come from.
+
+    Rows hold the ``statement_id`` and ``block``; the table as the query called it; the column's
     ``name`` (or ``*``, less the ``excepted`` names); the nested ``fields`` taken from it; and the
-    ``place`` of the use. In the result, ``output`` names the column that it becomes (``*`` if it
-    keeps its name), and ``position`` counts that from 1 unless a star is in the way.
-    """
-    statement = F.struct(F.monotonically_increasing_id().alias("statement_id"), *carry)
-    routed = checkpoint(_routed(_names(_blocks(statements.withColumn("statement", statement)))))
+    ``place`` of the use. A constant in the result has neither table nor name.
 
-    place = (
+    In the result, ``output`` names the column that a use becomes (``*`` if it keeps its name), and
+    ``slot`` sorts as the result's columns do; it is null where their order is unknown. Unless the
+    block ``has_star``, it is just the position. A use ``leads`` if no later union branch gives it.
+    """
+    routed = scratch_table(_routed(_names(_blocks(statements))))
+    own_place = (
         F.when(F.expr("item = 0 OR relation IS NULL"), IN_CONDITION)
         .when(F.col("relation") == RESULT, IN_RESULT)
         .otherwise(IN_SUBQUERY)
     )
-    is_star = F.col("name") == STAR
-    # A star inside a subquery reads nothing by itself, only what is asked of it from outside.
-    uses = routed.where((place == IN_RESULT) | ~is_star).select(
-        "statement",
-        place.alias("place"),
-        F.when(is_star, STAR).otherwise(F.col("output")).alias("output"),
-        F.when((place == IN_RESULT) & ~F.col("has_star"), F.col("item")).alias("position"),
-        *_REQUEST,
+    places = F.array_compact(F.array(own_place, F.when(F.col("is_consumed"), IN_CONDITION)))
+    # Inside a subquery, a star or a plain name reads only what is asked of it from outside.
+    hands_on = (F.col("place") == IN_SUBQUERY) & F.col("is_plain")
+    fields = F.when(hands_on, F.array_append("fields", NO_FIELD)).otherwise(F.col("fields"))
+    uses = (
+        routed.withColumn("place", F.explode(places))
+        .where((F.col("place") == IN_RESULT) | F.expr("name != '*' OR NOT output <=> '*'"))
+        .withColumn("fields", fields)
+        .selectExpr(
+            *["statement_id", "block", "scope", "place", "output", "has_star", *_REQUEST],
+            "if(is_correlated AND name != '*', spelling, NULL) AS rivals",
+            """CASE WHEN output != '*' THEN array(item)
+                    WHEN name = '*' AND NOT merges_columns THEN array(item, order) END AS slot""",
+            "true AS leads",
+        )
     )
-    traced = _follow_subqueries(uses, routed)
-    return traced.select("*", "statement.*", "table.*").drop("statement", "subquery", "table")
+    traced = _follow_subqueries(uses, routed).select("*", "table.*").drop("subquery", "table", "seen")
+    return _in_nearest_scope(traced, columns)
 
 
 def bind_to_catalog(uses: DataFrame, columns: DataFrame) -> DataFrame:

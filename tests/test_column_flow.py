@@ -3,9 +3,12 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelflife import Warehouse
 from shelflife.functions.names import COLUMN_KEY, JOB_KEY
+from shelflife.functions.sql_blocks import is_flat, split_blocks, with_blocks
+from shelflife.functions.sql_names import bare_text
 from shelflife.operators import column_flow
 from shelflife.operators.accesses import accesses
 from shelflife.operators.used_columns import column_mentions
@@ -53,6 +56,16 @@ READS = {
     ),
     "SELECT x FROM d.a; SELECT id FROM d.b": "a.x, b.id",
     ")) SELECT x FROM d.a WHERE (( 'open": "a.x",
+    "SELECT 1 FROM d.a WHERE EXISTS (SELECT 1 FROM d.b WHERE z = x AND id > 0)": "a.x, b.z, b.id",
+    "SELECT TO_JSON_STRING(t) FROM d.b t": "b.id*, b.z*, b.x_alias*",
+    "SELECT j FROM (SELECT TO_JSON_STRING(t) AS j FROM d.b t)": "b.id*, b.z*, b.x_alias*",
+    "SELECT x, z FROM (d.a JOIN d.b USING (id))": "a.x, b.z, a.id, b.id",
+    "SELECT id # don't\n, x FROM d.a WHERE y = 'k'": "a.id, a.x, a.y",
+    "SELECT id x FROM d.a": "a.id",
+    "SELECT NOT x, CASE WHEN id THEN 1 END y FROM d.a": "a.x, a.id",
+    "SELECT id AS x FROM d.a ORDER BY x, y": "a.id, a.y",
+    "SELECT id AS x FROM d.a WHERE x > 0": "a.id, a.x",
+    "SELECT tags[OFFSET(id)] FROM d.a;": "a.tags, a.id",
     "SELECT x FROM d.missing": "",
     "": "",
 }
@@ -97,6 +110,26 @@ def test_jobs_count_once_and_short_names_take_the_logged_project(warehouse_of):
     ]
 
 
+def test_a_short_name_prefers_the_jobs_own_project(warehouse_of):
+    query = "SELECT t.x FROM d.a t JOIN q.d.a u ON true"
+    warehouse = warehouse_of(
+        job_log=[job("q.d.a", "h.d.a", job_project="h", query=query)],
+        warehouse_columns=columns("q.d.a", "x") + columns("h.d.a", "x"),
+    )
+    usage = column_flow.resolved_usage(warehouse.jobs(), warehouse.columns())
+    assert values(usage, "project_id") == [("h",)]
+
+
+def test_flat_statements_are_cut_without_python_just_as_with_it(spark, sample_folder):
+    logs = spark.read.parquet(*(f"{sample_folder}/{n}job_log.parquet" for n in ("", "tool_")))
+    texts = logs.select(F.rtrim(bare_text("query"), F.lit("; ")).alias("text")).distinct().dropna()
+    flat = with_blocks(texts.withColumn("is_flat", is_flat("text"))).where("is_flat").collect()
+    assert len(flat) > 0.7 * texts.count()
+    for text, _, blocks in flat:
+        found, expected = ([(*b[:4], b[4].split()) for b in bs] for bs in (blocks, split_blocks(text)))
+        assert found == expected
+
+
 def test_on_a_single_table_every_mentioned_column_is_resolved(spark, sample_folder):
     warehouse = Warehouse(spark, sample_folder)
     jobs = warehouse.jobs().where("size(referenced_tables) = 1 AND query NOT ILIKE '%except%'")
@@ -121,6 +154,10 @@ def test_nested_fields(warehouse_of):
         "unnested": "SELECT o.site FROM d.unnested t, UNNEST(t.info) AS i, UNNEST(i.origin) o",
         "starred": "SELECT * FROM d.starred",
         "excepted": "SELECT * EXCEPT (info), code FROM d.excepted",
+        "whole_row": "SELECT TO_JSON_STRING(t) FROM d.whole_row t",
+        "subscript": "SELECT info[OFFSET(0)].code FROM d.subscript",
+        "handed_on": "SELECT info.code FROM (SELECT info FROM d.handed_on)",
+        "renamed": "WITH c AS (SELECT info.origin AS o FROM d.renamed) SELECT o.site FROM c",
     }
     warehouse = warehouse_of(
         job_log=[job(name, query=query) for name, query in queries.items()],
@@ -134,6 +171,10 @@ def test_nested_fields(warehouse_of):
         "unnested": ["unread", "named", "unread", "named"],
         "starred": [carried] * 4,
         "excepted": ["unread"] * 4,
+        "whole_row": [carried] * 4,
+        "subscript": ["named", "unread", "unread", "unread"],
+        "handed_on": ["named", "unread", "unread", "unread"],
+        "renamed": ["unread", "named", "unread", "named"],
     }
     fields = ["code", "Origin", "Origin.zone", "Origin.site"]
     assert values(usage, "table_id", "field_path", "status") == sorted(
@@ -189,3 +230,42 @@ def test_a_cycle_of_copies_does_not_make_its_columns_needed(flow_inputs):
         **dict.fromkeys(["raw.id", "raw.a", "clean.id", "clean.b"], "feeds a read column"),
         **dict.fromkeys(["raw.junk", "clean.junk", "copy.second"], "only copied"),
     }
+
+
+MERGE = "MERGE d.t t USING d.s s ON false WHEN"
+# Each write from s(a, b) and u(c) into t(b, a, k), with the copies that it makes.
+WRITES = {
+    "INSERT INTO d.t SELECT * FROM d.s": "a>b b>a",
+    "INSERT INTO d.t (k, b) SELECT * FROM d.s": "a>k b>b",
+    "INSERT INTO d.t SELECT 1, * EXCEPT (a), a FROM d.s": "b>a a>k",
+    "INSERT INTO d.t SELECT * FROM d.u, d.s": "c>b a>a b>k",
+    "INSERT INTO d.t SELECT * FROM (SELECT NULL AS k, * FROM d.s)": "a>a b>k",
+    "INSERT INTO d.t SELECT * FROM (SELECT a, b FROM d.s UNION ALL SELECT 1, c FROM d.u)": (
+        "a>b b>a c>a"
+    ),
+    "INSERT INTO d.t SELECT * FROM d.unknown, d.s": "",
+    "CREATE TABLE d.t AS SELECT * FROM d.s": "a>a b>b",
+    f"{MERGE} MATCHED THEN UPDATE SET t.k = IF(s.a = 1, s.b, 0), b = s.b"
+    " WHEN NOT MATCHED THEN INSERT (b, a) VALUES ('x', s.a)": "a>k b>k b>b a>a",
+    f"{MERGE} NOT MATCHED THEN INSERT VALUES (1, 2, s.a)": "a>k",
+    f"{MERGE} NOT MATCHED THEN INSERT ROW": "a>b b>a",
+    "UPDATE d.t t SET k = s.b FROM d.s s WHERE t.a = s.a": "b>k",
+}
+
+
+def test_inserts_go_by_position_and_assignments_by_target(warehouse_of):
+    queries = {f"p{number}": query for number, query in enumerate(WRITES)}
+    warehouse = warehouse_of(
+        job_log=[job(job_project=p, into=f"{p}.d.t", query=query) for p, query in queries.items()],
+        warehouse_columns=[
+            row
+            for project in queries
+            for name, names in {"s": "ab", "u": "c", "t": "bak"}.items()
+            for row in columns(f"{project}.d.{name}", *names)
+        ],
+    )
+    found = {query: set() for query in WRITES}
+    edges = column_flow.column_edges(warehouse.jobs(), warehouse.columns(), warehouse.views())
+    for table, source, _, target in values(edges):
+        found[queries[table.split(".")[0]]].add(f"{source}>{target}")
+    assert found == {query: set(copies.split()) for query, copies in WRITES.items()}
