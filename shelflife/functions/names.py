@@ -31,6 +31,12 @@ def full_name(table: Column | None = None) -> Column:
     return F.concat(project, F.lit("."), dataset, F.lit("."), name)
 
 
+def split_name(dotted: Column | str) -> list[Column]:
+    """The three parts of a ``full_name``; only a project may have dots of its own."""
+    pattern = r"(?s)\A(.*)\.([^.]*)\.([^.]*)\z"
+    return [F.regexp_extract(dotted, pattern, n).alias(part) for n, part in enumerate(TABLE_KEY, 1)]
+
+
 def is_fully_named(table: Column | None = None) -> Column:
     """Whether a name struct, or the row itself, has all three name parts."""
     project, dataset, name = _name_parts(table)

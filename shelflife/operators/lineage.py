@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from shelflife.functions.aggregates import total
 from shelflife.functions.costs import monthly_cost
 from shelflife.functions.dates import QUARTER
-from shelflife.functions.names import JOB_KEY, TABLE_KEY, full_name, is_fully_named
+from shelflife.functions.names import (
+    DATASET_KEY,
+    JOB_KEY,
+    TABLE_KEY,
+    full_name,
+    is_fully_named,
+    is_wildcard,
+    split_name,
+)
 from shelflife.functions.sql_text import backquoted_names
 from shelflife.operators import graph
 from shelflife.operators.accesses import (
@@ -26,6 +34,7 @@ from shelflife.operators.components import removal_waves, strong_components
 from shelflife.operators.layout import splittable, with_presence
 from shelflife.operators.pagerank import pagerank
 from shelflife.operators.reach import reach_by_depth
+from shelflife.operators.wildcards import covered_tables
 from shelflife.sources.scratch import checkpoint
 
 
@@ -129,6 +138,25 @@ def dead_end_tables(jobs: DataFrame, tables: DataFrame, views: DataFrame, as_of:
     )
 
 
+def _drop_waves(unused: DataFrame, edges: DataFrame, existing: DataFrame) -> DataFrame:
+    reported = checkpoint(unused.select(*TABLE_KEY, full_name().alias("node")))
+    dependents = edges.where("src != dst").distinct()
+    dependents = dependents.join(existing.select(full_name().alias("dst")).distinct(), "dst")
+    return reported.join(removal_waves(reported, dependents), "node").selectExpr(
+        *TABLE_KEY, "out_degree AS dependent_count", "wave"
+    )
+
+
+def _with_wildcards_expanded(edges: DataFrame, tables: DataFrame) -> DataFrame:
+    """The edges, and for each that leaves a wildcard, one from every table that it covers."""
+    edges = checkpoint(edges)
+    wildcards = edges.where(is_wildcard("src")).select(*split_name("src"), "dst")
+    covered = covered_tables(tables.select(TABLE_KEY), wildcards).join(
+        wildcards.withColumnRenamed("table_id", "called_as"), [*DATASET_KEY, "called_as"]
+    )
+    return edges.union(covered.select(full_name(), "dst"))
+
+
 def safe_drop_order(
     unused: DataFrame, jobs: DataFrame, tables: DataFrame, views: DataFrame
 ) -> DataFrame:
@@ -136,18 +164,7 @@ def safe_drop_order(
 
     The wave is null while a table that stays, or a cycle, depends on it.
     """
-    reported = checkpoint(unused.select(*TABLE_KEY, full_name().alias("node")))
-    dependents = (
-        write_edges(jobs)
-        .union(view_edges(views))
-        .where("src != dst")
-        .distinct()
-        .join(tables.select(full_name().alias("dst")).distinct(), "dst")
-    )
-    waves = removal_waves(reported, dependents)
-    return reported.join(waves, "node").selectExpr(
-        *TABLE_KEY, "out_degree AS dependent_count", "wave"
-    )
+    return _drop_waves(unused, write_edges(jobs).union(view_edges(views)), tables)
 
 
 def cleanup_plan(
@@ -156,10 +173,14 @@ def cleanup_plan(
     """One ``action`` per unused table: ``check`` its doubts, ``hold`` it, or ``drop`` it in a wave.
 
     A doubted table may be in use, so it holds back what it is built from, like any that stays.
+    What is built from a wildcard depends on every table that it covers, and a view with a
+    definition holds its sources even if the table catalog lacks it.
     """
     listed = F.array_join(F.sort_array(F.collect_set("doubt")), ", ").alias("doubts")
     findings = checkpoint(unused.join(doubts.groupBy(TABLE_KEY).agg(listed), TABLE_KEY, "left"))
-    order = safe_drop_order(findings.where("doubts IS NULL"), jobs, tables, views)
+    edges = _with_wildcards_expanded(write_edges(jobs).union(view_edges(views)), tables)
+    existing = tables.select(TABLE_KEY).union(views.select(TABLE_KEY))
+    order = _drop_waves(findings.where("doubts IS NULL"), edges, existing)
     action = (
         F.when(F.col("doubts").isNotNull(), "check")
         .when(F.col("wave").isNull(), "hold")

@@ -5,17 +5,16 @@ that feed one summary, share one breadth-first search. And the searches run 64 t
 ``bit`` of a ``block`` (Then and others, 2014), so those that meet at a hub travel on together.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import set_fingerprint
+from shelflife.operators.graph import propagate
 from shelflife.operators.layout import union_all, with_presence
 from shelflife.sources.scratch import checkpoint, scratch_table
 
-# Each depth is saved apart; they are merged whenever there are this many.
-MAX_SAVED_LEVELS = 8
+# Searches go level by level to this depth, and from there by shortcuts of doubling length.
+PLAIN_LEVELS = 12
 _HAS_BIT = "getbit(bits, bit) = 1"
 
 
@@ -28,21 +27,40 @@ def _searches(edges: DataFrame) -> DataFrame:
     return checkpoint(assigned.selectExpr("src", "n >> 6 AS block", "int(n & 63) AS bit"))
 
 
+def _with_deep_arrivals(levels: list[DataFrame], edges: DataFrame) -> DataFrame:
+    """All arrivals, given the first levels: every deeper one comes by way of the last of those."""
+    starts = levels[-1].selectExpr("node AS start", "node", "0 AS value")
+    onwards = (
+        levels[-1]
+        .withColumnRenamed("node", "start")
+        .join(propagate(starts, edges, gain_per_edge=1), "start")
+        .selectExpr("block", "node", "bits", "depth + value AS depth")
+    )
+    by_depth = Window.partitionBy("block", "node").orderBy("depth")
+    earlier = F.zeroifnull(F.bit_or("bits").over(by_depth.rowsBetween(Window.unboundedPreceding, -1)))
+    return (
+        union_all([*levels, onwards])
+        .groupBy("block", "node", "depth")
+        .agg(F.bit_or("bits").alias("bits"))
+        .withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not(earlier)))
+        .where("bits != 0")
+    )
+
+
 def _arrivals(searches: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``bits`` of each ``block`` that first arrive at each ``node`` at each ``depth``."""
     new_bits = F.expr("bit_or(offered) & ~bit_or(bits) AS bits")
     frontier, levels = searches.selectExpr("block", "src AS node", "1L << bit AS bits"), []
-    for depth in count(1):
+    for depth in range(1, PLAIN_LEVELS + 1):
         offers = frontier.join(edges.withColumnRenamed("src", "node"), "node").selectExpr(
             "block", "dst AS node", "bits AS offered", "0L AS bits"
         )
         arrived = union_all([offers, *levels]).groupBy("block", "node").agg(new_bits)
         frontier = checkpoint(arrived.where("bits != 0").withColumn("depth", F.lit(depth)))
-        if frontier.isEmpty():
-            return union_all([frontier, *levels])
-        if len(levels) == MAX_SAVED_LEVELS:
-            levels = [scratch_table(union_all(levels).hint("rebalance"))]
         levels.append(frontier)
+        if frontier.isEmpty():
+            return union_all(levels)
+    return _with_deep_arrivals(levels, edges)
 
 
 def reach_by_depth(edges: DataFrame, marked: DataFrame) -> DataFrame:

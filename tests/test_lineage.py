@@ -1,7 +1,11 @@
 """Lineage on hand-made graphs."""
 
+from unittest.mock import Mock
+
+from shelflife.operators import graph, reach
 from shelflife.plans import dependencies
 from shelflife.plans.definitions import load_definitions
+from shelflife.sources.scratch import checkpoint
 from tests.builders import job, table, view
 from tests.comparing import assert_matches_sql, database, lookup
 
@@ -36,3 +40,32 @@ def test_the_cleanup_plan_holds_back_the_sources_of_doubted_and_used_tables(spar
         "feeder": ("hold", None, None),
         "base": ("hold", None, None),
     }
+
+
+def test_the_cleanup_plan_sees_through_wildcards_and_uncatalogued_views(spark, warehouse_of):
+    warehouse = warehouse_of(
+        warehouse_tables=[table(name) for name in ("s_1", "all_s", "base", "w_1", "summary", "x_1")],
+        view_definitions=[
+            view("all_s", "SELECT * FROM `d.s_*`"),
+            view("hidden", "SELECT * FROM `d.middle`"),
+            view("middle", "SELECT * FROM `d.base`"),
+        ],
+        job_log=[job("all_s", "hidden"), job("w_*", into="summary", age=100)],
+    )
+    assert lookup(dependencies.cleanup_plan(spark, warehouse.folder), "table_id", "action", "wave") == {
+        "s_1": ("hold", None),
+        "base": ("hold", None),
+        "summary": ("drop", 1),
+        "w_1": ("drop", 2),
+        "x_1": ("drop", 1),
+    }
+
+
+def test_impact_along_a_long_chain_takes_few_steps(spark, warehouse_of, monkeypatch):
+    steps = Mock(wraps=checkpoint)
+    for module in (graph, reach):
+        monkeypatch.setattr(module, "checkpoint", steps)
+    jobs = [job(f"t{n}", into=f"t{n + 1}") for n in range(300)]
+    impact = dependencies.downstream_impact(spark, warehouse_of(job_log=jobs).folder)
+    expected = {f"p.d.t{n}": (1, 300 - n, 299 - n, 300 - n) for n in range(300)}
+    assert lookup(impact, *impact.columns) == expected and steps.call_count < 40
