@@ -1,51 +1,86 @@
-"""The range to which a query's filters confine a shard or partition pseudo-column."""
+"""The range to which a block's WHERE clause confines a shard or partition pseudo-column.
+
+Only a term that must hold for every row gives a bound, and only if the whole term is understood.
+Anything else gives none, which can make a range too wide but never too narrow.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelflife.functions.sql_text import COMMENT, LITERAL
+from shelflife.functions.sql_blocks import LATE_CLAUSES, up_to
+from shelflife.functions.sql_names import ANY_COMMENT, STRING
+from shelflife.functions.sql_text import replace_comments, single_spaced
 
 # The pseudo-columns by which the warehouse prunes shards and partitions.
-SHARD_COLUMN = r"_table_suffix"
-PARTITION_COLUMN = r"_partition(?:time|date)\s*\)?"
+SHARD_COLUMN = "_table_suffix"
+PARTITION_COLUMN = "_partition(?:time|date)"
+# Terms are looked for inside this many levels of parentheses.
+TERM_LEVELS = 3
 
+_DATE_TEXT = r"(?:[A-Za-z_]*+\d[\d:.+ TZ-]*+|%Y%m%d)"
+_QUOTED_DATE = f"(?:'{_DATE_TEXT}'|\"{_DATE_TEXT}\")"
 _DAYS_AGO = (
-    r"(?:format_date\(\s*['\"]%Y%m%d['\"]\s*,\s*)?(?:timestamp\(\s*)?"
-    r"(?:date|timestamp)_sub\(\s*current_\w+(?:\(\))?\s*,\s*interval\s+\d{1,5}\s+day[\s)]+"
+    r"(?:format_date\( ?['\"]%Y%m%d['\"] ?, ?)?(?:timestamp\( ?)?"
+    r"(?:date|timestamp)_sub\( ?current_\w+(?:\(\))? ?, ?interval \d{1,5} day(?: ?\))++"
 )
-_CONSTANT = rf"(?:(?:date|timestamp)\s*\(?\s*)?(?:{LITERAL})(?!\s*\|\|)\s*\)?"
-_VALUE = f"(?>{_DAYS_AGO}|{_CONSTANT})(?!\\s*[-+])"
+_VALUE = rf"(?>{_DAYS_AGO}|(?:date|timestamp)? ?(?:{_QUOTED_DATE}|\( ?{_QUOTED_DATE} ?\)))"
+
+
+def filter_text(query: Column | str) -> Column:
+    """A statement without comments and layout, and with only those literals that may be dates."""
+    noise = f"(?=[`/#'\"-])(?:(`[^`]*`|{_QUOTED_DATE})|{ANY_COMMENT}|(?=(['\"])){STRING})"
+    return single_spaced(replace_comments(query, noise, "$1$2$2 "))
+
+
+def _conjuncts(condition: Column) -> Column:
+    """The AND terms of a condition, without their parentheses; none if it has an OR at its top."""
+    terms = F.regexp_extract_all(condition, F.lit(rf"(?i)\G({up_to('and')})(?:and|\z)"), 1)
+    bare = F.transform(
+        F.array_remove(terms, ""), lambda term: F.regexp_replace(F.trim(term), rf"\A\(({up_to()})\)\z", "$1")
+    )
+    return F.when(condition.rlike(rf"(?i)\A{up_to('or')}\z"), bare).otherwise(F.array())
 
 
-def _values(code: Column, pattern: str, day: Column, day_format: str) -> Column:
-    """The values in what ``pattern`` captures, as text, with relative days counted from ``day``."""
+def where_terms(clauses: str) -> Column:
+    """The conditions that a block's WHERE clause puts on every row; BETWEEN's AND becomes ``&``."""
+    where = rf"(?i)\A{up_to('where')}where({up_to(f'{LATE_CLAUSES}|window|union|intersect|except')})"
+    condition = F.regexp_extract(clauses, rf"{where}(?![(\[`])", 1)
+    for pattern, replacement in [
+        (r"(?i)(?<![\w.`])case\b", "case("),
+        (r"(?i)(?<![\w.`])end\b", ")"),
+        (rf"(?i)\b(between{up_to('and')})and\b", "$1&"),
+    ]:
+        condition = F.regexp_replace(condition, pattern, replacement)
+    levels = F.array_repeat(F.lit(0), TERM_LEVELS)
+    start = F.array(condition).cast("array<string>")
+    return F.aggregate(levels, start, lambda terms, _: F.flatten(F.transform(terms, _conjuncts)))
+
+
+def filter_bounds(terms: str, column: str, qualifiers: Column, day: str) -> tuple[Column, Column]:
+    """The inclusive lower and upper bound that ``where_terms`` put on a pseudo-column, or null.
+
+    The column counts only under one of ``qualifiers``, in which ``""`` stands for none. A value is
+    a literal, or a number of days before ``day``, the date of the query.
+    """
+    name = rf"(?:`?\w+`?\.)?{column}"
+    subject = rf"(?:{name}|date ?\( ?{name} ?\))"
+    day_format = "yyyyMMdd" if column == SHARD_COLUMN else "yyyy-MM-dd"
 
     def evaluate(value: Column) -> Column:
-        days_ago = F.regexp_extract(value, r"(?i)interval\s+(\d+)", 1).try_cast("int")
+        days_ago = F.regexp_extract(value, r"(?i)interval (\d+)", 1).try_cast("int")
         relative = F.date_format(F.date_sub(day, days_ago), day_format)
         return F.coalesce(relative, F.regexp_extract(value, "['\"](.*)['\"]", 1))
 
-    captured = F.array_join(F.regexp_extract_all(code, F.lit(f"(?i){pattern}"), 1), ",")
-    return F.transform(F.regexp_extract_all(captured, F.lit(f"(?i){_VALUE}"), 0), evaluate)
+    def bounds(sign: str, mirrored: str, widest) -> Column:
+        rest = rf"(?:{sign}=?|=) ?{_VALUE}|between {_VALUE} ?& ?{_VALUE}|in ?\((?: ?{_VALUE} ?,?)++\)"
+        comparison = rf"(?i)\A(?:{subject} ?(?:{rest})|{_VALUE} ?(?:{mirrored}=?|=) ?{subject}) ?\z"
 
+        def bound(term: Column) -> Column:
+            qualifier = F.lower(F.regexp_extract(term, rf"(?i)(\w+)`?\.{column}", 1))
+            values = F.transform(F.regexp_extract_all(term, F.lit(f"(?i){_VALUE}"), 0), evaluate)
+            applies = term.rlike(comparison) & F.array_contains(qualifiers, qualifier)
+            return F.when(applies, widest(values))
 
-def filter_bounds(query: str, column: str, day: Column, day_format: str) -> Column:
-    """The widest bounds that comparisons put on ``column``, as a struct; null if none is certain.
+        return F.transform(terms, bound)
 
-    ``low`` and ``high`` are inclusive, and ``lows`` and ``highs`` count the comparisons behind
-    them. A value is a literal or a number of days before ``day``, the date of the query. A query
-    with ``OR``, or with ``NOT`` before a parenthesis or the column, may read anything.
-    """
-    code = F.regexp_replace(query, f"({LITERAL})|{COMMENT}", "$1 ")
-    listed = rf"(?<=in)\s*\((?:\s*(?:{LITERAL})\s*,?)++\)"
-    lower = rf"{column}\s*(?:>=?|=|between|in)(\s*{_VALUE}|{listed})"
-    upper = rf"{column}\s*(?:<=?|=|between\s*{_VALUE}\s*and|in)(\s*{_VALUE}|{listed})"
-    bounds = F.struct(
-        F.array_min(_values(code, lower, day, day_format)).alias("low"),
-        F.array_max(_values(code, upper, day, day_format)).alias("high"),
-        F.regexp_count(code, F.lit(f"(?i){lower}")).alias("lows"),
-        F.regexp_count(code, F.lit(f"(?i){upper}")).alias("highs"),
-    )
-    words = F.regexp_replace(code, LITERAL, " ")
-    doubtful = words.rlike(rf"(?i)\bor\b(?!\s+replace)|\bnot\s*(?:\(|[\w.(]*{column})")
-    return F.when(F.col(query).rlike(f"(?i){column}") & ~doubtful, bounds)
+    return F.array_max(bounds(">", "<", F.array_min)), F.array_min(bounds("<", ">", F.array_max))

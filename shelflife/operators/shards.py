@@ -2,22 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import total
 from shelflife.functions.costs import monthly_cost
-from shelflife.functions.dates import HALF_YEAR, MONTH, age_days
-from shelflife.functions.names import (
-    DATASET_KEY,
-    JOB_KEY,
-    TABLE_KEY,
-    is_wildcard,
-    shard_date,
-    shard_family,
-)
-from shelflife.functions.sql_filters import PARTITION_COLUMN, SHARD_COLUMN, filter_bounds
-from shelflife.operators.accesses import logged_accesses
+from shelflife.functions.dates import HALF_YEAR, MONTH, QUARTER, age_days
+from shelflife.functions.names import DATASET_KEY, TABLE_KEY, is_wildcard, shard_date, shard_family
+from shelflife.functions.sql_filters import PARTITION_COLUMN, SHARD_COLUMN
+from shelflife.operators import range_reads
 from shelflife.operators.layout import union_all
 from shelflife.operators.wildcards import with_called_names
 from shelflife.sources.scratch import checkpoint
@@ -61,33 +54,26 @@ def family_summary(tables: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _suffix_ranges(jobs: DataFrame) -> DataFrame:
-    """The distinct ranges of suffixes read under each wildcard or shard name (``called_as``)."""
-    bounds = filter_bounds("query", SHARD_COLUMN, F.to_date("start_time"), "yyyyMMdd")
-    # Bounds hold for the whole query only if each of its wildcard scans can have one.
-    scans = F.greatest(F.regexp_count("query", F.lit(r"\*`")), F.lit(1))
-    reads = (
-        logged_accesses(jobs, *JOB_KEY, "start_time", "query")
-        .where(is_wildcard() | shard_date("table_id").isNotNull())
-        .select(*JOB_KEY, *TABLE_KEY, "access_date", bounds.alias("bounds"), scans.alias("scans"))
-        .distinct()
-    )
-    low = F.when(is_wildcard() & F.expr("bounds.lows >= scans"), F.col("bounds.low"))
-    high = F.when(is_wildcard() & F.expr("bounds.highs >= scans"), F.col("bounds.high"))
-    return reads.groupBy(
+def _suffix_ranges(readers: DataFrame) -> DataFrame:
+    """The distinct ranges of suffixes read under each wildcard or shard name."""
+    reads = range_reads.table_reads(readers)
+    by_wildcard = range_reads.with_bounds(reads.where(is_wildcard()), readers, SHARD_COLUMN)
+    by_name = reads.where(shard_date("table_id").isNotNull())
+    ranges = union_all([by_wildcard, by_name]).groupBy(
         *TABLE_KEY,
-        F.coalesce(low, F.lit("")).alias("suffix"),
-        F.coalesce(high, F.lit(_LAST_TEXT)).alias("last_suffix"),
-        (is_wildcard() & low.isNull()).alias("unbounded"),
-    ).agg(F.count("*").alias("reads"), F.max("access_date").alias("access_date"))
+        F.coalesce("low", F.lit("")).alias("suffix"),
+        F.coalesce("high", F.lit(_LAST_TEXT)).alias("last_suffix"),
+        (is_wildcard() & F.col("low").isNull()).alias("unbounded"),
+    )
+    return ranges.agg(F.sum("reads").alias("reads"), F.max("access_date").alias("access_date"))
 
 
-def _shard_timeline(jobs: DataFrame, tables: DataFrame) -> DataFrame:
+def _shard_timeline(readers: DataFrame, tables: DataFrame, as_of: date) -> DataFrame:
     """Shards, each with ``is_read``, and the ranges read, each with the ``oldest_day`` in it.
 
     Both are sorted into one sequence by suffix, instead of testing each range against each shard.
     """
-    ranges = checkpoint(_suffix_ranges(jobs))
+    ranges = checkpoint(_suffix_ranges(readers))
     suffix = F.when(is_wildcard("called_as"), F.substr("table_id", F.length("called_as")))
     called = with_called_names(daily_shards(tables), ranges)
     shards = checkpoint(called.withColumn("suffix", suffix.otherwise("")))
@@ -100,32 +86,38 @@ def _shard_timeline(jobs: DataFrame, tables: DataFrame) -> DataFrame:
     downwards = sequence.orderBy(F.desc("suffix"), is_shard.desc())
     next_shard = F.min(F.when(is_shard, F.struct("suffix", "shard_date"))).over(downwards)
     in_range = next_shard["suffix"] <= F.col("last_suffix")
+
+    def is_covered(counts: Column) -> Column:
+        furthest = F.max(F.when(counts, F.col("last_suffix"))).over(upwards)
+        return is_shard & (furthest >= F.col("suffix")).eqNullSafe(True)
+
     return union_all([shards, family_ranges]).withColumns(
         {
-            "is_read": is_shard & (F.max("last_suffix").over(upwards) >= F.col("suffix")),
+            "is_read": is_covered(F.lit(True)),
+            "is_read_lately": is_covered(F.col("access_date") >= as_of - QUARTER),
             "oldest_day": F.when(~is_shard & in_range, next_shard["shard_date"]),
         }
     )
 
 
-def _partition_reads(jobs: DataFrame, partitioned: DataFrame) -> DataFrame:
-    """Each access to a partitioned table, with the ``oldest_day`` that its filters let through."""
-    bounds = filter_bounds("query", PARTITION_COLUMN, F.to_date("start_time"), "yyyy-MM-dd")
-    scans = F.count("*").over(Window.partitionBy(JOB_KEY))
-    oldest_day = F.when(F.col("bounds.lows") >= scans, F.col("bounds.low")).try_cast("date")
+def _partition_reads(readers: DataFrame, partitioned: DataFrame) -> DataFrame:
+    """Each read of a partitioned table, with the ``oldest_day`` that its filters let through."""
+    reads = range_reads.table_reads(readers)
+    names = with_called_names(partitioned, reads)
+    names = checkpoint(names.selectExpr(*DATASET_KEY, "called_as AS table_id", "table_id AS own"))
     return (
-        logged_accesses(jobs, *JOB_KEY, bounds.alias("bounds"))
-        .join(partitioned, TABLE_KEY)
-        .distinct()
-        .select(*TABLE_KEY, "access_date", oldest_day.alias("oldest_day"))
-        .selectExpr("*", "oldest_day IS NULL AS unbounded", "1L AS reads")
+        range_reads.with_bounds(reads.join(names, TABLE_KEY, "semi"), readers, PARTITION_COLUMN)
+        .join(names, TABLE_KEY)
+        .withColumns({"table_id": F.col("own"), "oldest_day": F.col("low").try_cast("date")})
+        .withColumn("unbounded", F.col("oldest_day").isNull())
     )
 
 
 def _retention(reads: DataFrame, key: list[str], min_days: int) -> DataFrame:
     unbounded_reads = total(F.when(F.col("unbounded"), F.col("reads")))
     look_back = F.max(F.when(~F.col("unbounded"), F.datediff("access_date", "oldest_day")))
-    retention = F.when(unbounded_reads == 0, F.greatest(look_back, F.lit(min_days)))
+    is_known = (unbounded_reads == 0) & look_back.isNotNull()
+    retention = F.when(is_known, F.greatest(look_back, F.lit(min_days)))
     return reads.groupBy(key).agg(
         total("reads").alias("read_count"),
         unbounded_reads.alias("unbounded_reads"),
@@ -139,25 +131,30 @@ def range_usage(
     jobs: DataFrame,
     tables: DataFrame,
     columns: DataFrame,
+    views: DataFrame,
     as_of: date,
     min_retention_days: int = MONTH.days,
 ) -> DataFrame:
     """How far back queries read each shard family and partitioned table, and a safe retention.
 
     ``look_back_days`` is the greatest age that a shard or partition had when a query asked for it
-    by name or range. ``unbounded_reads`` had no usable lower bound and so read everything; while
-    there are any, ``retention_days`` is null. Families also get their number of shards, how many
-    were ever read, and how many the retention expires at what cost. The catalog does not list
-    partitions, so those four are null for partitioned tables.
+    by name or range. ``unbounded_reads`` had no usable lower bound and so read everything. While
+    there are any, or no read at all, ``retention_days`` is null. Jobs without a text count, and so
+    does each view that is read, once. Families also get their number of shards, how many were ever
+    read, and how many the retention expires at what cost, sparing any that was read in the last 90
+    days. For partitioned tables those four are null.
     """
-    timeline = checkpoint(_shard_timeline(jobs, tables))
+    readers = range_reads.readers(jobs, views)
+    timeline = checkpoint(_shard_timeline(readers, tables, as_of))
     family_use = _retention(timeline, FAMILY_KEY, min_retention_days)
     shards = (
         timeline.where("shard_date IS NOT NULL")
         .groupBy(*FAMILY_KEY, "shard_date", "size_bytes")
-        .agg(F.bool_or("is_read").alias("is_read"))
+        .agg(*(F.bool_or(name).alias(name) for name in ("is_read", "is_read_lately")))
     )
-    expired = age_days("shard_date", as_of) > F.col("retention_days")
+    # A shard has aged since it was read; that must not expire one that is still in use.
+    is_idle = ~F.col("is_read_lately")
+    expired = (age_days("shard_date", as_of) > F.col("retention_days")) & is_idle
     families = (
         shards.join(family_use, FAMILY_KEY)
         .groupBy(family_use.columns)
@@ -171,7 +168,7 @@ def range_usage(
 
     marked = columns.where(F.col("column_name") == PARTITION_MARKER)
     partitioned = checkpoint(tables.select(TABLE_KEY).join(marked, TABLE_KEY, "semi"))
-    partition_reads = union_all([partitioned, _partition_reads(jobs, partitioned)])
+    partition_reads = union_all([partitioned, _partition_reads(readers, partitioned)])
     partition_use = _retention(partition_reads, TABLE_KEY, min_retention_days)
 
     both = union_all(

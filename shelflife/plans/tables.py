@@ -47,7 +47,9 @@ def shard_family_summary(spark: SparkSession, folder: str, as_of: date = AUDIT_D
 def shard_range_usage(spark: SparkSession, folder: str, as_of: date = AUDIT_DATE) -> DataFrame:
     """Work out from query filters how far back shards and partitions are read, and a retention."""
     warehouse = Warehouse(spark, folder)
-    return shards.range_usage(warehouse.jobs(), warehouse.tables(), warehouse.columns(), as_of)
+    return shards.range_usage(
+        warehouse.jobs(), warehouse.tables(), warehouse.columns(), warehouse.views(), as_of
+    )
 
 
 def duplicate_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,8 @@ from datetime import date
 
 import pytest
 
-from shelflife import Warehouse
-from shelflife.operators.shards import range_usage
-from tests.builders import AS_OF, columns, job, table, write_warehouse
+from shelflife.plans.tables import shard_range_usage
+from tests.builders import AS_OF, columns, job, table, view, write_warehouse
 
 SHARDS = ["20240101", "20240301", "20240310", "20240601", "20240625"]
 LAST_WEEK = "FORMAT_DATE('%Y%m%d', DATE_SUB(CURRENT_DATE(), INTERVAL 7 DAY))"
@@ -18,16 +17,32 @@ SHARD_CASES = {
     ("*", "_TABLE_SUFFIX = \"20240310\" AND note = 'this or that'"): (1, 112, 112),
     ("*", "_TABLE_SUFFIX IN ('20240601', '20240310')"): (2, 112, 112),
     ("*", f"_TABLE_SUFFIX >= {LAST_WEEK}"): (1, 5, 30),
-    ("*", "_TABLE_SUFFIX BETWEEN '20240401' AND '20240402'"): (0, None, 30),
+    ("*", "_TABLE_SUFFIX BETWEEN '20240401' AND '20240402'"): (0, None, None),
     ("*", "_TABLE_SUFFIX <= '20240301'"): (2, None, None),
     ("*", "_TABLE_SUFFIX >= '20240601' OR true"): (5, None, None),
     ("*", "_TABLE_SUFFIX NOT BETWEEN '20240601' AND '20240630'"): (5, None, None),
     ("*", "NOT (_TABLE_SUFFIX >= '20240601')"): (5, None, None),
     ("*", "true -- _TABLE_SUFFIX >= '20240601'"): (5, None, None),
-    ("*", "_TABLE_SUFFIX >= '20240601' UNION ALL SELECT 1 FROM `d.other_*`"): (5, None, None),
+    ("*", "_TABLE_SUFFIX >= '20240601' UNION ALL SELECT 1 FROM `d.other_*`"): (2, 29, 30),
+    ("*", "_TABLE_SUFFIX >= '20240601' AND (a = 1 OR b = 2)"): (2, 29, 30),
+    ("*", "(a = 1 AND ('20240601' <= _TABLE_SUFFIX)) AND _TABLE_SUFFIX > '2024'"): (2, 29, 30),
+    ("*", "CASE WHEN a AND _TABLE_SUFFIX >= '20240601' AND b THEN c ELSE d END"): (5, None, None),
+    ("*", "other._TABLE_SUFFIX >= '20240601'"): (5, None, None),
+    ("*", "_TABLE_SUFFIX IN ('20240601', suffix)"): (5, None, None),
     ("20240301", "true"): (1, 121, 121),
-    ("none", "true"): (0, None, 30),
+    ("none", "true"): (0, None, None),
 }
+RECENT = "_TABLE_SUFFIX >= '20240620'"
+# Queries that read every shard of the family at {}, although they hold a recent bound.
+UNBOUNDED_QUERIES = [
+    f"SELECT COUNTIF({RECENT}), COUNT(*) FROM {{}}",
+    f"SELECT CASE WHEN {RECENT} THEN 1 END FROM {{}}",
+    f"SELECT 1 FROM {{}} UNION ALL SELECT 1 FROM `d.other_*` WHERE {RECENT} AND {RECENT}",
+    f"SELECT 1 FROM {{0}} WHERE {RECENT} UNION ALL SELECT 1 FROM {{0}}",
+    f"SELECT 1 FROM {{}} WHERE id IN (SELECT id FROM `d.other_*` WHERE {RECENT})",
+    f"SELECT 1 FROM {{}} a JOIN `d.other_*` b USING (id) WHERE b.{RECENT}",
+    f"SELECT 1 FROM {{}} WHERE true # AND {RECENT}",
+]
 # The filter of a query on 2024-06-30; the oldest day read and the retention.
 PARTITION_CASES = {
     "_PARTITIONTIME >= TIMESTAMP('2024-05-01 00:00:00')": (date(2024, 5, 1), 60),
@@ -51,9 +66,19 @@ def usage(spark, tmp_path_factory) -> dict:
         tables.append(table(name))
         catalog += columns(name, "_PARTITIONTIME", "created_at")
         jobs.append(job(name, query=f"SELECT 1 FROM d.{name} WHERE {condition}"))
+    for number, case in enumerate([*UNBOUNDED_QUERIES, "extract", "view", "filtered view"]):
+        names[case] = f"g{number}x_*"
+        tables += [table(f"g{number}x_{day}") for day in SHARDS]
+    jobs += [job(names[q], "other_*", query=q.format(f"`d.{names[q]}`")) for q in UNBOUNDED_QUERIES]
+    jobs += [job(names["extract"].replace("*", SHARDS[0]), query=None), job("outer", "recent")]
+    views = [
+        view("outer", "SELECT * FROM `d.inner`"),
+        view("inner", f"SELECT * FROM `d.{names['view']}`"),
+        view("recent", f"SELECT * FROM `d.{names['filtered view']}` WHERE {RECENT}"),
+    ]
     inputs = {"warehouse_tables": tables, "warehouse_columns": catalog * 2, "job_log": jobs * 2}
-    warehouse = Warehouse(spark, write_warehouse(tmp_path_factory.mktemp("ranges"), **inputs))
-    result = range_usage(warehouse.jobs(), warehouse.tables(), warehouse.columns(), AS_OF)
+    folder = write_warehouse(tmp_path_factory.mktemp("ranges"), view_definitions=views, **inputs)
+    result = shard_range_usage(spark, folder, AS_OF)
     rows = {row.table_id: row for row in result.collect()}
     return {case: rows[name] for case, name in names.items()}
 
@@ -63,7 +88,7 @@ def test_shards(usage, case):
     row = usage[case]
     assert (row.shards_read, row.look_back_days, row.retention_days) == SHARD_CASES[case]
     assert (row.layout, row.shard_count, row.read_count) == ("shards", 5, case[0] != "none")
-    expired = {None: 0, 30: 3, 112: 3, 121: 2}[row.retention_days]
+    expired = {None: 0, 30: 3, 112: 2, 121: 1}[row.retention_days]
     assert row.expired_shards == expired
     assert row.expired_monthly_cost == pytest.approx(expired * 0.02)
 
@@ -73,3 +98,14 @@ def test_partitions(usage, condition):
     row = usage[condition]
     assert (row.oldest_day_read, row.retention_days) == PARTITION_CASES[condition]
     assert (row.layout, row.read_count) == ("partitions", 1)
+
+
+@pytest.mark.parametrize("case", [*UNBOUNDED_QUERIES, "view"])
+def test_no_shard_expires_under_a_read_without_bound(usage, case):
+    row = usage[case]
+    assert (row.shards_read, row.retention_days, row.expired_shards) == (5, None, 0)
+
+
+def test_exports_and_the_filters_of_views_count(usage):
+    assert (usage["extract"].oldest_day_read, usage["extract"].expired_shards) == (date(2024, 1, 1), 0)
+    assert (usage["filtered view"].shards_read, usage["filtered view"].retention_days) == (1, 30)

@@ -1,6 +1,7 @@
 """The text rules. All queries are made up, and some are broken on purpose."""
 
 import re
+import time
 from random import Random
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.names import catalog_form, log_form, shard_date
 from shelflife.functions.record_types import field_paths
+from shelflife.functions.sql_filters import filter_text
+from shelflife.functions.sql_names import bare_text
 from shelflife.functions.sql_text import (
     KEYWORDS,
     backquoted_names,
@@ -66,6 +69,23 @@ def test_very_long_texts_are_read_to_their_end(evaluate):
     assert evaluate(query_shape, [text])[text] == f"select {'a.' * 50_000}b in (?) last"
 
 
+def test_unclosed_comments_take_linear_time(evaluate):
+    unclosed = "/* " * 64_000
+    text = f"select * /* gone */ {unclosed}`a/*b` /\ue000* last -- gone"
+    plain = f"select * {unclosed}`a/*b` /\ue000* last"
+    expected = {
+        mentioned_names: ["a", "b", "last"],
+        is_star_query: True,
+        backquoted_names: ["a/*b"],
+        **dict.fromkeys([query_shape, bare_text, filter_text], plain),
+    }
+    started = time.perf_counter()
+    for rule, result in expected.items():
+        assert evaluate(rule, [text])[text] == result
+    # Searching to the end from every opener takes minutes for each rule.
+    assert time.perf_counter() - started < 60
+
+
 def test_star_queries(evaluate):
     stars = ["SELECT*", "select distinct\n*", "SELECT a, *", "SELECT t.* FROM t", "select/**/*"]
     others = ["COUNT(*)", "SELECT a * b", "FROM `d.*`", "preselect *", "'select *'", "-- , *"]
