@@ -10,13 +10,20 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflife.sources import files
+from shelflife.sources.schemas import empty_table
 
 MAX_FOLDERS = 16
+KEY_BUCKETS = 8
+
+
+def key_bucket(key: Sequence[str]) -> Column:
+    """A ``part`` for tables whose keys have no time in them."""
+    return F.pmod(F.xxhash64(*key), KEY_BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -38,17 +45,36 @@ def _folders_to_spare(folders: Sequence[str]) -> int:
     return spared
 
 
+def _winners(rows: DataFrame, version: _Version) -> DataFrame:
+    """The rows of the winning write to each key; for a deleted key, its ``_gone`` marker."""
+    if len(version.folders) == 1:
+        return rows
+    writes = Window.partitionBy(version.key).orderBy(*version.prefer, F.desc("_write"), "_gone")
+    return rows.withColumn("_rank", F.rank().over(writes)).where("_rank = 1").drop("_rank")
+
+
+def _present(winners: DataFrame) -> DataFrame:
+    return winners.where("_gone IS NULL").drop("_write", "_gone")
+
+
 class SavedTable:
     """A table at ``path``, with one writer at a time.
 
     Only ``merge`` needs the ``key``. Of the writes to one key the latest wins, or, if ``prefer``
-    names columns, the one with the smallest values in them.
+    names columns, the one with the smallest values in them. ``part`` is a whole number of few
+    values that follows from a row's key; rows are filed by it, and ``matching`` reads only some.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), prefer: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        prefer: Sequence[str] = (),
+        part: Column | None = None,
     ):
         self.spark, self.path, self.key, self.prefer = spark, path, list(key), list(prefer)
+        self._part = {} if part is None else {"part": part}
         self._versions = f"{path}/_versions"
         self._last_seen: int | None = None
 
@@ -69,13 +95,26 @@ class SavedTable:
         version = self._current()
         if not version.folders:
             raise FileNotFoundError(f"nothing has been saved at {self.path}")
-        rows = self._winners(version, version.folders)
-        return rows.where("_gone IS NULL").drop("_write", "_gone")
+        return _present(_winners(self._stored(version, version.folders), version))
+
+    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The saved rows that agree with any of ``rows`` in the key columns ``on``.
+
+        Only the parts that ``rows`` touch are read, and only the matches are ranked.
+        """
+        version = self._current()
+        touched = {f"part={n}" for n in rows.agg(F.collect_set(self._part["part"])).first()[0]}
+        names = []
+        for folder in version.folders:
+            parts = set(files.child_names(self.spark, f"{self.path}/{folder}", "part=*"))
+            names += [folder] if parts <= touched else [f"{folder}/{p}" for p in parts & touched]
+        matches = self._stored(version, names).join(rows.select(*on).distinct(), list(on), "semi")
+        return _present(_winners(matches, version))
 
     def recent_keys(self) -> DataFrame:
         """Distinct keys, among which are all that the last write touched, read from its folder."""
         version = self._current()
-        return self._winners(version, version.folders[-1:]).select(version.key).distinct()
+        return self._stored(version, version.folders[-1:]).select(version.key).distinct()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -100,23 +139,30 @@ class SavedTable:
         merged = self._write(changes, base.number + 1, base.folders, batches)
         if len(merged.folders) > MAX_FOLDERS:
             spared = _folders_to_spare(merged.folders)
-            folded = self._winners(merged, merged.folders[spared:])
+            folded = _winners(self._stored(merged, merged.folders[spared:]), merged)
             self._write(folded, merged.number + 1, merged.folders[:spared], batches)
 
-    def _winners(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        """The rows of the winning write to each key; for a deleted key, its ``_gone`` marker."""
+    def _stored(self, version: _Version, names: Sequence[str]) -> DataFrame:
         stored = StructType.fromJson(version.schema).add("_write", "long").add("_gone", "boolean")
-        rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
-        if len(folders) == 1:
-            return rows
-        writes = Window.partitionBy(version.key).orderBy(*version.prefer, F.desc("_write"), "_gone")
-        return rows.withColumn("_rank", F.rank().over(writes)).where("_rank = 1").drop("_rank")
+        if not names:
+            return empty_table(self.spark, stored)
+        paths = (f"{self.path}/{name}" for name in names)
+        return self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out to few files, without narrowing the stage that computes them."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", *self._part)
+        cores = self.spark.sparkContext.defaultParallelism
+        files_per_part = -(-cores // KEY_BUCKETS) if self._part else cores
+        return rows.repartition(cores, *self._part, F.pmod(F.hash(*self.key), files_per_part))
 
     def _write(
         self, rows: DataFrame, number: int, keep: Sequence[str] = (), batches: Sequence[str] = ()
     ) -> _Version:
         folder = f"{number:08d}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        filed = self._balanced(rows.withColumns(self._part)) if self.key else rows
+        filed.write.partitionBy(*self._part).parquet(f"{self.path}/{folder}")
         schema = rows.drop("_write", "_gone").schema.jsonValue()
         version = _Version(number, [*keep, folder], batches, self.key, self.prefer, schema)
         description = json.dumps(asdict(version))

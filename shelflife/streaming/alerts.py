@@ -16,6 +16,16 @@ from shelflife.streaming.base import StreamingJob
 READ_WINDOW = timedelta(hours=168)
 _WINDOW_MICROS = READ_WINDOW // timedelta(microseconds=1)
 _WEEK_KEY = [*TABLE_KEY, "week"]
+# Saved rows are filed by time, so that a batch reads only the periods that it touches.
+WEEKS_PER_PART = 4
+
+
+def _week(micros: Column) -> Column:
+    return ((micros - F.pmod(micros, _WINDOW_MICROS)) / _WINDOW_MICROS).cast("long")
+
+
+def _period(week: Column) -> Column:
+    return F.floor(week / WEEKS_PER_PART)
 
 
 class IdleAlertStream(StreamingJob):
@@ -60,10 +70,10 @@ class FlaggedTableAlertStream(StreamingJob):
     planned adaptively, and so the accesses to a hot table are split over tasks.
     """
 
-    key = [*JOB_KEY, *TABLE_KEY]
+    key = [*JOB_KEY, *TABLE_KEY, "start_time"]
 
     def __init__(self, spark: SparkSession, output: str, report: DataFrame, audited_on: date):
-        super().__init__(spark, output)
+        super().__init__(spark, output, _period(_week(epoch_micros("start_time"))))
         self.flagged, self.audited_on = report.select(*TABLE_KEY, "severity_groups"), audited_on
 
     def changes(self, arriving: DataFrame) -> DataFrame:
@@ -71,14 +81,10 @@ class FlaggedTableAlertStream(StreamingJob):
         return logged_accesses(since_audit, *JOB_KEY, "start_time", "user_email")
 
     def save(self, changed: DataFrame) -> None:
-        raised = changed.distinct().join(self.flagged, TABLE_KEY)
-        if self.table.exists():
-            raised = raised.join(self.table.read(), self.key, "anti")
-        self.table.merge(raised.select(*self.key, "start_time", "user_email", "severity_groups"))
-
-
-def _week(micros: Column) -> Column:
-    return ((micros - F.pmod(micros, _WINDOW_MICROS)) / _WINDOW_MICROS).cast("long")
+        with cached(changed.distinct().join(self.flagged, TABLE_KEY)) as raised:
+            if self.table.exists():
+                raised = raised.join(self.table.matching(raised, self.key), self.key, "anti")
+            self.table.merge(raised.select(*self.key, "user_email", "severity_groups"))
 
 
 def _deciding_reads(jobs: DataFrame) -> DataFrame:
@@ -112,12 +118,13 @@ class UnreadWriteStream(StreamingJob):
     comes soon enough. So two times per table and week decide all writes, however hot the table.
     """
 
-    key = JOB_KEY
+    key = [*JOB_KEY, *_WEEK_KEY]
 
     def __init__(self, spark: SparkSession, output: str, as_of: date):
-        super().__init__(spark, output)
+        period, read_key = _period(F.col("week")), [*_WEEK_KEY, "own_week"]
+        super().__init__(spark, output, period)
         self.as_of = as_of
-        self.reads = SavedTable(spark, f"{output}/reads", [*_WEEK_KEY, "own_week"], ["priority"])
+        self.reads = SavedTable(spark, f"{output}/reads", read_key, ["priority"], period)
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         queried = F.when(F.col("query").isNotNull(), F.col("referenced_tables"))
@@ -130,9 +137,9 @@ class UnreadWriteStream(StreamingJob):
         with cached(changed), cached(_deciding_reads(changed)) as new_reads:
             self.reads.merge(new_reads)
             written = writes(changed, F.col("start_time").alias("written_at"), "user_email", week)
-            weeks = written.select(_WEEK_KEY).distinct()
-            unread = _match(written, self.reads.read().join(weeks, _WEEK_KEY, "semi"), "anti")
-            now_read = _match(self.table.read(), new_reads, "semi") if self.table.exists() else None
+            unread, now_read = _match(written, self.reads.matching(written, _WEEK_KEY), "anti"), None
+            if self.table.exists():
+                now_read = _match(self.table.matching(new_reads, _WEEK_KEY), new_reads, "semi")
             self.table.merge(unread, clear=now_read)
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflife.sources.saved_table import SavedTable
@@ -21,9 +21,9 @@ class StreamingJob(ABC):
     key: Sequence[str]
     prefer: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, part: Column | None = None):
         self.spark, self.output = spark, output
-        self.table = SavedTable(spark, f"{output}/result", self.key, self.prefer)
+        self.table = SavedTable(spark, f"{output}/result", self.key, self.prefer, part)
 
     @abstractmethod
     def changes(self, arriving: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ class StreamingJob(ABC):
         return (
             self.changes(reader.parquet(source))
             .writeStream.outputMode("update")
-            .foreachBatch(self._save_batch)
+            .foreachBatch(lambda changed, _batch_id: self.save(changed))
             .option("checkpointLocation", f"{self.output}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -60,7 +60,3 @@ class StreamingJob(ABC):
         if not self.table.exists():
             self.save(self.changes(empty_table(self.spark, INPUTS[self.input_name])))
         return self.result()
-
-    def _save_batch(self, changed: DataFrame, _batch_id: int) -> None:
-        """Save a batch in one file per core at most, however many partitions the state has."""
-        self.save(changed.coalesce(self.spark.sparkContext.defaultParallelism))

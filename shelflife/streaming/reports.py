@@ -11,7 +11,7 @@ from shelflife.operators.accesses import dated_queries, start_date
 from shelflife.operators.last_calls import CALL_KEY, last_calls, total_logs
 from shelflife.operators.unused_tables import unused_tables
 from shelflife.operators.used_columns import column_last_use
-from shelflife.sources.saved_table import SavedTable
+from shelflife.sources.saved_table import SavedTable, key_bucket
 from shelflife.sources.schemas import REPORTS, conform
 from shelflife.streaming.base import StreamingJob
 
@@ -76,9 +76,9 @@ class UnusedTablesStream(StreamingJob):
         as_of: date,
         discount: float | str = 0.0,
     ):
-        super().__init__(spark, output)
+        super().__init__(spark, output, key_bucket(TABLE_KEY))
         self.tables, self.as_of, self.discount = tables, as_of, parse_discount(discount)
-        self.calls = SavedTable(spark, f"{output}/last_calls", CALL_KEY)
+        self.calls = SavedTable(spark, f"{output}/last_calls", CALL_KEY, part=key_bucket(TABLE_KEY))
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         return last_calls(arriving)
@@ -89,10 +89,8 @@ class UnusedTablesStream(StreamingJob):
             self.table.replace(self._graded(self.tables, self.calls.read()))
             return
         called = self.calls.recent_keys()
-        tables, calls, reported = (
-            rows.join(called, TABLE_KEY, "semi")
-            for rows in (self.tables, self.calls.read(), self.table.read())
-        )
+        tables = self.tables.join(called, TABLE_KEY, "semi")
+        calls, reported = (saved.matching(called, TABLE_KEY) for saved in (self.calls, self.table))
         self.table.merge(self._graded(tables, calls), clear=reported)
 
     def _graded(self, tables: DataFrame, calls: DataFrame) -> DataFrame:

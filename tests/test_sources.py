@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from shelflife import Warehouse
 from shelflife.plans import inputs
 from shelflife.sources import files
-from shelflife.sources.saved_table import MAX_FOLDERS, SavedTable
+from shelflife.sources.saved_table import KEY_BUCKETS, MAX_FOLDERS, SavedTable, key_bucket
 from shelflife.sources.schemas import INPUTS, SchemaError
 from shelflife.sources.scratch import CHECKPOINT_SETTING, scratch_table, shared_folder
 from shelflife.sources.tolerant_scan import MAX_REASON_LENGTH, list_sources, scan_sources
@@ -57,6 +57,16 @@ def test_many_merges_are_folded_without_reviving_deleted_rows(spark, tmp_path):
     assert len(table.folders()) <= MAX_FOLDERS
 
 
+def test_a_batch_of_one_key_reads_one_part_of_the_saved_files(spark, rows, tmp_path):
+    table = SavedTable(spark, str(tmp_path), ["k"], part=key_bucket(["k"]))
+    table.replace(rows(*((str(n), 0) for n in range(200))))
+    table.merge(rows(*((str(n), 1) for n in range(1, 200))), clear=rows(("0", 0)))
+    found = table.matching(rows(("7", 9)), ["k"])
+    assert values(found) == [("7", 1)]
+    assert len(found.inputFiles()) * KEY_BUCKETS == len(table.read().inputFiles())
+    assert values(table.matching(rows(("0", 9), ("unknown", 9)), ["k"])) == []
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     files.publish_text(spark, str(tmp_path), "1.json", "first é")
     with pytest.raises(FileExistsError):
