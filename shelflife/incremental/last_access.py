@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import first_by, key_hash, latest_first
 from shelflife.functions.names import JOB_KEY, TABLE_KEY
-from shelflife.sources.saved_table import SavedTable
+from shelflife.operators.layout import union_all
+from shelflife.sources.saved_table import SavedTable, key_bucket
 from shelflife.sources.schemas import empty_table
+from shelflife.sources.scratch import scratch_table
 
 LAST_ACCESS_SCHEMA = (
     "project_id string, dataset_id string, table_id string, first_access timestamp_ntz, "
@@ -14,45 +16,52 @@ LAST_ACCESS_SCHEMA = (
 )
 
 
-def _touched_tables(summaries: DataFrame) -> DataFrame:
-    """One summary for each table of which a new summary is among ``summaries``."""
+def _combined(summaries: DataFrame) -> DataFrame:
+    """One summary per table."""
     combined = summaries.groupBy(key_hash(TABLE_KEY), *TABLE_KEY).agg(
         F.min("first_access").alias("first_access"),
         F.max("last_access").alias("last_access"),
         F.sum("access_count").alias("access_count"),
         first_by("last_job", latest_first("last_access"), "last_job").alias("last_job"),
-        F.bool_or("touched").alias("touched"),
     )
-    return combined.where("touched").drop("key_hash", "touched")
+    return combined.drop("key_hash")
 
 
 class LastAccessTable:
     """One saved row per accessed table, into which named batches of the log are merged."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SavedTable(spark, path, TABLE_KEY)
+        self.table = SavedTable(spark, path, TABLE_KEY, part=key_bucket(TABLE_KEY))
 
     def merge(self, name: str, batch: DataFrame) -> bool:
-        """Merge an ``access_batch`` unless one of that name is in; returns whether it was merged.
+        """Merge the jobs of an ``access_batch`` that are new under its name; False if none is.
 
-        Batches may come in any order, but the copies of one job must come in the same batch.
+        Batches may come in any order, and again after they have grown or partly expired. The
+        copies of one job must come under one name.
         """
         merged = self.table.merged_batches()
         if name in merged:
-            return False
+            earlier = (self._jobs_of(n).read() for n, other in enumerate(merged) if other == name)
+            batch = scratch_table(batch.join(union_all(earlier), JOB_KEY, "anti"))
+            if batch.isEmpty():
+                return False
+        self._jobs_of(len(merged)).replace(batch.select(JOB_KEY))
         summaries = batch.select(
             *TABLE_KEY,
             F.col("start_time").alias("first_access"),
             F.col("start_time").alias("last_access"),
             F.lit(1).alias("access_count"),
             F.struct(*JOB_KEY, "user_email").alias("last_job"),
-            F.lit(True).alias("touched"),
         )
         if merged:
-            summaries = summaries.unionByName(self.table.read(), allowMissingColumns=True)
-        self.table.merge(_touched_tables(summaries), batch=name)
+            summaries = summaries.unionByName(self.table.matching(batch, TABLE_KEY))
+        self.table.merge(_combined(summaries), batch=name)
         return True
 
+    def _jobs_of(self, merge_number: int) -> SavedTable:
+        """The keys of the jobs in one merge. They count only once the table records that merge."""
+        return SavedTable(self.table.spark, f"{self.table.path}/jobs/{merge_number}")
+
     def read(self) -> DataFrame:
         """Each table's first and last access, its number of accesses and its last caller."""
         if not self.table.exists():

@@ -1,7 +1,8 @@
 """Models of use and growth: will a table be needed, how is it used, how big will a dataset get."""
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
@@ -16,10 +17,12 @@ from shelflife.functions.names import DATASET_KEY, TABLE_KEY, shard_date
 from shelflife.operators.accesses import access_days, accesses, started_since
 from shelflife.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 KMEANS_ATTEMPTS = 8
 
 
-def _reuse_examples(days: DataFrame, cutoff: date) -> DataFrame:
+def _reuse_examples(days: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     """Each table accessed before ``cutoff``: what was known then, and whether it was ``reused``."""
     age = age_days("access_date", cutoff)
     idle_days = F.min(F.when(age > 0, age))
@@ -27,7 +30,7 @@ def _reuse_examples(days: DataFrame, cutoff: date) -> DataFrame:
     is_shard = shard_date("table_id").isNotNull().cast("double")
     tables = days.groupBy(TABLE_KEY).agg(
         idle_days.alias("idle_days"),
-        F.bool_or(age.between(1 - QUARTER.days, 0)).alias("reused"),
+        F.bool_or(age.between(1 - horizon, 0)).alias("reused"),
         F.array(*map(F.log1p, [idle_days, *active_days]), is_shard).alias("features"),
     )
     return tables.where("idle_days IS NOT NULL").withColumns(
@@ -35,23 +38,38 @@ def _reuse_examples(days: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _training_examples(known_days: DataFrame, cutoff: date, span: int) -> DataFrame:
+    """Examples with both outcomes, over the longest horizon that a log of ``span`` days allows."""
+    horizon = min(QUARTER.days, span // 2)
+    while horizon:
+        examples = checkpoint(_reuse_examples(known_days, cutoff - timedelta(horizon), horizon))
+        if examples.select("label").distinct().count() == 2:
+            if horizon < QUARTER.days:
+                log.warning("Learning reuse within %d days, as the log shows no more", horizon)
+            return examples
+        horizon //= 2
+    raise ValueError(f"reuse cannot be learned: the log before {cutoff} does not show both outcomes")
+
+
 def predict_reuse(jobs: DataFrame, cutoff: date) -> DataFrame:
     """Each table's ``probability`` of an access in the 90 days from ``cutoff``, and the outcome.
 
     A logistic regression learns from the same question asked 90 days earlier, whose answers were
-    all known before ``cutoff``. If the log is too short to show both answers, the probability
-    simply halves with every 90 idle days.
+    all known before ``cutoff``. A short log is asked about a shorter period, with a warning.
+
+    Raises:
+        ValueError: if no period shows both a table that was reused and one that was not.
     """
     days = checkpoint(access_days(jobs))
-    current = _reuse_examples(days, cutoff)
+    current = _reuse_examples(days, cutoff, QUARTER.days)
     known_days = days.where(F.col("access_date") < cutoff)
-    training = checkpoint(_reuse_examples(known_days, cutoff - QUARTER))
-    if training.select("label").distinct().count() == 2:
-        current = LogisticRegression(regParam=0.01).fit(training).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.pow(0.5, F.col("idle_days") / QUARTER.days)
-    return current.select(*TABLE_KEY, "idle_days", "reused", probability.alias("probability"))
+    span = known_days.agg(F.max(age_days("access_date", cutoff))).first()[0]
+    if span is None:
+        # No table was accessed before the cut-off, so there are no rows to predict.
+        return current.select(*TABLE_KEY, "idle_days", "reused", F.lit(0.0).alias("probability"))
+    model = LogisticRegression(regParam=0.01).fit(_training_examples(known_days, cutoff, span))
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return model.transform(current).select(*TABLE_KEY, "idle_days", "reused", probability)
 
 
 def _best_kmeans(points: DataFrame, clusters: int) -> KMeansModel:

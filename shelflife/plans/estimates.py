@@ -5,8 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.functions.dates import QUARTER, month_start
+from shelflife.incremental.daily_sketches import DailySketches
 from shelflife.operators import models, sketches
-from shelflife.plans.common import AUDIT_DATE, jobs_for_text_work, previous_audit_date, saved_as
+from shelflife.plans.common import (
+    AUDIT_DATE,
+    jobs_for_text_work,
+    output_folder,
+    previous_audit_date,
+)
 from shelflife.sources.warehouse import Warehouse
 
 
@@ -19,8 +25,9 @@ def approx_active_tables_merged(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Save small daily summaries, and estimate from them alone the tables in use per period."""
-    daily = sketches.daily_table_sketches(Warehouse(spark, folder).jobs())
-    return sketches.active_table_estimates(saved_as(daily, output, "daily_table_sketches"))
+    daily = DailySketches(spark, f"{output_folder(spark, output)}/daily_table_sketches")
+    daily.add(Warehouse(spark, folder).jobs())
+    return sketches.active_table_estimates(daily.table.read())
 
 
 def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:

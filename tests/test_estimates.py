@@ -74,12 +74,18 @@ def test_reuse_prediction_beats_the_baselines_without_seeing_later_jobs(spark, s
     assert [row[-1] for row in blind] == pytest.approx(list(probability), abs=1e-9)
 
 
-def test_a_log_too_short_to_learn_from_still_ranks_by_idle_days(warehouse_of):
-    jobs = warehouse_of(job_log=[job("fresh", age=1), job("old", age=90)]).jobs()
-    assert lookup(models.predict_reuse(jobs, AS_OF), "table_id", "probability") == {
-        "fresh": pytest.approx(0.99, abs=0.01),
-        "old": 0.5,
-    }
+def test_a_short_log_is_learned_from_over_a_shorter_period(spark, sample_folder, caplog):
+    jobs = Warehouse(spark, sample_folder).jobs().where(F.col("start_time") >= days_ago(180))
+    predicted = values(models.predict_reuse(jobs, days_ago(90)))
+    idle_days, reused, probability = map(np.array, list(zip(*predicted))[3:])
+    assert area_under_curve(probability, reused) > area_under_curve(-idle_days, reused) - 0.02
+    assert np.mean((probability - reused) ** 2) < reused.var() and "45 days" in caplog.text
+
+
+def test_a_log_with_one_outcome_is_refused(warehouse_of):
+    jobs = warehouse_of(job_log=[job("fresh", age=1), job("old", age=9)]).jobs()
+    with pytest.raises(ValueError, match="cannot be learned"):
+        models.predict_reuse(jobs, AS_OF)
 
 
 def test_clusters_are_settled_and_nearly_as_tight_as_the_best_of_many_tries(spark, sample_folder):

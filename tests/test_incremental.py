@@ -1,9 +1,14 @@
 """The tables that batches extend: late, repeated and half-finished loads."""
 
+from unittest.mock import Mock
+
+import pytest
+
 from shelflife.incremental.access_archive import AccessArchive
 from shelflife.incremental.batches import access_batch
 from shelflife.incremental.catalog_copy import CatalogCopy
 from shelflife.incremental.last_access import LastAccessTable
+from shelflife.plans import estimates, history
 from tests.builders import days_ago, job, moment, table
 from tests.comparing import lookup, values
 
@@ -59,3 +64,25 @@ def test_the_catalog_copy_follows_tables_through_several_merges(spark, warehouse
         "returns": ("created", 7, 7),
     }
     assert values(copy.table.recent_keys(), "table_id") == [("grows",), ("returns",)]
+
+
+@pytest.mark.parametrize("plan", [history.last_access_upsert, estimates.approx_active_tables_merged])
+def test_runs_over_a_moving_log_equal_one_run_over_all_rows(spark, warehouse_of, tmp_path, plan):
+    expired, kept = [job("old", "t", age=200), job("early", age=20)], [job("t", age=20)]
+    arrived = [job("t", "other", age=2), job("tied", age=20), job("t", "delayed", age=25)]
+    plan(spark, warehouse_of(job_log=expired + kept).folder, output=str(tmp_path))
+    moved = warehouse_of(job_log=kept + arrived).folder
+    whole = values(plan(spark, warehouse_of(job_log=expired + kept + arrived).folder))
+    for _ in range(2):
+        assert values(plan(spark, moved, output=str(tmp_path))) == whole
+
+
+def test_a_merge_that_is_cut_short_is_made_up_for(spark, warehouse_of, tmp_path):
+    batch = access_batch(warehouse_of(job_log=[job("t")]).jobs())
+    stopped = LastAccessTable(spark, str(tmp_path))
+    stopped.table.merge = Mock(side_effect=InterruptedError)
+    with pytest.raises(InterruptedError):
+        stopped.merge("june", batch)
+    resumed = LastAccessTable(spark, str(tmp_path))
+    assert resumed.merge("june", batch)
+    assert lookup(resumed.read(), "table_id", "access_count") == {"t": 1}
