@@ -14,7 +14,6 @@ from shelflife.operators.accesses import (
     access_days,
     last_access_dates,
     logged_accesses,
-    outside_reads,
     references,
     start_date,
     started_since,
@@ -22,7 +21,7 @@ from shelflife.operators.accesses import (
     writing_jobs,
 )
 from shelflife.operators.layout import labels_where, union_all, with_presence
-from shelflife.operators.wildcards import covered_tables
+from shelflife.operators.wildcards import covered_tables, with_called_names
 from shelflife.sources.scratch import checkpoint
 
 # The one storage location whose jobs the log holds.
@@ -53,7 +52,16 @@ def table_inventory(jobs: DataFrame, tables: DataFrame, as_of: date) -> DataFram
 def write_only_tables(jobs: DataFrame, tables: DataFrame, as_of: date) -> DataFrame:
     """Tables written in the last 90 days that no job but their writers read, even by wildcard."""
     recent = started_since(jobs, as_of - QUARTER)
-    read = checkpoint(outside_reads(recent).distinct())
+    # A name reads nothing of a table only if all its readers have that very destination.
+    destination = F.array("destination_table")
+    spared = F.when(F.min(destination) == F.max(destination), F.min(destination)[0])
+    readers = references(recent, "destination_table").dropna(subset=TABLE_KEY)
+    called = checkpoint(readers.groupBy(TABLE_KEY).agg(spared.alias("spared")))
+    read = (
+        with_called_names(tables.select(TABLE_KEY), called)
+        .join(called.withColumnRenamed("table_id", "called_as"), [*DATASET_KEY, "called_as"])
+        .where(~F.col("spared").eqNullSafe(F.struct(*TABLE_KEY)))
+    )
     written = (
         writes(recent, start_date("write_date"), "total_bytes_processed")
         .groupBy(TABLE_KEY)
@@ -64,11 +72,7 @@ def write_only_tables(jobs: DataFrame, tables: DataFrame, as_of: date) -> DataFr
         )
     )
     priced = tables.select(*TABLE_KEY, F.zeroifnull(monthly_cost()).alias("monthly_cost"))
-    return (
-        written.join(priced, TABLE_KEY)
-        .join(read, TABLE_KEY, "anti")
-        .join(covered_tables(tables.select(TABLE_KEY), read), TABLE_KEY, "anti")
-    )
+    return written.join(priced, TABLE_KEY).join(read, TABLE_KEY, "anti")
 
 
 def stale_tables_in_use(
