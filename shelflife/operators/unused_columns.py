@@ -129,14 +129,16 @@ def strictly_unused_columns(jobs: DataFrame, columns: DataFrame, as_of: date) ->
     )
 
 
-def unused_column_cost(report: DataFrame, tables: DataFrame, columns: DataFrame) -> DataFrame:
-    """What the columns of an ``unused_columns`` report cost per table, all taken as equally big."""
-    catalog = columns.select(COLUMN_KEY).distinct()
+def unused_column_cost(
+    columns: DataFrame, used: DataFrame, tables: DataFrame, as_of: date
+) -> DataFrame:
+    """What the columns that ``unused_columns`` reports cost per table, all taken as equally big."""
+    catalog = columns.select(COLUMN_KEY).distinct().withColumn("family", catalog_form("table_id"))
+    is_unused = F.expr("match_count = 0 OR old_matches > 0")
     counts = (
-        catalog.withColumn("table_name", catalog_form(full_name()))
-        .join(splittable(report), ["table_name", "column_name"], "left")
+        _with_matches(catalog, used, as_of, "name")
         .groupBy(TABLE_KEY)
-        .agg(F.count("*").alias("column_count"), F.count("severity_group").alias("unused_count"))
+        .agg(F.count("*").alias("column_count"), F.count_if(is_unused).alias("unused_count"))
         .where("unused_count > 0")
     )
     cost = monthly_cost() * F.col("unused_count") / F.col("column_count")

@@ -64,8 +64,7 @@ def unused_column_cost(spark: SparkSession, folder: str, as_of: date = AUDIT_DAT
     """Estimate for each table what its unused columns cost to store."""
     warehouse = Warehouse(spark, folder)
     used = used_columns.used_columns(total_logs(warehouse.jobs()))
-    report = unused_columns.unused_columns(warehouse.columns(), used, as_of)
-    return unused_columns.unused_column_cost(report, warehouse.tables(), warehouse.columns())
+    return unused_columns.unused_column_cost(warehouse.columns(), used, warehouse.tables(), as_of)
 
 
 def resolved_column_usage(spark: SparkSession, folder: str) -> DataFrame:

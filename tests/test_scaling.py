@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife import Warehouse
-from shelflife.operators import co_access, copies, used_columns
+from shelflife.operators import co_access, copies, unused_columns, used_columns
 from shelflife.operators.last_calls import total_logs
 from shelflife.operators.layout import use_all_cores, with_presence
 from shelflife.operators.pairs import ITEMS_PER_BLOCK, ROWS_PER_TILE, pairs_in_array, tiled_join
 from shelflife.operators.ranking import with_running_total
-from tests.builders import columns, job
+from tests.builders import AS_OF, columns, job
 from tests.comparing import values
 
 
@@ -67,6 +67,15 @@ def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, as_if_large, ca
     assert "skew=true" in plan_of(flagged, capsys)
 
 
+def test_the_shards_of_one_family_are_split_when_pricing_columns(spark, as_if_large, capsys):
+    names = ["'p' AS project_id", "'d' AS dataset_id", "'c' AS column_name"]
+    shard = "'f_' || (20000000 + id) AS table_id"
+    shards = spark.range(0, 30_000, 1, 8).selectExpr(*names, shard, "1L AS size_bytes")
+    used = spark.range(9).selectExpr(*names, "'g' || id AS table_id", "current_date last_run_date")
+    cost = unused_columns.unused_column_cost(shards, used, shards, AS_OF)
+    assert len(cost.collect()) == 30_000 and "skew=true" in plan_of(cost, capsys)
+
+
 def test_running_totals_cross_partitions_without_a_single_task(spark, as_if_large, capsys):
     ranked = with_running_total(spark.range(1, 1001), "id", F.desc("id"))
     assert "SinglePartition" not in plan_of(ranked, capsys)
