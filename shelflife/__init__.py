@@ -1,7 +1,7 @@
 """Shelflife finds the tables and columns of a data warehouse that nobody uses, and their cost."""
 
-from shelflife.audit import Audit, read_report
+from shelflife.audit import Audit, audit_tables, read_report
 from shelflife.session import build_session
 from shelflife.sources.warehouse import Warehouse
 
-__all__ = ["Audit", "Warehouse", "build_session", "read_report"]
+__all__ = ["Audit", "Warehouse", "audit_tables", "build_session", "read_report"]

@@ -7,12 +7,15 @@
 
 The log is read once; later steps work from the saved reports. Each report is replaced in one
 step, so a stopped audit leaves all of them readable and is finished by simply running it again.
+Sources that were skipped are saved beside the reports, as ``skipped_sources``.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +28,17 @@ from shelflife.operators.layout import union_all, use_all_cores
 from shelflife.operators.unused_columns import MATCH_KEYS, unused_columns
 from shelflife.operators.unused_tables import unused_tables
 from shelflife.operators.used_columns import used_columns
+from shelflife.sources.named_table import database_folder, publish_table
 from shelflife.sources.saved_table import SavedTable
 from shelflife.sources.schemas import REPORTS, conform
+from shelflife.sources.tolerant_scan import is_read_failure
 from shelflife.sources.warehouse import CATALOG_KEY, Warehouse
 
 log = logging.getLogger(__name__)
 
 TABLE_CHECK, COLUMN_CHECK = "unused_tables", "unused_columns"
 CHECKS = (TABLE_CHECK, COLUMN_CHECK)
+SKIPPED = "skipped_sources"
 
 
 class Audit:
@@ -70,6 +76,7 @@ class Audit:
         self.discount = parse_discount(discount)
         self.as_of = as_of or today()
         self.warehouse, self.output, self.datasets, self.match = warehouse, output, datasets, match
+        self._saved_skips: dict[str, str] | None = None
 
     def run(self) -> dict[str, DataFrame]:
         """Save all reports of the chosen checks, and return them by name as they were saved."""
@@ -83,34 +90,63 @@ class Audit:
         raise ValueError(f"the checks {sorted(self.checks)} give no report {report!r}")
 
     def _steps(self) -> Iterator[tuple[str, DataFrame]]:
-        warehouse = self.warehouse
-        jobs = warehouse.jobs(required=[*JOB_KEY, "start_time", "query", "referenced_tables"])
-        calls = self._save("total_logs", total_logs(jobs))
+        calls = self._save("total_logs", self._total_logs)
         yield "total_logs", calls
-
         if TABLE_CHECK in self.checks:
-            tables = warehouse.tables(required=[*TABLE_KEY, "creation_time", "size_bytes"])
-            findings = unused_tables(self._in_scope(tables), calls, self.as_of, self.discount)
-            yield "unused_tables", self._save("unused_tables", findings)
-
+            yield "unused_tables", self._save("unused_tables", self._unused_tables, calls)
         if COLUMN_CHECK in self.checks:
-            used = self._save("used_columns", used_columns(use_all_cores(calls, *TABLE_KEY)))
+            used = self._save("used_columns", used_columns, use_all_cores(calls, *TABLE_KEY))
             yield "used_columns", used
-            columns = warehouse.columns(required=[*CATALOG_KEY, "column_name"])
-            findings = unused_columns(self._in_scope(columns), used, self.as_of, self.match)
-            yield "unused_columns", self._save("unused_columns", findings)
+            yield "unused_columns", self._save("unused_columns", self._unused_columns, used)
+
+    def _total_logs(self) -> DataFrame:
+        return total_logs(self.warehouse.jobs([*JOB_KEY, "start_time", "query", "referenced_tables"]))
+
+    def _unused_tables(self, calls: DataFrame) -> DataFrame:
+        tables = self.warehouse.tables(required=[*TABLE_KEY, "creation_time", "size_bytes"])
+        return unused_tables(self._in_scope(tables), calls, self.as_of, self.discount)
+
+    def _unused_columns(self, used: DataFrame) -> DataFrame:
+        columns = self.warehouse.columns(required=[*CATALOG_KEY, "column_name"])
+        return unused_columns(self._in_scope(columns), used, self.as_of, self.match)
 
     def _in_scope(self, catalog: DataFrame) -> DataFrame:
         if self.datasets is None:
             return catalog
         return catalog.join(self.datasets, DATASET_KEY, "semi")
 
-    def _save(self, report: str, rows: DataFrame) -> DataFrame:
+    def _save(self, report: str, build: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+        """Save a report. If a source breaks in the middle, start the report again without it."""
         table = SavedTable(self.warehouse.spark, f"{self.output}/{report}")
-        table.replace(conform(rows, REPORTS[report]))
+        try:
+            table.replace(conform(build(*inputs), REPORTS[report]))
+        except (PySparkException, Py4JJavaError) as error:
+            if not (is_read_failure(error) and self.warehouse.skip_damaged_sources()):
+                raise
+            log.warning("Repeating %s without damaged sources; see %s", report, SKIPPED)
+            return self._save(report, build, *inputs)
         log.info("Saved %s", table.path)
+        self._save_skipped()
         return table.read()
 
+    def _save_skipped(self) -> None:
+        if self._saved_skips != self.warehouse.skipped:
+            table = SavedTable(self.warehouse.spark, f"{self.output}/{SKIPPED}")
+            table.replace(self.warehouse.skipped_sources())
+            self._saved_skips = dict(self.warehouse.skipped)
+
+
+def audit_tables(
+    spark: SparkSession, inputs: Mapping[str, str], database: str, checks: Iterable[str], **options
+) -> None:
+    """Audit the tables that ``inputs`` names into report tables in ``database``.
+
+    ``options`` are those of ``Audit``.
+    """
+    output = f"{database_folder(spark, database)}/_audit"
+    Audit(Warehouse(spark, inputs=inputs), output, checks, **options).run()
+    publish_reports(spark, output, database)
+
 
 def read_report(spark: SparkSession, output: str, report: str) -> DataFrame:
     """A report as the last audit into ``output`` saved it."""
@@ -118,12 +154,10 @@ def read_report(spark: SparkSession, output: str, report: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, output: str, database: str) -> None:
-    """Point a view in ``database`` at each report saved in ``output``, for SQL and dashboards."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    for report in REPORTS:
-        for folder in SavedTable(spark, f"{output}/{report}").folders():
-            schema, path = (name.replace("`", "``") for name in (database, folder))
-            spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{report} AS TABLE parquet.`{path}`")
+    """Offer each report that is saved in ``output`` as an ordinary table in ``database``."""
+    for report in [*REPORTS, SKIPPED]:
+        if (saved := SavedTable(spark, f"{output}/{report}")).exists():
+            publish_table(saved.read(), database, report)
 
 
 def summarise(reports: dict[str, DataFrame]) -> DataFrame:

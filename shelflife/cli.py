@@ -38,7 +38,7 @@ def _call_with(target: Callable, *arguments, **offered):
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse(spark, args.metadata)
+    warehouse = Warehouse(spark, args.metadata, listed=args.listed)
     chosen = args.datasets and spark.createDataFrame(args.datasets, DATASET_KEY)
     options = {"discount": args.discount, "as_of": args.as_of, "match": args.match}
     saved = Audit(warehouse, args.output, args.checks, datasets=chosen, **options).run()
@@ -95,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--discount", type=parse_discount, default=0.0, help="fraction off annual costs")
     option("--datasets", nargs="+", type=_dataset, help="check only these, as project.dataset")
     option("--match", choices=MATCH_KEYS, default="name", help="how columns find their uses")
-    option("--database", help="also offer the reports as views in this database")
+    option("--database", help="also offer the reports as tables in this database")
+    option("--listed", action="store_true", help="read only the listed projects and datasets")
 
     option = command("run", _run, "run one analysis, and save its result if there is an output")
     option("plan", choices=PLANS, metavar="ANALYSIS")

@@ -51,6 +51,15 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(f"another writer published {folder}/{name} first")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder under ``parent``; that new folder is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

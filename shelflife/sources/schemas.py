@@ -1,7 +1,10 @@
 """The declared schemas of the metadata tables and of the audit's reports."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
@@ -97,6 +100,8 @@ REPORTS = {
     ),
 }
 
+SKIPPED_SOURCES = "item string, source string, status string, reason string"
+
 
 class SchemaError(ValueError):
     """An input lacks a needed column, or has it in a wrong type."""
@@ -140,3 +145,21 @@ def schema_problems(
             stored = found[field.name].dataType.simpleString()
             problems.append(f"{field.name} is {stored}, not {field.dataType.simpleString()}")
     return problems
+
+
+def as_declared(rows: DataFrame, declared: StructType, required: Sequence[str] = ()) -> DataFrame:
+    """A table as a Parquet reader would give it: absent columns are null, and times are UTC."""
+    problems = schema_problems(rows.schema, declared, allow_missing=True)
+    problems += [f"{name} is missing" for name in required if name not in rows.columns]
+    if problems:
+        raise SchemaError("; ".join(problems))
+
+    def column(field: StructField) -> Column:
+        if field.name not in rows.columns:
+            return F.lit(None).cast(field.dataType)
+        if rows.schema[field.name].dataType == TimestampType():
+            since_epoch = f"unix_micros({field.name}) * INTERVAL 1 MICROSECOND"
+            return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}")
+        return F.col(field.name)
+
+    return rows.select(*(column(field).alias(field.name) for field in declared)).to(declared)

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflife.sources.files import child_names, escape_glob
@@ -20,6 +21,7 @@ from shelflife.sources.schemas import SchemaError, empty_table, schema_problems
 log = logging.getLogger(__name__)
 
 MAX_REASON_LENGTH = 200
+MISSING = "there is no such source"
 # The folder name that Spark writes for an empty partition value.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -28,11 +30,12 @@ SourceName = tuple[str, ...]
 
 @dataclass(frozen=True)
 class Scan:
-    """The readable sources' rows and the columns found in them, and why others were skipped."""
+    """The readable sources' rows, columns and paths, and why others were skipped."""
 
     rows: DataFrame
     columns: set[str]
     skipped: dict[SourceName, str]
+    paths: dict[SourceName, str]
 
 
 def list_sources(spark: SparkSession, root: str, keys: Sequence[str]) -> dict[SourceName, str]:
@@ -63,9 +66,9 @@ def scan_sources(
     a file that is no Parquet, or has a column in a wrong type is skipped whole and logged.
     """
     present = list_sources(spark, root, keys)
-    names = list(present if wanted is None else wanted)
-    skipped = {name: "there is no such source" for name in names if name not in present}
-    readable, columns = [], set()
+    names = list(present if wanted is None else dict.fromkeys(wanted))
+    skipped = {name: MISSING for name in names if name not in present}
+    readable, columns = {}, set()
 
     # One Spark job checks the footers of a whole group; only a group that fails is halved.
     groups = [[name for name in names if name in present]]
@@ -73,7 +76,7 @@ def scan_sources(
         paths = [escape_glob(present[name]) for name in group]
         try:
             columns |= {*keys, *_stored_columns(spark, paths, schema)}
-            readable += paths
+            readable |= dict(zip(group, paths))
         except (PySparkException, Py4JJavaError, SchemaError) as error:
             if len(group) == 1:
                 skipped[group[0]] = _root_cause(error)[:MAX_REASON_LENGTH]
@@ -83,9 +86,35 @@ def scan_sources(
         log.warning("Skipping %s in %s: %s", ".".join(name), root, reason)
 
     if not readable:
-        return Scan(empty_table(spark, schema), columns, skipped)
-    rows = spark.read.schema(schema).option("basePath", root).parquet(*readable)
-    return Scan(rows.select(schema.names).fillna("", list(keys)), columns, skipped)
+        return Scan(empty_table(spark, schema), columns, skipped, readable)
+    rows = spark.read.schema(schema).option("basePath", root).parquet(*readable.values())
+    return Scan(rows.select(schema.names).fillna("", list(keys)), columns, skipped, readable)
+
+
+def is_read_failure(error: Exception) -> bool:
+    """Whether a job failed because a file broke while it was being read."""
+    return "FAILED_READ_FILE" in str(error)
+
+
+def damaged_sources(
+    spark: SparkSession, root: str, keys: Sequence[str], scan: Scan
+) -> dict[SourceName, str]:
+    """The sources of a scan whose files open, but give fewer rows than their footers promise.
+
+    One pass finds them all. It reads past the damage only to count; no such rows are ever used.
+    """
+    if not scan.paths:
+        return {}
+    reader = spark.read.schema(scan.rows.schema).options(basePath=root, ignoreCorruptFiles=True)
+    rows = reader.parquet(*scan.paths.values()).fillna("", list(keys))
+    promised = rows.groupBy(*keys).agg(F.count("*").alias("promised"))
+    # The checksum is selected only so that every column has to be decoded.
+    decoded = rows.groupBy(*keys).agg(F.count("*").alias("read"), F.bit_xor(F.xxhash64("*")))
+    short = promised.join(decoded, list(keys), "left").where("zeroifnull(read) < promised")
+    return {
+        tuple(row[: len(keys)]): f"only {row.read or 0} of its {row.promised} rows can be read"
+        for row in short.collect()
+    }
 
 
 def _folder_value(folder: str) -> str:

@@ -1,15 +1,22 @@
-"""The metadata of one warehouse, exported as Parquet tables into one folder."""
+"""The metadata of one warehouse, as Parquet in one folder, named tables or DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.names import TABLE_KEY
+from shelflife.functions.names import DATASET_KEY, TABLE_KEY
 from shelflife.sources.files import child_names
-from shelflife.sources.schemas import INPUTS, SchemaError, schema_problems
-from shelflife.sources.tolerant_scan import Scan, scan_sources
+from shelflife.sources.schemas import (
+    INPUTS,
+    SKIPPED_SOURCES,
+    SchemaError,
+    as_declared,
+    schema_problems,
+    small_table,
+)
+from shelflife.sources.tolerant_scan import MISSING, Scan, SourceName, damaged_sources, scan_sources
 
 # The inputs that may be kept as one source per project or dataset, and the columns that name it.
 SOURCE_KEYS = {
@@ -24,22 +31,35 @@ _TO_TABLE_KEY = dict(zip(CATALOG_KEY, TABLE_KEY))
 class Warehouse:
     """Reads ``<folder>/<input>.parquet``, a file or a folder, with the input's declared schema.
 
+    ``inputs`` gives a table name or a DataFrame for any input that is not in the folder.
+
     Where an input is split by project or dataset, the parts that cannot be read are skipped, and
-    ``skipped`` holds the reason for each. An input of which nothing can be read is an error: going
-    on without the log would make every table look unused.
+    ``skipped`` holds the reason for each. With ``listed``, only the sources in the project and
+    dataset listings are read, and those that are absent are named too. Without it, an input of
+    which nothing can be read is an error: going on without the log makes every table look unused.
 
     A declared schema reads a missing column as nulls, without complaint. Columns passed as
     ``required`` are checked instead, and a ``SchemaError`` names those missing or of a wrong type.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        inputs: Mapping[str, str | DataFrame] | None = None,
+        listed: bool = False,
+    ):
+        self.spark, self.inputs, self.listed = spark, dict(inputs or {}), listed
+        if unknown := self.inputs.keys() - INPUTS.keys():
+            raise ValueError(f"unknown inputs {sorted(unknown)}; expected some of {list(INPUTS)}")
+        self.folder = folder and str(folder).rstrip("/")
         self.skipped: dict[str, str] = {}
         self._scans: dict[str, Scan] = {}
 
     def path(self, name: str) -> str:
         """Where an input lies."""
+        if self.folder is None:
+            raise ValueError(f"the input {name} was not given, and there is no folder to look in")
         return f"{self.folder}/{name}.parquet"
 
     def jobs(self, required: Sequence[str] = ()) -> DataFrame:
@@ -76,14 +96,54 @@ class Warehouse:
 
     def on(self, day: date) -> "Warehouse":
         """The warehouse as an audit would have seen it on an earlier snapshot date."""
-        return _PastWarehouse(self.spark, self.folder, day)
+        return _PastWarehouse(self, day)
+
+    def skip_damaged_sources(self) -> bool:
+        """Read the split inputs in use right through, and skip what breaks; False if nothing does."""
+        skipped_before = len(self.skipped)
+        for name, scan in list(self._scans.items()):
+            if damaged := damaged_sources(self.spark, self.path(name), SOURCE_KEYS[name], scan):
+                self._note_skipped(name, damaged)
+                self._scan(name, [source for source in scan.paths if source not in damaged])
+        return len(self.skipped) > skipped_before
+
+    def skipped_sources(self) -> DataFrame:
+        """``skipped`` as a table, with each source's ``status``: missing or unreadable."""
+        rows = [
+            (*source.split(":", 1), "missing" if reason == MISSING else "unreadable", reason)
+            for source, reason in self.skipped.items()
+        ]
+        return small_table(self.spark, SKIPPED_SOURCES, rows)
 
     def _read(self, name: str, required: Sequence[str] = ()) -> DataFrame:
+        if name in self.inputs:
+            given = self.inputs[name]
+            found = self.spark.table(given) if isinstance(given, str) else given
+            rows = as_declared(found, INPUTS[name], required)
+        else:
+            rows = self._read_files(name, required)
+        is_whole = self.listed and name in SOURCE_KEYS and name not in self._scans
+        return self._listed_rows(name, rows) if is_whole else rows
+
+    def _listing(self, name: str) -> DataFrame:
+        """The names of an input's listed sources, in its own key columns."""
+        listed, keys = self.projects().select("project_id"), SOURCE_KEYS[name]
+        if len(keys) > 1:
+            listed = self.datasets().select(DATASET_KEY).join(listed, "project_id", "semi")
+        return listed.distinct().toDF(*keys)
+
+    def _listed_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        listing, keys = self._listing(name), SOURCE_KEYS[name]
+        absent = listing.join(rows.select(keys).distinct(), keys, "anti").collect()
+        self._note_skipped(name, dict.fromkeys(absent, MISSING))
+        return rows.join(listing, keys, "semi").select(rows.columns)
+
+    def _read_files(self, name: str, required: Sequence[str]) -> DataFrame:
         path, scan, problems = self.path(name), self._split_scan(name), []
         rows = scan.rows if scan else self.spark.read.schema(INPUTS[name]).parquet(path)
-        if scan:
+        if scan and scan.paths:
             problems = [f"{column} is missing" for column in required if column not in scan.columns]
-        elif required:
+        elif required and not scan:
             stored = self.spark.read.parquet(path, mergeSchema=True).schema
             problems = schema_problems(stored, rows.select(*required).schema)
         if problems:
@@ -94,17 +154,23 @@ class Warehouse:
         """The readable sources of an input, checked once; None if the input is not split."""
         path, keys = self.path(name), SOURCE_KEYS.get(name)
         if name not in self._scans and keys and child_names(self.spark, path, f"{keys[0]}=*"):
-            scan = scan_sources(self.spark, path, keys, INPUTS[name])
-            if not scan.columns:
-                raise OSError(f"no source in {path} can be read")
-            self.skipped |= {f"{name}:{'.'.join(part)}": why for part, why in scan.skipped.items()}
-            self._scans[name] = scan
+            self._scan(name, list(map(tuple, self._listing(name).collect())) if self.listed else None)
         return self._scans.get(name)
 
+    def _scan(self, name: str, wanted: list[SourceName] | None) -> None:
+        scan = scan_sources(self.spark, self.path(name), SOURCE_KEYS[name], INPUTS[name], wanted)
+        if not scan.paths and not self.listed:
+            raise OSError(f"no source in {self.path(name)} can be read")
+        self._note_skipped(name, scan.skipped)
+        self._scans[name] = scan
+
+    def _note_skipped(self, name: str, reasons: Mapping[SourceName, str]) -> None:
+        self.skipped |= {f"{name}:{'.'.join(source)}": why for source, why in reasons.items()}
+
 
 class _PastWarehouse(Warehouse):
-    def __init__(self, spark: SparkSession, folder: str, day: date):
-        super().__init__(spark, folder)
+    def __init__(self, present: Warehouse, day: date):
+        super().__init__(present.spark, present.folder, present.inputs, present.listed)
         self.day = day
 
     def jobs(self, required: Sequence[str] = ()) -> DataFrame:

@@ -1,14 +1,18 @@
 """The audit's rules on hand-made rows, and how it treats its arguments, inputs and reports."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelflife import Audit, Warehouse, read_report
+from shelflife import Audit, Warehouse, audit_tables, read_report
 from shelflife.audit import CHECKS, summarise
 from shelflife.plans import audits
 from shelflife.plans.definitions import load_definitions
+from shelflife.sources.named_table import publish_table
 from shelflife.sources.schemas import REPORTS, SchemaError
+from shelflife.sources.warehouse import SOURCE_KEYS
 from tests.builders import AS_OF, columns, days_ago, job, table, write_rows, write_warehouse
 from tests.comparing import assert_matches_sql, database, lookup, values
 
@@ -148,6 +152,62 @@ def test_unreadable_projects_and_datasets_are_skipped_and_named(spark, tmp_path)
     assert set(warehouse.skipped) == {"job_log:bad", "warehouse_tables:p.bad"}
 
 
+def damage_pages(path: Path) -> None:
+    """Corrupt a file made up for the test, so that it still opens but cannot be read."""
+    content = path.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    path.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+
+
+def test_listed_sources_that_are_damaged_or_absent_are_skipped_whole_and_saved(spark, tmp_path):
+    def write_source(name: str, folder: str, rows: list[dict], file: str = "0") -> Path:
+        path = tmp_path / f"{name}.parquet" / folder / f"{file}.parquet"
+        write_rows(path, name, rows, SOURCE_KEYS[name])
+        return path
+
+    write_source("job_log", "job_project=p", [job("t", age=100)])
+    write_source("job_log", "job_project=half", [job("t")])
+    write_source("warehouse_tables", "project_id=p/dataset_id=d", [table("t")])
+    damage_pages(write_source("job_log", "job_project=half", [job("t")], "1"))
+    damage_pages(write_source("job_log", "job_project=unlisted", [job("t")]))
+    damage_pages(write_source("warehouse_tables", "project_id=p/dataset_id=bad", [table("u")]))
+    folder = write_warehouse(
+        tmp_path,
+        warehouse_columns=columns("t", "x") + columns("unlisted.t", "x"),
+        warehouse_projects=[{"project_id": name} for name in ("p", "half", "absent")],
+        warehouse_datasets=[{"project_id": "p", "dataset_id": name} for name in ("d", "bad")],
+    )
+    reports = Audit(Warehouse(spark, folder, listed=True), f"{folder}/out", CHECKS, as_of=AS_OF).run()
+    assert values(reports["unused_tables"], "full_table", "severity_groups") == [("p.d.t", "3 months unused")]
+    assert values(reports["unused_columns"], "table_name") == [("p.d.t",)]
+    assert values(read_report(spark, f"{folder}/out", "skipped_sources")) == [
+        ("job_log", "absent", "missing", "there is no such source"),
+        ("job_log", "half", "unreadable", "only 1 of its 2 rows can be read"),
+        ("warehouse_columns", "p.bad", "missing", "there is no such source"),
+        ("warehouse_tables", "p.bad", "unreadable", "only 0 of its 1 rows can be read"),
+    ]
+
+
+def test_named_tables_in_and_out(spark, warehouse_of):
+    given = warehouse_of(job_log=[job("t", age=100.01)], warehouse_tables=[table("t"), table("u")])
+    zoned = F.expr("timestamp(string(start_time) || 'Z')")
+    given.jobs().withColumn("start_time", zoned).drop("job_type").createOrReplaceTempView("my_log")
+    inputs = {"job_log": "my_log", "warehouse_tables": given.tables()}
+    for as_of, unused in [(AS_OF, [("t",), ("u",)]), (days_ago(30), [("u",)])]:
+        audit_tables(spark, inputs, "named_reports", "unused_tables", as_of=as_of)
+        folder = f"{spark.catalog.getDatabase('named_reports').locationUri}/unused_tables"
+        assert values(spark.table("named_reports.unused_tables"), "table_id") == unused
+        assert values(spark.read.parquet(folder, recursiveFileLookup=True), "table_id") == unused
+    assert values(spark.table("named_reports.total_logs"), "last_run_date") == [(days_ago(101),)]
+
+
+def test_a_table_of_someone_else_is_never_superseded(spark):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(FileExistsError):
+        publish_table(spark.range(1), "default", "precious")
+    assert spark.table("precious").count() == 3
+
+
 def test_a_log_without_queries_is_refused_rather_than_calling_everything_unused(spark, tmp_path):
     write_rows(tmp_path / "job_log.parquet", "job_log", [job("t")], without=["query"])
     with pytest.raises(SchemaError, match="query is missing"):

@@ -24,7 +24,7 @@ def test_audit_then_show(spark, common, tmp_path, capsys):
     assert "6 months unused" in capsys.readouterr().out
 
 
-def test_published_views_follow_each_audit(spark, common):
+def test_published_tables_follow_each_audit(spark, common):
     audit = ["audit", *common, "--checks", "unused_tables", "--database", "storage_audit"]
     for scope, findings in [([], 2), (["--datasets", "p.d"], 1)]:
         main([*audit, *scope])
