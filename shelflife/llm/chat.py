@@ -36,7 +36,9 @@ PART_FIELDS = {
 
 def escape(text: Column) -> Column:
     """Double each backslash, and put one after the first character of each control string."""
-    openings = "|".join(f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in CONTROL_STRINGS)
+    openings = "|".join(
+        f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in CONTROL_STRINGS
+    )
     return F.regexp_replace(F.coalesce(text, F.lit("")), rf"\\|{openings}", r"$0\\")
 
 
@@ -73,7 +75,9 @@ class PartVisitor:
         return self.placeholder("image", part, across * down)
 
     def visit_audio(self, part: Column) -> Column:
-        return self.placeholder("audio", part, self._units(part["seconds"]) * self.tokens_per_second)
+        return self.placeholder(
+            "audio", part, self._units(part["seconds"]) * self.tokens_per_second
+        )
 
     def visit_document(self, part: Column) -> Column:
         return self.placeholder("document", part, self._units(part["pages"]) * self.tokens_per_page)

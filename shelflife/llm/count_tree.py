@@ -36,9 +36,10 @@ def _packing_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
 
 
 class CountTree:
-    """A packed R-tree of the ``members`` of ``points``; node ``i`` has the children from ``i * FANOUT``.
+    """A packed R-tree of the ``members`` of ``points``.
 
-    Of a rectangle's lower corner the bound needs only the least set size, so only that is kept.
+    The children of node ``i`` start at ``i * FANOUT``. Of a rectangle's lower corner the bound
+    needs only the least set size, so only that is kept.
     """
 
     def __init__(self, points: np.ndarray, members: np.ndarray):
@@ -58,7 +59,8 @@ class CountTree:
             nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
             nodes = nodes[nodes < len(corners)]
             overlap = np.minimum(corners[nodes], point).sum(axis=1)
-            nodes = nodes[is_similar(overlap, size, np.maximum(least_sizes[nodes], overlap), percent)]
+            best_sizes = np.maximum(least_sizes[nodes], overlap)
+            nodes = nodes[is_similar(overlap, size, best_sizes, percent)]
         return self._members[nodes]
 
 

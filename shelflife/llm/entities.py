@@ -1,4 +1,4 @@
-"""Detecting personal data in text with built-in functions, and naming the entity behind a mention."""
+"""Detecting personal data with built-in functions, and naming the entity behind a mention."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,13 +7,15 @@ from shelflife.llm.expressions import choose, let
 
 # Common given names, by script and by the gender that they usually go with.
 GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Camille Carmen Claudia Elizabeth Emily Emma Fatima Jennifer Jessica
-        Julia Laura Linda Lucía Maria Mary Olivia Patricia Priya Sarah Sophie Susan Ursula Yuki""",
+    ("Latin", "female"): """Alice Camille Carmen Claudia Elizabeth Emily Emma Fatima Jennifer
+        Jessica Julia Laura Linda Lucía Maria Mary Olivia Patricia Priya Sarah Sophie Susan Ursula
+        Yuki""",
     ("Latin", "male"): """Ahmed Carlos Daniel David François Giovanni Hiroshi James John José Joseph
         Juan Klaus Lukas Michael Miguel Mohammed Paul Peter Pierre Rahul Richard Robert William""",
     ("Latin", "either"): "Alex Casey Dominique Jamie Morgan Riley Robin Sam",
     ("Cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    ("Cyrillic", "male"): """Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел
+        Сергей""",
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος",
 }

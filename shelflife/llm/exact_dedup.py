@@ -72,7 +72,7 @@ def _digest_table(docs: DataFrame) -> DataFrame:
 
 
 def _heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
-    """The ``winner`` and ``group_size`` of each truly frequent digest: ``counters`` rows at most."""
+    """The ``winner`` and ``group_size`` of each truly frequent digest; ``counters`` at most."""
     row_count = digests.count()
     items = digests.withColumn("item", F.xxhash64("digest"))
     candidates = scratch_table(frequent_candidates(items, row_count, counters))

@@ -40,7 +40,9 @@ _NEIGHBOURS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 _YEAR, _MONTH, _DAY = "(?:19|20)?[0-9]{2}", "(?:0[1-9]|1[0-2])", "(?:0[1-9]|[12][0-9]|3[01])"
 _DATES = {re.compile("(?=((?:19|20)[0-9]{2}))"): log10(200)} | {
     re.compile(rf"(?=({first}([-/._]?){second}\2{third}))"): log10(200 * 366)
-    for first, second, third in [(_YEAR, _MONTH, _DAY), (_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR)]
+    for first, second, third in [
+        (_YEAR, _MONTH, _DAY), (_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR)
+    ]
 }
 
 Match = tuple[int, int, str, float]
@@ -107,7 +109,9 @@ def cheapest_split(value: str, ranks: dict[str, int]) -> tuple[float, list[tuple
     for end, character in enumerate(value, 1):
         open_cost, open_start = min((open_cost, open_start), (best[-1][0] + SEGMENT_COST, end - 1))
         open_cost += _brute_force_cost(character)
-        options = [(best[s][0] + SEGMENT_COST + cost, s, kind) for s, _, kind, cost in ending_at[end]]
+        options = [
+            (best[s][0] + SEGMENT_COST + cost, s, kind) for s, _, kind, cost in ending_at[end]
+        ]
         best.append(min([(open_cost, open_start, "brute"), *options]))
 
     segments, end = [], len(value)

@@ -33,7 +33,7 @@ LEAST_WEIGHT = 512
 
 
 def _token_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each row's ``n_shingles``; if it could have a link, also its ``tokens`` and their ``digest``."""
+    """Each row's ``n_shingles``; if it could link, also its ``tokens`` and their ``digest``."""
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, PART_BYTES):
@@ -67,18 +67,22 @@ def _nodes(sets: DataFrame) -> DataFrame:
 
 
 def _block_members(nodes: DataFrame, percent: int) -> DataFrame:
-    """Each ``node`` in each ``block`` of its prefix. It ``probes`` where it could be the smaller set.
+    """Each ``node`` in each ``block`` of its prefix. It ``probes`` where it may be the smaller.
 
     Tokens are ordered by their number of holders. Those with one holder come first and take up
     places in the prefix, but lead to no block. The smaller set of a pair has the shorter prefix.
     """
     postings = nodes.select("node", "size", F.explode("tokens").alias("token"))
-    tokens = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("node").alias("block"))
+    tokens = postings.groupBy("token").agg(
+        F.count("*").alias("holders"), F.min("node").alias("block")
+    )
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token", "block")))
     shared = (
         postings.join(splittable(tokens.where("holders > 1")), "token")
         .groupBy("node", "size")
-        .agg(by_rarity.block.alias("blocks"), (F.sum("holders") / F.col("size")).alias("centrality"))
+        .agg(
+            by_rarity.block.alias("blocks"), (F.sum("holders") / F.col("size")).alias("centrality")
+        )
     )
 
     def prefix(least_overlap: Column) -> Column:
@@ -87,7 +91,9 @@ def _block_members(nodes: DataFrame, percent: int) -> DataFrame:
 
     size = F.col("size")
     long, short = prefix(size * percent / 100), prefix(size * 2 * percent / (100 + percent))
-    sized = shared.withColumns({"short": F.size(short), "weight": F.greatest(size, F.lit(LEAST_WEIGHT))})
+    sized = shared.withColumns(
+        {"short": F.size(short), "weight": F.greatest(size, F.lit(LEAST_WEIGHT))}
+    )
     placed = sized.select("*", F.posexplode(long).alias("place", "block"))
     return scratch_table(
         placed.selectExpr("block", "node", "weight", "centrality", "place < short AS probes")
@@ -103,7 +109,7 @@ def _open_tile(rows: pa.Table, percent: int) -> tuple[Tile, np.ndarray]:
 
 
 def _label_tiles(tiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Merge the labels of linked nodes in each ``tile``. A label is a node, an anchor if it can be."""
+    """Merge the labels of linked nodes in each ``tile``. A label is a node, best an anchor."""
 
     def merge(rows: pa.Table) -> pa.Table:
         tile, probes = _open_tile(rows, percent)
@@ -182,7 +188,7 @@ def _connecting_links(members: DataFrame, nodes: DataFrame, percent: int) -> Dat
     members = scratch_table(members.join(splittable(blocks.where("has_pairs")), "block"))
     tiles = members.withColumn("is_anchor", F.expr("array_contains(anchors, node)")).selectExpr(
         "block",
-        "explode(if(is_anchor, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))) AS tile",
+        "explode(if(is_anchor, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))) tile",
         "node",
         "node AS label",
         "probes OR is_anchor AS probes",
@@ -235,8 +241,9 @@ def find_near_copies(
     ``percent``. ``count_links`` adds ``n_links``; that has to verify every pair of different sets
     in a group, which takes quadratic work.
 
-    A null text, or one without words, links with nothing. Repeated rows link like any copies. A null
-    id names a component only if it has no other. Other columns are ignored; no rows give no rows.
+    A null text, or one without words, links with nothing. Repeated rows link like any copies. A
+    null id names a component only if it has no other. Texts of any length are read whole, other
+    columns are ignored, and no rows give no rows.
     """
     return _classified(docs, width, percent, count_links).select(
         "doc_id",

@@ -33,7 +33,9 @@ class LatentSpace:
         """
         rows = np.zeros(len(idf), np.int32)
         rows[vocabulary] = np.arange(1, len(vocabulary) + 1)
-        sketch = np.random.default_rng(0).standard_normal((len(vocabulary) + 1, rank + OVERSAMPLING))
+        sketch = np.random.default_rng(0).standard_normal(
+            (len(vocabulary) + 1, rank + OVERSAMPLING)
+        )
         for _ in range(POWER_STEPS + 1):
             frame = np.pad(np.linalg.qr(sketch[1:]).Q, ((1, 0), (0, 0))).astype(np.float32)
             space = cls(idf, rows, frame)

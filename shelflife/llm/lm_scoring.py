@@ -1,8 +1,8 @@
 """Scoring documents with a log-bilinear language model that is trained on the whole corpus.
 
 A text's tokens are its words (as by ``Words.between_spaces``) and one end. The base model gives a
-token the probability (c + 0.1) / (N + 0.1 (V + 1)), from exact counts. The neural model predicts the
-frequent tokens and one more for all the rest, which share it as in the base model. So both are
+token the probability (c + 0.1) / (N + 0.1 (V + 1)), from exact counts. The neural model predicts
+the frequent tokens and one more for all the rest, which share it as in the base model. So both are
 distributions over the same tokens, and their scores can be compared.
 """
 
@@ -51,7 +51,7 @@ class _Lexicon:
 
 
 class _Tokens:
-    """The tokens of some texts as places in a lexicon; the place after its last is for all others."""
+    """The tokens of some texts as places in a lexicon; the place after its last is for the rest."""
 
     def __init__(self, batch: pa.RecordBatch, lexicon: _Lexicon):
         self.words, word_counts = word_strings(batch)
@@ -60,7 +60,9 @@ class _Tokens:
         places = self.word_places.fill_null(len(lexicon.words)).to_numpy()
         self.places = np.insert(places, np.cumsum(word_counts), END)
         # Ends fill the context before each text, so that none reaches into the previous one.
-        self._at = ranges(self.offsets[:-1] + CONTEXT * np.arange(1, len(batch) + 1), word_counts + 1)
+        self._at = ranges(
+            self.offsets[:-1] + CONTEXT * np.arange(1, len(batch) + 1), word_counts + 1
+        )
 
     def examples(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The model's contexts and tokens, in order, a bounded number at a time."""
@@ -85,7 +87,7 @@ def _lexicon(counts: DataFrame, ends: int, token_count: int, vocabulary_size: in
 
 
 def _train_stage(docs: DataFrame, lexicon: _Lexicon, model: LogBilinearModel) -> np.ndarray:
-    """The new weights: each task learns from its partition, and the changes are averaged by tokens."""
+    """The new weights: each task learns from its partition, and the changes are averaged."""
 
     def learn(batches: Batches) -> Iterator[pa.RecordBatch]:
         local, squares, seen = deepcopy(model), np.full_like(model.weights, FIRST_SQUARES), 0
@@ -148,7 +150,9 @@ class CorpusModel:
             share[: lexicon.modelled] = 0
             for batch in small_batches(batches, PART_BYTES):
                 tokens = _Tokens(batch, lexicon)
-                logs = np.concatenate([neural.log_probabilities(*some) for some in tokens.examples()])
+                logs = np.concatenate(
+                    [neural.log_probabilities(*some) for some in tokens.examples()]
+                )
                 unlisted = tokens.words.filter(tokens.word_places.is_null()).combine_chunks()
                 unlisted_counts = tokens.per_text(tokens.places == len(lexicon.words))
                 yield pa.record_batch(

@@ -44,7 +44,7 @@ def _log_softmax_at(vectors: np.ndarray, predictions: np.ndarray, chosen: np.nda
 class LogBilinearModel:
     """A model of tokens numbered from 0, with the given positive ``frequencies``.
 
-    All ``weights`` lie in one flat array. ``contexts`` have ``CONTEXT`` rows and a column per token.
+    All ``weights`` lie in one flat array. ``contexts`` have one column per token.
     """
 
     def __init__(self, frequencies: np.ndarray):
@@ -65,11 +65,12 @@ class LogBilinearModel:
         ]
         self.weights = np.zeros(sum(rows * columns for rows, columns in self._shapes), np.float32)
         inputs, positions, outputs = self._tables(self.weights)
-        inputs[:] = outputs[:-1, : self.size] = np.random.default_rng(0).normal(0, 0.05, inputs.shape)
+        inputs[:] = np.random.default_rng(0).normal(0, 0.05, inputs.shape)
+        outputs[:-1, : self.size] = inputs
         positions[:] = np.eye(DIMENSIONS).repeat(CONTEXT, axis=1)
 
     def _tables(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Context vectors, position matrices, and the vectors and biases of tokens, then classes."""
+        """Context vectors, position matrices, and output vectors of tokens, then classes."""
         ends = np.cumsum([rows * columns for rows, columns in self._shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), self._shapes)]
 
@@ -82,7 +83,7 @@ class LogBilinearModel:
         return stacked, predictions
 
     def _contrasts(self, tokens: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-        """Output columns: each token and its class, then noise tokens of that class, noise classes."""
+        """Output columns: a token, its class, noise from that class, and noise classes."""
         classes = tokens // self._class_size
         first, count = self._class_slots[classes], np.diff(self._class_slots)[classes]
         draws = chance.integers(0, 1 << 32, (2, NOISE_SAMPLES, len(tokens)))
@@ -108,9 +109,13 @@ class LogBilinearModel:
         return gradient
 
     def learn(
-        self, contexts: np.ndarray, tokens: np.ndarray, squares: np.ndarray, chance: np.random.Generator
+        self,
+        contexts: np.ndarray,
+        tokens: np.ndarray,
+        squares: np.ndarray,
+        chance: np.random.Generator,
     ) -> None:
-        """One pass of Adagrad over the tokens; ``squares`` is its running sum, shaped as ``weights``."""
+        """One pass of Adagrad over the tokens; ``squares`` is its running sum per weight."""
         steps = ceil(len(tokens) / BATCH_TOKENS)
         for step in range(steps):
             some_contexts = np.ascontiguousarray(contexts[:, step::steps])

@@ -79,7 +79,8 @@ def _platt_weights(features: np.ndarray, is_good: np.ndarray) -> tuple[float, ..
 
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """Up to ``per_class`` labelled texts of each class, numbered by ``draw`` in a random order."""
-    verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("good"))
+    usable = labels.where("quality IN (0, 1)")
+    verdicts = usable.groupBy("doc_id").agg(F.min("quality").alias("good"))
     present = scratch_table(verdicts.join(docs.select("doc_id"), "doc_id", "semi"))
     shuffled = present.orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = [

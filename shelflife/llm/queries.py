@@ -91,7 +91,9 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its personal data replaced, under the key in ``SURROGATE_KEY_SETTING``."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if key is None:
-        logging.getLogger(__name__).warning("%s is unset: using a public key", SURROGATE_KEY_SETTING)
+        logging.getLogger(__name__).warning(
+            "%s is unset: using a public key", SURROGATE_KEY_SETTING
+        )
     replaced = replace_entities(read_table(spark, folder), key or "for trials only")
     return replaced.withColumn("kinds", F.array_join("kinds", ","))
 

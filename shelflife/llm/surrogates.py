@@ -42,7 +42,9 @@ def _draw(seed: Column, place: Column, options: Column | int) -> Column:
 
 def _letter(like: Column, seed: Column, place: Column) -> Column:
     """A consonant at even places and a vowel at odd ones, in the script of ``like`` or in Latin."""
-    in_script = [F.when(like.rlike(rf"\p{{Is{s}}}"), F.lit([*both])) for s, both in ALPHABETS.items()]
+    in_script = [
+        F.when(like.rlike(rf"\p{{Is{s}}}"), F.lit([*both])) for s, both in ALPHABETS.items()
+    ]
     return let(
         F.coalesce(*in_script, F.lit([*ALPHABETS["Latin"]]))[place % 2],
         lambda letters: F.substring(letters, _draw(seed, place, F.length(letters)) + 1, 1),
@@ -135,7 +137,9 @@ def _written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
         "email": F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate),
         "ip": surrogate,
     }
-    return F.coalesce(choose(kind, by_kind), F.array_join(F.transform(F.split(mention, ""), fill), ""))
+    return F.coalesce(
+        choose(kind, by_kind), F.array_join(F.transform(F.split(mention, ""), fill), "")
+    )
 
 
 def _later_attempts(entities: DataFrame, key: str) -> DataFrame:
@@ -156,7 +160,7 @@ def _later_attempts(entities: DataFrame, key: str) -> DataFrame:
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
-    """Per row: ``doc_id``, the ``text`` with surrogates, ``n_mentions`` and their ``kinds`` in order.
+    """Per row: ``doc_id``, the ``text`` with surrogates, ``n_mentions`` and their ``kinds``.
 
     Keep ``key`` secret, and with it the query plans, which show it. Distinctness holds within one
     call. A text without mentions is unchanged, and a null text stays null. Ids may be null or

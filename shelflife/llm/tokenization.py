@@ -72,8 +72,8 @@ class PieceModel:
 
         within_words = all(" " not in piece.lstrip(" ") for piece in ids)
         spelled_out = set("".join(ids)) <= ids.keys()
-        agrees = spelled_out and list(model.encoder().encode([f" {_PROBE}"])) == library.encode([_PROBE])
-        if not (within_words and agrees):
+        agrees = next(model.encoder().encode([f" {_PROBE}"])) == library.encode(_PROBE)
+        if not (within_words and spelled_out and agrees):
             raise ValueError(f"{path} is not a BPE model with byte fallback that keeps text as is")
         return model
 
@@ -169,7 +169,9 @@ def encode(
     def convert(batches: Batches) -> Iterator[pa.RecordBatch]:
         codec = _Codec(model)
         for doc_ids, ids, offsets in codec.encode(batches):
-            columns = {"doc_id": doc_ids, "n_tokens": np.diff(offsets), "ids": as_column(ids, offsets)}
+            columns = {
+                "doc_id": doc_ids, "n_tokens": np.diff(offsets), "ids": as_column(ids, offsets)
+            }
             if with_decoded:
                 columns["decoded"] = codec.decode(ids, offsets)
             yield pa.record_batch(columns)
@@ -189,7 +191,9 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
         codec = _Codec(model)
         for batch in batches:
             ids = batch["ids"]
-            text = codec.decode(ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy()))
+            text = codec.decode(
+                ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())
+            )
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": text})
 
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>").alias("ids")

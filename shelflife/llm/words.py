@@ -61,7 +61,8 @@ class Words:
         more = (self.lengths[long] - 1) >> 3
         skipped = ranges(1, more) << 3
         left = np.repeat(self.lengths[long], more) - skipped
-        rest = chunks[np.repeat(self.starts[long], more) + skipped] & _LOW_BYTES[np.minimum(left, 8)]
+        rest = chunks[np.repeat(self.starts[long], more) + skipped]
+        rest &= _LOW_BYTES[np.minimum(left, 8)]
         placed = scramble(rest + scramble(skipped.view(np.uint64)))
         hashes[long] += np.add.reduceat(placed, offsets_of(more)[:-1])
         return hashes + self.lengths.view(np.uint64)
@@ -76,7 +77,7 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 
 def word_strings(batch: pa.RecordBatch) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """The words between spaces of a batch's texts, laid end to end, and each text's number of them."""
+    """The words between spaces of a batch's texts, end to end, and each text's number of them."""
     strings, counts = [], [np.zeros(0, np.int64)]
     for part in small_batches([batch], 1 << 18):
         words = Words.between_spaces(part["text"])

@@ -24,7 +24,8 @@ def prose(count: int, seed: int) -> str:
 def edited(text: str, edits: int, seed: int) -> str:
     """The text with some of its words replaced."""
     changed = text.split(" ")
-    for at, word in zip(random.Random(seed).sample(range(len(changed)), edits), words(edits, -seed)):
+    places = random.Random(seed).sample(range(len(changed)), edits)
+    for at, word in zip(places, words(edits, -seed)):
         changed[at] = f"{word}x"
     return " ".join(changed)
 

@@ -40,7 +40,9 @@ def test_randomised_svd_finds_the_leading_subspace(spark):
     chance = np.random.default_rng(1)
     terms = np.array([1 + row % 5 * 12 + chance.choice(12, 8, replace=False) for row in range(600)])
     idf = chance.uniform(1, 2, 61).astype(np.float32)
-    rows = spark.createDataFrame([(row, 1.0) for row in terms.tolist()], "terms array<int>, mass double")
+    rows = spark.createDataFrame(
+        [(row, 1.0) for row in terms.tolist()], "terms array<int>, mass double"
+    )
     space = LatentSpace.fit(rows, idf, np.arange(1, 61), rank=5)
     matrix = np.zeros((600, 61))
     np.put_along_axis(matrix, terms, space.unit_weights(terms), axis=1)
@@ -48,7 +50,10 @@ def test_randomised_svd_finds_the_leading_subspace(spark):
 
 
 def test_wording_order_and_answers(spark):
-    half_reworded = "Which stream flows past the old town before he finally meets a northern bay near six small huts"
+    half_reworded = (
+        "Which stream flows past the old town before he finally meets "
+        "a northern bay near six small huts"
+    )
     cases = {
         1: QUESTION.upper().replace(" ", " — "),
         2: edited(QUESTION, 5, 1),
@@ -60,7 +65,9 @@ def test_wording_order_and_answers(spark):
         8: "Name any seven of the rare birds that eat alpine beetles.",
         9: f"{'spam ' * 333}{QUESTION}{' spam' * 333}",
     }
-    items = [(1, QUESTION, "Blue Ombra"), (2, "Name seven rare alpine beetles", None), (3, "the", None)]
+    items = [
+        (1, QUESTION, "Blue Ombra"), (2, "Name seven rare alpine beetles", None), (3, "the", None)
+    ]
     benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
     planted = [(n, f"{prose(70 + n, n)} {text} {prose(50, n + 20)}") for n, text in cases.items()]
     found = find_leaks(documents(spark, CLEAN + planted), benchmark, LeakSearch(block_probes=1))
@@ -77,7 +84,9 @@ def test_odd_rows(spark):
     items = [(None, QUESTION), (None, QUESTION), (2, None), (3, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     long = f"{prose(150_000, 1)} {QUESTION}"
-    rows = [(1, None), (2, ""), (3, QUESTION), (3, QUESTION), (3, "clean"), (None, long), (None, "ka")]
+    rows = [
+        (1, None), (2, ""), (3, QUESTION), (3, QUESTION), (3, "clean"), (None, long), (None, "ka")
+    ]
     docs = documents(spark, rows)
     expected = [(1, 0), (2, 0), (3, 0), (3, 1), (3, 1), (None, 0), (None, 1)]
     assert values(find_leaks(docs, benchmark), "doc_id", "n_items") == expected
@@ -94,17 +103,25 @@ def test_sample_corpus_has_exactly_its_verbatim_leaks(spark, sample_folder):
 
     benchmark = queries.read_table(spark, sample_folder, "benchmark")
     items = [plain(text) for (text,) in values(benchmark, "text")]
-    docs = [(n, plain(t)) for n, t in values(queries.read_table(spark, sample_folder), "doc_id", "text")]
+    docs = [
+        (n, plain(t)) for n, t in values(queries.read_table(spark, sample_folder), "doc_id", "text")
+    ]
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in docs]
-    assert values(queries.benchmark_leaks(spark, sample_folder), "doc_id", "contaminated") == expected
+    assert values(
+        queries.benchmark_leaks(spark, sample_folder), "doc_id", "contaminated"
+    ) == expected
 
 
 def test_recall_against_checking_every_passage(spark):
     chance = random.Random(1)
     items = [(n, prose(chance.randint(15, 60), 1000 + n)) for n in range(230)]
     reworded = [edited(text, len(text.split()) * 3 // 10, n) for n, text in items]
-    planted = [(n, f"{prose(20 + n % 16, n)} {text} {prose(20, 500 + n)}") for n, text in enumerate(reworded)]
-    docs, benchmark = documents(spark, planted), spark.createDataFrame(items, "item_id long, text string")
+    planted = [
+        (n, f"{prose(20 + n % 16, n)} {text} {prose(20, 500 + n)}")
+        for n, text in enumerate(reworded)
+    ]
+    docs = documents(spark, planted)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
     retrieved, exhaustive = (
         set(values(find_leaks(docs, benchmark, settings).where("contaminated"), "doc_id"))
         for settings in (LeakSearch(), LeakSearch(min_cosine=-np.inf))

@@ -61,7 +61,9 @@ def test_tree_keeps_all_similar_sets_and_prunes_most_others():
     assert sum(map(len, candidates)) < len(sizes) ** 2 / 4
 
 
-@pytest.mark.parametrize(("is_cramped", "count_links"), [(False, False), (True, False), (True, True)])
+@pytest.mark.parametrize(
+    ("is_cramped", "count_links"), [(False, False), (True, False), (True, True)]
+)
 def test_matches_brute_force(spark, monkeypatch, is_cramped, count_links):
     if is_cramped:
         monkeypatch.setattr(jaccard_join, "TILE_TOKENS", 6 * jaccard_join.LEAST_WEIGHT)

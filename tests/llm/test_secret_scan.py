@@ -50,7 +50,9 @@ def test_split_is_the_cheapest_of_all(parts):
     ]
     for start in range(len(value)):
         for end in range(start + 1, len(value) + 1):
-            matches.append((start, end, "", sum(map(guess_cost._brute_force_cost, value[start:end]))))
+            matches.append(
+                (start, end, "", sum(map(guess_cost._brute_force_cost, value[start:end])))
+            )
 
     def totals(at: int) -> list[float]:
         if at == len(value):
@@ -92,8 +94,11 @@ def test_fixed_shapes_match_plain_patterns(spark, sample_folder, tmp_path):
     extra = documents(spark, [(-1, tricky[0]), (-2, tricky[1]), (-3, None)])
     docs = queries.read_table(spark, sample_folder).unionByName(extra, allowMissingColumns=True)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    shapes = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    shapes = [
+        ("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+    ]
 
     def expected(text: str) -> tuple:
         spans = sorted(

@@ -33,7 +33,8 @@ def brute_force(texts: list[str], width: int = 100) -> list[tuple[list, bytes]]:
 @given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abab" * 5, b"\0" * 9]), min_size=1))
 def test_index_agrees_with_sorting_all_suffixes(parts):
     data = b"".join(parts)
-    text, order = np.frombuffer(data, np.uint8), sorted(range(len(data) + 1), key=lambda i: data[i:])
+    text = np.frombuffer(data, np.uint8)
+    order = sorted(range(len(data) + 1), key=lambda i: data[i:])
     assert suffix_array(text).tolist() == order
     sources, lengths = RunLengthIndex(text).matching_statistics(30)
     for before, at in zip(order, order[1:]):
@@ -49,7 +50,9 @@ def test_repetition_adds_hardly_any_runs():
 @pytest.mark.parametrize("is_cramped", [False, True])
 def test_matches_brute_force(spark, monkeypatch, is_cramped):
     if is_cramped:
-        limits = {"MAX_HOME_BYTES": 1500, "SHARD_BYTES": 900, "MAX_OCCURRENCES": 3, "HASHED_AT_ONCE": 77}
+        limits = {
+            "MAX_HOME_BYTES": 1500, "SHARD_BYTES": 900, "MAX_OCCURRENCES": 3, "HASHED_AT_ONCE": 77
+        }
         for name, limit in limits.items():
             monkeypatch.setattr(substring_dedup, name, limit)
         monkeypatch.setattr("shelflife.llm.documents.MAX_BROADCAST_BYTES", -1)
@@ -95,6 +98,12 @@ def test_no_rows(spark):
 def test_sample_corpus(spark, sample_folder):
     docs = values(queries.read_table(spark, sample_folder), "doc_id", "text")
     assert values(queries.repeated_strings(spark, sample_folder)) == [
-        (doc_id, size := len(text.encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            size := len(text.encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for (doc_id, text), (spans, kept) in zip(docs, brute_force([text for _, text in docs]))
     ]

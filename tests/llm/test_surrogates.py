@@ -37,7 +37,9 @@ def test_names_keep_gender_and_coreference(replaced):
     full, titled, family, given, relative, doctor = replaced[0]
     assert (full, titled) == (f"{given} {family}", f"Ms. {family}") and family != "Lopez"
     assert given in set(GIVEN_NAMES["Latin", "female"].split()) - {"Maria"}
-    assert relative.removesuffix(f" {family}") in set(GIVEN_NAMES["Latin", "male"].split()) - {"John"}
+    assert relative.removesuffix(f" {family}") in set(
+        GIVEN_NAMES["Latin", "male"].split()
+    ) - {"John"}
     assert re.fullmatch("Dr. [A-Z][a-z]+", doctor) and doctor[4:] not in ("Okafor", family)
     assert replaced[6] == [f"We met {full}."]
 
@@ -93,7 +95,9 @@ def test_odd_rows(spark):
     found = values(replace_entities(documents(spark, rows), "key"), "doc_id", "text", "n_mentions")
     email = found[2][1]
     assert email != "a@b.org"
-    assert found == [(1, None, 0), (2, "", 0), (3, email, 1), (3, email, 1), (None, long + email, 1)]
+    assert found == [
+        (1, None, 0), (2, "", 0), (3, email, 1), (3, email, 1), (None, long + email, 1)
+    ]
     assert replace_entities(documents(spark, []), "key").isEmpty()
 
 
@@ -101,7 +105,9 @@ def test_sample_corpus_changes_only_in_its_personal_data(spark, sample_folder):
     private = re.compile(r"[\w.]+@[\w.]*\w|\+1 \(\d+\) [\d-]+|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+")
     before = queries.read_table(spark, sample_folder).select("doc_id", F.col("text").alias("old"))
     result = queries.surrogate_texts(spark, sample_folder)
-    assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString()
+    )
     for old, new in values(result.join(before, "doc_id"), "old", "text"):
         assert private.split(old) == private.split(new)
         assert not any(found in new for found in private.findall(old))
