@@ -100,7 +100,8 @@ class Audit:
             yield "unused_columns", self._save("unused_columns", self._unused_columns, used)
 
     def _total_logs(self) -> DataFrame:
-        return total_logs(self.warehouse.jobs([*JOB_KEY, "start_time", "query", "referenced_tables"]))
+        jobs = self.warehouse.jobs(required=[*JOB_KEY, "start_time", "query", "referenced_tables"])
+        return total_logs(jobs)
 
     def _unused_tables(self, calls: DataFrame) -> DataFrame:
         tables = self.warehouse.tables(required=[*TABLE_KEY, "creation_time", "size_bytes"])

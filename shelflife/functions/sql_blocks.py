@@ -32,7 +32,9 @@ _BEFORE_SOURCE = re.compile(r"\b(?:from|join|using) *$", re.IGNORECASE)
 _BETWEEN_QUERIES = ("", "union", "intersect", "except")
 
 # Brackets with all that they hold, up to five deep.
-BRACKETS = reduce(lambda inner, _: rf"[(\[](?:[^()\[\]`]++|`[^`]*`|{inner})*+[)\]]", range(5), "(?!)")
+BRACKETS = reduce(
+    lambda inner, _: rf"[(\[](?:[^()\[\]`]++|`[^`]*`|{inner})*+[)\]]", range(5), "(?!)"
+)
 LATE_CLAUSES = "group|having|qualify|order|limit"
 
 
@@ -43,7 +45,9 @@ def up_to(words: str = "(?!)", signs: str = "") -> str:
 
 def comma_separated(text: Column) -> Column:
     """The items of a list that ``up_to`` matched, empty ones included."""
-    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G *+({up_to(signs=',')}),"), 1)
+    return F.regexp_extract_all(
+        F.concat(text, F.lit(",")), F.lit(rf"\G *+({up_to(signs=',')}),"), 1
+    )
 
 
 _AFTER_SOURCES = f"set|where|{LATE_CLAUSES}"
@@ -128,7 +132,7 @@ def split_blocks(text: str) -> list[tuple]:
 
 
 def _flat_blocks(text: str) -> Column:
-    """What ``split_blocks`` gives for a flat statement: its opening, and the one block after that."""
+    """What ``split_blocks`` gives for a flat statement: its opening and its one SELECT."""
     opening, select, items, sources, rest = (
         F.regexp_extract(F.rtrim(text, F.lit("; ")), _FLAT, group) for group in range(1, 6)
     )

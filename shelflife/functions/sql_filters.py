@@ -24,6 +24,7 @@ _DAYS_AGO = (
     r"(?:date|timestamp)_sub\( ?current_\w+(?:\(\))? ?, ?interval \d{1,5} day(?: ?\))++"
 )
 _VALUE = rf"(?>{_DAYS_AGO}|(?:date|timestamp)? ?(?:{_QUOTED_DATE}|\( ?{_QUOTED_DATE} ?\)))"
+_TWO_SIDED = rf"between {_VALUE} ?& ?{_VALUE}|in ?\((?: ?{_VALUE} ?,?)++\)"
 
 
 def filter_text(query: Column | str) -> Column:
@@ -36,14 +37,16 @@ def _conjuncts(condition: Column) -> Column:
     """The AND terms of a condition, without their parentheses; none if it has an OR at its top."""
     terms = F.regexp_extract_all(condition, F.lit(rf"(?i)\G({up_to('and')})(?:and|\z)"), 1)
     bare = F.transform(
-        F.array_remove(terms, ""), lambda term: F.regexp_replace(F.trim(term), rf"\A\(({up_to()})\)\z", "$1")
+        F.array_remove(terms, ""),
+        lambda term: F.regexp_replace(F.trim(term), rf"\A\(({up_to()})\)\z", "$1"),
     )
     return F.when(condition.rlike(rf"(?i)\A{up_to('or')}\z"), bare).otherwise(F.array())
 
 
 def where_terms(clauses: str) -> Column:
     """The conditions that a block's WHERE clause puts on every row; BETWEEN's AND becomes ``&``."""
-    where = rf"(?i)\A{up_to('where')}where({up_to(f'{LATE_CLAUSES}|window|union|intersect|except')})"
+    ends = f"{LATE_CLAUSES}|window|union|intersect|except"
+    where = rf"(?i)\A{up_to('where')}where({up_to(ends)})"
     condition = F.regexp_extract(clauses, rf"{where}(?![(\[`])", 1)
     for pattern, replacement in [
         (r"(?i)(?<![\w.`])case\b", "case("),
@@ -72,7 +75,7 @@ def filter_bounds(terms: str, column: str, qualifiers: Column, day: str) -> tupl
         return F.coalesce(relative, F.regexp_extract(value, "['\"](.*)['\"]", 1))
 
     def bounds(sign: str, mirrored: str, widest) -> Column:
-        rest = rf"(?:{sign}=?|=) ?{_VALUE}|between {_VALUE} ?& ?{_VALUE}|in ?\((?: ?{_VALUE} ?,?)++\)"
+        rest = rf"(?:{sign}=?|=) ?{_VALUE}|{_TWO_SIDED}"
         comparison = rf"(?i)\A(?:{subject} ?(?:{rest})|{_VALUE} ?(?:{mirrored}=?|=) ?{subject}) ?\z"
 
         def bound(term: Column) -> Column:

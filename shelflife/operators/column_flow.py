@@ -132,7 +132,9 @@ def _positions_past_stars(copies: DataFrame, columns: DataFrame) -> DataFrame:
         .repartition("statement_id")
         .withColumn("is_known", is_known)
         .where(F.col("output") != STAR)
-        .withColumn("position", F.when(F.col("is_known"), F.dense_rank().over(in_list.orderBy(slot))))
+        .withColumn(
+            "position", F.when(F.col("is_known"), F.dense_rank().over(in_list.orderBy(slot)))
+        )
         .withColumn("position", F.coalesce("position", F.min("position").over(namesakes)))
     )
 

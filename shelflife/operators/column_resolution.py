@@ -66,7 +66,9 @@ def _tables_called(name: Column) -> Column:
     ending = F.concat(F.lit("."), name)
     logged = F.filter("referenced_tables", lambda table: full_name(table).endswith(ending))
     parts = F.split(F.concat("job_project", ending), r"\.")
-    own = F.struct(*(F.try_element_at(parts, F.lit(n)).alias(k) for n, k in enumerate(TABLE_KEY, -3)))
+    own = F.struct(
+        *(F.try_element_at(parts, F.lit(n)).alias(k) for n, k in enumerate(TABLE_KEY, -3))
+    )
     is_foreign = (F.size(logged) > 0) & ~F.array_contains(logged, own)
     return F.when(is_foreign, F.array_distinct(logged)).otherwise(F.array(own))
 
@@ -153,7 +155,8 @@ def _routed(names: DataFrame) -> DataFrame:
     readings = """concat(
         transform(
             filter(aliased, source -> source.scope = aliased[0].scope),
-            source -> (if(size(path) = 1, array('*'), slice(path, 2, size(path))) AS rest, source AS s)),
+            source -> (if(size(path) = 1, array('*'), slice(path, 2, size(path))) AS rest,
+                       source AS s)),
         transform(
             filter(visible, source -> (size(path) = 1 OR size(path) > 1 AND size(aliased) = 0)
                                       AND (path[0] != '*' OR source.scope = scopes[0])),
@@ -219,7 +222,7 @@ def _follow_subqueries(uses: DataFrame, routed: DataFrame) -> DataFrame:
 
 
 def _in_nearest_scope(uses: DataFrame, columns: DataFrame) -> DataFrame:
-    """Of a name's candidates in several scopes, those in the innermost scope that has the column."""
+    """Of a name's candidates in several scopes, those in the innermost that has the column."""
     catalog = columns.select(*TABLE_KEY, ascii_lower("column_name").alias("name"))
     contested = uses.where("rivals IS NOT NULL")
     if contested.isEmpty():
@@ -227,7 +230,8 @@ def _in_nearest_scope(uses: DataFrame, columns: DataFrame) -> DataFrame:
     known = with_called_names(catalog, contested).withColumn("table_id", F.col("called_as"))
     nearest = F.max("scope").over(Window.partitionBy("statement_id", "block", "rivals"))
     confirmed = contested.join(known, [*TABLE_KEY, "name"], "semi").withColumn("nearest", nearest)
-    return uses.where("rivals IS NULL").union(confirmed.where("scope = nearest").select(uses.columns))
+    winners = confirmed.where("scope = nearest").select(uses.columns)
+    return uses.where("rivals IS NULL").union(winners)
 
 
 def trace_names(statements: DataFrame, columns: DataFrame) -> DataFrame:
@@ -263,8 +267,8 @@ def trace_names(statements: DataFrame, columns: DataFrame) -> DataFrame:
             "true AS leads",
         )
     )
-    traced = _follow_subqueries(uses, routed).select("*", "table.*").drop("subquery", "table", "seen")
-    return _in_nearest_scope(traced, columns)
+    traced = _follow_subqueries(uses, routed).select("*", "table.*")
+    return _in_nearest_scope(traced.drop("subquery", "table", "seen"), columns)
 
 
 def bind_to_catalog(uses: DataFrame, columns: DataFrame) -> DataFrame:

@@ -48,7 +48,9 @@ def _training_examples(known_days: DataFrame, cutoff: date, span: int) -> DataFr
                 log.warning("Learning reuse within %d days, as the log shows no more", horizon)
             return examples
         horizon //= 2
-    raise ValueError(f"reuse cannot be learned: the log before {cutoff} does not show both outcomes")
+    raise ValueError(
+        f"reuse cannot be learned: the log before {cutoff} does not show both outcomes"
+    )
 
 
 def predict_reuse(jobs: DataFrame, cutoff: date) -> DataFrame:

@@ -37,7 +37,9 @@ def _with_deep_arrivals(levels: list[DataFrame], edges: DataFrame) -> DataFrame:
         .selectExpr("block", "node", "bits", "depth + value AS depth")
     )
     by_depth = Window.partitionBy("block", "node").orderBy("depth")
-    earlier = F.zeroifnull(F.bit_or("bits").over(by_depth.rowsBetween(Window.unboundedPreceding, -1)))
+    earlier = F.zeroifnull(
+        F.bit_or("bits").over(by_depth.rowsBetween(Window.unboundedPreceding, -1))
+    )
     return (
         union_all([*levels, onwards])
         .groupBy("block", "node", "depth")

@@ -99,7 +99,7 @@ class Warehouse:
         return _PastWarehouse(self, day)
 
     def skip_damaged_sources(self) -> bool:
-        """Read the split inputs in use right through, and skip what breaks; False if nothing does."""
+        """Read the split inputs in use right through, and skip what breaks; False if none does."""
         skipped_before = len(self.skipped)
         for name, scan in list(self._scans.items()):
             if damaged := damaged_sources(self.spark, self.path(name), SOURCE_KEYS[name], scan):
@@ -154,7 +154,8 @@ class Warehouse:
         """The readable sources of an input, checked once; None if the input is not split."""
         path, keys = self.path(name), SOURCE_KEYS.get(name)
         if name not in self._scans and keys and child_names(self.spark, path, f"{keys[0]}=*"):
-            self._scan(name, list(map(tuple, self._listing(name).collect())) if self.listed else None)
+            wanted = list(map(tuple, self._listing(name).collect())) if self.listed else None
+            self._scan(name, wanted)
         return self._scans.get(name)
 
     def _scan(self, name: str, wanted: list[SourceName] | None) -> None:

@@ -137,7 +137,8 @@ class UnreadWriteStream(StreamingJob):
         with cached(changed), cached(_deciding_reads(changed)) as new_reads:
             self.reads.merge(new_reads)
             written = writes(changed, F.col("start_time").alias("written_at"), "user_email", week)
-            unread, now_read = _match(written, self.reads.matching(written, _WEEK_KEY), "anti"), None
+            unread = _match(written, self.reads.matching(written, _WEEK_KEY), "anti")
+            now_read = None
             if self.table.exists():
                 now_read = _match(self.table.matching(new_reads, _WEEK_KEY), new_reads, "semi")
             self.table.merge(unread, clear=now_read)

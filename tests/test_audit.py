@@ -177,8 +177,12 @@ def test_listed_sources_that_are_damaged_or_absent_are_skipped_whole_and_saved(s
         warehouse_projects=[{"project_id": name} for name in ("p", "half", "absent")],
         warehouse_datasets=[{"project_id": "p", "dataset_id": name} for name in ("d", "bad")],
     )
-    reports = Audit(Warehouse(spark, folder, listed=True), f"{folder}/out", CHECKS, as_of=AS_OF).run()
-    assert values(reports["unused_tables"], "full_table", "severity_groups") == [("p.d.t", "3 months unused")]
+    reports = Audit(
+        Warehouse(spark, folder, listed=True), f"{folder}/out", CHECKS, as_of=AS_OF
+    ).run()
+    assert values(
+        reports["unused_tables"], "full_table", "severity_groups"
+    ) == [("p.d.t", "3 months unused")]
     assert values(reports["unused_columns"], "table_name") == [("p.d.t",)]
     assert values(read_report(spark, f"{folder}/out", "skipped_sources")) == [
         ("job_log", "absent", "missing", "there is no such source"),

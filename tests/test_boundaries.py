@@ -77,7 +77,9 @@ def test_tables_too_small_to_cost_a_whole_unit_still_add_up(run):
 def test_storage_is_charged_by_recent_accesses(run):
     tables = [table("shared", size_bytes=300 * GB), table("idle", size_bytes=50 * GB)]
     jobs = [job("shared", job_project=name, age=90) for name in "aab"] + [job("idle", age=91)]
-    assert lookup(run("storage_chargeback", tables, jobs), "charged_project", "basis", "monthly_cost") == {
+    assert lookup(
+        run("storage_chargeback", tables, jobs), "charged_project", "basis", "monthly_cost"
+    ) == {
         "a": ("used", approx(4)),
         "b": ("used", approx(2)),
         "p": ("idle", approx(1)),
@@ -113,4 +115,6 @@ def test_scanned_bytes_are_split_by_size_or_else_equally(run):
     snapshots = [table(n, size_bytes=s, snapshot_date=date(2024, 6, 1)) for n, s in sizes.items()]
     jobs = [job("big", "small", age=age, total_bytes_processed=100) for age in (30, 31)]
     found = run("table_scan_volume", jobs=jobs, table_snapshots=snapshots)
-    assert [row[2] for row in values(found, "month_start", "table_id", "scanned_bytes")] == [50, 50, 75, 25]
+    assert [
+        row[2] for row in values(found, "month_start", "table_id", "scanned_bytes")
+    ] == [50, 50, 75, 25]

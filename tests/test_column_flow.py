@@ -126,7 +126,9 @@ def test_flat_statements_are_cut_without_python_just_as_with_it(spark, sample_fo
     flat = with_blocks(texts.withColumn("is_flat", is_flat("text"))).where("is_flat").collect()
     assert len(flat) > 0.7 * texts.count()
     for text, _, blocks in flat:
-        found, expected = ([(*b[:4], b[4].split()) for b in bs] for bs in (blocks, split_blocks(text)))
+        found, expected = (
+            [(*b[:4], b[4].split()) for b in bs] for bs in (blocks, split_blocks(text))
+        )
         assert found == expected
 
 

@@ -66,7 +66,9 @@ def test_the_catalog_copy_follows_tables_through_several_merges(spark, warehouse
     assert values(copy.table.recent_keys(), "table_id") == [("grows",), ("returns",)]
 
 
-@pytest.mark.parametrize("plan", [history.last_access_upsert, estimates.approx_active_tables_merged])
+@pytest.mark.parametrize(
+    "plan", [history.last_access_upsert, estimates.approx_active_tables_merged]
+)
 def test_runs_over_a_moving_log_equal_one_run_over_all_rows(spark, warehouse_of, tmp_path, plan):
     expired, kept = [job("old", "t", age=200), job("early", age=20)], [job("t", age=20)]
     arrived = [job("t", "other", age=2), job("tied", age=20), job("t", "delayed", age=25)]

@@ -44,7 +44,9 @@ def test_the_cleanup_plan_holds_back_the_sources_of_doubted_and_used_tables(spar
 
 def test_the_cleanup_plan_sees_through_wildcards_and_uncatalogued_views(spark, warehouse_of):
     warehouse = warehouse_of(
-        warehouse_tables=[table(name) for name in ("s_1", "all_s", "base", "w_1", "summary", "x_1")],
+        warehouse_tables=[
+            table(name) for name in ("s_1", "all_s", "base", "w_1", "summary", "x_1")
+        ],
         view_definitions=[
             view("all_s", "SELECT * FROM `d.s_*`"),
             view("hidden", "SELECT * FROM `d.middle`"),
@@ -52,7 +54,9 @@ def test_the_cleanup_plan_sees_through_wildcards_and_uncatalogued_views(spark, w
         ],
         job_log=[job("all_s", "hidden"), job("w_*", into="summary", age=100)],
     )
-    assert lookup(dependencies.cleanup_plan(spark, warehouse.folder), "table_id", "action", "wave") == {
+    assert lookup(
+        dependencies.cleanup_plan(spark, warehouse.folder), "table_id", "action", "wave"
+    ) == {
         "s_1": ("hold", None),
         "base": ("hold", None),
         "summary": ("drop", 1),

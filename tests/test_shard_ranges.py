@@ -107,5 +107,7 @@ def test_no_shard_expires_under_a_read_without_bound(usage, case):
 
 
 def test_exports_and_the_filters_of_views_count(usage):
-    assert (usage["extract"].oldest_day_read, usage["extract"].expired_shards) == (date(2024, 1, 1), 0)
+    assert (
+        usage["extract"].oldest_day_read, usage["extract"].expired_shards
+    ) == (date(2024, 1, 1), 0)
     assert (usage["filtered view"].shards_read, usage["filtered view"].retention_days) == (1, 30)
