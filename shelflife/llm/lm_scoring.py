@@ -29,7 +29,7 @@ from shelflife.llm.batches import (
 )
 from shelflife.llm.documents import texts
 from shelflife.llm.log_bilinear import CONTEXT, FIRST_SQUARES, LogBilinearModel
-from shelflife.llm.words import count_words, word_strings
+from shelflife.llm.words import count_words, most_frequent, word_strings
 from shelflife.sources.scratch import scratch_table
 
 SMOOTHING = 0.1
@@ -76,11 +76,8 @@ class _Tokens:
         return np.add.reduceat(values, self.offsets[:-1])
 
 
-def _lexicon(counts: DataFrame, ends: int, token_count: int, vocabulary_size: int) -> _Lexicon:
-    # The first condition leaves a bounded number of words to be ranked.
-    frequent = counts.where(F.col("count") * 16 * LISTED_WORDS >= token_count)
-    short = frequent.where(F.octet_length("word") <= MAX_LISTED_BYTES)
-    listed = short.orderBy(F.desc("count"), "word").limit(LISTED_WORDS).toArrow()
+def _lexicon(counts: DataFrame, ends: int, vocabulary_size: int) -> _Lexicon:
+    listed = most_frequent(counts.where(F.octet_length("word") <= MAX_LISTED_BYTES), LISTED_WORDS)
     words = pa.concat_arrays([pa.array([""]), *listed["word"].chunks])
     listed_counts = np.append(ends, listed["count"].to_numpy())
     return _Lexicon(words, listed_counts, min(len(words), vocabulary_size - 1))
@@ -127,7 +124,7 @@ class CorpusModel:
         word_count, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         token_count = word_count + ends
         total_mass = token_count + SMOOTHING * (distinct + (ends > 0) + 1)
-        lexicon = _lexicon(counts, ends, token_count, vocabulary_size if ends else 1)
+        lexicon = _lexicon(counts, ends, vocabulary_size if ends else 1)
         masses = lexicon.counts[: lexicon.modelled] + SMOOTHING
         rare_count = token_count - int(lexicon.counts[: lexicon.modelled].sum())
         rare_mass = rare_count + SMOOTHING * (distinct + (ends > 0) + 1 - lexicon.modelled)

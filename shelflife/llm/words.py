@@ -96,3 +96,14 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     partial = texts(docs).select("text").mapInArrow(count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """Up to ``size`` rows of saved word ``counts``, most frequent first.
+
+    Only words with at least 1 / (16 * size) of all occurrences are ranked, so their number is
+    bounded however many partitions hold them.
+    """
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = counts.where(F.col("count") >= total / (16 * size))
+    return frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
