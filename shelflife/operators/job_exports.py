@@ -42,6 +42,13 @@ def _is_one_object(payload: str) -> Column:
     return F.col(payload).rlike(r"\A\s*\{") & (list_length("]") == 1) & (list_length(",0]") == 2)
 
 
+def _with_quoted_numbers(payload: str) -> Column:
+    """JSON with its numbers as strings, so that ``1.50`` is not read as ``1.5``."""
+    number = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+    has_number = F.col(payload).rlike(r'"\s*+:\s*+[\d-]')
+    return F.when(has_number, F.regexp_replace(payload, number, '$1"$2"')).otherwise(F.col(payload))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line with its job's fields and a ``status``, which is null for a sound line.
 
@@ -49,7 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     has ``no_key`` or has a ``bad_time``. ``lines`` may be a stream.
     """
     schema = StructType(list(EXPORTED_JOB)).add("unparsed", "string")
-    decoded = F.array(F.from_json("payload", schema, _STRICT_JSON))
+    decoded = F.array(F.from_json(_with_quoted_numbers("payload"), schema, _STRICT_JSON))
     has_null_entry = F.exists("referenced_tables", lambda table: table.isNull()).eqNullSafe(True)
     well_formed = _is_one_object("payload") & F.col("unparsed").isNull() & ~has_null_entry
     start_time = _utc_time(F.col("start_time"))

@@ -118,3 +118,9 @@ def test_scanned_bytes_are_split_by_size_or_else_equally(run):
     assert [
         row[2] for row in values(found, "month_start", "table_id", "scanned_bytes")
     ] == [50, 50, 75, 25]
+
+
+def test_numbers_in_export_lines_stay_as_written(run):
+    payload = r'{"query": "a\": 2.0", "job_id": 1.50, "job_project": -1e3, "other": [true, 0.10]}'
+    found = run("job_export_load", job_export_lines=[{"line_id": 1, "payload": payload}])
+    assert values(found, "job_id", "job_project", "query") == [("1.50", "-1e3", 'a": 2.0')]
