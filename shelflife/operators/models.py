@@ -80,7 +80,7 @@ def _best_kmeans(points: DataFrame, clusters: int) -> KMeansModel:
     def attempt(seed: int) -> KMeansModel:
         # Each seeding step adds a centre at least; ending with fewer than k would fail the fit.
         kmeans = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=1e-3)
-        return kmeans.setPredictionCol("cluster").fit(points)
+        return kmeans.setPredictionCol("cluster").setWeightCol("count").fit(points)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
@@ -100,11 +100,13 @@ def cluster_access_patterns(
     shares = F.array(*(F.count_if(month == start) / count for start in starts)).alias("shares")
     profiles = accesses(in_period).groupBy(TABLE_KEY).agg(count.alias("access_count"), shares)
     tables = checkpoint(profiles.withColumn("features", array_to_vector(F.col("shares"))))
-    possible_clusters = len(tables.select("shares").distinct().take(clusters))
+    # Many tables share a profile, so each distinct one is clustered once, with its weight.
+    points = checkpoint(tables.groupBy("features").count())
+    possible_clusters = min(points.count(), clusters)
     if possible_clusters < 2:
         clustered = tables.withColumn("cluster", F.lit(0))
     else:
-        clustered = _best_kmeans(tables, possible_clusters).transform(tables)
+        clustered = _best_kmeans(points, possible_clusters).transform(tables)
     return clustered.select(*TABLE_KEY, "access_count", "cluster")
 
 

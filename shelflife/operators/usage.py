@@ -159,12 +159,12 @@ def _sizes_as_of(days: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def scan_volume(jobs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Bytes scanned per table and month. A job's bytes are split by its tables' sizes back then."""
-    reads = checkpoint(accesses(jobs, "total_bytes_processed"))
+    reads = accesses(jobs, "total_bytes_processed")
     table_day = [*TABLE_KEY, "access_date"]
     job = Window.partitionBy(JOB_KEY)
     by_weight, equal = F.try_divide("weight", F.sum("weight").over(job)), 1 / F.count("*").over(job)
     return (
-        reads.join(_sizes_as_of(reads.select(table_day).distinct(), snapshots), table_day)
+        reads.join(_sizes_as_of(access_days(jobs), snapshots), table_day)
         .withColumn("scanned", F.col("total_bytes_processed") * F.coalesce(by_weight, equal))
         .groupBy(*TABLE_KEY, F.trunc("access_date", "month").alias("month_start"))
         .agg(F.count("*").alias("access_count"), total("scanned").alias("scanned_bytes"))

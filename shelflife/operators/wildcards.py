@@ -11,6 +11,7 @@ from shelflife.functions.names import (
     wildcard_prefix,
 )
 from shelflife.operators.accesses import logged_accesses
+from shelflife.operators.layout import splittable
 from shelflife.sources.scratch import checkpoint
 
 
@@ -35,9 +36,19 @@ def covered_tables(tables: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def with_called_names(tables: DataFrame, names: DataFrame) -> DataFrame:
-    """Each row of ``tables`` with ``called_as``: its own name, and every covering wildcard."""
-    by_own_name = tables.withColumn("called_as", F.col("table_id"))
-    return by_own_name.unionByName(covered_tables(tables, names))
+    """Each row of ``tables`` with every ``called_as`` under which ``names`` could mean it.
+
+    Those are its own name, and a covering wildcard for each length that the dataset's wildcards
+    have. Joining the result with ``names`` leaves the real ones, with ``tables`` scanned once.
+    """
+    in_use = F.collect_set(F.length(wildcard_prefix())).alias("prefix_lengths")
+    lengths = splittable(names.where(is_wildcard()).groupBy(DATASET_KEY).agg(in_use))
+    covering = """
+        transform(filter(prefix_lengths, n -> n <= length(table_id)), n -> left(table_id, n) || '*')
+    """
+    called_as = F.expr(f"explode(array_union(array(table_id), ifnull({covering}, array())))")
+    with_lengths = tables.join(lengths, DATASET_KEY, "left")
+    return with_lengths.select(*tables.columns, called_as.alias("called_as"))
 
 
 def _wildcard_use(calls: DataFrame) -> DataFrame:
