@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelflife-")
+        folder = make_temporary_folder(spark, f"file:{tempfile.gettempdir()}", "shelflife")
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
