@@ -20,11 +20,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour
     with the smallest hash. The steps grow with the logarithm of the nodes, even on a long chain.
+    A node may choose itself only in every other step, so that a star goes in two steps.
     """
     steps = [nodes.withColumn("label", F.col("node"))]
     edges = checkpoint(edges)
     while not edges.isEmpty():
         ends = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, label)")
+        if len(steps) % 2:
+            ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, label)")
         choice = F.min_by("label", F.xxhash64("label", F.lit(len(steps)))).alias("label")
         steps.append(scratch_table(ends.groupBy("node").agg(choice)))
         merged = _label_ends(edges, steps[-1]).selectExpr("src_label AS src", "dst_label AS dst")
