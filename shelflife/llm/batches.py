@@ -1,7 +1,8 @@
 """Moving between Arrow batches and NumPy inside tasks, in pieces of bounded size."""
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,29 @@ def small_batches(batches: Batches, limit: int, column: str = "text") -> Iterato
             yield batch.slice(start, end - start)
 
 
+def groups(batches: Batches, *key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by the integer columns ``key``, as one batch per value of those."""
+
+    def parts() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[name].to_numpy() for name in key]
+            starts = np.flatnonzero(np.any([run_starts(column) for column in columns], axis=0))
+            for start, end in pairwise([*starts.tolist(), len(batch)]):
+                yield [column[start] for column in columns], batch.slice(start, end - start)
+
+    for _, alike in groupby(parts(), itemgetter(0)):
+        yield pa.concat_batches([part for _, part in alike])
+
+
+def map_groups(rows: DataFrame, key: list[str], convert: Callable, schema: str) -> DataFrame:
+    """Convert the batch of each group, whose size must be bounded.
+
+    Unlike ``applyInArrow``, this moves many small groups at once and needs no workers of its own.
+    """
+    ordered = rows.repartition(*key).sortWithinPartitions(*key)
+    return ordered.mapInArrow(lambda batches: map(convert, groups(batches, *key)), schema)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings in a row, and the offsets at which they start and the last ends."""
     values = values.cast(pa.large_binary())

@@ -2,7 +2,7 @@
 
 One tree cannot hold a corpus, so Spark first brings together the sets that could be similar:
 
-1. A document that shares too few tokens with the rest of the corpus links with nothing.
+1. A document that shares too few tokens with all other texts links only with its copies.
 2. Equal sets become one *node*.
 3. Similar sets share one of their rarest tokens. A node joins the *block* of each such token, and
    tokens with the same first holder have one block, so a node joins few.
@@ -16,52 +16,53 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.llm.batches import Batches, list_array, offsets_of, small_batches
+from shelflife.llm.batches import Batches, list_array, map_groups, offsets_of, small_batches
 from shelflife.llm.count_tree import Tile
 from shelflife.llm.documents import KEY, key_columns, lookup_table, texts
-from shelflife.llm.shingles import PART_BYTES, shared_token_bounds, shingle_sets
+from shelflife.llm.shingles import PART_BYTES, set_digests, shared_token_bounds, shingle_sets
 from shelflife.operators.components import connected_components
-from shelflife.operators.layout import splittable
+from shelflife.operators.layout import splittable, union_all
 from shelflife.sources.scratch import scratch_table
 
 TILE_TOKENS = 1 << 19
 # A set weighs at least this much, which bounds the number of sets in a tile.
 LEAST_WEIGHT = 512
+_TILE_KEY = ["block", "tile"]
 
 
 def _token_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each row's ``n_shingles``; if it could link, also its ``tokens`` and their ``digest``."""
+    """Each row's ``n_shingles`` and ``digest``; its ``tokens`` if other sets may be similar."""
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, PART_BYTES):
             tokens, sizes = shingle_sets(batch["text"], width)
             could_link = 100 * batch["n_shared"].fill_null(0).to_numpy() >= percent * sizes
             kept = list_array(tokens[could_link.repeat(sizes)], offsets_of(sizes * could_link))
-            described = batch.select(["doc_id", *KEY]).append_column("n_shingles", pa.array(sizes))
-            yield described.append_column("tokens", kept)
+            facts = {"n_shingles": sizes, "digest": set_digests(tokens, sizes), "tokens": kept}
+            yield pa.record_batch({name: batch[name] for name in ("doc_id", *KEY)} | facts)
 
     bounds = lookup_table(shared_token_bounds(docs, width))
     rows = texts(docs).select("*", *key_columns()).join(bounds, "id_order", "left")
-    schema = "doc_id long, id_order long, text_hash long, n_shingles long, tokens array<long>"
-    digest = F.struct(F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b"))
-    sets = rows.mapInArrow(describe, schema)
-    return scratch_table(sets.withColumn("digest", F.when(F.size("tokens") > 0, digest)))
+    keys = "doc_id long, id_order long, text_hash long"
+    facts = "n_shingles long, digest struct<a: long, b: long>, tokens array<long>"
+    return scratch_table(rows.mapInArrow(describe, f"{keys}, {facts}"))
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
-    """The distinct sets, numbered as ``node``, each with its ``first`` row and its ``copies``."""
+    """The distinct sets that may link, as ``node``, with their ``first`` row and ``copies``."""
     distinct = (
         sets.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(
-            F.first("tokens").alias("tokens"),
+            F.max("tokens").alias("tokens"),
             F.first("n_shingles").alias("size"),
             F.min(F.struct(*KEY, "doc_id")).alias("first"),
             F.count("*").alias("copies"),
         )
+        .where("copies > 1 OR size(tokens) > 0")
     )
     return scratch_table(distinct.withColumn("node", F.monotonically_increasing_id()))
 
@@ -69,49 +70,42 @@ def _nodes(sets: DataFrame) -> DataFrame:
 def _block_members(nodes: DataFrame, percent: int) -> DataFrame:
     """Each ``node`` in each ``block`` of its prefix. It ``probes`` where it may be the smaller.
 
-    Tokens are ordered by their number of holders. Those with one holder come first and take up
-    places in the prefix, but lead to no block. The smaller set of a pair has the shorter prefix.
+    Tokens are ordered by their number of holders, then by block. A token is in the prefix if enough
+    are ``left`` from there on for the overlap that a link needs; the smaller set needs more.
     """
-    postings = nodes.select("node", "size", F.explode("tokens").alias("token"))
+    postings = nodes.select("node", F.explode("tokens").alias("token"))
     tokens = postings.groupBy("token").agg(
         F.count("*").alias("holders"), F.min("node").alias("block")
     )
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token", "block")))
-    shared = (
+    own = Window.partitionBy("node")
+    return scratch_table(
         postings.join(splittable(tokens.where("holders > 1")), "token")
-        .groupBy("node", "size")
+        .groupBy("node", "holders", "block")
+        .count()
+        .join(nodes.select("node", "size"), "node")
+        .withColumn("left", F.sum("count").over(own.orderBy(F.desc("holders"), F.desc("block"))))
+        .withColumn("centrality", F.sum(F.expr("count * holders")).over(own) / F.col("size"))
+        .where(f"100 * left >= {percent} * size")
+        .groupBy("node", "block", "centrality")
         .agg(
-            by_rarity.block.alias("blocks"), (F.sum("holders") / F.col("size")).alias("centrality")
+            F.greatest(F.max("size"), F.lit(LEAST_WEIGHT)).alias("weight"),
+            F.expr(f"any({100 + percent} * left >= {2 * percent} * size)").alias("probes"),
         )
     )
 
-    def prefix(least_overlap: Column) -> Column:
-        length = F.greatest(F.size("blocks") - F.ceil(least_overlap) + 1, F.lit(0))
-        return F.array_distinct(F.slice("blocks", 1, length.cast("int")))
-
-    size = F.col("size")
-    long, short = prefix(size * percent / 100), prefix(size * 2 * percent / (100 + percent))
-    sized = shared.withColumns(
-        {"short": F.size(short), "weight": F.greatest(size, F.lit(LEAST_WEIGHT))}
-    )
-    placed = sized.select("*", F.posexplode(long).alias("place", "block"))
-    return scratch_table(
-        placed.selectExpr("block", "node", "weight", "centrality", "place < short AS probes")
-    )
-
 
-def _open_tile(rows: pa.Table, percent: int) -> tuple[Tile, np.ndarray]:
+def _open_tile(rows: pa.RecordBatch, percent: int) -> tuple[Tile, np.ndarray]:
     """The rows as a ``Tile``, and those of them that probe."""
-    sets = rows["tokens"].combine_chunks()
+    sets = rows["tokens"]
     tokens, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
-    targets, probes = (np.flatnonzero(rows[role].to_numpy()) for role in ("is_target", "probes"))
+    targets, probes = (np.flatnonzero(rows[role]) for role in ("is_target", "probes"))
     return Tile(tokens, sizes, targets, percent), probes
 
 
 def _label_tiles(tiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Merge the labels of linked nodes in each ``tile``. A label is a node, best an anchor."""
 
-    def merge(rows: pa.Table) -> pa.Table:
+    def merge(rows: pa.RecordBatch) -> pa.RecordBatch:
         tile, probes = _open_tile(rows, percent)
         labels, names = rows["label"].to_numpy().copy(), rows["node"].to_numpy()
         for probe in probes:
@@ -120,25 +114,25 @@ def _label_tiles(tiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                 if labels[target] != labels[probe] and tile.verify(probe, target):
                     low, high = sorted(labels[[probe, target]])
                     labels[labels == high] = low
-        for anchor in sorted(np.flatnonzero(rows["is_anchor"].to_numpy()), key=names.item):
+        for anchor in sorted(np.flatnonzero(rows["is_anchor"]), key=names.item):
             labels[labels == labels[anchor]] = names[anchor]
-        return pa.table({"block": rows["block"], "node": names, "label": labels})
+        return pa.record_batch({"block": rows["block"], "node": names, "label": labels})
 
-    filled = tiles.join(nodes.select("node", "tokens"), "node").groupBy("block", "tile")
-    return filled.applyInArrow(merge, "block long, node long, label long")
+    filled = tiles.join(nodes.select("node", "tokens"), "node")
+    return map_groups(filled, _TILE_KEY, merge, "block long, node long, label long")
 
 
 def _pairs_in_tiles(tiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Every link that a ``tile`` holds, once, from the smaller node ``src`` to ``dst``."""
 
-    def pair(rows: pa.Table) -> pa.Table:
+    def pair(rows: pa.RecordBatch) -> pa.RecordBatch:
         tile, probes = _open_tile(rows, percent)
         linked = [(p, t) for p in probes for t in tile.candidates(p) if tile.verify(p, t)]
         ends = np.sort(rows["node"].to_numpy()[np.array(linked, np.int64).reshape(-1, 2)])
-        return pa.table({"src": ends[:, 0], "dst": ends[:, 1]})
+        return pa.record_batch({"src": ends[:, 0], "dst": ends[:, 1]})
 
-    filled = tiles.join(nodes.select("node", "tokens"), "node").groupBy("block", "tile")
-    return filled.applyInArrow(pair, "src long, dst long").where("src != dst").distinct()
+    filled = tiles.join(nodes.select("node", "tokens"), "node")
+    return map_groups(filled, _TILE_KEY, pair, "src long, dst long").where("src != dst").distinct()
 
 
 def _tile_count(weight: Column) -> Column:
@@ -229,7 +223,8 @@ def _classified(docs: DataFrame, width: int, percent: int, count_links: bool) ->
     labelled = scratch_table(connected_components(nodes.drop("tokens"), links))
     firsts = splittable(labelled.groupBy("label").agg(F.min("first").alias("first")))
     classes = labelled.drop("first").join(firsts, "label")
-    return sets.join(classes, "digest").unionByName(sets.where("digest IS NULL"), True)
+    with_words = sets.where("digest IS NOT NULL").join(classes, "digest", "left")
+    return union_all([with_words, sets.where("digest IS NULL")])
 
 
 def find_near_copies(

@@ -4,6 +4,7 @@ A shingle is held as a 64-bit hash, its token. Words are as in ``Words.between_s
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,19 +17,23 @@ from shelflife.llm.batches import (
     binary_array,
     count_equals,
     flat_bytes,
+    map_groups,
     offsets_of,
     ranges,
     run_starts,
     scramble,
     small_batches,
 )
-from shelflife.llm.documents import id_order, texts
+from shelflife.llm.documents import key_columns, lookup_table, texts
 from shelflife.llm.words import Words
+from shelflife.sources.scratch import scratch_table
 
 PART_BYTES = 1 << 18
 PACKED_BYTES = 4 << 20
 # The tokens of this much text make up one bucket, which is counted in memory.
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 12 << 20
+# The buckets' findings are added up for about this many documents at a time.
+OWNERS_AT_ONCE = 1 << 13
 _KNOWN_SHARED = 0
 
 
@@ -56,39 +61,81 @@ def shingle_sets(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens[is_new], np.diff(offsets - repeats_before)
 
 
+def set_digests(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """128 bits for each set, which equal sets share; null for an empty one."""
+    borders = offsets_of(sizes)
+    halves = [tokens, scramble(tokens.view(np.uint64)).view(np.int64)]
+    sums = [np.diff(offsets_of(half)[borders]) for half in halves]
+    return pa.StructArray.from_arrays(sums, ["a", "b"], mask=pa.array(sizes == 0))
+
+
+def _sorted_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit keys in order, and where each came from; equal ones keep their order."""
+    placed = keys.astype(np.int64) << 32 | np.arange(len(keys))
+    placed.sort()
+    places, ordered = placed.view("<i4").reshape(-1, 2).T
+    return ordered, places
+
+
+def _tallies(parts: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Owners with a count each, packed into one row per value of the sorted ``parts``."""
+    borders = np.append(np.flatnonzero(run_starts(parts)), len(parts))
+    packed = [binary_array(values, borders) for values in (owners, counts.astype(np.int32))]
+    return pa.record_batch([parts[borders[:-1]], *packed], ["part", "owners", "counts"])
+
+
+def _unpacked(rows: pa.RecordBatch, name: str) -> np.ndarray:
+    return flat_bytes(rows[name])[0].view(np.int64 if name == "owners" else np.int32)
+
+
 def _by_bucket(tokens: np.ndarray, owners: np.ndarray, bucket_count: int) -> pa.RecordBatch:
-    """One row per bucket, with 32 bits of each token.
+    """One row per bucket, with 32 bits of each token as ``marks``, owner after owner.
 
     Two occurrences prove that a token is shared, so further ones are only marked as such, and
     spread over other buckets.
     """
-    numbers, _ = count_equals(tokens)
-    surplus = np.maximum(numbers - 1, 0)
-    marks = np.where(surplus > 0, _KNOWN_SHARED, tokens.astype(np.int32))
-    placed = np.sort(((tokens >> 32) + surplus) % bucket_count << 32 | np.arange(len(tokens)))
-    order, buckets = placed & 0xFFFFFFFF, placed >> 32
-    offsets = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
-    packed = [binary_array(values[order], offsets) for values in (marks, owners)]
-    return pa.record_batch([buckets[offsets[:-1]], *packed], ["bucket", "marks", "owners"])
-
-
-def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
-    marks = flat_bytes(bucket["marks"].combine_chunks())[0].view(np.int32)
-    owners = flat_bytes(bucket["owners"].combine_chunks())[0].view(np.int64)
-    placed = np.sort(marks.astype(np.int64) << 32 | np.arange(len(marks)))
-    is_first = run_starts(placed >> 32)
-    is_alone = is_first & np.append(is_first[1:], True) & (placed >> 32 != _KNOWN_SHARED)
-    sharing = np.unique_counts(owners[placed[~is_alone] & 0xFFFFFFFF])
-    return pa.table({"id_order": sharing.values, "n_shared": sharing.counts})
+    surplus = np.maximum(count_equals(tokens)[0] - 1, 0)
+    buckets, order = _sorted_places(((tokens >> 32) + surplus) % bucket_count)
+    marks, owners = np.where(surplus, _KNOWN_SHARED, tokens.astype(np.int32))[order], owners[order]
+    runs = np.flatnonzero(run_starts(buckets) | run_starts(owners))
+    rows = _tallies(buckets[runs], owners[runs], np.diff(runs, append=len(marks)))
+    borders = np.append(np.flatnonzero(run_starts(buckets)), len(marks))
+    return rows.append_column("marks", binary_array(marks, borders))
+
+
+def _shared_in_bucket(bucket: pa.RecordBatch, owner_parts: int) -> pa.RecordBatch:
+    """How many of the bucket's tokens each owner shares, packed by the owner's part."""
+    marks, places = _sorted_places(_unpacked(bucket, "marks"))
+    is_first = run_starts(marks)
+    is_shared = np.ones(len(marks), bool)
+    is_shared[places[is_first & np.append(is_first[1:], True) & (marks != _KNOWN_SHARED)]] = False
+    counts = np.add.reduceat(is_shared, offsets_of(_unpacked(bucket, "counts"))[:-1])
+    owners, counts = _unpacked(bucket, "owners")[counts > 0], counts[counts > 0]
+    parts, order = _sorted_places(scramble(owners.view(np.uint64)) % owner_parts)
+    return _tallies(parts, owners[order], counts[order])
+
+
+def _sum_by_owner(rows: pa.RecordBatch) -> pa.RecordBatch:
+    owners, places = np.unique_inverse(_unpacked(rows, "owners"))
+    totals = np.bincount(places, _unpacked(rows, "counts")).astype(np.int64)
+    return pa.record_batch({"id_order": owners, "n_shared": totals})
 
 
 def shared_token_bounds(docs: DataFrame, width: int) -> DataFrame:
-    """Per ``id_order``, an upper bound ``n_shared`` on its tokens that any other row also has.
+    """Per ``id_order``, an upper bound ``n_shared`` on its tokens that a different text also has.
 
-    The bound is close to exact; ids without a row here share nothing.
+    The bound is close to exact. Of identical texts only the first gets one, and only if above 0.
     """
-    rows = texts(docs).select(id_order(), "text")
-    bucket_count = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    rows, size = texts(docs).select(*key_columns(), "text"), F.octet_length("text")
+    distinct = scratch_table(
+        rows.groupBy("text_hash").agg(
+            F.min("id_order").alias("first"), F.count("*").alias("rows"), F.max(size).alias("size")
+        )
+    )
+    text_count, total_size = distinct.selectExpr("count(*)", "zeroifnull(sum(size))").first()
+    bucket_count = total_size // BUCKET_BYTES + 1
+    repeated = lookup_table(distinct.where("rows > 1"))
+    firsts = rows.join(repeated, "text_hash", "left").where("first IS NULL OR first = id_order")
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, PACKED_BYTES):
@@ -96,10 +143,8 @@ def shared_token_bounds(docs: DataFrame, width: int) -> DataFrame:
             tokens, sizes = map(np.concatenate, zip(*parts))
             yield _by_bucket(tokens, batch["id_order"].to_numpy().repeat(sizes), bucket_count)
 
-    return (
-        rows.mapInArrow(pack, "bucket long, marks binary, owners binary")
-        .groupBy("bucket")
-        .applyInArrow(_shared_in_bucket, "id_order long, n_shared long")
-        .groupBy("id_order")
-        .agg(F.sum("n_shared").alias("n_shared"))
-    )
+    tallies = "part int, owners binary, counts binary"
+    buckets = firsts.select("id_order", "text").mapInArrow(pack, f"{tallies}, marks binary")
+    count_shared = partial(_shared_in_bucket, owner_parts=text_count // OWNERS_AT_ONCE + 1)
+    shared = map_groups(buckets, ["part"], count_shared, tallies)
+    return map_groups(shared, ["part"], _sum_by_owner, "id_order long, n_shared long")
