@@ -66,6 +66,7 @@ def test_split_is_the_cheapest_of_all(parts):
 def test_context_and_cost_decide(spark):
     cases = {
         "é pwd: k9#Xp2!vLq0z.": [("password", "k9#Xp2!vLq0z")],
+        "run --pwd Qx(7w!Lk2]zR": [("password", "Qx(7w!Lk2]zR")],
         "my passphrase is Summer1987, ok": [("weak_password", "Summer1987")],
         "db://me:Xk29-fjq!7z@host/x": [("password", "Xk29-fjq!7z")],
         'Token = "Zq81Lm0Vx7"': [("assign", "Zq81Lm0Vx7"), ("password", "Zq81Lm0Vx7")],
