@@ -20,7 +20,8 @@ BATCH_TOKENS = 8192
 LEARNING_RATE = 0.15
 # Adagrad's sum of squares starts here, so that one sighting does not move a rare token far.
 FIRST_SQUARES = 1.0
-COLUMNS_AT_ONCE = 1024
+COLUMNS_AT_ONCE = 512
+MAX_EXPONENT = 70
 
 
 def _add_columns(table: np.ndarray, columns: np.ndarray, values) -> None:
@@ -31,13 +32,16 @@ def _add_columns(table: np.ndarray, columns: np.ndarray, values) -> None:
 
 def _log_softmax_at(vectors: np.ndarray, predictions: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """For each prediction, the normalised log-probability of the ``chosen`` one of ``vectors``."""
-    result = np.empty(len(chosen), np.float32)
+    result, rows = np.empty(len(chosen), np.float32), np.ascontiguousarray(vectors.T)
     for at in range(0, len(chosen), COLUMNS_AT_ONCE):
         some = slice(at, at + COLUMNS_AT_ONCE)
-        scores = vectors.T @ predictions[:, some]
-        scores -= scores.max(axis=0)
+        scores = rows @ predictions[:, some]
         result[some] = scores[chosen[some], np.arange(scores.shape[1])]
-        result[some] -= np.log(np.exp(scores, out=scores).sum(axis=0))
+        # Training keeps scores nearly normalised, so only extreme weights need the slow, safe sum.
+        if scores.max() < MAX_EXPONENT and result[some].min() > -MAX_EXPONENT:
+            result[some] -= np.log(np.ones(len(rows), np.float32) @ np.exp(scores, out=scores))
+        else:
+            result[some] -= np.logaddexp.reduce(scores)
     return result
 
 
@@ -63,7 +67,8 @@ class LogBilinearModel:
             (DIMENSIONS, DIMENSIONS * CONTEXT),
             (DIMENSIONS + 1, len(self._log_priors)),
         ]
-        self.weights = np.zeros(sum(rows * columns for rows, columns in self._shapes), np.float32)
+        self._ends = np.cumsum([rows * columns for rows, columns in self._shapes])
+        self.weights = np.zeros(self._ends[-1], np.float32)
         inputs, positions, outputs = self._tables(self.weights)
         inputs[:] = np.random.default_rng(0).normal(0, 0.05, inputs.shape)
         outputs[:-1, : self.size] = inputs
@@ -71,13 +76,14 @@ class LogBilinearModel:
 
     def _tables(self, flat: np.ndarray) -> list[np.ndarray]:
         """Context vectors, position matrices, and output vectors of tokens, then classes."""
-        ends = np.cumsum([rows * columns for rows, columns in self._shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), self._shapes)]
+        # An unpickled array has a copy of its type, for which ``add.at`` is many times slower.
+        parts = np.split(np.frombuffer(flat, np.float32), self._ends)
+        return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stacked context vectors, and the predictions with a last row of ones for the bias."""
         inputs, positions, _ = self._tables(self.weights)
-        stacked = inputs.take(contexts, axis=1, mode="wrap").reshape(DIMENSIONS * CONTEXT, -1)
+        stacked = inputs.take(contexts, axis=1, mode="clip").reshape(DIMENSIONS * CONTEXT, -1)
         predictions = np.ones((DIMENSIONS + 1, contexts.shape[1]), np.float32)
         np.matmul(positions, stacked, out=predictions[:-1])
         return stacked, predictions
@@ -95,7 +101,7 @@ class LogBilinearModel:
         """Of the log-likelihood of telling the first two rows of ``contrasts`` from the noise."""
         _, positions, outputs = self._tables(self.weights)
         stacked, predictions = self._predict(contexts)
-        vectors = outputs.take(contrasts, axis=1, mode="wrap")
+        vectors = outputs.take(contrasts, axis=1, mode="clip")
         odds = np.einsum("dcb,db->cb", vectors, predictions) - log(NOISE_SAMPLES)
         errors = -0.5 - 0.5 * np.tanh(odds / 2)
         errors[:2] += 1
@@ -131,7 +137,8 @@ class LogBilinearModel:
         outputs = self._tables(self.weights)[2].copy()
         outputs[-1] += self._log_priors
         members, classes = np.split(outputs, [self.size], axis=1)
-        predictions = self._predict(contexts)[1]
+        parts = np.array_split(contexts, ceil(len(tokens) / (4 * COLUMNS_AT_ONCE)), axis=1)
+        predictions = np.hstack([self._predict(part)[1] for part in parts])
         class_of, place = np.divmod(tokens, self._class_size)
         result = _log_softmax_at(classes, predictions, class_of)
         by_class = np.argsort(class_of.astype(np.uint16), kind="stable")

@@ -38,7 +38,9 @@ def random_model():
     return model
 
 
-def test_probabilities_add_up_to_one(random_model):
+@pytest.mark.parametrize("scale", [1, 8])
+def test_probabilities_add_up_to_one(random_model, scale):
+    random_model.weights *= scale
     contexts = np.tile(np.arange(CONTEXT)[:, None], 23)
     total = np.exp(random_model.log_probabilities(contexts, np.arange(23))).sum()
     assert total == pytest.approx(1, abs=1e-5)
