@@ -32,7 +32,9 @@ def _add_columns(table: np.ndarray, columns: np.ndarray, values) -> None:
 
 def _log_softmax_at(vectors: np.ndarray, predictions: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """For each prediction, the normalised log-probability of the ``chosen`` one of ``vectors``."""
-    result, rows = np.empty(len(chosen), np.float32), np.ascontiguousarray(vectors.T)
+    result, rows = np.zeros(len(chosen), np.float32), np.ascontiguousarray(vectors.T)
+    if len(rows) == 1:
+        return result
     for at in range(0, len(chosen), COLUMNS_AT_ONCE):
         some = slice(at, at + COLUMNS_AT_ONCE)
         scores = rows @ predictions[:, some]
@@ -42,7 +44,7 @@ def _log_softmax_at(vectors: np.ndarray, predictions: np.ndarray, chosen: np.nda
             result[some] -= np.log(np.ones(len(rows), np.float32) @ np.exp(scores, out=scores))
         else:
             result[some] -= np.logaddexp.reduce(scores)
-    return result
+    return np.minimum(result, 0)
 
 
 class LogBilinearModel:
