@@ -40,7 +40,7 @@ _ALIAS = rf"\bas {_PART}"
 _OPERAND_END = rf"[)\]`]|\.\w++|\b(?:end|null|true|false|{_NOT_RESERVED}\w++)"
 _BARE_ALIAS = rf"(?iU)({_OPERAND_END}) {_NOT_RESERVED}{_PART}$"
 _SUBSCRIPT = r"(?U)(?<=[\w`\]])\[([^\[\]]*)\]"
-_LATE = rf"(?iU)\A({up_to(LATE_CLAUSES)})(.*)"
+_LATE = rf"(?isU)\A{up_to(LATE_CLAUSES)}((?:{LATE_CLAUSES})\b.*)"
 _EXCEPTED = r"(?i)\bexcept ?\(([^)]*)\)"
 _MODIFIERS = r"(?i)^(?:(?:distinct|all|as struct|as value)\b ?)*+"
 _PATH = rf"(?iU)^\*|(?<![\w.@]){_NOT_RESERVED}{_PART}(?:\.{_PART})*+(?:\.\*)?+(?! ?\()"
@@ -138,9 +138,9 @@ def is_plain_name(expression: Column) -> Column:
     return expression.rlike(rf"(?U)\A{_PART}(?:\.{_PART})*+\z")
 
 
-def clause_halves(clauses: Column) -> tuple[Column, Column]:
-    """The clauses that see only sources, and the later ones that also see the select list."""
-    return F.regexp_extract(clauses, _LATE, 1), F.regexp_extract(clauses, _LATE, 2)
+def late_clauses(clauses: str) -> Column:
+    """The clauses from the grouping on, which also see the names in the select list."""
+    return F.regexp_extract(clauses, _LATE, 1)
 
 
 def output_name(item: Column, otherwise: str) -> Column:

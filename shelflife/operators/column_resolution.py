@@ -109,21 +109,25 @@ def _names(blocks: DataFrame) -> DataFrame:
     An item without names gives one row with a null path. A name in the grouping or ordering that
     is an item's output is not a column; that item ``is_consumed`` instead.
     """
-    early, late = sql_names.clause_halves(F.col("conditions"))
-    assigned = F.when(F.size("items") == 0, sql_names.assigned_items("clauses"))
-    outputs = F.transform("items", lambda item: sql_names.output_name(item, item))
+    late = F.col("late_clauses")
+    early = F.left("conditions", F.length("conditions") - F.length(late))
+    assigns = F.expr("size(items) = 0 AND conditions != clauses")
+    assigned = F.when(assigns, sql_names.assigned_items("clauses"))
+    outputs = F.when(late != "", F.transform("items", lambda it: sql_names.output_name(it, it)))
     # The columns of a union take their names from its first branch.
     naming_item = F.coalesce(F.get("first_items", F.col("item") - 1), "piece")
     piece, is_item = F.col("piece"), F.col("item") > 0
     late_columns = F.expr("filter(late, path -> item = 0 AND NOT array_contains(outputs, path[0]))")
     return (
-        blocks.withColumn("items", F.coalesce(assigned, "items"))
+        blocks.where("size(items) > 0 OR size(visible) > 0")
         .withColumn("conditions", sql_names.without_assignments("clauses"))
+        .withColumn("late_clauses", sql_names.late_clauses("conditions"))
+        .withColumn("items", F.coalesce(assigned, "items"))
         .withColumn("unnested", sql_names.unnested_arrays(F.col("clauses")))
         .withColumns(
             {
                 "has_star": F.exists("items", sql_names.is_star_item),
-                "merges_columns": F.col("clauses").rlike(r"(?i)\bjoin\b.*\busing ?\("),
+                "merges_columns": F.col("clauses").rlike(r"(?i)\busing ?\("),
                 "late": sql_names.name_paths(late, "unnested"),
                 "outputs": outputs,
             }
