@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.llm.batches import (
@@ -47,12 +47,27 @@ SHARD_BYTES = 1 << 17
 MAX_HOME_BYTES = 2 << 20
 HASHED_AT_ONCE = 1 << 15
 
-_POSITION_BITS = 0xFFFF
+# An anchor has 48 bits. The other 16 hold its position while it is chosen, and later a salt.
+_ANCHOR_BITS, _POSITION_BITS = (1 << 48) - 1, 0xFFFF
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PLACE = [*KEY, "offset"]
-_ANCHORS = "id_order long, text_hash long, offset int, start int, end int, anchor long, salt int"
+_ANCHORS = (
+    "id_order long, text_hash long, offset int, start int, end int, salted long, common boolean"
+)
 _RANGES = "id_order long, text_hash long, start long, end long"
 
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """Save a step's result, and have Spark release the step's shuffle files at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return scratch_table(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def _window_anchors(data: np.ndarray, width: int, gram: int) -> np.ndarray:
     """For each window, the least hash of its strings of ``gram`` bytes; both found by doubling.
 
@@ -72,7 +87,7 @@ def _window_anchors(data: np.ndarray, width: int, gram: int) -> np.ndarray:
 
 
 def _anchor_changes(data: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, ...]:
-    """The windows at which the anchor changes, their anchors, and whether each recurs right away."""
+    """The windows at which the anchor changes, their anchors, and whether each recurs at once."""
     found = [np.zeros((3, 0), np.int64)]
     for at in range(0, len(data) - width + 1, HASHED_AT_ONCE):
         least = _window_anchors(data[at : at + HASHED_AT_ONCE + width - 1], width, gram)
@@ -86,7 +101,7 @@ def _anchor_changes(data: np.ndarray, width: int, gram: int) -> tuple[np.ndarray
 
 
 def _anchor_runs(batches: Batches, width: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """Each run of windows with one anchor, with a ``salt`` if the batch shows it to be common."""
+    """Each run of windows with one anchor, salted if the batch alone has it too often."""
     for batch in small_batches(batches, 16 << 20, "bytes"):
         data, offsets = flat_bytes(batch["bytes"])
         changes, anchors, is_periodic = _anchor_changes(data, width, gram)
@@ -105,48 +120,47 @@ def _anchor_runs(batches: Batches, width: int, gram: int) -> Iterator[pa.RecordB
             | {
                 "start": (starts - offsets[rows]).astype(np.int32),
                 "end": (ends - offsets[rows]).astype(np.int32),
-                "anchor": anchors[latest],
-                "salt": pa.array(numbers * is_hot, pa.int32(), ~(is_hot | is_periodic[latest])),
+                "salted": anchors[latest] & _ANCHOR_BITS | numbers * is_hot << 48,
+                "common": is_hot | is_periodic[latest],
             }
         )
 
 
 def _routes(pieces: DataFrame, width: int, gram: int) -> DataFrame:
-    """Per piece that shares an anchor: its ``routes``, each a range of windows with its ``home``."""
+    """Per piece that shares an anchor: its ``routes``, ranges of windows with their ``home``."""
     anchors = pieces.mapInArrow(partial(_anchor_runs, width=width, gram=gram), _ANCHORS)
-    # The row with salt 0 stays with the unsalted rows, and tells them that their anchor is common.
-    alike = Window.partitionBy("anchor", F.coalesce("salt", F.lit(0)))
+    # One row of a salted anchor has the salt 0, and tells other batches' rows that it is common.
+    alike = Window.partitionBy("salted")
     count = F.count("*").over(alike)
-    is_common = (count > MAX_OCCURRENCES) | (F.count("salt").over(alike) > 0)
+    is_common = (count > MAX_OCCURRENCES) | F.bool_or("common").over(alike)
     first = F.min(F.struct(*KEY, F.expr(f"(offset + start) DIV {HOME_SPAN}"))).over(alike)
-    home = F.when(is_common, F.col("anchor")).when(count > 1, F.xxhash64(first))
-    shared = anchors.withColumn("home", home).where("home IS NOT NULL")
+    anchor = F.col("salted").bitwiseAND(_ANCHOR_BITS)
+    home = F.when(is_common, anchor).when(count > 1, F.xxhash64(first))
+    shared = anchors.repartition("salted").withColumn("home", home).where("home IS NOT NULL")
 
     ordered = F.sort_array(F.collect_set(F.struct("start", "end", "home")))
     merged = F.transform(
         runs(ordered, lambda a, b: (a.end == b.start) & (a.home == b.home)),
         lambda run: run[0].withField("end", F.element_at(run, -1).end),
     )
-    routes = shared.groupBy(_PLACE).agg(merged.alias("routes"))
-    return lookup_table(routes, 64 + 40 * F.size("routes"))
+    # Most documents have routes, so they are joined by a shuffle at every size.
+    return _saved(shared.repartition(*_PLACE).groupBy(_PLACE).agg(merged.alias("routes")))
 
 
 def _distinct_pieces(pieces: DataFrame, routes: DataFrame, width: int) -> DataFrame:
     """The bytes under each route; of identical ones, only the earliest."""
 
-    def cut(whole):
-        return F.transform(
-            "routes",
-            lambda route: F.struct(
-                route.home.alias("home"),
-                (F.col("offset") + route.start).alias("offset"),
-                F.substring(whole, route.start + 1, route.end - route.start + width - 1).alias("bytes"),
-            ),
-        )
+    def cut(whole: Column) -> Column:
+        def under(route: Column) -> Column:
+            content = F.substring(whole, route.start + 1, route.end - route.start + width - 1)
+            offset = (F.col("offset") + route.start).alias("offset")
+            return F.struct(route.home.alias("home"), offset, content.alias("bytes"))
+
+        return F.transform("routes", under)
 
     routed = pieces.join(routes, _PLACE).select(*KEY, F.inline_outer(let(F.col("bytes"), cut)))
     earliest = routed.groupBy("home", "bytes").agg(F.min(F.struct(_PLACE)).alias("place"))
-    return scratch_table(earliest.select("home", "place.*", "bytes"))
+    return _saved(earliest.select("home", "place.*", "bytes"))
 
 
 def _shards(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -184,7 +198,9 @@ def _repeated_windows(pieces: DataFrame, width: int, gram: int) -> list[DataFram
     routed = routes.select(*_PLACE, F.inline("routes"))
     found = [
         routed.selectExpr(*KEY, "offset + start AS start", "offset + end AS end"),
-        distinct.selectExpr(*KEY, f"offset + length(bytes) - {width - 1} AS start", "offset AS end"),
+        distinct.selectExpr(
+            *KEY, f"offset + length(bytes) - {width - 1} AS start", "offset AS end"
+        ),
     ]
     if gram < width:
         sizes = distinct.groupBy("home").agg(F.sum(F.length("bytes")).alias("size"))
@@ -219,7 +235,9 @@ def _cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
         borders = np.stack([starts, ends], axis=1).ravel() + offsets[:-1].repeat(2 * counts)
         kept = np.concatenate(np.split(data, borders)[::2])
         kept_offsets = offsets - offsets_of(ends - starts)[offsets_of(counts)]
-        columns = [batch["doc_id"], np.diff(offsets), batch["spans"], binary_array(kept, kept_offsets)]
+        columns = [
+            batch["doc_id"], np.diff(offsets), batch["spans"], binary_array(kept, kept_offsets)
+        ]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
 
 
