@@ -70,7 +70,7 @@ def test_wording_order_and_answers(spark):
     ]
     benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
     planted = [(n, f"{prose(70 + n, n)} {text} {prose(50, n + 20)}") for n, text in cases.items()]
-    found = find_leaks(documents(spark, CLEAN + planted), benchmark, LeakSearch(block_probes=1))
+    found = find_leaks(documents(spark, CLEAN + planted), benchmark)
     assert lookup(found.where("contaminated"), "doc_id", "item_id", "overlap", "answered") == {
         1: (1, 1.0, False),
         2: (1, 0.75, False),
@@ -80,6 +80,14 @@ def test_wording_order_and_answers(spark):
     }
 
 
+def test_items_in_several_blocks_and_passes(spark):
+    items = [(n, prose(20, 1000 + n)) for n in range(30)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    settings = LeakSearch(block_probes=10, blocks_per_pass=2)
+    found = find_leaks(documents(spark, CLEAN + items), benchmark, settings).where("contaminated")
+    assert lookup(found, "doc_id", "item_id") == {n: n for n in range(30)}
+
+
 def test_odd_rows(spark):
     items = [(None, QUESTION), (None, QUESTION), (2, None), (3, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
