@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflife.llm.documents import lookup_table
 from shelflife.llm.expressions import choose, let
 
 BEGIN, SEPARATOR, END = "<s>", "[SEP]", "</s>"
@@ -23,6 +24,7 @@ PLACEHOLDERS = {"image": "[IMG]", "audio": "[AUDIO]", "document": "[DOC]"}
 # This template's marks, and the instruction marks that common tokenizers treat as special.
 CONTROL_STRINGS = (BEGIN, SEPARATOR, END, *PLACEHOLDERS.values(), "[INST]", "[/INST]")
 
+SEGMENT_TURNS = 256
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -141,12 +143,16 @@ def _loss_spans(turns: Column, trained_role: str) -> Column:
     return F.aggregate(turns, nothing, advance).spans
 
 
+def _segment(segment_turns: int) -> Column:
+    return F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1)).alias("segment")
+
+
 def format_conversations(
     turns: DataFrame,
     parts: Column | None = None,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    segment_turns: int = 256,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """One row per ``conv_id`` and ``segment`` of ``segment_turns`` consecutive turn numbers.
 
@@ -154,7 +160,6 @@ def format_conversations(
     ``formatted`` text, ``loss_spans`` (code points from 0, end exclusive), one of ``attachments``
     per placeholder in order, and the ``attachment_tokens`` that these expand to.
     """
-    segment = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1)).alias("segment")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "content", "attachments")))
     rendered = F.transform(
         "turns", lambda t: F.concat(F.lit(BEGIN), t.role, F.lit(SEPARATOR), t.content, F.lit(END))
@@ -163,7 +168,7 @@ def format_conversations(
     tokens = F.aggregate(attachments, F.lit(0).cast("long"), lambda sum_, one: sum_ + one.tokens)
     return (
         format_turns(turns, parts, visitor)
-        .groupBy("conv_id", segment)
+        .groupBy("conv_id", _segment(segment_turns))
         .agg(ordered.alias("turns"))
         .select(
             "conv_id",
@@ -224,3 +229,19 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
         "n_attachments",
         "attachment_tokens",
     )
+
+
+def audit_formatting(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """The ``conversation_digests`` of all formatted turns.
+
+    A conversation of one segment is finished where that is put together, so its text moves once.
+    """
+    beyond_first = turns.where(_segment(segment_turns) != 0)
+    long_ids = lookup_table(beyond_first.select("conv_id").distinct())
+    is_long = turns["conv_id"].eqNullSafe(long_ids["conv_id"])
+    short = turns.join(long_ids, is_long, "anti").repartition("conv_id")
+    of_short, of_long = (
+        conversation_digests(format_conversations(some, segment_turns=segment_turns))
+        for some in (short, turns.join(long_ids, is_long, "semi"))
+    )
+    return of_short.union(of_long)

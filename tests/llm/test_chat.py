@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from shelflife.llm import chat
-from shelflife.llm.chat import PART_FIELDS, conversation_digests, format_conversations
+from shelflife.llm.chat import PART_FIELDS, audit_formatting, format_conversations
 from tests.comparing import lookup, values
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -66,9 +66,9 @@ def test_hostile_texts_are_read_back_exactly(spark):
         lines = "".join(f"{role}\n{text}\n" for role, text in talk)
         return len(talk), sha256(lines), len(loss), sha256(loss)
 
-    segments = format_conversations(spark.createDataFrame(rows, TURNS), segment_turns=4)
+    digests = audit_formatting(spark.createDataFrame(rows, TURNS), segment_turns=4)
     columns = "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"
-    found = lookup(conversation_digests(segments), *columns)
+    found = lookup(digests, *columns)
     assert found == {conv_id: expected(talk) for conv_id, talk in talks.items()}
 
 
@@ -82,7 +82,7 @@ def test_nulls_ties_and_repeats(spark):
     ]
     extras = {name: F.lit(0) for name in ("flat", "segment", "turns", "content")}
     turns = spark.createDataFrame(rows, TURNS).withColumns(extras)
-    found = conversation_digests(format_conversations(turns))
+    found = audit_formatting(turns)
     lines = "\n\nuser\na\nuser\na\nuser\nb\nuser\nlast\n"
     assert values(found, "conv_id", "turns_sha256", "loss_chars") == [(None, sha256(lines), 0)]
-    assert conversation_digests(format_conversations(turns.limit(0))).isEmpty()
+    assert audit_formatting(turns.limit(0)).isEmpty()
