@@ -82,12 +82,12 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     usable = labels.where("quality IN (0, 1)")
     verdicts = usable.groupBy("doc_id").agg(F.min("quality").alias("good"))
     present = scratch_table(verdicts.join(docs.select("doc_id"), "doc_id", "semi"))
-    shuffled = present.orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = [
-        (row.doc_id, good, draw)
-        for good in (0, 1)
-        for draw, row in enumerate(shuffled.where(F.col("good") == good).take(per_class))
-    ]
+    lot, drawn = F.xxhash64("doc_id"), []
+    for good, size in present.groupBy("good").count().collect():
+        # Only lots that have a chance are ranked, however many partitions there are.
+        has_chance = lot / 2.0**64 + 0.5 <= (2 * per_class + 100) / size
+        first = present.where(has_chance & (F.col("good") == good)).orderBy(lot).take(per_class)
+        drawn += [(row.doc_id, good, draw) for draw, row in enumerate(first)]
     columns = np.array(drawn, np.int64).reshape(-1, 3).T
     chosen = docs.sparkSession.createDataFrame(pa.table(list(columns), ["doc_id", "good", "draw"]))
     examples = texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("good", "draw")
