@@ -131,10 +131,13 @@ class Audit:
         return table.read()
 
     def _save_skipped(self) -> None:
-        if self._saved_skips != self.warehouse.skipped:
-            table = SavedTable(self.warehouse.spark, f"{self.output}/{SKIPPED}")
-            table.replace(self.warehouse.skipped_sources())
-            self._saved_skips = dict(self.warehouse.skipped)
+        """An empty list is saved only for a listed audit, or to replace an earlier one."""
+        warehouse = self.warehouse
+        table = SavedTable(warehouse.spark, f"{self.output}/{SKIPPED}")
+        is_expected = warehouse.skipped or warehouse.listed or table.exists()
+        if is_expected and self._saved_skips != warehouse.skipped:
+            table.replace(warehouse.skipped_sources())
+            self._saved_skips = dict(warehouse.skipped)
 
 
 def audit_tables(
