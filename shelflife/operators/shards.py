@@ -11,13 +11,14 @@ from shelflife.functions.dates import HALF_YEAR, MONTH, QUARTER, age_days
 from shelflife.functions.names import DATASET_KEY, TABLE_KEY, is_wildcard, shard_date, shard_family
 from shelflife.functions.sql_filters import PARTITION_COLUMN, SHARD_COLUMN
 from shelflife.operators import range_reads
-from shelflife.operators.layout import union_all
+from shelflife.operators.layout import splittable, union_all
 from shelflife.operators.wildcards import with_called_names
 from shelflife.sources.scratch import checkpoint
 
 FAMILY_KEY = [*DATASET_KEY, "family"]
 # The column catalog shows this pseudo-column for tables that are partitioned by load time.
 PARTITION_MARKER = "_PARTITIONTIME"
+RANGES_PER_SLICE = 100_000
 _LAST_TEXT = chr(0x10FFFF)
 
 
@@ -68,20 +69,33 @@ def _suffix_ranges(readers: DataFrame) -> DataFrame:
     return ranges.agg(F.sum("reads").alias("reads"), F.max("access_date").alias("access_date"))
 
 
+def _in_slices(shards: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each range in one ``slice`` of each family that it may read, and the shards in all slices."""
+    name = [*DATASET_KEY, "called_as"]
+    counts = ranges.groupBy(name).agg(F.ceil(F.count("*") / RANGES_PER_SLICE).alias("slices"))
+    shards = checkpoint(shards.join(splittable(counts), name, "left").fillna(1, ["slices"]))
+    families = splittable(shards.select(*name, "family", "slices").distinct())
+    own_slice = F.pmod(F.xxhash64("suffix", "last_suffix"), F.col("slices"))
+    return union_all(
+        [
+            shards.withColumn("slice", F.expr("explode(sequence(0, slices - 1))")),
+            ranges.join(families, name).withColumn("slice", own_slice),
+        ]
+    )
+
+
 def _shard_timeline(readers: DataFrame, tables: DataFrame, as_of: date) -> DataFrame:
     """Shards, each with ``is_read``, and the ranges read, each with the ``oldest_day`` in it.
 
     Both are sorted into one sequence by suffix, instead of testing each range against each shard.
+    The ranges under one name are dealt into slices, and a shard has a row in each of them.
     """
     ranges = checkpoint(_suffix_ranges(readers))
     suffix = F.when(is_wildcard("called_as"), F.substr("table_id", F.length("called_as")))
     called = with_called_names(daily_shards(tables), ranges)
-    shards = checkpoint(called.withColumn("suffix", suffix.otherwise("")))
-    family_ranges = ranges.withColumnRenamed("table_id", "called_as").join(
-        shards.select(*FAMILY_KEY, "called_as").distinct(), [*DATASET_KEY, "called_as"]
-    )
+    shards = called.withColumn("suffix", suffix.otherwise(""))
     is_shard = F.col("shard_date").isNotNull()
-    sequence = Window.partitionBy(*FAMILY_KEY, "called_as")
+    sequence = Window.partitionBy(*FAMILY_KEY, "called_as", "slice")
     upwards = sequence.orderBy("suffix", is_shard)
     downwards = sequence.orderBy(F.desc("suffix"), is_shard.desc())
     next_shard = F.min(F.when(is_shard, F.struct("suffix", "shard_date"))).over(downwards)
@@ -91,7 +105,7 @@ def _shard_timeline(readers: DataFrame, tables: DataFrame, as_of: date) -> DataF
         furthest = F.max(F.when(counts, F.col("last_suffix"))).over(upwards)
         return is_shard & (furthest >= F.col("suffix")).eqNullSafe(True)
 
-    return union_all([shards, family_ranges]).withColumns(
+    return _in_slices(shards, ranges.withColumnRenamed("table_id", "called_as")).withColumns(
         {
             "is_read": is_covered(F.lit(True)),
             "is_read_lately": is_covered(F.col("access_date") >= as_of - QUARTER),

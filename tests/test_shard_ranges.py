@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from shelflife.operators import shards
 from shelflife.plans.tables import shard_range_usage
 from tests.builders import AS_OF, columns, job, table, view, write_warehouse
 
@@ -53,8 +54,8 @@ PARTITION_CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def usage(spark, tmp_path_factory) -> dict:
+@pytest.fixture(scope="module", params=[shards.RANGES_PER_SLICE, 2], ids=["whole", "sliced"])
+def usage(request, spark, tmp_path_factory) -> dict:
     """All cases in one run, each on a table or family of its own."""
     tables, catalog, jobs, names = [], [], [], {}
     for number, (ending, condition) in enumerate(SHARD_CASES):
@@ -66,11 +67,14 @@ def usage(spark, tmp_path_factory) -> dict:
         tables.append(table(name))
         catalog += columns(name, "_PARTITIONTIME", "created_at")
         jobs.append(job(name, query=f"SELECT 1 FROM d.{name} WHERE {condition}"))
-    for number, case in enumerate([*UNBOUNDED_QUERIES, "extract", "view", "filtered view"]):
+    for number, case in enumerate([*UNBOUNDED_QUERIES, "extract", "view", "filtered view", "hot"]):
         names[case] = f"g{number}x_*"
         tables += [table(f"g{number}x_{day}") for day in SHARDS]
     jobs += [job(names[q], "other_*", query=q.format(f"`d.{names[q]}`")) for q in UNBOUNDED_QUERIES]
     jobs += [job(names["extract"].replace("*", SHARDS[0]), query=None), job("outer", "recent")]
+    for day in range(20240301, 20240321):
+        query = f"SELECT 1 FROM `d.{names['hot']}` WHERE _TABLE_SUFFIX = '{day}'"
+        jobs.append(job(names["hot"], query=query))
     views = [
         view("outer", "SELECT * FROM `d.inner`"),
         view("inner", f"SELECT * FROM `d.{names['view']}`"),
@@ -78,7 +82,9 @@ def usage(spark, tmp_path_factory) -> dict:
     ]
     inputs = {"warehouse_tables": tables, "warehouse_columns": catalog * 2, "job_log": jobs * 2}
     folder = write_warehouse(tmp_path_factory.mktemp("ranges"), view_definitions=views, **inputs)
-    result = shard_range_usage(spark, folder, AS_OF)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(shards, "RANGES_PER_SLICE", request.param)
+        result = shard_range_usage(spark, folder, AS_OF)
     rows = {row.table_id: row for row in result.collect()}
     return {case: rows[name] for case, name in names.items()}
 
@@ -111,3 +117,9 @@ def test_exports_and_the_filters_of_views_count(usage):
         usage["extract"].oldest_day_read, usage["extract"].expired_shards
     ) == (date(2024, 1, 1), 0)
     assert (usage["filtered view"].shards_read, usage["filtered view"].retention_days) == (1, 30)
+
+
+def test_many_ranges_on_one_family_each_count_once(usage):
+    row = usage["hot"]
+    assert (row.read_count, row.shard_count, row.shards_read) == (20, 5, 2)
+    assert (row.retention_days, row.expired_shards) == (121, 1)
