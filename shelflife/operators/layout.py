@@ -1,8 +1,10 @@
 """Small helpers for combining rows and for spreading work over tasks."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,22 @@ def splittable(totals: DataFrame) -> DataFrame:
     return totals.repartition(F.xxhash64(*totals.columns))
 
 
+def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key`` of a stream, in which one key may be hot.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so each task first thins out the
+    copies in each of its own Arrow batches.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(key)).append_column("place", [np.arange(len(batch))])
+            firsts = places.group_by(key, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
+
+
 def with_presence(rows: DataFrame, others: DataFrame, key: list[str], name: str) -> DataFrame:
     """Add the boolean ``name``: whether any row of ``others`` has the same ``key``."""
     present = splittable(others.select(key).distinct()).withColumn(name, F.lit(True))

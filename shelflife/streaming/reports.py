@@ -9,6 +9,7 @@ from shelflife.functions.costs import parse_discount
 from shelflife.functions.names import COLUMN_KEY, JOB_KEY, TABLE_KEY
 from shelflife.operators.accesses import dated_queries, start_date
 from shelflife.operators.last_calls import CALL_KEY, last_calls, total_logs
+from shelflife.operators.layout import drop_copies
 from shelflife.operators.unused_tables import unused_tables
 from shelflife.operators.used_columns import column_last_use
 from shelflife.sources.saved_table import SavedTable, key_bucket
@@ -45,10 +46,9 @@ class DailyAccessStream(StreamingJob):
     def changes(self, arriving: DataFrame) -> DataFrame:
         failed = F.expr("error_reason IS NOT NULL AS failed")
         late = F.expr("logged_at > start_time + INTERVAL 24 HOURS AS late")
+        facts = [start_date("access_date"), failed, late, "referenced_tables"]
         return (
-            dated_queries(arriving)
-            .select(*JOB_KEY, start_date("access_date"), failed, late, "referenced_tables")
-            .dropDuplicates(JOB_KEY)
+            drop_copies(dated_queries(arriving).select(*JOB_KEY, *facts), JOB_KEY)
             .select("*", F.inline(F.array_distinct("referenced_tables")))
             .dropna(subset=TABLE_KEY)
             .groupBy(self.key)

@@ -13,7 +13,8 @@ from shelflife.operators.last_calls import total_logs
 from shelflife.operators.layout import use_all_cores, with_presence
 from shelflife.operators.pairs import ITEMS_PER_BLOCK, ROWS_PER_TILE, pairs_in_array, tiled_join
 from shelflife.operators.ranking import with_running_total
-from tests.builders import AS_OF, columns, job
+from shelflife.streaming.reports import DailyAccessStream
+from tests.builders import AS_OF, columns, job, write_rows
 from tests.comparing import values
 
 
@@ -76,6 +77,16 @@ def test_the_shards_of_one_family_are_split_when_pricing_columns(spark, as_if_la
     assert len(cost.collect()) == 30_000 and "skew=true" in plan_of(cost, capsys)
 
 
+def test_copies_of_a_job_are_thinned_out_before_a_stream_shuffles_them(spark, tmp_path):
+    write_rows(tmp_path / "log" / "0.parquet", "job_log", [job("t")] * 3000 + [job("t", "u")])
+    stream = DailyAccessStream(spark, f"{tmp_path}/output")
+    query = stream.start(f"{tmp_path}/log")
+    query.awaitTermination()
+    (dedupe,) = [s for s in query.recentProgress[0].stateOperators if s.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] == 0
+    assert values(stream.result(), "table_id", "access_count") == [("t", 2), ("u", 1)]
+
+
 def test_running_totals_cross_partitions_without_a_single_task(spark, as_if_large, capsys):
     ranked = with_running_total(spark.range(1, 1001), "id", F.desc("id"))
     assert "SinglePartition" not in plan_of(ranked, capsys)
