@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,7 +19,12 @@ def escape_glob(path: str) -> str:
 def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
     file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
+    if not (statuses := file_system.globStatus(location)):
+        return []
+    # Joined in the JVM, so that the number of calls to it does not grow with the folder.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -5,11 +5,13 @@ readable sources become one scan, however many there are.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from shelflife.sources.schemas import SchemaError, empty_table, schema_problems
 log = logging.getLogger(__name__)
 
 MAX_REASON_LENGTH = 200
+# Listings and footer checks mostly wait for the file system, so this many run at a time.
+REQUESTS_AT_ONCE = 16
 MISSING = "there is no such source"
 # The folder name that Spark writes for an empty partition value.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -40,16 +44,22 @@ class Scan:
 
 def list_sources(spark: SparkSession, root: str, keys: Sequence[str]) -> dict[SourceName, str]:
     """The path of each source under ``root``, by its values of ``keys``; none for a flat table."""
-    if not keys:
-        return {(): root}
-    sources = {}
-    for child in child_names(spark, root, f"{keys[0]}=*"):
+
+    def below(name: SourceName, path: str) -> dict[SourceName, str]:
+        children = child_names(spark, path, f"{keys[len(name)]}=*")
+        return {(*name, _folder_value(child)): f"{path}/{child}" for child in children}
+
+    def below_or_itself(source: tuple[SourceName, str]) -> dict[SourceName, str]:
         try:
-            below = list_sources(spark, f"{root}/{child}", keys[1:])
+            return below(*source)
         except Py4JJavaError:
             # A project whose datasets cannot be listed stands as one source, to be skipped by name.
-            below = {(): f"{root}/{child}"}
-        sources |= {(_folder_value(child), *name): path for name, path in below.items()}
+            return dict([source])
+
+    sources = below((), root)
+    for _ in keys[1:]:
+        listings = _concurrently(spark, below_or_itself, list(sources.items()))
+        sources = {name: path for listing in listings for name, path in listing.items()}
     return sources
 
 
@@ -68,20 +78,11 @@ def scan_sources(
     present = list_sources(spark, root, keys)
     names = list(present if wanted is None else dict.fromkeys(wanted))
     skipped = {name: MISSING for name in names if name not in present}
-    readable, columns = {}, set()
-
-    # One Spark job checks the footers of a whole group; only a group that fails is halved.
-    groups = [[name for name in names if name in present]]
-    while groups and (group := groups.pop()):
-        paths = [escape_glob(present[name]) for name in group]
-        try:
-            columns |= {*keys, *_stored_columns(spark, paths, schema)}
-            readable |= dict(zip(group, paths))
-        except (PySparkException, Py4JJavaError, SchemaError) as error:
-            if len(group) == 1:
-                skipped[group[0]] = _root_cause(error)[:MAX_REASON_LENGTH]
-            else:
-                groups += [group[: len(group) // 2], group[len(group) // 2 :]]
+    paths = {name: escape_glob(present[name]) for name in names if name in present}
+    stored, unreadable = _check_footers(spark, paths, schema)
+    readable = {name: path for name, path in paths.items() if name not in unreadable}
+    columns = {*keys, *stored} if readable else set()
+    skipped |= unreadable
     for name, reason in skipped.items():
         log.warning("Skipping %s in %s: %s", ".".join(name), root, reason)
 
@@ -117,6 +118,41 @@ def damaged_sources(
     }
 
 
+def _concurrently(spark: SparkSession, request: Callable, items: list) -> list:
+    if len(items) < 2:
+        return list(map(request, items))
+    with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(request), item) for item in items]
+        return [answer.result() for answer in pending]
+
+
+def _check_footers(
+    spark: SparkSession, paths: dict[SourceName, str], schema: StructType
+) -> tuple[set[str], dict[SourceName, str]]:
+    """The columns that the sound sources store, and what is wrong with each of the others.
+
+    One Spark job checks the footers of a whole group; only a group that fails is halved.
+    """
+
+    def check(group: list[SourceName]) -> tuple[list[str], str | None]:
+        try:
+            return _stored_columns(spark, [paths[name] for name in group], schema), None
+        except (PySparkException, Py4JJavaError, SchemaError) as error:
+            return [], _root_cause(error)[:MAX_REASON_LENGTH]
+
+    columns, reasons, pending = set(), {}, [list(paths)] if paths else []
+    while pending:
+        groups, pending = pending, []
+        for group, (stored, reason) in zip(groups, _concurrently(spark, check, groups)):
+            if reason is None:
+                columns.update(stored)
+            elif len(group) == 1:
+                reasons[group[0]] = reason
+            else:
+                pending += [group[: len(group) // 2], group[len(group) // 2 :]]
+    return columns, reasons
+
+
 def _folder_value(folder: str) -> str:
     value = folder.partition("=")[2]
     return "" if value == EMPTY_VALUE else unquote(value)

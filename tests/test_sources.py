@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -100,14 +101,33 @@ def test_project_logs_are_combined_by_name_and_bad_ones_skipped(spark, tmp_path)
 
 
 def test_a_project_that_cannot_be_listed_does_not_hide_the_others(spark, monkeypatch):
-    listings = [["p=denied", "p=open"], Py4JJavaError("denied", Mock(_target_id="o1")), ["d=x"]]
-    monkeypatch.setattr("shelflife.sources.tolerant_scan.child_names", Mock(side_effect=listings))
+    both_projects = Barrier(2, timeout=30)
+
+    def listing(_spark, folder: str, _pattern: str) -> list[str]:
+        if folder == "catalog":
+            return ["p=denied", "p=open"]
+        # Passed only if the projects are listed at the same time.
+        both_projects.wait()
+        if folder == "catalog/p=denied":
+            raise Py4JJavaError("denied", Mock(_target_id="o1"))
+        return ["d=x"]
+
+    monkeypatch.setattr("shelflife.sources.tolerant_scan.child_names", listing)
     assert list_sources(spark, "catalog", ["p", "d"]) == {
         ("denied",): "catalog/p=denied",
         ("open", "x"): "catalog/p=open/d=x",
     }
 
 
+def test_awkward_names_are_listed_as_they_are(spark, tmp_path):
+    names = sorted(["k=a b", "k=a, b", "k=%2F", "k=é[1]", "k=line\nfeed"])
+    for name in [*names, "other"]:
+        (tmp_path / name).mkdir()
+    assert files.child_names(spark, str(tmp_path), "k=*") == names
+    assert files.child_names(spark, str(tmp_path), "none*") == []
+    assert files.child_names(spark, f"{tmp_path}/absent", "*") == []
+
+
 def test_nothing_readable_is_an_empty_scan_but_no_warehouse_to_audit(spark, tmp_path):
     logs = tmp_path / "job_log.parquet"
     (logs / "job_project=hollow").mkdir(parents=True)
