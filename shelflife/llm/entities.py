@@ -26,11 +26,15 @@ TITLES = "Mr Mrs Ms Mx Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor
 NAME_ENDING = "(?<=..)(?:(?:ов|ев|ин)а?|ский|ская|ος|ου|ης|ας|η)$"
 COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Thai, kana, Chinese characters and Hangul, which stand next to a number or address unspaced.
+_UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}\x{AC00}-\x{D7AF}"
+_ALPHANUMERIC = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_START, _END = f"(?<!{_ALPHANUMERIC})", f"(?!{_ALPHANUMERIC})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_MAILBOX = r"[\p{L}\p{N}._%+-]"
+_MAILBOX = f"(?:{_ALPHANUMERIC}[{_ALPHANUMERIC}._%+-]{{0,63}}+|[{_UNSPACED}]{{1,8}}+)"
+_LABEL = f"(?:[{_ALPHANUMERIC}-]++|[{_UNSPACED}]{{1,8}}+)"
 _NAME = r"(?:[OD]['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
-_EMAIL = rf"[\p{{L}}\p{{N}}]{_MAILBOX}{{0,63}}+@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++){{1,8}}"
+_EMAIL = rf"{_MAILBOX}@{_LABEL}(?:\.{_LABEL}){{1,8}}"
 NUMBER_PATTERNS = {
     "card": r"[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",

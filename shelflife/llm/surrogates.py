@@ -25,11 +25,21 @@ from shelflife.llm.expressions import choose, let
 from shelflife.operators.layout import union_all, unnest
 from shelflife.sources.scratch import scratch_table
 
-# The consonants and vowels from which words are made up. None can form a ``NAME_ENDING``.
+# The two sets of letters that alternate in a made-up word: consonants and vowels, where a script
+# has those. None can form a ``NAME_ENDING``.
 ALPHABETS = {
+    "Latin": ("bdfghklmnprstvz", "aeiou"),
     "Cyrillic": ("бгдзклмпрстф", "аеиоу"),
     "Greek": ("βγδζθκλμνπρτ", "αειοω"),
-    "Latin": ("bdfghklmnprstvz", "aeiou"),
+    "Armenian": ("բգդզլկմնսվտր", "աեիոօ"),
+    "Arabic": ("بتجحدرزسفكلمن", "اوي"),
+    "Hebrew": ("בגדזחלסקרשת", "אהוי"),
+    "Devanagari": ("कगचजतदपबवस", "नमयरल"),
+    "Thai": ("กคชดทนบพมรส", "อะา"),
+    "Hangul": ("강김박서송윤이정최한", "민수연영우은준지현희"),
+    "Hiragana": ("あかさたなはまやゆわ", "えおきこしとみりる"),
+    "Katakana": ("アカサタナハマヤユワ", "エオキコシトミリル"),
+    "Han": ("王李林高田山石江金方", "文明平安春美玉光永成"),
 }
 # Some layouts have few values, such as 1.2.3.4. After this many attempts the layout is let go.
 STRICT_ATTEMPTS = 4

@@ -1,6 +1,7 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import re
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ TEXTS = [
     "jo.doe42@mail.example.com|JO.DOE42@MAIL.EXAMPLE.COM|иван@почта.рф",
     "Version 1.2.3.4.5 of Maria, in 2024, costs 12.50 at Lopez Street; id a4111111111111111.",
     "We met Maria Lopez.",
+    "请拨打212-555-0143或写信|連絡はjo.doe42@mail.example.comまで|주소는10.200.3.44입니다",
+    "张伟@例子.中国|سلمى@مثال.مصر|דנה@דוגמה.com|Dr. Հակոբյան",
 ]
 
 
@@ -69,6 +72,19 @@ def test_emails_keep_their_shape(replaced):
     assert re.fullmatch(r"[а-я]{4}@[а-я]{5}\.рф", cyrillic) and "иван" not in cyrillic
 
 
+def test_mentions_are_found_in_scripts_without_spaces(replaced):
+    phone, email, address = replaced[2][3], replaced[4][0], replaced[3][3]
+    assert replaced[7] == [f"请拨打{phone}或写信", f"連絡は{email}まで", f"주소는{address}입니다"]
+
+
+def test_further_scripts_are_kept(replaced):
+    def scripts(text: str) -> set[str]:
+        return {unicodedata.name(character).split()[0] for character in text}
+
+    for old, new in zip(TEXTS[8].split("|"), replaced[8], strict=True):
+        assert old != new and scripts(old) == scripts(new)
+
+
 def test_text_without_entities_is_unchanged(replaced):
     assert replaced[5] == [TEXTS[5]]
 
