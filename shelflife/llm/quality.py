@@ -23,8 +23,6 @@ DICTIONARY_BYTES = 110_000
 BLOCK_BYTES = 1024
 # Added to a text's length, so that a few bytes are weak evidence.
 PRIOR_BYTES = 64
-# How much of one example may go into a dictionary.
-EXCERPT_CHARS = 4096
 # A marked difference in bytes per byte; the calibration's slopes are penalised in this unit.
 UNIT = 0.05
 RIDGE = 0.1
@@ -106,16 +104,21 @@ class CompressionClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, examples_per_class: int = 4000
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        examples_per_class: int = 4000,
+        excerpt_chars: int = 4096,
     ) -> "CompressionClassifier":
         """Learn from at most ``examples_per_class`` documents of each ``labels.quality``, 0 and 1.
 
-        Half of them make the dictionaries, and the others, which those have not seen, calibrate.
+        Half of them make the dictionaries, each with up to ``excerpt_chars`` of its text, so that
+        the sample is bounded in size too. The others, unseen by those, calibrate as whole texts.
         Null labels and labels without a document are ignored; of conflicting labels, bad wins.
         With fewer than two examples of either class nothing can be learned, and all score 0.5.
         """
         sample = _sample(docs, labels, examples_per_class)
-        excerpt = F.substring("text", 1, EXCERPT_CHARS).cast("binary")
+        excerpt = F.substring("text", 1, excerpt_chars).cast("binary")
         excerpts = sorted(sample.where("draw % 2 = 1").select("draw", "good", excerpt).collect())
         by_class = [[bytes(text) for _, good, text in excerpts if good == c] for c in (0, 1)]
         if not all(by_class):
