@@ -29,7 +29,8 @@ COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
 # Thai, kana, Chinese characters and Hangul, which stand next to a number or address unspaced.
 _UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}\x{AC00}-\x{D7AF}"
 _ALPHANUMERIC = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
-_START, _END = f"(?<!{_ALPHANUMERIC})", f"(?!{_ALPHANUMERIC})"
+# The look for a plain small letter settles most positions before the costly class is tried.
+_START, _END = f"(?<![a-z])(?<!{_ALPHANUMERIC})", f"(?!{_ALPHANUMERIC})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _MAILBOX = f"(?:{_ALPHANUMERIC}[{_ALPHANUMERIC}._%+-]{{0,63}}+|[{_UNSPACED}]{{1,8}}+)"
 _LABEL = f"(?:[{_ALPHANUMERIC}-]++|[{_UNSPACED}]{{1,8}}+)"
@@ -59,7 +60,8 @@ def mention_pattern(text: Column) -> Column:
     """
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 1), " ")
     parts = F.array_distinct(F.regexp_extract_all(full_names, F.lit(_NAME), 0))
-    options = F.concat_ws("|", F.lit(_EMAIL), F.lit(_NUMBER), F.sort_array(parts, asc=False))
+    email = F.when(text.contains("@"), _EMAIL)
+    options = F.concat_ws("|", email, F.lit(_NUMBER), F.sort_array(parts, asc=False))
     return F.concat(F.lit(f"{_START}(?:"), options, F.lit(f"){_END}"))
 
 
