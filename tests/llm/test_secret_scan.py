@@ -69,8 +69,8 @@ def test_context_and_cost_decide(spark):
         "run --pwd Qx(7w!Lk2]zR": [("password", "Qx(7w!Lk2]zR")],
         "my passphrase is Summer1987, ok": [("weak_password", "Summer1987")],
         "db://me:Xk29-fjq!7z@host/x": [("password", "Xk29-fjq!7z")],
-        'Token = "Zq81Lm0Vx7"': [("assign", "Zq81Lm0Vx7"), ("password", "Zq81Lm0Vx7")],
-        "password=xxxxxxxxxx": [("assign", "xxxxxxxxxx")],
+        'Token = "Zq81Lm0Vx7"': [("assign", 'Token = "Zq81Lm0Vx7'), ("password", "Zq81Lm0Vx7")],
+        "password=xxxxxxxxxx": [("assign", "password=xxxxxxxxxx")],
         "the secret is vorlingast and vorlingast it stays": [],
         "pwd=${DB_PASSWORD} pwd: <yours> pwd = getpass()": [],
     }
@@ -103,7 +103,7 @@ def test_fixed_shapes_match_plain_patterns(spark, sample_folder, tmp_path):
 
     def expected(text: str) -> tuple:
         spans = sorted(
-            (found.start(group), order, f"{kind}:{found.start(group)}:{found.end(group)}")
+            (found.start(), order, f"{kind}:{found.start()}:{found.end()}")
             for order, (kind, pattern, group, least) in enumerate(shapes)
             for found in re.finditer(pattern, text)
             if len(found[group]) >= least
@@ -115,3 +115,15 @@ def test_fixed_shapes_match_plain_patterns(spark, sample_folder, tmp_path):
     assert lookup(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == {
         doc_id: expected(text or "") for doc_id, text in values(docs, "doc_id", "text")
     }
+
+
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    cases = {
+        "😀 token=" + "0a" * 16: "assign:2:40,hex:8:40",
+        "my_API_KEY': 'AKIA0123456789AB'": "assign:3:30,access:14:30",
+        "password = 1234567": "",
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert lookup(queries.secret_spans(spark, str(tmp_path)), "doc_id", "base_sha256") == {
+        n: hashlib.sha256(spans.encode()).hexdigest() for n, spans in enumerate(cases.values())
+    }
