@@ -13,6 +13,9 @@ Batches = Iterable[pa.RecordBatch]
 
 PARTIAL_SUM = "slice int, numbers binary"
 SLICE_LENGTH = 1 << 14
+# Few enough sums of vectors to stay in the processor's cache.
+SUMS_AT_ONCE = 256
+SUMMANDS = 4
 
 
 def cut_points(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
@@ -117,6 +120,40 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def row_sums(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """``vectors[picks].sum(axis=1)``, without holding all the picked rows at once."""
+    sums = np.empty((len(picks), vectors.shape[1]), vectors.dtype)
+    for at in range(0, len(picks), SUMS_AT_ONCE):
+        first, *others = picks[at : at + SUMS_AT_ONCE].T
+        some = vectors.take(first, axis=0, out=sums[at : at + SUMS_AT_ONCE], mode="clip")
+        for more in others:
+            some += vectors.take(more, axis=0)
+    return sums
+
+
+def add_rows(totals: np.ndarray, picks: np.ndarray, vectors: np.ndarray) -> None:
+    """Add ``vectors[i]`` to each row ``picks[i, j]`` of ``totals``, except row 0.
+
+    Each row's vectors are added up as a tree, which is many times faster than ``np.add.at``.
+    """
+    places = np.flatnonzero(picks)
+    targets = picks.ravel()[places].astype(np.min_scalar_type(len(totals)))
+    members = places[np.argsort(targets, kind="stable")] // picks.shape[1] + 1
+    sizes = np.bincount(targets)
+    rows = np.flatnonzero(sizes)
+    # At each level, vector 0 is all zeros and fills up the last sum of a row.
+    sizes, vectors = sizes[rows], np.pad(vectors, ((1, 0), (0, 0)))
+    while len(rows):
+        counts = -(-sizes // SUMMANDS)
+        firsts = offsets_of(counts) + 1
+        padded = np.zeros(firsts[-1] * SUMMANDS, np.intp)
+        padded[ranges(firsts[:-1] * SUMMANDS, sizes)] = members
+        vectors, done = row_sums(vectors, padded.reshape(-1, SUMMANDS)), counts == 1
+        totals[rows[done]] += vectors.take(firsts[:-1][done], axis=0)
+        rows, sizes = rows[~done], counts[~done]
+        members = ranges(firsts[:-1][~done], sizes)
+
+
 def partial_sum(numbers: np.ndarray) -> pa.RecordBatch:
     """One task's share of a sum of arrays, as rows of ``PARTIAL_SUM``."""
     offsets = np.append(np.arange(0, numbers.size, SLICE_LENGTH), numbers.size)

@@ -25,6 +25,7 @@ from shelflife.llm.passages import (
     Passages,
     distinct_terms,
     inverse_frequencies,
+    packed_passages,
     plain_words,
     terms_of,
 )
@@ -53,8 +54,8 @@ class LeakSearch:
     - ``rank``: the dimensions of a latent space.
     - ``block_probes``: the probes per space; ``blocks_per_pass``: the spaces that one pass over
       the corpus searches. The work grows with the corpus times the number of blocks.
-    - ``background_passages``: about how many corpus passages join the probes in fitting a space.
-      Term weights come from all passages, and all passages are searched.
+    - ``background_passages``: from this many passages on, the corpus weighs as much as the probes
+      in fitting a space. It limits nothing: every passage is weighed, fitted and searched.
     - ``min_cosine``: a candidate's least cosine, as a share of what a verbatim copy would reach.
     - ``min_overlap``: the share of a probe's words that a leak has in order, or
       ``min_overlap_answered`` if it has the answer too. Its words must also carry the latter share
@@ -114,18 +115,11 @@ def _probes(benchmark: DataFrame) -> DataFrame:
     return scratch_table(items.mapInArrow(_cut_items, schema).distinct())
 
 
-def _middle_passages(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, PART_BYTES):
-        passages = Passages(batch["text"])
-        middles = (passages.first_halves[:-1] + passages.first_halves[1:] - 3) // 2
-        words = passages.words[middles[:, None] * HALF + np.arange(PROBE_WORDS)]
-        yield pa.record_batch({"terms": _rows_as_lists(distinct_terms(words))})
-
-
-def _background(docs: DataFrame, size: int) -> DataFrame:
-    """The ``terms`` of a passage from each of about ``size`` documents."""
-    drawn = texts(docs).where(F.pmod(F.xxhash64("doc_id", "text"), max(docs.count(), 1)) < size)
-    return scratch_table(drawn.mapInArrow(_middle_passages, "terms array<int>"))
+def _background(docs: DataFrame, idf: np.ndarray, full_size: int) -> DataFrame:
+    """All passages, packed, with equal shares of a ``mass`` that is 1 from ``full_size`` on."""
+    packed = scratch_table(packed_passages(docs, idf))
+    size = packed.agg(F.sum("passages")).first()[0] or 0
+    return packed.select("halves", "scales", F.lit(1 / max(size, full_size, 1)).alias("mass"))
 
 
 def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
@@ -222,11 +216,10 @@ def _block_searches(
         block = probes.where(F.pmod(F.xxhash64("item_id", "words"), block_count) == number)
         for held in block.toArrow().combine_chunks().to_batches():
             # A full background weighs as much as all probes together.
-            mass = len(held) / settings.background_passages
+            corpus = background.withColumn("mass", F.col("mass") * len(held))
             passages = block.select("terms", F.lit(1.0).alias("mass"))
-            passages = passages.union(background.withColumn("mass", F.lit(mass)))
             vocabulary = np.union1d(held["terms"].flatten().to_numpy(), frequent)
-            space = LatentSpace.fit(passages, idf, vocabulary, settings.rank)
+            space = LatentSpace.fit(passages, idf, vocabulary, settings.rank, corpus)
             yield _BlockSearch(held, space, settings)
 
 
@@ -242,7 +235,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: LeakSearch) -> Dat
     """One row of ``_MATCHES`` for each passage and probe that it leaks."""
     if (probes := _probes(benchmark)).isEmpty():
         return empty_table(docs.sparkSession, _MATCHES)
-    idf, background = inverse_frequencies(docs), _background(docs, settings.background_passages)
+    idf = inverse_frequencies(docs)
+    background = _background(docs, idf, settings.background_passages)
     blocks = _block_searches(probes, background, idf, settings)
     keyed, found = texts(docs).select(*key_columns(), "text"), []
     while searches := list(islice(blocks, settings.blocks_per_pass)):

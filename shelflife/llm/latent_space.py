@@ -2,16 +2,27 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelflife.llm.batches import PARTIAL_SUM, Batches, partial_sum, total_sum
+from shelflife.llm.batches import (
+    PARTIAL_SUM,
+    Batches,
+    add_rows,
+    flat_bytes,
+    partial_sum,
+    row_sums,
+    total_sum,
+)
+from shelflife.llm.passages import HALF
 
 OVERSAMPLING = 16
 POWER_STEPS = 2
 ROWS_AT_ONCE = 256
+HALVES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -24,11 +35,17 @@ class LatentSpace:
 
     @classmethod
     def fit(
-        cls, passages: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int
+        cls,
+        passages: DataFrame,
+        idf: np.ndarray,
+        vocabulary: np.ndarray,
+        rank: int,
+        corpus: DataFrame | None = None,
     ) -> "LatentSpace":
         """The ``rank`` leading right singular vectors of the passages' matrix, on ``vocabulary``.
 
         Each row has equally many ``terms``; its TF-IDF vector gets the squared length ``mass``.
+        A ``corpus`` of ``packed_passages`` adds every passage in it, with its document's ``mass``.
         The matrix stays on the executors, and only vocabulary-by-rank sketches are factored.
         """
         rows = np.zeros(len(idf), np.int32)
@@ -36,10 +53,14 @@ class LatentSpace:
         sketch = np.random.default_rng(0).standard_normal(
             (len(vocabulary) + 1, rank + OVERSAMPLING)
         )
-        for _ in range(POWER_STEPS + 1):
+        for step in range(POWER_STEPS + 1):
             frame = np.pad(np.linalg.qr(sketch[1:]).Q, ((1, 0), (0, 0))).astype(np.float32)
             space = cls(idf, rows, frame)
-            sketch = total_sum(passages.mapInArrow(space._gram_product, PARTIAL_SUM), frame)
+            shares = passages.mapInArrow(space._gram_product, PARTIAL_SUM)
+            if corpus is not None:
+                product = partial(space._packed_gram_product, projected=step == POWER_STEPS)
+                shares = shares.union(corpus.mapInArrow(product, PARTIAL_SUM))
+            sketch = total_sum(shares, frame)
         directions = np.linalg.eigh(frame.T @ sketch).eigenvectors[:, ::-1][:, :rank]
         return replace(space, basis=(frame @ directions).astype(np.float32))
 
@@ -58,6 +79,35 @@ class LatentSpace:
         if product.any():
             yield partial_sum(product)
 
+    def _packed_gram_product(self, batches: Batches, projected: bool) -> Iterator[pa.RecordBatch]:
+        """Like ``_gram_product``, for packed passages; neighbours share the work on a half.
+
+        The last step needs the product only as ``projected`` onto the basis, which is cheaper.
+        """
+        vectors, product = self.term_vectors(), np.zeros_like(self.basis)
+        within = np.zeros((self.basis.shape[1],) * 2)
+        for batch in batches:
+            terms = flat_bytes(batch["halves"])[0].view(np.int32).reshape(-1, HALF)
+            scales, offsets = flat_bytes(batch["scales"])
+            masses = np.repeat(batch["mass"].to_numpy(), np.diff(offsets) // 4)
+            scales = (scales.view(np.float32) * masses).astype(np.float32)[:-1, None]
+            for at in range(0, len(scales), HALVES_AT_ONCE):
+                rows = self.rows.take(terms[at : at + HALVES_AT_ONCE + 1])
+                halves = row_sums(vectors, rows)
+                latent = halves[:-1] + halves[1:]
+                if projected:
+                    latent *= np.sqrt(scales[at : at + HALVES_AT_ONCE])
+                    within += latent.T @ latent
+                    continue
+                latent *= scales[at : at + HALVES_AT_ONCE]
+                halves[0], halves[-1] = latent[0], latent[-1]
+                np.add(latent[:-1], latent[1:], out=halves[1:-1])
+                add_rows(product, rows, halves)
+        if within.any():
+            yield partial_sum(self.basis @ within.astype(np.float32))
+        elif product.any():
+            yield partial_sum(replace(self, basis=product).term_vectors())
+
     def unit_weights(self, terms: np.ndarray) -> np.ndarray:
         """For rows of distinct terms, their TF-IDF vectors of length one."""
         weights = self.idf[terms]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from shelflife.llm.batches import (
     PARTIAL_SUM,
     Batches,
+    binary_array,
     flat_bytes,
     offsets_of,
     partial_sum,
@@ -93,3 +94,27 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
     counts = total_sum(texts(docs).select("text").mapInArrow(count, PARTIAL_SUM), like)
     return np.log((counts[NO_TERM] + 1) / (counts + 1)).astype(np.float32)
+
+
+def packed_passages(docs: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Per document: how many ``passages`` it has, and all of them in a form that is quick to read.
+
+    ``halves`` holds ``HALF`` terms (int32) for each half, and ``scales`` a float32: the inverse
+    squared length of the TF-IDF vector of the passage that starts there, or 0 if none does.
+    """
+
+    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, PART_BYTES):
+            found = Passages(batch["text"])
+            norms, scales = found.norms(idf), np.zeros(len(found.terms), np.float32)
+            np.divide(1, norms * norms, out=scales[:-1], where=found.exists & (norms > 0))
+            yield pa.record_batch(
+                {
+                    "passages": np.diff(offsets_of(scales > 0)[found.first_halves]),
+                    "halves": binary_array(found.terms.ravel(), found.first_halves * HALF),
+                    "scales": binary_array(scales, found.first_halves),
+                }
+            )
+
+    schema = "passages long, halves binary, scales binary"
+    return texts(docs).select("text").mapInArrow(pack, schema)

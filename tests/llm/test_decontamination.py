@@ -4,17 +4,20 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shelflife.llm import queries
+from shelflife.llm.batches import add_rows
 from shelflife.llm.decontamination import (
     LeakSearch,
     common_subsequence_lengths,
     drop_leaks,
     find_leaks,
 )
-from shelflife.llm.latent_space import LatentSpace
+from shelflife.llm.latent_space import HALVES_AT_ONCE, LatentSpace
+from shelflife.llm.passages import HALF, Passages
 from tests.comparing import lookup, values
 from tests.llm.corpora import documents, edited, prose
 
@@ -135,3 +138,41 @@ def test_recall_against_checking_every_passage(spark):
         for settings in (LeakSearch(), LeakSearch(min_cosine=-np.inf))
     )
     assert len(exhaustive) == len(items) and len(retrieved & exhaustive) >= 0.97 * len(exhaustive)
+
+
+def test_the_space_is_fitted_on_every_passage_of_every_document(spark, monkeypatch):
+    chance, known = random.Random(1), QUESTION.split()
+    lengths = [0, 3, 17, *range(40, 400, 9), HALF * HALVES_AT_ONCE + 99]
+    texts = [" ".join(chance.choices(chance.sample(known, 6), k=length)) for length in lengths]
+    fits, fit = [], LatentSpace.fit
+
+    def recording_fit(probes, *more):
+        fits.append((probes.first().terms, fit(probes, *more)))
+        return fits[-1][1]
+
+    monkeypatch.setattr(LatentSpace, "fit", recording_fit)
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    settings = LeakSearch(rank=8, background_passages=5)
+    find_leaks(documents(spark, enumerate(texts)), benchmark, settings)
+    [(probe, space)] = fits
+
+    def unit_vectors(terms: np.ndarray) -> np.ndarray:
+        vectors = np.zeros((len(terms), len(space.basis)))
+        np.add.at(vectors, (np.arange(len(terms))[:, None], space.rows[terms]), space.idf[terms])
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    found = Passages(pa.array(texts))
+    corpus = unit_vectors(np.hstack([found.terms[:-1], found.terms[1:]])[found.exists])
+    matrix = np.vstack([unit_vectors(np.array([probe])), corpus / np.sqrt(len(corpus))])
+    used = matrix.any(axis=0)
+    exact = np.linalg.svd(matrix[:, used], full_matrices=False).Vh[: settings.rank]
+    assert np.abs(np.diag(exact @ space.basis[used])).min() > 0.9999
+
+
+@given(st.lists(st.tuples(*[st.integers(0, 4)] * 3), min_size=1, max_size=60))
+def test_rows_are_added_as_often_as_they_are_picked(picks):
+    picks, vectors = np.array(picks), np.arange(2.0 * len(picks)).reshape(-1, 2)
+    found, expected = np.zeros((2, 5, 2))
+    add_rows(found, picks, vectors)
+    np.add.at(expected, picks, vectors[:, None])
+    assert not found[0].any() and np.array_equal(found[1:], expected[1:])
