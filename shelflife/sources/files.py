@@ -1,9 +1,11 @@
 """The few file operations that DataFrames lack, on any file system the session can reach."""
 
 import re
+from collections.abc import Iterable
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -11,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _as_texts(spark: SparkSession, array) -> list[str]:
+    # Joined in the JVM, so that the number of calls to it does not grow with the array.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly ``path``, for readers that take paths as glob patterns."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
@@ -21,10 +29,19 @@ def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
     if not (statuses := file_system.globStatus(location)):
         return []
-    # Joined in the JVM, so that the number of calls to it does not grow with the folder.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0"))
+    return sorted(path.rpartition("/")[2] for path in _as_texts(spark, paths))
+
+
+def load_all(spark: SparkSession, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
+    """``reader.load(paths)``, without a call to the JVM for each path."""
+    split = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split
+    return DataFrame(reader._jreader.load(split("\0".join(paths))), spark)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The paths of all files behind a scan, also of the empty ones, which give no rows."""
+    return list(map(unquote, _as_texts(rows.sparkSession, rows._jdf.inputFiles())))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

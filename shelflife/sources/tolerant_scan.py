@@ -2,11 +2,14 @@
 
 A source is a folder such as ``job_project=ads`` or ``project_id=ads/dataset_id=clicks``. All
 readable sources become one scan, however many there are.
+
+Small files are checked right through before they are used; of large ones, only the footers are.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -17,19 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelflife.sources.files import child_names, escape_glob
+from shelflife.sources.files import child_names, escape_glob, load_all
 from shelflife.sources.schemas import SchemaError, empty_table, schema_problems
+from shelflife.sources.small_files import EMPTY_VALUE, SmallFiles
 
 log = logging.getLogger(__name__)
 
 MAX_REASON_LENGTH = 200
 # Listings and footer checks mostly wait for the file system, so this many run at a time.
 REQUESTS_AT_ONCE = 16
+TASKS_PER_CORE = 4
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 MISSING = "there is no such source"
-# The folder name that Spark writes for an empty partition value.
-EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 SourceName = tuple[str, ...]
+Paths = dict[SourceName, str]
 
 
 @dataclass(frozen=True)
@@ -73,23 +78,20 @@ def scan_sources(
     """Read the ``wanted`` sources under ``root`` (by default all) as one table of ``schema``.
 
     Columns match by name, and those that a source lacks are null. A source that is missing, holds
-    a file that is no Parquet, or has a column in a wrong type is skipped whole and logged.
+    a file that is no Parquet or a small one that is damaged, or has a column in a wrong type is
+    skipped whole and logged.
     """
     present = list_sources(spark, root, keys)
     names = list(present if wanted is None else dict.fromkeys(wanted))
     skipped = {name: MISSING for name in names if name not in present}
     paths = {name: escape_glob(present[name]) for name in names if name in present}
-    stored, unreadable = _check_footers(spark, paths, schema)
+    with _few_listing_tasks(spark):
+        rows, stored, unreadable = _read_sound_sources(spark, root, keys, paths, schema)
     readable = {name: path for name, path in paths.items() if name not in unreadable}
-    columns = {*keys, *stored} if readable else set()
     skipped |= unreadable
     for name, reason in skipped.items():
         log.warning("Skipping %s in %s: %s", ".".join(name), root, reason)
-
-    if not readable:
-        return Scan(empty_table(spark, schema), columns, skipped, readable)
-    rows = spark.read.schema(schema).option("basePath", root).parquet(*readable.values())
-    return Scan(rows.select(schema.names).fillna("", list(keys)), columns, skipped, readable)
+    return Scan(rows, {*keys, *stored} if readable else set(), skipped, readable)
 
 
 def is_read_failure(error: Exception) -> bool:
@@ -104,10 +106,83 @@ def damaged_sources(
 
     One pass finds them all. It reads past the damage only to count; no such rows are ever used.
     """
-    if not scan.paths:
+    with _few_listing_tasks(spark):
+        return _check_pages(spark, root, keys, scan.paths, scan.rows.schema)
+
+
+def _task_count(spark: SparkSession) -> int:
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep readers from starting a task for each folder, unless the session has its own limit."""
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(LISTING_TASKS_SETTING, _task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS_SETTING)
+
+
+def _rows_of(
+    spark: SparkSession, root: str, keys: Sequence[str], paths: Paths, schema: StructType, **options
+) -> DataFrame:
+    if not paths:
+        return empty_table(spark, schema)
+    reader = spark.read.format("parquet").schema(schema).options(basePath=root, **options)
+    return load_all(spark, reader, paths.values()).select(schema.names).fillna("", list(keys))
+
+
+def _small_files(
+    spark: SparkSession, keys: Sequence[str], paths: Paths, schema: StructType
+) -> SmallFiles | None:
+    """The sources' small files; None without sources, or if the file system refuses a request."""
+    folders = [path for name, path in paths.items() if len(name) == len(keys)]
+    try:
+        return SmallFiles(spark, folders, keys, schema, _task_count(spark)) if folders else None
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("Checking the footers of all sources, after: %s", _root_cause(error))
+        return None
+
+
+def _read_sound_sources(
+    spark: SparkSession, root: str, keys: Sequence[str], paths: Paths, schema: StructType
+) -> tuple[DataFrame, set[str], dict[SourceName, str]]:
+    """The rows and stored columns of the sound sources, and what is wrong with the others.
+
+    Only Spark's own reader rejects a source. Of intact ones with equal schemas it judges the first.
+    """
+    small = _small_files(spark, keys, paths, schema)
+    suspects = set(map(_source_name, small.suspects)) if small else set()
+    kinds = {_source_name(folder): kind for folder, kind in small.schemas.items()} if small else {}
+    firsts = {}
+    stand_ins = {name: firsts.setdefault(kinds.get(name, name), name) for name in paths}
+    stored, reasons = _check_footers(spark, {name: paths[name] for name in firsts.values()}, schema)
+    doubted = {name: paths[name] for name in paths if name in suspects and name not in reasons}
+    if damaged := _check_pages(spark, root, keys, doubted, schema):
+        reasons |= damaged
+        sound = {name: paths[name] for name in firsts.values() if name not in reasons}
+        stored, _ = _check_footers(spark, sound, schema)
+    reasons = {name: reasons[first] for name, first in stand_ins.items() if first in reasons}
+
+    others = {name: path for name, path in paths.items() if name not in reasons}
+    plain = {f for f in small.plain if others.pop(_source_name(f), None)} if small else set()
+    rows = _rows_of(spark, root, keys, others, schema)
+    if plain:
+        rows = rows.union(small.rows(plain).fillna("", list(keys)))
+    return rows, stored, reasons
+
+
+def _check_pages(
+    spark: SparkSession, root: str, keys: Sequence[str], paths: Paths, schema: StructType
+) -> dict[SourceName, str]:
+    if not paths:
         return {}
-    reader = spark.read.schema(scan.rows.schema).options(basePath=root, ignoreCorruptFiles=True)
-    rows = reader.parquet(*scan.paths.values()).fillna("", list(keys))
+    rows = _rows_of(spark, root, keys, paths, schema, ignoreCorruptFiles=True)
     promised = rows.groupBy(*keys).agg(F.count("*").alias("promised"))
     # The checksum is selected only so that every column has to be decoded.
     decoded = rows.groupBy(*keys).agg(F.count("*").alias("read"), F.bit_xor(F.xxhash64("*")))
@@ -158,8 +233,13 @@ def _folder_value(folder: str) -> str:
     return "" if value == EMPTY_VALUE else unquote(value)
 
 
+def _source_name(folders: str) -> SourceName:
+    return tuple(map(_folder_value, folders.split("/")))
+
+
 def _stored_columns(spark: SparkSession, paths: list[str], schema: StructType) -> list[str]:
-    stored = spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).schema
+    reader = spark.read.format("parquet").options(mergeSchema=True, recursiveFileLookup=True)
+    stored = load_all(spark, reader, paths).schema
     if problems := schema_problems(stored, schema, allow_missing=True):
         raise SchemaError("; ".join(problems))
     return stored.names

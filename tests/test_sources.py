@@ -11,12 +11,18 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from shelflife import Warehouse
+from shelflife.functions.names import DATASET_KEY
 from shelflife.plans import inputs
-from shelflife.sources import files
+from shelflife.sources import files, small_files
 from shelflife.sources.saved_table import KEY_BUCKETS, MAX_FOLDERS, SavedTable, key_bucket
 from shelflife.sources.schemas import INPUTS, SchemaError
 from shelflife.sources.scratch import CHECKPOINT_SETTING, scratch_table, shared_folder
-from shelflife.sources.tolerant_scan import MAX_REASON_LENGTH, list_sources, scan_sources
+from shelflife.sources.tolerant_scan import (
+    LISTING_TASKS_SETTING,
+    MAX_REASON_LENGTH,
+    list_sources,
+    scan_sources,
+)
 from tests.builders import job, write_rows, write_warehouse
 from tests.comparing import lookup, values
 
@@ -100,6 +106,68 @@ def test_project_logs_are_combined_by_name_and_bad_ones_skipped(spark, tmp_path)
         assert outcome == ["skipped", 0, 0] and 0 < len(reason) <= MAX_REASON_LENGTH
 
 
+def write_dataset(root: Path, dataset: str, name: str = "0", **stored) -> Path:
+    path = root / "project_id=p" / f"dataset_id={dataset}" / f"{name}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(stored), path)
+    return path
+
+
+def break_first_page(path: Path) -> None:
+    # A corrupted page, made up for the test.
+    path.write_bytes(b"PAR1" + b"\xff" * 20 + path.read_bytes()[24:])
+
+
+def test_many_small_sources_take_fewer_tasks_than_there_are_sources(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    count = 50 * context.defaultParallelism
+    for n in range(count):
+        write_dataset(tmp_path, str(n), size_bytes=[n])
+    context.setLocalProperty("spark.jobGroup.id", "small sources")
+    scan = scan_sources(spark, str(tmp_path), DATASET_KEY, INPUTS["warehouse_tables"])
+    found = lookup(scan.rows, "dataset_id", "size_bytes")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {str(n): n for n in range(count)}
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small sources"))
+    stages = [tracker.getStageInfo(stage) for one in jobs for stage in one.stageIds]
+    assert sum(stage.numCompletedTasks for stage in stages if stage) < count
+    assert spark.conf.get(LISTING_TASKS_SETTING, None) is None
+
+
+def test_small_sources_give_the_rows_of_sparks_reader_or_are_skipped_whole(spark, tmp_path):
+    for dataset in ("007", "a%2Fb é+[c]", small_files.EMPTY_VALUE):
+        write_dataset(tmp_path, dataset, size_bytes=[1, None], table_id=[None, "é"], extra=[1, 2])
+    write_dataset(tmp_path, "007", "1", table_id=["t"], dataset_id=["other"])
+    write_dataset(tmp_path, "narrow", size_bytes=pa.array([7], pa.int32()))
+    write_dataset(tmp_path, "capitals", ROW_COUNT=[3])
+    write_dataset(tmp_path, "long", size_bytes=range(small_files.ROWS_AT_ONCE + 1))
+    schema = INPUTS["warehouse_tables"]
+    sound = spark.read.schema(schema).parquet(str(tmp_path)).fillna("", DATASET_KEY)
+    expected = values(sound, *schema.names)
+    for dataset in ("paged", "emptied"):
+        write_dataset(tmp_path, dataset, table_id=["t"])
+    break_first_page(write_dataset(tmp_path, "paged", "1", table_id=["u"]))
+    write_dataset(tmp_path, "emptied", "1", table_id=["u"]).write_bytes(b"")
+    for dataset in ("typed", "typed_too"):
+        write_dataset(tmp_path, dataset, table_id=[1])
+    scan = scan_sources(spark, str(tmp_path), DATASET_KEY, schema)
+    assert {dataset for _, dataset in scan.skipped} == {"paged", "emptied", "typed", "typed_too"}
+    assert values(scan.rows) == expected
+
+
+def test_damage_in_a_large_file_is_found_on_request(spark, tmp_path, monkeypatch):
+    root = tmp_path / "warehouse_tables.parquet"
+    small = write_dataset(root, "small", size_bytes=[1])
+    monkeypatch.setattr(small_files, "SMALL_FILE_BYTES", small.stat().st_size)
+    write_dataset(root, "large", size_bytes=range(99))
+    break_first_page(write_dataset(root, "broken", size_bytes=range(99)))
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.tables()
+    assert warehouse.skip_damaged_sources()
+    assert list(warehouse.skipped) == ["warehouse_tables:p.broken"]
+    assert len(warehouse.tables().collect()) == 100
+
+
 def test_a_project_that_cannot_be_listed_does_not_hide_the_others(spark, monkeypatch):
     both_projects = Barrier(2, timeout=30)
 
