@@ -131,11 +131,14 @@ def split_blocks(text: str) -> list[tuple]:
     return list(_as_rows(blocks))
 
 
-def _flat_blocks(text: str) -> Column:
+def _flat_parts(text: str) -> Column:
+    """The groups of ``_FLAT`` from one match. A line feed parts them, as bare text holds none."""
+    return F.split(F.regexp_replace(F.rtrim(text, F.lit("; ")), _FLAT, "$1\n$2\n$3\n$4\n$5"), "\n")
+
+
+def _flat_blocks(parts: str) -> Column:
     """What ``split_blocks`` gives for a flat statement: its opening and its one SELECT."""
-    opening, select, items, sources, rest = (
-        F.regexp_extract(F.rtrim(text, F.lit("; ")), _FLAT, group) for group in range(1, 6)
-    )
+    opening, select, items, sources, rest = (F.get(parts, group) for group in range(5))
     clauses = F.concat(F.array_join(comma_separated(sources), " join "), rest)
 
     def block(number: int, items: Column, clauses: Column) -> Column:
@@ -152,10 +155,15 @@ def is_flat(text: str) -> Column:
     return ~F.col(text).rlike(_NESTED) & F.col(text).rlike(_FLAT)
 
 
-def with_blocks(statements: DataFrame, text: str = "text") -> DataFrame:
-    """The statements that have a text, with its ``blocks`` as structs; reads its input twice."""
+def with_blocks(statements: DataFrame, text: str = "text", flat: Column | None = None) -> DataFrame:
+    """The statements that have a text, with its ``blocks`` as structs; reads its input twice.
+
+    ``flat`` is the text's ``is_flat``, if that has been saved with it.
+    """
     # Sent along with the job, so that executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     in_python = F.udf(split_blocks, _BLOCKS_TYPE, useArrow=True)(text)
-    flat = statements.where(is_flat(text)).withColumn("blocks", _flat_blocks(text))
-    return flat.union(statements.where(~is_flat(text)).withColumn("blocks", in_python))
+    flat = is_flat(text) if flat is None else flat
+    in_parts = statements.where(flat).withColumn("blocks", _flat_parts(text))
+    nested = statements.where(~flat).withColumn("blocks", in_python)
+    return in_parts.withColumn("blocks", _flat_blocks("blocks")).union(nested)

@@ -39,7 +39,9 @@ _ALIAS = rf"\bas {_PART}"
 # A select item's last name is its alias if a whole operand stands before it.
 _OPERAND_END = rf"[)\]`]|\.\w++|\b(?:end|null|true|false|{_NOT_RESERVED}\w++)"
 _BARE_ALIAS = rf"(?iU)({_OPERAND_END}) {_NOT_RESERVED}{_PART}$"
-_SUBSCRIPT = r"(?U)(?<=[\w`\]])\[([^\[\]]*)\]"
+_SUBSCRIPT = r"(?U)\[(?<=[\w`\]]\[)([^\[\]]*)\]"
+# Most select items are no more than this, and need none of the other patterns.
+_SIMPLE_NAME = r"\A[a-zA-Z_]\w*+(?:\.[a-zA-Z_]\w*+)*+\z"
 _LATE = rf"(?isU)\A{up_to(LATE_CLAUSES)}((?:{LATE_CLAUSES})\b.*)"
 _EXCEPTED = r"(?i)\bexcept ?\(([^)]*)\)"
 _MODIFIERS = r"(?i)^(?:(?:distinct|all|as struct|as value)\b ?)*+"
@@ -64,6 +66,11 @@ def _path(dotted: Column) -> Column:
     return F.split(_identifier(dotted), r"\.")
 
 
+def _if_holding(text: Column | str, sign: str, found: Column, otherwise: Column) -> Column:
+    """Spares a text the patterns in ``found`` if it lacks a ``sign`` that they all need."""
+    return F.when(~F.contains(text, F.lit(sign)), otherwise).otherwise(found)
+
+
 def _listed(text: Column | str, pattern: str) -> Column:
     names = F.regexp_extract_all(F.regexp_extract(text, pattern, 1), F.lit(f"(?U){_PART}"), 0)
     return F.transform(names, _identifier)
@@ -98,7 +105,8 @@ def unnested_arrays(clauses: Column) -> Column:
         array, alias = (F.regexp_extract(unnest, _UNNEST, group) for group in (1, 2))
         return F.struct(_path(array).alias("path"), _identifier(alias).alias("alias"))
 
-    return F.transform(F.regexp_extract_all(clauses, F.lit(_UNNEST), 0), describe)
+    unnests = F.regexp_extract_all(clauses, F.lit(_UNNEST), 0)
+    return F.transform(_if_holding(clauses, ") ", unnests, F.array()), describe)
 
 
 def name_paths(piece: Column | str, unnested: str) -> Column:
@@ -113,24 +121,33 @@ def name_paths(piece: Column | str, unnested: str) -> Column:
         in_array = F.concat(array["path"], F.slice(path, 2, F.size(path)))
         return F.when(path[0] == array["alias"], in_array).otherwise(path)
 
-    joined = F.regexp_extract_all(piece, F.lit(r"(?iU)join +(\w+(?:\.\w+)++)"), 1)
+    joined = F.regexp_extract_all(piece, F.lit(r"[jJ](?iU)oin +(\w+(?:\.\w+)++)"), 1)
     expressions = F.regexp_replace(piece, _MODIFIERS, "")
-    expressions = F.regexp_replace(expressions, _UNNEST, f"($1.{NO_FIELD})")
-    expressions = F.regexp_replace(expressions, f"{_SOURCE}|{_ALIAS}|{_EXCEPTED}", " ")
+    as_arrays = F.regexp_replace(expressions, _UNNEST, f"($1.{NO_FIELD})")
+    expressions = _if_holding(piece, ") ", as_arrays, expressions)
+    no_columns = f"(?=[fjumaeFJUMAE])(?:{_SOURCE}|{_ALIAS}|{_EXCEPTED})"
+    expressions = F.regexp_replace(expressions, no_columns, " ")
     subscripts = F.regexp_extract_all(piece, F.lit(_SUBSCRIPT), 1)
-    expressions = F.concat_ws(", ", F.regexp_replace(expressions, _SUBSCRIPT, ""), subscripts)
-    names = F.array_union(F.regexp_extract_all(expressions, F.lit(_PATH), 0), joined)
+    apart = F.concat_ws(", ", F.regexp_replace(expressions, _SUBSCRIPT, ""), subscripts)
+    expressions = _if_holding(piece, "[", apart, expressions)
+    is_simple = F.rlike(piece, F.lit(rf"\A(?i:{_NOT_RESERVED}){_SIMPLE_NAME}"))
+    names = (
+        F.when(F.octet_length(piece) == 0, F.array())
+        .when(is_simple, F.array(piece))
+        .otherwise(F.array_union(F.regexp_extract_all(expressions, F.lit(_PATH), 0), joined))
+    )
     return F.transform(names, lambda name: F.aggregate(F.reverse(unnested), _path(name), spell_out))
 
 
 def is_star_item(item: Column) -> Column:
     """Whether a select item stands for many columns."""
-    return item.rlike(rf"{_MODIFIERS}\*|\.\*")
+    return item.contains(STAR) & item.rlike(rf"{_MODIFIERS}\*|\.\*")
 
 
 def without_alias(item: Column) -> Column:
     """A select item's expression."""
-    return F.regexp_replace(item, rf"{_BARE_ALIAS}| as {_PART}$", "$1")
+    bare = F.regexp_replace(item, rf"{_BARE_ALIAS}| as {_PART}$", "$1")
+    return _if_holding(item, " ", bare, item)
 
 
 def is_plain_name(expression: Column) -> Column:
@@ -146,12 +163,13 @@ def late_clauses(clauses: str) -> Column:
 def output_name(item: Column, otherwise: str) -> Column:
     """A select item's alias or last name; failing that, the one of ``otherwise``, or empty."""
     name, other = (F.regexp_extract(text, _LAST_PART, 1) for text in (item, otherwise))
-    return _identifier(F.coalesce(F.nullif(name, F.lit("")), other))
+    simple = F.when(item.rlike(_SIMPLE_NAME), F.substring_index(item, ".", -1))
+    return _identifier(F.coalesce(simple, F.nullif(name, F.lit("")), other))
 
 
 def excepted_names(item: str) -> Column:
     """The names in a star's ``EXCEPT`` list."""
-    return _listed(item, _EXCEPTED)
+    return _if_holding(item, "(", _listed(item, _EXCEPTED), F.array())
 
 
 def assigned_items(clauses: str) -> Column:
@@ -185,7 +203,9 @@ def assigned_items(clauses: str) -> Column:
 
 def without_assignments(clauses: str) -> Column:
     """The clauses less what ``assigned_items`` takes from them."""
-    return F.regexp_replace(clauses, f"{_SET}|{_INSERT_VALUES}|{_INSERT_ROW}", " ")
+    rest = F.regexp_replace(clauses, f"{_SET}|{_INSERT_VALUES}|{_INSERT_ROW}", " ")
+    # The ends of SET and THEN are far quicker to look for than the assignments themselves.
+    return F.when(F.col(clauses).rlike("[eE][tTnN] "), rest).otherwise(F.col(clauses))
 
 
 def inserted_columns(text: str) -> Column:

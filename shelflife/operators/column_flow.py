@@ -12,6 +12,9 @@ from shelflife.operators.column_resolution import (
     IN_RESULT,
     IN_SUBQUERY,
     bind_to_catalog,
+    bind_to_tables,
+    columns_by_table,
+    distinct_statements,
     job_statements,
     numbered,
     trace_names,
@@ -105,16 +108,16 @@ def nested_field_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def _positions_past_stars(copies: DataFrame, columns: DataFrame) -> DataFrame:
+def _positions_past_stars(copies: DataFrame, tables: DataFrame) -> DataFrame:
     """The values of select lists with a star, one per column, each with its ``position``.
 
     The position is null where a star's width or order is unknown. A later branch of a union inside
     takes the position that the first branch has for the same output name.
     """
     stars = copies.where(F.col("output") == STAR)
-    stored = columns.select(*COLUMN_KEY, "ordinal_position").dropna()
-    own_name, slot = ascii_lower("column_name"), F.col("slot")
-    spelt_out = bind_to_catalog(stars, stored).withColumns(
+    stored = bind_to_tables(stars, tables).dropna(subset="ordinal_position")
+    own_name, slot = F.col("own_name"), F.col("slot")
+    spelt_out = stored.withColumns(
         {
             "name": own_name,
             "output": own_name,
@@ -139,7 +142,7 @@ def _positions_past_stars(copies: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def _addressed_uses(statements: DataFrame, columns: DataFrame) -> DataFrame:
+def _addressed_uses(statements: DataFrame, columns: DataFrame, tables: DataFrame) -> DataFrame:
     """The distinct traced uses. A copy has its ``destination`` and its column's ``address`` there.
 
     A copy is any value that a write or a view selects or assigns. An INSERT fills its column list,
@@ -165,7 +168,7 @@ def _addressed_uses(statements: DataFrame, columns: DataFrame) -> DataFrame:
         .otherwise(F.try_element_at("listed", "position"))
     )
     return (
-        union_all([counted, _positions_past_stars(uses.where(is_past_star), columns)])
+        union_all([counted, _positions_past_stars(uses.where(is_past_star), tables)])
         .select(*TABLE_KEY, "name", "excepted", "destination", address.alias("address"))
         .dropna(subset="name")
         .distinct()
@@ -174,24 +177,25 @@ def _addressed_uses(statements: DataFrame, columns: DataFrame) -> DataFrame:
 
 def _column_flows(jobs: DataFrame, columns: DataFrame, views: DataFrame) -> DataFrame:
     """Each use of a ``source`` column: whether it is ``copied``, and to which known ``target``."""
-    uses = _addressed_uses(union_all([job_statements(jobs), view_statements(views)]), columns)
-    column, own_name = F.struct(*COLUMN_KEY), ascii_lower("column_name")
-    targets = columns.select(
-        F.struct(*TABLE_KEY).alias("destination"),
-        F.explode(F.array(own_name, F.concat(F.lit("#"), "ordinal_position"))).alias("address"),
-        column.alias("target"),
-    )
-    starless_address = F.when(F.col("address") == STAR, own_name).otherwise(F.col("address"))
+    statements = union_all([distinct_statements(jobs), view_statements(views)])
+    tables = columns_by_table(columns.select(*COLUMN_KEY, "ordinal_position"))
     bound = scratch_table(
-        bind_to_catalog(uses, columns.select(COLUMN_KEY)).select(
-            column.alias("source"),
+        bind_to_tables(_addressed_uses(statements, columns, tables), tables).select(
+            F.struct(*COLUMN_KEY).alias("source"),
             F.col("destination").isNotNull().alias("copied"),
-            "destination",
-            starless_address.alias("address"),
+            "destination.*",
+            F.expr("if(address = '*', own_name, address)").alias("address"),
         )
     )
+    addressed = """filter(entries, entry -> address = entry.own_name
+        OR startswith(address, '#') AND address = '#' || entry.ordinal_position).column_name"""
     # Plain reads have no destination, and would all meet under the null key.
-    copies = bound.where("copied").join(targets, ["destination", "address"], "left")
+    copies = (
+        bound.where("copied")
+        .join(tables, TABLE_KEY, "left")
+        .withColumn("column_name", F.explode_outer(F.expr(addressed)))
+        .withColumn("target", F.when(F.col("column_name").isNotNull(), F.struct(*COLUMN_KEY)))
+    )
     flows = union_all([copies, bound.where("NOT copied")])
     return flows.select("source", "copied", "target").distinct()
 

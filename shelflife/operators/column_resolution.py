@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from shelflife.functions import sql_names
 from shelflife.functions.names import DATASET_KEY, TABLE_KEY, ascii_lower, full_name
-from shelflife.functions.sql_blocks import RESULT, with_blocks
+from shelflife.functions.sql_blocks import RESULT, is_flat, with_blocks
 from shelflife.functions.sql_names import NO_FIELD, STAR
 from shelflife.operators.accesses import dated_queries, start_date
-from shelflife.operators.layout import detach_content, union_all, use_all_cores
+from shelflife.operators.layout import detach_content, union_all, unnest, use_all_cores
 from shelflife.operators.wildcards import with_called_names
-from shelflife.sources.scratch import checkpoint, scratch_table
+from shelflife.sources.scratch import scratch_table
 
 # Where a name stands: in the statement's select list, in a subquery's, or in a filter, join,
 # grouping or any other place where its value is consumed.
@@ -46,6 +46,13 @@ def job_statements(jobs: DataFrame) -> DataFrame:
     )
 
 
+def distinct_statements(jobs: DataFrame) -> DataFrame:
+    """Like ``job_statements``, but nothing is counted, so no row per job has to be shuffled."""
+    text = sql_names.bare_text("query").alias("text")
+    logged = dated_queries(jobs)
+    return logged.select(text, "job_project", "referenced_tables", "destination_table").distinct()
+
+
 def view_statements(views: DataFrame) -> DataFrame:
     """Each view's definition as a statement that writes the view."""
     return views.where("view_definition IS NOT NULL").select(
@@ -58,7 +65,8 @@ def view_statements(views: DataFrame) -> DataFrame:
 def numbered(statements: DataFrame) -> DataFrame:
     """The statements, saved with a ``statement_id``, which is all that later steps carry."""
     text, number = sql_names.with_plain_sources(F.col("text")), F.monotonically_increasing_id()
-    return scratch_table(statements.withColumns({"text": text, "statement_id": number}))
+    plain = statements.withColumns({"text": text, "statement_id": number})
+    return scratch_table(plain.withColumn("is_flat", is_flat("text")))
 
 
 def _tables_called(name: Column) -> Column:
@@ -96,7 +104,7 @@ def _sources_of(block: Column, number: Column) -> Column:
 def _blocks(statements: DataFrame) -> DataFrame:
     """One row per SELECT block, with the sources ``visible`` to it, nearest first."""
     return (
-        with_blocks(use_all_cores(statements, "statement_id"))
+        with_blocks(use_all_cores(statements, "statement_id"), flat=F.col("is_flat"))
         .withColumn("sources", F.transform("blocks", _sources_of))
         .select("statement_id", "sources", F.inline_outer("blocks"))
         .withColumn("visible", F.flatten(F.transform("scopes", lambda n: F.get("sources", n))))
@@ -109,7 +117,7 @@ def _names(blocks: DataFrame) -> DataFrame:
     An item without names gives one row with a null path. A name in the grouping or ordering that
     is an item's output is not a column; that item ``is_consumed`` instead.
     """
-    late = F.col("late_clauses")
+    clauses, late = F.col("clauses"), F.col("late_clauses")
     early = F.left("conditions", F.length("conditions") - F.length(late))
     assigns = F.expr("size(items) = 0 AND conditions != clauses")
     assigned = F.when(assigns, sql_names.assigned_items("clauses"))
@@ -127,7 +135,7 @@ def _names(blocks: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "has_star": F.exists("items", sql_names.is_star_item),
-                "merges_columns": F.col("clauses").rlike(r"(?i)\busing ?\("),
+                "merges_columns": clauses.contains("(") & clauses.rlike(r"(?i)\busing ?\("),
                 "late": sql_names.name_paths(late, "unnested"),
                 "outputs": outputs,
             }
@@ -275,17 +283,34 @@ def trace_names(statements: DataFrame, columns: DataFrame) -> DataFrame:
     return _in_nearest_scope(traced.drop("subquery", "table", "seen"), columns)
 
 
-def bind_to_catalog(uses: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each of the traced ``uses`` with each row of ``columns`` that it reads.
+def columns_by_table(columns: DataFrame) -> DataFrame:
+    """One row per table, with its distinct catalog rows as ``entries``, each with its ``own_name``.
+
+    Joins then move a table's name once instead of once per column. A row is as wide as its table.
+    """
+    details = [name for name in columns.columns if name not in TABLE_KEY]
+    entry = F.struct(*details, ascii_lower("column_name").alias("own_name"))
+    named = columns.dropna(subset=TABLE_KEY).select(*TABLE_KEY, entry.alias("entry"))
+    return scratch_table(named.groupBy(TABLE_KEY).agg(F.collect_set("entry").alias("entries")))
+
+
+def bind_to_tables(uses: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each of the traced ``uses`` with each entry that it reads in ``columns_by_table``.
 
     Wildcards and stars fan out here, so ``uses`` should be aggregated as far as they can be.
     """
-    uses = checkpoint(uses)
-    own_name = ascii_lower("column_name")
-    answers_to = F.explode(F.array(own_name, F.lit(STAR)))
-    catalog = with_called_names(columns.distinct(), uses).withColumn("name", answers_to)
+    uses = scratch_table(uses)
+    read = """filter(entries, entry ->
+        if(name = '*', NOT array_contains(excepted, entry.own_name), name = entry.own_name))"""
     return (
         uses.withColumnRenamed("table_id", "called_as")
-        .join(catalog, [*DATASET_KEY, "called_as", "name"])
-        .where((F.col("name") != STAR) | ~F.array_contains("excepted", own_name))
+        .join(with_called_names(tables, uses), [*DATASET_KEY, "called_as"])
+        .transform(unnest, F.expr(read), "entry")
+        .select("*", "entry.*")
+        .drop("entries", "entry")
     )
+
+
+def bind_to_catalog(uses: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each of the traced ``uses`` with each distinct row of ``columns`` that it reads."""
+    return bind_to_tables(uses, columns_by_table(columns)).drop("own_name")

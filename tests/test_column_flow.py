@@ -11,6 +11,7 @@ from shelflife.functions.sql_blocks import is_flat, split_blocks, with_blocks
 from shelflife.functions.sql_names import bare_text
 from shelflife.operators import column_flow
 from shelflife.operators.accesses import accesses
+from shelflife.operators.column_resolution import bind_to_tables, columns_by_table
 from shelflife.operators.used_columns import column_mentions
 from tests.builders import columns, days_ago, job, view, write_warehouse
 from tests.comparing import lookup, values
@@ -184,6 +185,19 @@ def test_nested_fields(warehouse_of):
     )
 
 
+def test_uses_are_joined_with_one_catalog_row_per_table(spark, warehouse_of):
+    catalog = columns("s_1", "Id", "old") * 2 + columns("s_2", "id", "new")
+    tables = columns_by_table(warehouse_of(warehouse_columns=catalog).columns())
+    assert values(tables, "table_id") == [("s_1",), ("s_2",)]
+    uses = spark.sql("""
+        SELECT 'p' AS project_id, 'd' AS dataset_id, *
+        FROM VALUES ('s_*', 'id', array()), ('s_1', '*', array('id')), ('s_2', 'old', array())
+        AS uses(table_id, name, excepted)""")
+    assert values(bind_to_tables(uses, tables), "called_as", "table_id", "column_name") == [
+        ("s_*", "s_1", "Id"), ("s_*", "s_2", "id"), ("s_1", "s_1", "old")
+    ]
+
+
 @pytest.fixture
 def flow_inputs(warehouse_of):
     create = "SELECT id, upper(a) AS b, junk, flag FROM d.raw WHERE flag"
