@@ -21,7 +21,7 @@ from shelflife.operators.column_resolution import (
     view_statements,
 )
 from shelflife.operators.layout import union_all
-from shelflife.sources.scratch import checkpoint, scratch_table
+from shelflife.sources.scratch import scratch_table
 
 
 def resolved_usage(jobs: DataFrame, columns: DataFrame) -> DataFrame:
@@ -222,26 +222,26 @@ def column_lineage(jobs: DataFrame, columns: DataFrame, views: DataFrame) -> Dat
     read column`` if one of its copies is, at any depth; else ``leaves the catalog`` if a copy goes
     where it cannot be followed. What remains is ``only copied``, into columns just as unused.
     """
-    flows = checkpoint(_column_flows(jobs, columns, views))
-    ends = flows.where("target IS NULL").groupBy(F.col("source").alias("node"))
-    is_read = ends.agg(F.bool_or(~F.col("copied")).alias("value"))
-    to_sources = flows.where("target IS NOT NULL").selectExpr("target AS src", "source AS dst")
-    ends_in_read = graph.propagate(is_read, to_sources, F.max)
-    copied = (
-        flows.groupBy(F.col("source").alias("node"))
-        .agg(
+    flows = scratch_table(_column_flows(jobs, columns, views))
+    used = scratch_table(
+        flows.groupBy(F.col("source").alias("node")).agg(
             F.count("target").alias("target_count"),
             F.bool_or("copied").alias("copied"),
-            F.bool_and("copied").alias("never_read"),
+            F.bool_or(~F.col("copied")).alias("is_read"),
+            F.bool_or(F.col("target").isNull()).alias("is_end"),
         )
-        .where("copied")
     )
+    # A column that is read is settled, so only the copies of the others are followed.
+    unread = used.where("NOT is_read").selectExpr("node AS dst")
+    to_sources = flows.where("target IS NOT NULL").selectExpr("target AS src", "source AS dst")
+    to_unread = scratch_table(to_sources.join(unread, "dst", "semi"))
+    ends = used.where("is_end").join(to_unread.selectExpr("src AS node"), "node", "semi")
+    ends_in_read = graph.propagate(ends.selectExpr("node", "is_read AS value"), to_unread, F.max)
     status = (
-        F.when(~F.col("never_read"), "read")
+        F.when(F.col("is_read"), "read")
         .when(F.col("value"), "feeds a read column")
-        .when(~F.col("value"), "leaves the catalog")
+        .when(F.col("is_end") | ~F.col("value"), "leaves the catalog")
         .otherwise("only copied")
     )
-    return copied.join(ends_in_read, "node", "left").select(
-        "node.*", "target_count", status.alias("status")
-    )
+    copied = used.where("copied").join(ends_in_read, "node", "left")
+    return copied.select("node.*", "target_count", status.alias("status"))

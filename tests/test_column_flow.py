@@ -248,6 +248,20 @@ def test_a_cycle_of_copies_does_not_make_its_columns_needed(flow_inputs):
     }
 
 
+def test_the_search_carries_only_columns_that_can_decide_a_status(flow_inputs, monkeypatch):
+    searches, propagate = [], column_flow.graph.propagate
+
+    def recording_propagate(seeds, edges, best):
+        sources = values(edges, "dst.table_id", "dst.column_name")
+        searches.append((values(seeds, "node.table_id", "node.column_name"), sources))
+        return propagate(seeds, edges, best)
+
+    monkeypatch.setattr(column_flow.graph, "propagate", recording_propagate)
+    column_flow.column_lineage(*flow_inputs)
+    [(seeds, sources)] = searches
+    assert seeds == [("shown", "b")] and ("raw", "flag") not in sources
+
+
 MERGE = "MERGE d.t t USING d.s s ON false WHEN"
 # Each write from s(a, b) and u(c) into t(b, a, k), with the copies that it makes.
 WRITES = {
