@@ -8,6 +8,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from corpus_pipeline import remove_benchmark_leaks
 from shelflife.llm import queries
 from shelflife.llm.batches import add_rows
 from shelflife.llm.decontamination import (
@@ -176,3 +177,19 @@ def test_rows_are_added_as_often_as_they_are_picked(picks):
     add_rows(found, picks, vectors)
     np.add.at(expected, picks, vectors[:, None])
     assert not found[0].any() and np.array_equal(found[1:], expected[1:])
+
+
+def test_the_pipeline_fits_its_space_on_all_passages(spark, tmp_path, monkeypatch):
+    fitted, fit = [], LatentSpace.fit
+
+    def recording_fit(probes, idf, vocabulary, rank, corpus):
+        for (scales,) in corpus.select("scales").collect():
+            fitted.append(np.count_nonzero(np.frombuffer(scales, np.float32)))
+        return fit(probes, idf, vocabulary, rank, corpus)
+
+    monkeypatch.setattr(LatentSpace, "fit", recording_fit)
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [(1, QUESTION), (2, prose(10 * HALF, 2)), (3, None)])
+    assert values(remove_benchmark_leaks(spark, docs, str(tmp_path)), "doc_id") == [(2,), (3,)]
+    assert sorted(fitted) == [0, 1, 9]
