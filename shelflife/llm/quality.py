@@ -7,6 +7,7 @@ repeats itself needs neither dictionary and so has no margin.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.llm.documents import text_or_empty, texts
+from shelflife.llm.dictionaries import LEVEL, train_dictionaries
+from shelflife.llm.documents import lookup_table, text_or_empty, texts
+from shelflife.operators.layout import union_all
 from shelflife.sources.scratch import scratch_table
 
-LEVEL = 3
-DICTIONARY_BYTES = 110_000
 # Texts are compressed block by block: deep into a long text, no dictionary would matter.
 BLOCK_BYTES = 1024
 # Added to a text's length, so that a few bytes are weak evidence.
@@ -26,15 +27,8 @@ PRIOR_BYTES = 64
 # A marked difference in bytes per byte; the calibration's slopes are penalised in this unit.
 UNIT = 0.05
 RIDGE = 0.1
-
-
-def _dictionary(examples: list[bytes]) -> bytes:
-    """A trained dictionary, or the examples themselves where they are too few to train on."""
-    try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, examples, k=200, d=8, level=LEVEL)
-    except zstandard.ZstdError:
-        return b"".join(examples)[:DICTIONARY_BYTES]
-    return trained.as_bytes()
+# The calibration has converged once no weight moves by more than this.
+TOLERANCE = 1e-6
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -59,37 +53,48 @@ def _evidence(bad: bytes, good: bytes) -> Column:
     return F.arrow_udf(measure, "margin double, ratio double")(text_or_empty())
 
 
-def _platt_weights(features: np.ndarray, is_good: np.ndarray) -> tuple[float, ...]:
-    """The offset and slopes of a logistic fit to Platt's softened targets, by Newton's method."""
-    goods, bads = is_good.sum(), (~is_good).sum()
-    targets = np.where(is_good, (goods + 1) / (goods + 2), 1 / (bads + 2))
-    mean = features.mean(axis=0)
-    design = np.column_stack([np.ones(len(targets)), (features - mean) / UNIT])
-    weights = np.zeros(design.shape[1])
+def _totals(rows: DataFrame, terms: list[str]) -> np.ndarray:
+    """The sum of each term, added up in decimals so that the order of the rows does not matter."""
+    sums = rows.selectExpr(*(f"sum(cast({term} AS decimal(28, 15)))" for term in terms))
+    return np.array(sums.collect()[0], float)
+
+
+def _platt_weights(measured: DataFrame) -> tuple[float, ...]:
+    """The offset and slopes of a logistic fit to Platt's softened targets, by Newton's method.
+
+    Each step sums its gradient and curvature over all rows of ``good``, ``margin`` and ``ratio``.
+    """
+    goods, bads, *sums = _totals(measured, ["good", "1 - good", "margin", "ratio"])
+    target = F.when(F.col("good") == 1, (goods + 1) / (goods + 2)).otherwise(1 / (bads + 2))
+    mean = np.array(sums) / (goods + bads)
+    design = {
+        "one": F.lit(1.0),
+        "margin": (F.col("margin") - mean[0]) / UNIT,
+        "ratio": (F.col("ratio") - mean[1]) / UNIT,
+    }
+    rows = measured.withColumns(design | {"target": target})
+    terms = [f"{name} * (target - chance)" for name in design]
+    terms += [f"{a} * {b} * chance * (1 - chance)" for a, b in product(design, repeat=2)]
+    weights = np.zeros(len(design))
     for _ in range(100):
-        chance = 0.5 + 0.5 * np.tanh(design @ weights / 2)
-        curvature = (design.T * chance * (1 - chance)) @ design + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (targets - chance) - RIDGE * weights)
+        odds = sum(F.col(name) * weight for name, weight in zip(design, weights))
+        totals = _totals(rows.withColumn("chance", 0.5 + 0.5 * F.tanh(odds / 2)), terms)
+        gradient, *curvature = totals.reshape(-1, len(weights))
+        step = np.linalg.solve(curvature + RIDGE * np.eye(len(weights)), gradient - RIDGE * weights)
         weights += step / max(1, np.abs(step).max())
+        if np.abs(step).max() < TOLERANCE:
+            break
     slopes = weights[1:] / UNIT
     return float(weights[0] - slopes @ mean), *slopes.tolist()
 
 
-def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """Up to ``per_class`` labelled texts of each class, numbered by ``draw`` in a random order."""
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled document once: its whole ``text``, whether it is ``good``, and a ``lot``."""
     usable = labels.where("quality IN (0, 1)")
-    verdicts = usable.groupBy("doc_id").agg(F.min("quality").alias("good"))
-    present = scratch_table(verdicts.join(docs.select("doc_id"), "doc_id", "semi"))
-    lot, drawn = F.xxhash64("doc_id"), []
-    for good, size in present.groupBy("good").count().collect():
-        # Only lots that have a chance are ranked, however many partitions there are.
-        has_chance = lot / 2.0**64 + 0.5 <= (2 * per_class + 100) / size
-        first = present.where(has_chance & (F.col("good") == good)).orderBy(lot).take(per_class)
-        drawn += [(row.doc_id, good, draw) for draw, row in enumerate(first)]
-    columns = np.array(drawn, np.int64).reshape(-1, 3).T
-    chosen = docs.sparkSession.createDataFrame(pa.table(list(columns), ["doc_id", "good", "draw"]))
-    examples = texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("good", "draw")
-    return scratch_table(examples.agg(F.max("text").alias("text")))
+    verdicts = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
+    labelled = texts(docs).join(lookup_table(verdicts, 16), "doc_id")
+    examples = labelled.groupBy("doc_id", "good").agg(F.max("text").alias("text"))
+    return scratch_table(examples.select("text", "good", F.xxhash64("doc_id").alias("lot")))
 
 
 @dataclass(frozen=True)
@@ -104,29 +109,34 @@ class CompressionClassifier:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        examples_per_class: int = 4000,
-        excerpt_chars: int = 4096,
+        cls, docs: DataFrame, labels: DataFrame, examples_per_class: int | None = None
     ) -> "CompressionClassifier":
-        """Learn from at most ``examples_per_class`` documents of each ``labels.quality``, 0 and 1.
+        """Learn from the whole text of every document whose ``labels.quality`` is 0 or 1.
 
-        Half of them make the dictionaries, each with up to ``excerpt_chars`` of its text, so that
-        the sample is bounded in size too. The others, unseen by those, calibrate as whole texts.
+        All of them make the dictionaries, and all of them calibrate. For the latter each class is
+        halved, and a text is measured with dictionaries of the other half, which have not seen it.
+        ``examples_per_class`` is for trying out how few labels would do; by default all are used.
         Null labels and labels without a document are ignored; of conflicting labels, bad wins.
         With fewer than two examples of either class nothing can be learned, and all score 0.5.
         """
-        sample = _sample(docs, labels, examples_per_class)
-        excerpt = F.substring("text", 1, excerpt_chars).cast("binary")
-        excerpts = sorted(sample.where("draw % 2 = 1").select("draw", "good", excerpt).collect())
-        by_class = [[bytes(text) for _, good, text in excerpts if good == c] for c in (0, 1)]
-        if not all(by_class):
+        examples, good, lot = _examples(docs, labels), F.col("good"), F.col("lot")
+        if examples_per_class is not None:
+            classes = (examples.where(good == verdict).orderBy(lot) for verdict in (0, 1))
+            examples = scratch_table(union_all(rows.limit(examples_per_class) for rows in classes))
+        spans = examples.groupBy(good).agg(F.min(lot), F.max(lot)).collect()
+        middles = {verdict: (least + most) // 2 for verdict, least, most in spans if least < most}
+        if len(middles) < 2:
             return cls()
-        dictionaries = [_dictionary(examples) for examples in by_class]
-        unseen = sample.where("draw % 2 = 0").withColumn("evidence", _evidence(*dictionaries))
-        measured = np.array(sorted(unseen.select("good", "evidence.*").collect()))
-        return cls(*dictionaries, *_platt_weights(measured[:, 1:], measured[:, 0] == 1))
+        half = (lot > F.when(good == 1, middles[1]).otherwise(middles[0])).cast("int")
+        # Parts 0 and 1 are the bad and the good texts of the first half, 2 and 3 of the second.
+        parts = examples.withColumn("part", 2 * half + good)
+        trained = train_dictionaries(parts, [[0], [1], [2], [3], [0, 2], [1, 3]])
+        of_first, of_second, of_all = trained[:2], trained[2:4], trained[4:]
+        measured = union_all(
+            examples.where(half == number).select(good, _evidence(*others).alias("evidence"))
+            for number, others in enumerate([of_second, of_first])
+        )
+        return cls(*of_all, *_platt_weights(scratch_table(measured.select(good, "evidence.*"))))
 
     def _probability(self) -> Column:
         evidence = _evidence(self.bad_dictionary, self.good_dictionary)
